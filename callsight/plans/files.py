@@ -1,0 +1,46 @@
+"""Dividing a job's files into saves, and reading only the files of one save."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callsight.operators.groups import numbered
+from callsight.operators.joins import having_key
+
+# Up to this many names are spelled out in a filter.
+MAX_LISTED_NAMES = 10_000
+
+
+class FileSet:
+    """Distinct non-null file names, given as a DataFrame of one column that is cheap to read."""
+
+    def __init__(self, names: DataFrame):
+        self._names = names.toDF("name")
+        self._listed = [row.name for row in self._names.limit(MAX_LISTED_NAMES + 1).collect()]
+        self._range = None
+        if len(self._listed) > MAX_LISTED_NAMES:
+            self._range = self._names.agg(F.min("name"), F.max("name")).first()
+
+    def may_hold(self, column: str) -> Column:
+        """A filter with which a source can skip files and row groups: the names, or their range."""
+        name = F.col(column)
+        return name.between(*self._range) if self._range else name.isin(self._listed)
+
+    def select(self, rows: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows whose ``column`` is one of the names."""
+        narrowed = rows.where(self.may_hold(column))
+        return having_key(narrowed, column, self._names, "name") if self._range else narrowed
+
+
+def in_saves(names: DataFrame, n_files: int, files_per_save: int) -> Iterator[tuple[FileSet, int]]:
+    """The ``n_files`` names in ascending runs, each with its size. 0 means a single run."""
+    if not 0 < files_per_save < n_files:
+        if n_files:
+            yield FileSet(names), n_files
+        return
+    ordered = numbered(names, names.columns, "position")
+    for first in range(0, n_files, files_per_save):
+        size = min(files_per_save, n_files - first)
+        run = ordered.where(F.col("position").between(first, first + size - 1))
+        yield FileSet(run.drop("position")), size
