@@ -1,0 +1,174 @@
+"""Running the jobs from the command line, on catalog tables."""
+
+import argparse
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from callsight.functions.answers import ParseRule
+from callsight.functions.signal import resample_bandlimited, resample_linear
+from callsight.models.acoustic import AcousticModel, LinearEmotionModel, OnnxEmotionModel
+from callsight.models.text import KeywordModel, TextModel
+from callsight.plans.audio_job import run_audio_job
+from callsight.plans.follow_up_job import run_follow_up_job
+from callsight.plans.insight_job import run_insight_job
+from callsight.session import build_session
+from callsight.settings import DEFAULT_AUDIO, DEFAULT_TEXT, AudioSettings, TextSettings
+from callsight.sources.codecs import decode_any
+from callsight.sources.wav import parse_pcm16
+
+Options = argparse.Namespace
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print what it did."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("callsight").setLevel(logging.INFO)
+    print(options.run(build_session(), options))
+
+
+def _audio_job(spark: SparkSession, options: Options) -> object:
+    """Give the segments of pending recordings an emotion."""
+    return run_audio_job(
+        spark,
+        options.audio_segments,
+        options.audio_folder,
+        options.emotion_table,
+        _acoustic_model(spark, options),
+        settings=_audio_settings(options),
+        clear=options.clear,
+        files_per_save=options.files_per_save,
+        audit=options.audit_table,
+    )
+
+
+def _insight_job(spark: SparkSession, options: Options) -> object:
+    """Ask the text model about pending calls, and merge dates and providers."""
+    n_calls = run_insight_job(
+        spark,
+        options.transcript_segments,
+        options.registry,
+        options.insight_table,
+        _text_model(spark, options),
+        settings=_text_settings(options),
+        only_pending=not options.all_calls,
+        max_files=options.max_files,
+        clear=options.clear,
+    )
+    return f"{n_calls} calls analysed"
+
+
+def _follow_up_job(spark: SparkSession, options: Options) -> object:
+    """Run the audio job and the insight job, then replace the worklist."""
+    return run_follow_up_job(
+        spark,
+        audio_segments=options.audio_segments,
+        audio=options.audio_folder,
+        transcript_segments=options.transcript_segments,
+        registry=options.registry,
+        emotion_table=options.emotion_table,
+        insight_table=options.insight_table,
+        worklist_table=options.worklist_table,
+        acoustic_model=_acoustic_model(spark, options),
+        text_model=_text_model(spark, options),
+        audio_settings=_audio_settings(options),
+        text_settings=_text_settings(options),
+    )
+
+
+def _query(spark: SparkSession, options: Options) -> object:
+    """Run a ready-made query on a dataset folder and write its result as Parquet."""
+    query = pkgutil.resolve_name(f"callsight.queries.{options.name}")
+    query(spark, options.data_dir).write.parquet(options.output)
+    return f"written to {options.output}"
+
+
+def _acoustic_model(spark: SparkSession, options: Options) -> AcousticModel:
+    if options.weights_table:
+        return LinearEmotionModel.from_table(spark.table(options.weights_table))
+    return OnnxEmotionModel(options.onnx_model) if options.onnx_model else options.acoustic_model
+
+
+def _text_model(spark: SparkSession, options: Options) -> TextModel:
+    return options.text_model or KeywordModel.from_table(spark.table(options.cue_words_table))
+
+
+def _audio_settings(options: Options) -> AudioSettings:
+    return AudioSettings(
+        min_samples=options.min_samples,
+        max_samples=options.max_samples,
+        full_scale=options.full_scale,
+        temperature=options.temperature,
+        decode=decode_any if options.any_codec else parse_pcm16,
+        resample=resample_bandlimited if options.bandlimited else resample_linear,
+    )
+
+
+def _text_settings(options: Options) -> TextSettings:
+    rule = ParseRule.FIRST_PAIR if options.first_pair else ParseRule.TOLERANT
+    return TextSettings(options.instruction, options.max_text, rule, options.concurrency)
+
+
+def _audio_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--audio-segments", required=True, metavar="TABLE")
+    parser.add_argument("--audio-folder", required=True, metavar="URI")
+    parser.add_argument("--emotion-table", required=True, metavar="TABLE")
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--weights-table", metavar="TABLE", help="weights of the linear model")
+    model.add_argument("--onnx-model", metavar="URI", help="an exported speech network")
+    model.add_argument("--acoustic-model", type=pkgutil.resolve_name, metavar="MODULE:NAME")
+    parser.add_argument("--min-samples", type=int, default=DEFAULT_AUDIO.min_samples)
+    parser.add_argument("--max-samples", type=int, default=DEFAULT_AUDIO.max_samples)
+    parser.add_argument("--full-scale", type=float, default=DEFAULT_AUDIO.full_scale)
+    parser.add_argument("--temperature", type=float, default=DEFAULT_AUDIO.temperature)
+    parser.add_argument("--any-codec", action="store_true", help="decode more than 16-bit PCM")
+    parser.add_argument("--bandlimited", action="store_true", help="resample through a low-pass")
+    return parser
+
+
+def _text_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--transcript-segments", required=True, metavar="TABLE")
+    parser.add_argument("--registry", required=True, metavar="TABLE")
+    parser.add_argument("--insight-table", required=True, metavar="TABLE")
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--cue-words-table", metavar="TABLE", help="words of the keyword model")
+    model.add_argument("--text-model", type=pkgutil.resolve_name, metavar="MODULE:NAME")
+    parser.add_argument("--instruction", default=DEFAULT_TEXT.instruction)
+    parser.add_argument("--max-text", type=int, help="cut each segment to this many characters")
+    parser.add_argument("--concurrency", type=int, default=DEFAULT_TEXT.concurrency)
+    parser.add_argument("--first-pair", action="store_true", help="read one-line objects only")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="callsight", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
+        found = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        found.set_defaults(run=run)
+        return found
+
+    audio = command("audio-job", _audio_job, _audio_options())
+    audio.add_argument("--clear", action="store_true", help="replace the table's content")
+    audio.add_argument("--files-per-save", type=int, default=0, help="0 saves once, at the end")
+    audio.add_argument("--audit-table", metavar="TABLE", help="gets rejected and failed segments")
+
+    insight = command("insight-job", _insight_job, _text_options())
+    insight.add_argument("--clear", action="store_true", help="replace the table's content")
+    insight.add_argument("--all-calls", action="store_true", help="also those that have a row")
+    insight.add_argument("--max-files", type=int, default=0, help="0 means all")
+
+    follow_up = command("follow-up-job", _follow_up_job, _audio_options(), _text_options())
+    follow_up.add_argument("--worklist-table", required=True, metavar="TABLE")
+
+    query = command("query", _query)
+    query.add_argument("name", help="module and function, such as reports.follow_up_top")
+    query.add_argument("data_dir")
+    query.add_argument("output", help="a folder that does not exist yet")
+    return parser

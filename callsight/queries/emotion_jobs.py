@@ -82,7 +82,8 @@ def emotion_late_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that done files lack, with the emotions of those that could be appended."""
     data, target = _prepare(spark, data_dir)
     missed = emotion_upkeep.append_late_segments(*_arguments(data, target))
-    return missed.withColumns({time: F.col(time).cast("float") for time in ("start_sec", "end_sec")})
+    narrowed = ("start_sec", "end_sec", "confidence")
+    return missed.withColumns({column: F.col(column).cast("float") for column in narrowed})
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> tuple[Dataset, Table]:

@@ -46,7 +46,7 @@ def call_findings(insights: DataFrame) -> DataFrame:
 
     def worst(field: str) -> Column:
         place = F.nullif(F.array_position(sentiments, F.col(field)), F.lit(0))
-        return F.element_at(sentiments, F.min(place).cast("int")).alias(field)
+        return F.get(sentiments, F.min(place).cast("int") - 1).alias(field)
 
     resolved = F.when(resolution.isin(*UNRESOLVED_WORDS), False).when(
         resolution.isin(*RESOLVED_WORDS), True

@@ -25,37 +25,29 @@ def read_audio_folder(
     can hold any name percent-encoded; ``encoded_names`` reads such a folder.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _as_recordings(files, encoded_names)
-
-
-def stream_audio_folder(
-    spark: SparkSession,
-    folder: str,
-    *,
-    pattern: str = "*",
-    encoded_names: bool = False,
-    files_per_batch: int = 100_000,
-) -> DataFrame:
-    """Like ``read_audio_folder``, but a stream that offers each file once, when it appears."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch)
-        .load(folder)
-    )
-    return _as_recordings(files, encoded_names)
-
-
-def _as_recordings(files: DataFrame, encoded_names: bool) -> DataFrame:
-    name = _percent_decoded(F.col("_metadata.file_name"))
     return files.select(
-        (_percent_decoded(name) if encoded_names else name).alias("file_name"),
+        _file_name(encoded_names),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("byte_length"),
         F.col("content").alias("audio_bytes"),
     )
 
 
+def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the ``file_name`` of each file that appears in ``folder``, possibly repeated.
+
+    Spark lists all files of a batch once more for every name in it that holds a bracket or another
+    glob character. That is why this stream carries no content, which would be read as often.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select(_file_name())
+
+
+def _file_name(is_encoded: bool = False) -> Column:
+    name = _percent_decoded(F.col("_metadata.file_name"))
+    return (_percent_decoded(name) if is_encoded else name).alias("file_name")
+
+
 def _percent_decoded(name: Column) -> Column:
     # url_decode follows the rules of web forms, where a plus stands for a space.
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

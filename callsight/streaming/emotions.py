@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from callsight.functions.emotion import TEMPERATURE, decoded_emotion
 from callsight.models.acoustic import AcousticModel
 from callsight.plans.audio_job import run_audio_job
+from callsight.plans.files import FileSet
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
+from callsight.sources.audio_folder import read_audio_folder
 from callsight.sources.inputs import Input
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
@@ -34,6 +36,29 @@ def score_arriving_audio(
     return schedule.start(recordings.select("file_name", "audio_bytes"), write)
 
 
+def score_announced_audio(
+    names: DataFrame,
+    segments: Input,
+    folder: str,
+    target: str,
+    model: AcousticModel,
+    schedule: Schedule,
+    settings: AudioSettings = DEFAULT_AUDIO,
+) -> StreamingQuery:
+    """``score_arriving_audio`` for files in ``folder`` that a stream of ``file_name`` announces.
+
+    The names may come from ``stream_file_names`` or from a store's upload notifications, and may
+    repeat. Only announced files that are still pending are read.
+    """
+
+    def write(batch: DataFrame, _: int) -> None:
+        spark, announced = batch.sparkSession, FileSet(batch.distinct())
+        recordings = read_audio_folder(spark, folder).where(announced.may_hold("file_name"))
+        run_audio_job(spark, segments, recordings, target, model, settings=settings)
+
+    return schedule.start(names.select("file_name").dropna(), write)
+
+
 def count_emotions_hourly(
     scores: DataFrame, target: str, schedule: Schedule, temperature: float = TEMPERATURE
 ) -> StreamingQuery:
