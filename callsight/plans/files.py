@@ -24,13 +24,19 @@ class FileSet:
 
     def may_hold(self, column: str) -> Column:
         """A filter with which a source can skip files and row groups: the names, or their range."""
-        name = F.col(column)
-        return name.between(*self._range) if self._range else name.isin(self._listed)
+        if self._range:
+            return F.col(column).between(*self._range)
+        # One SQL text costs far less than a literal column per name; as hex, no name needs quoting.
+        literals = ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in self._listed)
+        return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
-        """Exactly the rows whose ``column`` is one of the names."""
+        """Exactly the rows whose ``column`` is one of the names. Few other rows are shuffled."""
         narrowed = rows.where(self.may_hold(column))
-        return having_key(narrowed, column, self._names, "name") if self._range else narrowed
+        if not self._range:
+            return narrowed
+        likely = maybe_having_key(narrowed, column, self._names, "name")
+        return having_key(likely, column, self._names, "name")
 
 
 def in_saves(names: DataFrame, n_files: int, files_per_save: int) -> Iterator[tuple[FileSet, int]]:
