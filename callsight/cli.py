@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from callsight.functions.answers import ParseRule
 from callsight.functions.signal import resample_bandlimited, resample_linear
 from callsight.models.acoustic import AcousticModel, LinearEmotionModel, OnnxEmotionModel
-from callsight.models.text import KeywordModel, TextModel
+from callsight.models.keywords import KeywordModel
+from callsight.models.text import TextModel
 from callsight.plans.audio_job import run_audio_job
 from callsight.plans.follow_up_job import run_follow_up_job
 from callsight.plans.insight_job import run_insight_job

@@ -25,6 +25,7 @@ SENTIMENT_FIELDS = INSIGHT_FIELDS[:3]
 SENTIMENTS = ("negative", "neutral", "positive")
 RESOLVED_WORDS = ("true", "yes", "resolved")
 UNRESOLVED_WORDS = ("false", "no", "unresolved")
+BILLING_WORDS = ("true", "yes")
 
 _OBJECT_SCHEMA = ", ".join(f"{key} STRING" for key in (*ANSWER_KEYS.values(), "malformed"))
 _STRICT_JSON = {

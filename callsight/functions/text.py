@@ -16,6 +16,9 @@ INSTRUCTION = (
 BEFORE_TRANSCRIPT = "\n\nCONVERSATION:\n"
 AFTER_TRANSCRIPT = "\n\nReturn JSON."
 
+# The order of a transcript. Lines of one speaker begin alike, so they sort by what was said.
+SPOKEN_ORDER = ["start_sec", "end_sec", "speaker", "line"]
+
 
 def letter_runs(text: Column) -> Column:
     """The words of ``text`` as they are written."""
@@ -32,6 +35,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, " "), "")
 
 
+def spoken_line(speaker: Column, text: Column) -> Column:
+    """A segment's line in a transcript, null without speaker or text."""
+    return F.concat(speaker, F.lit(": "), text)
+
+
 def prompt(transcript: Column, instruction: str = INSTRUCTION) -> Column:
     """What the text model is asked about one transcript."""
     return F.concat(F.lit(instruction + BEFORE_TRANSCRIPT), transcript, F.lit(AFTER_TRANSCRIPT))

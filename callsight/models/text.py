@@ -1,21 +1,12 @@
-"""Text models: from a prompt to the text of an answer."""
+"""What a text model is: anything that turns a prompt into the text of an answer."""
 
-import json
-import time
-import urllib.error
-import urllib.request
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol, runtime_checkable
 
-import regex
 from pyspark.sql import Column, DataFrame
 
-from callsight.functions.text import AFTER_TRANSCRIPT, BEFORE_TRANSCRIPT, WORD_PATTERN
 from callsight.models.loading import Loadable
-from callsight.sources.inputs import read_parameters
-
-MAX_CUE_WORDS = 100_000
 
 
 class ModelUnavailable(RuntimeError):
@@ -29,91 +20,12 @@ class ExpressionModel:
     answer: Callable[[Column], Column]
 
 
-TextModel = Callable[[str], str] | Loadable | ExpressionModel
-
-
-@dataclass(frozen=True)
-class KeywordModel:
-    """A light model in which every cue word of the transcript votes for a value of its kind."""
-
-    # Each lower-case word's kind (sentiment, topic, resolution or billing) and value.
-    cues: Mapping[str, tuple[str, str]]
-
-    @classmethod
-    def from_table(cls, cue_words: DataFrame) -> "KeywordModel":
-        """Read a table in the layout ``schemas.CUE_WORDS``."""
-        rows = read_parameters(cue_words, MAX_CUE_WORDS)
-        return cls({row.word: (row.cue_kind, row.cue_value) for row in rows})
-
-    def __call__(self, prompt: str) -> str:
-        transcript = prompt.partition(BEFORE_TRANSCRIPT)[2].removesuffix(AFTER_TRANSCRIPT)
-        votes = self._votes(transcript)
-        topics = Counter(votes["topic"])
-        answer = {
-            "overall_sentiment": _sentiment(votes["sentiment"]),
-            "provider_sentiment": _sentiment(votes["sentiment", "left"]),
-            "patient_sentiment": _sentiment(votes["sentiment", "right"]),
-            "call_topic": min(topics, key=lambda topic: (-topics[topic], topic), default="general"),
-            "issue_resolved": votes["resolution"][-1] if votes["resolution"] else "unknown",
-            "billing": "true" if votes["billing"] else "false",
-        }
-        # A closing brace inside a value is escaped, so that either parse rule finds the object's end.
-        return json.dumps(answer)[:-1].replace("}", "\\u007d") + "}"
+@runtime_checkable
+class LineReader(Protocol):
+    """A model that can also answer from lines spread over the cluster, as it would a prompt."""
 
-    def _votes(self, transcript: str) -> defaultdict:
-        """The values voted for in spoken order, by kind and by kind and lower-case speaker."""
-        find_words = regex.compile(WORD_PATTERN).findall
-        votes = defaultdict(list)
-        for line in transcript.split("\n"):
-            for word in filter(self.cues.__contains__, map(str.lower, find_words(line))):
-                kind, value = self.cues[word]
-                speaker, colon, _ = line.partition(": ")
-                votes[kind].append(value)
-                votes[kind, speaker.lower() if colon else None].append(value)
-        return votes
+    def answer_lines(self, lines: DataFrame) -> DataFrame:
+        """``n_lines`` and ``raw_llm_response`` per ``audio_filename`` of ``with_line`` rows."""
 
 
-def _sentiment(votes: list[str]) -> str:
-    lead = votes.count("positive") - votes.count("negative")
-    return "positive" if lead > 0 else "negative" if lead < 0 else "neutral"
-
-
-@dataclass(frozen=True)
-class ChatEndpointModel:
-    """A hosted language model behind a chat-completions HTTP endpoint.
-
-    ``headers`` is called on the executor, so that credentials need not travel with the job. Busy
-    or unreachable endpoints are tried again with growing pauses. A prompt that the endpoint refuses
-    fails alone; a wrong address or credential, or an endpoint that stays down, fails the job.
-    """
-
-    url: str
-    model_name: str
-    headers: Callable[[], Mapping[str, str]] = field(default=dict, repr=False)
-    timeout_sec: float = 120.0
-    attempts: int = 5
-    first_pause_sec: float = 1.0
-
-    def __call__(self, prompt: str) -> str:
-        body = {
-            "model": self.model_name,
-            "messages": [{"role": "user", "content": prompt}],
-            "temperature": 0,
-        }
-        headers = {"Content-Type": "application/json", **self.headers()}
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
-        problem = None
-        for attempt in range(self.attempts):
-            time.sleep(self.first_pause_sec * (2**attempt - 1))
-            try:
-                with urllib.request.urlopen(request, timeout=self.timeout_sec) as response:
-                    return json.load(response)["choices"][0]["message"]["content"]
-            except urllib.error.HTTPError as error:
-                if error.code in (400, 413, 422):
-                    raise
-                problem = error
-                if error.code < 500 and error.code not in (408, 429):
-                    break
-            except OSError as error:
-                problem = error
-        raise ModelUnavailable(f"{self.url} does not answer: {problem}") from problem
+TextModel = Callable[[str], str] | Loadable | ExpressionModel

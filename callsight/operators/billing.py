@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsight.functions.text import words
 from callsight.functions.values import computed_once
-from callsight.models.text import MAX_CUE_WORDS
+from callsight.models.keywords import MAX_CUE_WORDS
 from callsight.sources.inputs import read_parameters
 
 

@@ -10,9 +10,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from callsight.operators.joins import lookup
 from callsight.session import task_count
 from callsight.sources.shared import checkpointed
 
@@ -20,10 +21,9 @@ from callsight.sources.shared import checkpointed
 HOT_KEY_ROWS_SETTING = "spark.callsight.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the largest keys need splitting: any key after these holds under 0.1% of the rows.
-MAX_HOT_KEYS = 1000
+# Up to this many large groups are picked out by a filter, and any more by a join.
+MAX_LISTED_KEYS = 100
 
-_SAMPLED_ROWS_PER_HOT_KEY = 200
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -49,21 +49,33 @@ def per_group(
     rows: DataFrame, key: str, plan: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
     """The result of ``plan``, which must treat each value of ``key`` on its own, over all rows."""
-    hot_hashes = _hot_key_hashes(rows, key)
-    if not hot_hashes:
-        return plan(rows, WholeGroups(key))
-    is_hot = F.xxhash64(key).isin(hot_hashes)
-    ordinary = plan(rows.where(~is_hot), WholeGroups(key))
-    return ordinary.unionByName(plan(rows.where(is_hot), SplitGroups(key)))
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    ordinary, hot = divided_by_size(rows, key, F.count("*"), limit)
+    result = plan(ordinary, WholeGroups(key))
+    return result if hot is None else result.unionByName(plan(hot, SplitGroups(key)))
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Estimate from a sample which keys are hot. That chooses their plan, never their result."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    hot = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.hash for row in hot.limit(MAX_HOT_KEYS).collect()]
+def divided_by_size(
+    rows: DataFrame, key: str, size: Column, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups whose aggregate ``size`` is within ``limit``, and all other rows.
+
+    The second part is None if no group is too large. Only one size per group and task is shuffled.
+    """
+    large = rows.groupBy(key).agg((size > limit).alias("is_large")).where("is_large").select(key)
+    listed = [value for (value,) in large.orderBy(key).limit(MAX_LISTED_KEYS + 1).collect()]
+    if not listed:
+        return rows, None
+    if len(listed) > MAX_LISTED_KEYS:
+        large = checkpointed(large)
+        return (
+            lookup(rows, large, [key], "left_anti", nulls_match=True),
+            lookup(rows, large, [key], "left_semi", nulls_match=True),
+        )
+    is_large = F.isnotnull(key) & F.col(key).isin([value for value in listed if value is not None])
+    if None in listed:
+        is_large |= F.isnull(key)
+    return rows.where(~is_large), rows.where(is_large)
 
 
 @dataclass(frozen=True)
@@ -76,7 +88,11 @@ class WholeGroups:
         return rows.repartition(self.key)
 
     def running_total(self, rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
-        return rows.withColumns(_totals(value, [self.key], order))
+        in_order = Window.partitionBy(self.key).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        total = F.sum(value)
+        return rows.withColumns({"before": total.over(so_far) - value, "total": total.over(whole)})
 
     def previous(self, rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
         in_order = Window.partitionBy(self.key).orderBy(*order)
@@ -92,10 +108,10 @@ class WholeGroups:
 
 @dataclass(frozen=True)
 class SplitGroups:
-    """``Groups`` of any size, for at most ``MAX_HOT_KEYS`` keys.
+    """``Groups`` of any size, each cut into consecutive pieces of about one task's share.
 
-    Equal rows are first folded into one with a count, so that a flood of copies is no hot spot
-    either. There are at most as many pieces as tasks plus keys, which bounds what is broadcast.
+    What a piece needs to know about the pieces before it is worked out from their summaries, and
+    put in front of it as one extra row. A plain window over the piece then does the rest.
     """
 
     key: str
@@ -104,28 +120,25 @@ class SplitGroups:
         return rows
 
     def running_total(self, rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
-        pieces = checkpointed(self._in_pieces(rows, order))
-        weight = value * F.col("_copies")
-        across = _totals(F.col("_sum"), [self.key], ["_piece"])
-        carried = self._carry(
-            pieces, F.sum(weight).alias("_sum"), _offset=across["before"], total=across["total"]
-        )
-        within = _totals(weight, [self.key, "_piece"], order)["before"]
-        unfolded = repeat_rows(carried.withColumn("before", F.col("_offset") + within), "_copies")
-        before = F.col("before") + F.col("copy_index") * value
-        return unfolded.select(*rows.columns, before.alias("before"), "total")
+        pieces = checkpointed(self._in_pieces(rows, order)).withColumn("_value", value)
+        sums = pieces.groupBy(self.key, "_piece").agg(F.sum("_value").alias("_value"))
+        across = WholeGroups(self.key).running_total(sums, ["_piece"], F.col("_value"))
+        leads = across.select(self.key, "_piece", F.col("before").alias("_value"), "total")
+        so_far = self._within_piece(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {
+            "before": F.sum("_value").over(so_far) - F.col("_value"),
+            "total": F.first("total").over(so_far),
+        }
+        return _after_leads(pieces, leads, totals).select(*rows.columns, *totals)
 
     def previous(self, rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
-        pieces = checkpointed(self._in_pieces(rows, order))
-        across = Window.partitionBy(self.key).orderBy("_piece")
-        within = Window.partitionBy(self.key, "_piece").orderBy(*order)
-        last = F.max_by(value, F.struct(*order)).alias("_last")
-        carried = self._carry(pieces, last, _handed_over=F.lag("_last").over(across))
-        is_first = F.row_number().over(within) == 1
-        earlier = F.when(is_first, F.col("_handed_over")).otherwise(F.lag(value).over(within))
-        unfolded = repeat_rows(carried.withColumn("previous", earlier), "_copies")
-        previous = F.when(F.col("copy_index") == 0, F.col("previous")).otherwise(value)
-        return unfolded.select(*rows.columns, previous.alias("previous"))
+        pieces = checkpointed(self._in_pieces(rows, order)).withColumn("_value", value)
+        last = F.max_by("_value", F.struct(*order, "_row")).alias("_value")
+        lasts = pieces.groupBy(self.key, "_piece").agg(last)
+        across = WholeGroups(self.key).previous(lasts, ["_piece"], F.col("_value"))
+        leads = across.select(self.key, "_piece", F.col("previous").alias("_value"))
+        earlier = {"previous": F.lag("_value").over(self._within_piece(order))}
+        return _after_leads(pieces, leads, earlier).select(*rows.columns, *earlier)
 
     def join_lines(
         self, rows: DataFrame, order: Sequence[str], sums: Mapping[str, Column]
@@ -133,39 +146,35 @@ class SplitGroups:
         """Pieces are sorted and joined in parallel; one task only strings them together."""
         needed = dict.fromkeys([self.key, *order, "line", *sums])
         pieces = self._in_pieces(rows.withColumns(dict(sums)).select(*needed), order)
-        line, more = F.col("line"), (F.col("_copies") - 1).cast("int")
-        copies = F.concat(line, F.repeat(F.concat(F.lit("\n"), line), more))
         joined = pieces.groupBy(self.key, "_piece").agg(
-            F.when(F.count("line") > 0, joined_in_order(copies, order)).alias("line"),
-            *[F.sum(F.col(name) * F.col("_copies")).alias(name) for name in sums],
+            F.when(F.count("line") > 0, joined_in_order(F.col("line"), order)).alias("line"),
+            *[F.sum(name).alias(name) for name in sums],
         )
         totals = {name: F.col(name) for name in sums}
         return WholeGroups(self.key).join_lines(joined, ["_piece"], totals)
 
     def _in_pieces(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Distinct rows with their ``_copies`` and a ``_piece`` number that rises with ``order``.
+        """Add a ``_piece`` number that rises with ``order``, and a ``_row`` id that breaks ties.
 
-        Spark draws the range bounds anew for every plan, so pieces read twice need a checkpoint.
+        With that id even a flood of equal rows is spread over pieces. Rows are sorted before they
+        get it, so that a task that is run again gives each row the same id. Spark draws the range
+        bounds anew for every plan, so pieces that are read twice need a checkpoint.
         """
-        folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        ranged = folded.repartitionByRange(task_count(rows.sparkSession), self.key, *order)
+        repeatable = rows.sortWithinPartitions(*dict.fromkeys([*order, *rows.columns]))
+        identified = repeatable.withColumn("_row", F.monotonically_increasing_id())
+        n_tasks = task_count(rows.sparkSession)
+        ranged = identified.repartitionByRange(n_tasks, self.key, *order, "_row")
         return ranged.withColumn("_piece", F.spark_partition_id())
 
-    def _carry(self, pieces: DataFrame, summary: Column, **carried: Column) -> DataFrame:
-        """Add columns that are computed from the ``summary`` of each piece of the group."""
-        per_piece = pieces.groupBy(self.key, "_piece").agg(summary).withColumns(carried)
-        per_piece = per_piece.select(
-            F.col(self.key).alias("_of_key"), F.col("_piece").alias("_of_piece"), *carried
-        )
-        same = [F.col(self.key).eqNullSafe(F.col("_of_key")), F.col("_piece") == F.col("_of_piece")]
-        return pieces.join(F.broadcast(per_piece), same).drop("_of_key", "_of_piece")
+    def _within_piece(self, order: Sequence[str]) -> WindowSpec:
+        """A piece's rows in order, after its lead row, which is null in all of these columns."""
+        return Window.partitionBy("_piece", self.key).orderBy(*order, "_row")
 
 
-def _totals(value: Column, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {"before": F.sum(value).over(so_far) - value, "total": F.sum(value).over(whole)}
+def _after_leads(pieces: DataFrame, leads: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add window ``columns`` that see each piece's lead row, then drop those rows again."""
+    led = pieces.unionByName(leads, allowMissingColumns=True)
+    return led.withColumns(dict(columns)).where(F.isnotnull("_row"))
 
 
 def joined_in_order(line: Column, order: Sequence[str]) -> Column:
@@ -175,18 +184,10 @@ def joined_in_order(line: Column, order: Sequence[str]) -> Column:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ``order``: within ranges in parallel, then shifted by one count each."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_piece": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    pieces = checkpointed(ranged.withColumns(marks))
-    sizes = pieces.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    shifts, rows_before = {}, 0
-    for piece, size, first_id in sorted(sizes.collect()):
-        shifts[piece] = rows_before - first_id
-        rows_before += size
-    listed = ", ".join(f"{shifts.get(piece, 0)}L" for piece in range(max(shifts, default=0) + 1))
-    position = F.col("_id") + F.expr(f"array({listed})")[F.col("_piece")]
-    return pieces.select(*rows.columns, position.alias(name))
+    """Number all rows from 0 in ``order``, without bringing them to one task."""
+    one_group = rows.withColumn("_all", F.lit(0))
+    counted = SplitGroups("_all").running_total(one_group, order, F.lit(1))
+    return counted.select(*rows.columns, F.col("before").alias(name))
 
 
 def top_per_group(

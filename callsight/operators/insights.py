@@ -1,12 +1,9 @@
-"""Asking a text model about calls, and turning its answers into insight rows."""
+"""Turning a text model's answers into insight rows, and choosing among several per call."""
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from callsight.functions.answers import (
     CORE_FIELDS,
@@ -18,53 +15,8 @@ from callsight.functions.answers import (
     is_parsed,
 )
 from callsight.functions.values import computed_once
-from callsight.models.loading import loaded
-from callsight.models.text import ExpressionModel, ModelUnavailable, TextModel
 from callsight.operators.groups import first_per_group
-from callsight.operators.transcripts import prompts, transcripts
-from callsight.schemas import RESPONSES, layout
-from callsight.settings import DEFAULT_TEXT, TextSettings
-
-
-def analyze_calls(
-    segments: DataFrame, model: TextModel, settings: TextSettings = DEFAULT_TEXT
-) -> DataFrame:
-    """One row per call: ``file_name``, ``n_lines``, the model's answer and the insight fields."""
-    calls = transcripts(segments, settings.max_text).withColumnRenamed("audio_filename", "file_name")
-    answered = ask(prompts(calls, settings.instruction), model, settings.concurrency)
-    return parse_answers(answered, "raw_llm_response", settings.parse_rule)
-
-
-def ask(prompted: DataFrame, model: TextModel, concurrency: int = 1) -> DataFrame:
-    """Replace ``prompt`` by ``raw_llm_response`` or, where the model fails on it, by ``error``."""
-    if isinstance(model, ExpressionModel):
-        answer = computed_once(model.answer(F.col("prompt")))
-        answered = prompted.withColumn("raw_llm_response", answer)
-        return answered.withColumn("error", F.lit(None).cast("string")).drop("prompt")
-
-    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        respond = loaded(model)
-
-        def attempt(prompt: str) -> tuple[str | None, str | None]:
-            try:
-                return pa.scalar(respond(prompt), pa.string()).as_py(), None
-            except ModelUnavailable:
-                raise
-            except Exception as error:
-                return None, f"{type(error).__name__}: {error}"
-
-        with ThreadPoolExecutor(concurrency) as pool:
-            for batch in batches:
-                texts = batch["prompt"].to_pylist()
-                outcomes = list(pool.map(attempt, texts) if concurrency > 1 else map(attempt, texts))
-                text_type, answered = batch["prompt"].type, batch.drop_columns("prompt")
-                for position, name in enumerate(outputs.names):
-                    values = pa.array([outcome[position] for outcome in outcomes], text_type)
-                    answered = answered.append_column(name, values)
-                yield answered
-
-    outputs = layout(raw_llm_response=StringType(), error=StringType())
-    return prompted.mapInArrow(answer_all, StructType([*prompted.drop("prompt").schema, *outputs]))
+from callsight.schemas import RESPONSES
 
 
 def parse_answers(

@@ -75,15 +75,18 @@ def merge_rows(
     """``target`` after a merge of ``changes``, which has one row per key.
 
     Every matching row takes the other columns of its change, nulls included. With ``insert``,
-    changes that match nothing become new rows. Changes with a null key are ignored.
+    changes that match nothing become new rows; they are found apart, because Spark cannot split
+    the hot key of a full outer join. Changes with a null key are ignored.
     """
-    new = {column: f"_new_{column}" for column in changes.columns}
-    marked = changes.select(
-        *keys, *[F.col(column).alias(alias) for column, alias in new.items()]
-    ).withColumn("_changed", F.lit(True))
-    joined = lookup(target, marked, keys, "full" if insert else "left")
-    merged = {
+    new = {column: f"_new_{column}" for column in changes.columns if column not in keys}
+    marked = changes.withColumnsRenamed(new).withColumn("_changed", F.lit(True))
+    values = {
         column: F.when(F.col("_changed"), F.col(alias)).otherwise(F.col(column))
         for column, alias in new.items()
     }
-    return joined.withColumns(merged).select(target.columns)
+    updated = lookup(target, marked, keys).withColumns(values).select(target.columns)
+    if not insert:
+        return updated
+    present = target.select(*keys).distinct()
+    unmatched = changes.dropna(subset=list(keys)).join(present, list(keys), "left_anti")
+    return updated.unionByName(unmatched, allowMissingColumns=True)

@@ -7,7 +7,7 @@ and never holds a whole call in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsight.functions.text import INSTRUCTION, prompt
+from callsight.functions.text import INSTRUCTION, SPOKEN_ORDER, prompt, spoken_line
 from callsight.functions.values import quotient
 from callsight.operators.emotions import with_stored_label
 from callsight.operators.groups import Groups, joined_in_order, per_group
@@ -16,9 +16,6 @@ from callsight.operators.joins import having_key
 CALL = "audio_filename"
 WINDOW_CHARS = 4000
 
-# Lines of one speaker begin alike, so ordering by the line is ordering by what was said.
-_SPOKEN_ORDER = ["start_sec", "end_sec", "speaker", "line"]
-
 
 def transcripts(segments: DataFrame, max_text: int | None = None) -> DataFrame:
     """Each call's ``transcript`` of ``speaker: text`` lines, and ``n_lines``.
@@ -27,42 +24,34 @@ def transcripts(segments: DataFrame, max_text: int | None = None) -> DataFrame:
     ``max_text``, each segment's text is cut to that many characters; ``n_cut`` and ``chars_cut``
     tell how much was lost.
     """
-    text, sums = F.col("text"), {}
+    sums = {}
     if max_text is not None:
-        excess = F.when(_has_line(), F.greatest(F.length(text) - max_text, F.lit(0))).otherwise(0)
+        excess = F.greatest(F.when(F.isnotnull("line"), F.length("text") - max_text), F.lit(0))
         sums = {"n_cut": (excess > 0).cast("long"), "chars_cut": excess.cast("long")}
-        text = F.substring(text, 1, max_text)
-    lines = segments.withColumn("line", _line(F.col("speaker"), text))
-    return per_group(lines, CALL, lambda rows, calls: _assemble(rows, calls, sums))
+    lines = with_line(segments, max_text)
+    return per_group(lines, CALL, lambda rows, calls: assemble(rows, calls, **sums))
 
 
 def annotated_transcripts(segments: DataFrame, emotions: DataFrame) -> DataFrame:
     """Transcripts whose lines read ``speaker [emotion]: text`` where an emotion is stored."""
+    label = F.col("stored_label")
+    tag = F.coalesce(F.concat(F.lit(" ["), label, F.lit("]")), F.lit(""))
+    line = spoken_line(F.concat("speaker", tag), F.col("text"))
+    is_tagged = F.isnotnull("line") & label.isNotNull()
 
     def plan(rows: DataFrame, calls: Groups) -> DataFrame:
-        label = F.col("stored_label")
-        tag = F.coalesce(F.concat(F.lit(" ["), label, F.lit("]")), F.lit(""))
         heard = with_stored_label(having_key(rows, CALL, emotions), emotions)
-        lines = heard.withColumn("line", _line(F.concat("speaker", tag), F.col("text")))
-        return _assemble(lines, calls, {"n_tagged": (_has_line() & label.isNotNull()).cast("long")})
+        return assemble(heard.withColumn("line", line), calls, n_tagged=is_tagged.cast("long"))
 
     return per_group(segments, CALL, plan)
 
 
 def transcript_windows(segments: DataFrame, window_chars: int = WINDOW_CHARS) -> DataFrame:
     """Transcripts in pieces: a window holds the whole lines that begin in its ``window_chars``."""
-
-    def plan(rows: DataFrame, calls: Groups) -> DataFrame:
-        line = _line(F.col("speaker"), F.col("text"))
-        lines = rows.withColumn("line", line).where(_has_line()).select(CALL, *_SPOKEN_ORDER)
-        placed = calls.running_total(lines, _SPOKEN_ORDER, F.length("line").cast("long") + 1)
-        window_index = quotient(F.col("before"), window_chars).alias("window_index")
-        return placed.groupBy(CALL, window_index).agg(
-            F.count("*").alias("n_lines"),
-            joined_in_order(F.col("line"), ["before"]).alias("window_text"),
-        )
-
-    return per_group(segments, CALL, plan)
+    lines = with_line(segments)
+    return per_group(
+        lines, CALL, lambda rows, calls: windows(rows.dropna(subset="line"), calls, window_chars)
+    )
 
 
 def prompts(transcribed: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
@@ -71,14 +60,29 @@ def prompts(transcribed: DataFrame, instruction: str = INSTRUCTION) -> DataFrame
     return asked.drop("transcript")
 
 
-def _line(speaker: Column, text: Column) -> Column:
-    return F.concat(speaker, F.lit(": "), text)
+def with_line(segments: DataFrame, max_text: int | None = None) -> DataFrame:
+    """Add each segment's ``line`` of the transcript, null if it lacks speaker or text."""
+    text = F.col("text") if max_text is None else F.substring("text", 1, max_text)
+    return segments.withColumn("line", spoken_line(F.col("speaker"), text))
+
+
+def line_chars() -> Column:
+    """The room that a ``line`` and its line feed take. A row without a line counts as 1."""
+    return F.zeroifnull(F.length("line")).cast("long") + 1
 
 
-def _has_line() -> Column:
-    return F.col("speaker").isNotNull() & F.col("text").isNotNull()
+def assemble(lines: DataFrame, calls: Groups, **sums: Column) -> DataFrame:
+    """One row per call of ``with_line`` rows: ``n_lines``, the ``sums`` and the ``transcript``."""
+    sums = {"n_lines": F.isnotnull("line").cast("long"), **sums}
+    joined = calls.join_lines(lines, SPOKEN_ORDER, sums)
+    return joined.select(CALL, *sums, F.col("lines").alias("transcript"))
 
 
-def _assemble(lines: DataFrame, calls: Groups, sums: dict[str, Column]) -> DataFrame:
-    joined = calls.join_lines(lines, _SPOKEN_ORDER, {"n_lines": _has_line().cast("long"), **sums})
-    return joined.select(CALL, "n_lines", *sums, F.col("lines").alias("transcript"))
+def windows(lines: DataFrame, calls: Groups, window_chars: int) -> DataFrame:
+    """One row per call and ``window_index`` of ``with_line`` rows, with its ``window_text``."""
+    placed = calls.running_total(lines.select(CALL, *SPOKEN_ORDER), SPOKEN_ORDER, line_chars())
+    window_index = quotient(F.col("before"), window_chars).alias("window_index")
+    return placed.groupBy(CALL, window_index).agg(
+        F.count("line").alias("n_lines"),
+        joined_in_order(F.col("line"), ["before"]).alias("window_text"),
+    )

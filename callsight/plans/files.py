@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callsight.operators.groups import numbered
 from callsight.operators.joins import having_key, maybe_having_key
+from callsight.sources.shared import checkpointed
 
 # Up to this many names are spelled out in a filter.
 MAX_LISTED_NAMES = 10_000
@@ -45,7 +46,7 @@ def in_saves(names: DataFrame, n_files: int, files_per_save: int) -> Iterator[tu
         if n_files:
             yield FileSet(names), n_files
         return
-    ordered = numbered(names, names.columns, "position")
+    ordered = checkpointed(numbered(names, names.columns, "position"))
     for first in range(0, n_files, files_per_save):
         size = min(files_per_save, n_files - first)
         run = ordered.where(F.col("position").between(first, first + size - 1))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callsight import schemas
 from callsight.functions.answers import INSIGHT_FIELDS
 from callsight.models.text import TextModel
-from callsight.operators.insights import analyze_calls
+from callsight.operators.asking import analyze_calls
 from callsight.operators.joins import having_key, lacking_key, lookup
 from callsight.operators.registry import agreed_metadata, conflicting_metadata
 from callsight.plans.files import FileSet

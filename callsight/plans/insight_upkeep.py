@@ -13,9 +13,9 @@ from callsight.functions.answers import (
 )
 from callsight.functions.values import quotient
 from callsight.models.text import TextModel
+from callsight.operators.asking import analyze_calls
 from callsight.operators.groups import numbered
 from callsight.operators.insights import (
-    analyze_calls,
     calls_without_insight,
     fullest_insights,
     newest_responses,

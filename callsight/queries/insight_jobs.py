@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callsight import schemas
 from callsight.functions.answers import CORE_FIELDS, ParseRule
 from callsight.models.acoustic import LinearEmotionModel
-from callsight.models.text import KeywordModel
+from callsight.models.keywords import KeywordModel
 from callsight.operators.joins import lacking_key
 from callsight.plans import insight_upkeep
 from callsight.plans.follow_up_job import run_follow_up_job

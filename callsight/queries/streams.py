@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsight.models.acoustic import LinearEmotionModel
-from callsight.models.text import KeywordModel
+from callsight.models.keywords import KeywordModel
 from callsight.operators.joins import lacking_key
 from callsight.sources.inputs import Dataset
 from callsight.sources.workspace import Workspace

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.functions.answers import INSIGHT_FIELDS, ParseRule
-from callsight.models.text import KeywordModel
+from callsight.models.keywords import KeywordModel
 from callsight.operators import transcripts
+from callsight.operators.asking import analyze_calls, analyze_windows
 from callsight.operators.billing import billing_mentions, billing_terms
-from callsight.operators.insights import analyze_calls, parse_responses
+from callsight.operators.insights import parse_responses
 from callsight.plans.insight_job import ANSWER_COLUMNS
 from callsight.plans.intake import validate_segments
+from callsight.settings import TextSettings
 from callsight.sources.inputs import Dataset
 from callsight.sources.workspace import Workspace
 
@@ -52,6 +54,15 @@ def keyword_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_calls(data.transcript_segments(), model).select(ANSWER_COLUMNS)
 
 
+def window_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword model's findings for each window of a transcript, to follow a long call."""
+    data = Dataset(spark, data_dir)
+    model = KeywordModel.from_table(data.cue_words())
+    settings = TextSettings(max_transcript_chars=transcripts.WINDOW_CHARS)
+    answers = analyze_windows(data.transcript_segments(), model, settings)
+    return answers.select("file_name", "window_index", "n_lines", *INSIGHT_FIELDS)
+
+
 def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insight fields of each logged answer, from its first pair of braces on one line."""
     parsed = parse_responses(Dataset(spark, data_dir).model_responses(), ParseRule.FIRST_PAIR)

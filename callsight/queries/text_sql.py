@@ -95,39 +95,51 @@ def _sentiment(of_lines: str) -> str:
     return f"CASE sign({lead}) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'neutral' END"
 
 
-KEYWORD_MODEL_ANSWERS = f"""
-WITH calls AS (
-    SELECT audio_filename AS file_name, string_split(transcript, chr(10)) AS lines
-    FROM ({CALL_TRANSCRIPTS})
+def _keyword_findings(texts: str) -> str:
+    """SQL for the keyword model's six values for each ``id`` and ``transcript`` of ``texts``."""
+    return f"""
+WITH texts AS (
+    SELECT id, string_split(transcript, chr(10)) AS lines FROM ({texts})
 ), lines AS (
-    SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number FROM calls
+    SELECT id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number FROM texts
 ), votes AS (
     SELECT * FROM (
         SELECT *, unnest({words("line")}) AS word,
             generate_subscripts({words("line")}, 1) AS word_number
         FROM lines
     ) JOIN cue_words USING (word)
-), answers AS (
-    SELECT calls.file_name,
-        {_sentiment("%")} AS overall_sentiment,
-        {_sentiment("LEFT: %")} AS provider_sentiment,
-        {_sentiment("RIGHT: %")} AS patient_sentiment,
-        coalesce(first(cue_value ORDER BY n_votes DESC, cue_value)
-            FILTER (cue_kind = 'topic'), 'general') AS call_topic,
-        coalesce(last(cue_value ORDER BY line_number, word_number)
-            FILTER (cue_kind = 'resolution'), 'unknown') AS issue_resolved,
-        (count(*) FILTER (cue_kind = 'billing') > 0)::VARCHAR AS billing_mentioned
-    FROM calls LEFT JOIN (
-        SELECT *, count(*) OVER (PARTITION BY file_name, cue_kind, cue_value) AS n_votes FROM votes
-    ) v ON v.file_name IS NOT DISTINCT FROM calls.file_name
-    GROUP BY calls.file_name
 )
-SELECT *, printf(
+SELECT texts.id,
+    {_sentiment("%")} AS overall_sentiment,
+    {_sentiment("LEFT: %")} AS provider_sentiment,
+    {_sentiment("RIGHT: %")} AS patient_sentiment,
+    coalesce(first(cue_value ORDER BY n_votes DESC, cue_value)
+        FILTER (cue_kind = 'topic'), 'general') AS call_topic,
+    coalesce(last(cue_value ORDER BY line_number, word_number)
+        FILTER (cue_kind = 'resolution'), 'unknown') AS issue_resolved,
+    (count(*) FILTER (cue_kind = 'billing') > 0)::VARCHAR AS billing_mentioned
+FROM texts LEFT JOIN (
+    SELECT *, count(*) OVER (PARTITION BY id, cue_kind, cue_value) AS n_votes FROM votes
+) v ON v.id IS NOT DISTINCT FROM texts.id
+GROUP BY texts.id"""
+
+
+_CALLS = f"SELECT audio_filename AS id, transcript FROM ({CALL_TRANSCRIPTS})"
+
+KEYWORD_MODEL_ANSWERS = f"""
+SELECT id AS file_name, * EXCLUDE (id), printf(
     '{{"overall_sentiment": "%s", "provider_sentiment": "%s", "patient_sentiment": "%s", '
     || '"call_topic": "%s", "issue_resolved": "%s", "billing": "%s"}}',
     overall_sentiment, provider_sentiment, patient_sentiment, call_topic, issue_resolved,
     billing_mentioned) AS raw_llm_response
-FROM answers"""
+FROM ({_keyword_findings(_CALLS)})"""
+
+_WINDOWS = f"""
+SELECT struct_pack(file_name := audio_filename, window_index, n_lines) AS id,
+    window_text AS transcript
+FROM ({TRANSCRIPT_WINDOWS})"""
+
+WINDOW_INSIGHTS = f"SELECT unnest(id), * EXCLUDE (id) FROM ({_keyword_findings(_WINDOWS)})"
 
 INSIGHT_PARSE = f"""
 SELECT DISTINCT response_id, file_name, {_FIELDS_OF_OBJECT}

@@ -6,12 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.answers import INSIGHT_FIELDS, ParseRule
 from callsight.models.text import TextModel
-from callsight.operators.insights import (
-    analyze_calls,
-    parse_answers,
-    unusable_reason,
-    unusable_responses,
-)
+from callsight.operators.asking import analyze_calls
+from callsight.operators.insights import parse_answers, unusable_reason, unusable_responses
 from callsight.operators.registry import latest_metadata
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.shared import checkpointed

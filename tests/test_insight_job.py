@@ -7,7 +7,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from callsight import schemas
-from callsight.models.text import ExpressionModel, KeywordModel, ModelUnavailable
+from callsight.models.keywords import KeywordModel
+from callsight.models.text import ExpressionModel, ModelUnavailable
 from callsight.plans import insight_upkeep
 from callsight.plans.insight_job import merge_registry, run_insight_job
 from callsight.plans.intake import validate_segments
@@ -50,7 +51,7 @@ def test_limited_runs_ask_about_each_pending_call_once(spark, run, target):
 
     def model(prompt):
         asked.add(1)
-        return MODEL(prompt)
+        return MODEL.load()(prompt)
 
     assert [run(model, max_files=2) for _ in range(3)] == [2, 1, 0]
     assert asked.value == 3
@@ -75,7 +76,7 @@ def test_a_failed_answer_affects_only_its_call_and_can_be_asked_again(
     def model(prompt):
         if "refill" in prompt:
             raise TimeoutError
-        return {"not": "text"} if "copay" in prompt else MODEL(prompt)
+        return {"not": "text"} if "copay" in prompt else MODEL.load()(prompt)
 
     run(model, settings=TextSettings(concurrency=concurrency))
     assert_rows(topics(target), [("a", None), ("b", None), ("c", "general")])

@@ -15,7 +15,9 @@ from callsight.functions.answers import ParseRule
 from callsight.functions.emotion import decoded_emotion, probabilities
 from callsight.functions.text import AFTER_TRANSCRIPT, BEFORE_TRANSCRIPT, INSTRUCTION
 from callsight.models.acoustic import OnnxEmotionModel
-from callsight.models.text import ChatEndpointModel, KeywordModel, ModelUnavailable
+from callsight.models.chat import ChatEndpointModel
+from callsight.models.keywords import KeywordModel
+from callsight.models.text import ModelUnavailable
 from callsight.operators.insights import parse_answers
 from callsight.operators.segments import score_segments
 from tests import sound
@@ -75,7 +77,7 @@ def test_the_keyword_model_reads_the_transcript_and_not_the_instruction():
     cues = {"insurance": ("billing", "true"), "awful": ("sentiment", "negative")}
     model = KeywordModel({**cues, "odd": ("topic", '{"é"}')})
     transcript = f"right: odd{BEFORE_TRANSCRIPT}awful\nLeft: AWFUL{AFTER_TRANSCRIPT}"
-    answer = model(INSTRUCTION + BEFORE_TRANSCRIPT + transcript + AFTER_TRANSCRIPT)
+    answer = model.load()(INSTRUCTION + BEFORE_TRANSCRIPT + transcript + AFTER_TRANSCRIPT)
     assert answer.count("}") == 1
     values = ["negative", "negative", "neutral", '{"é"}', "unknown", "false"]
     assert list(json.loads(answer).values()) == values

@@ -30,6 +30,7 @@ SQL_OF = {
     text.emotion_annotated_transcripts: text_sql.EMOTION_ANNOTATED_TRANSCRIPTS,
     text.call_prompts: text_sql.CALL_PROMPTS,
     text.keyword_model_answers: text_sql.KEYWORD_MODEL_ANSWERS,
+    text.window_insights: text_sql.WINDOW_INSIGHTS,
     text.insight_parse: text_sql.INSIGHT_PARSE,
     text.insight_parse_tolerant: text_sql.INSIGHT_PARSE_TOLERANT,
     text.billing_segments: text_sql.BILLING_SEGMENTS,

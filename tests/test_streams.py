@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from callsight import schemas
-from callsight.models.text import KeywordModel
+from callsight.models.keywords import KeywordModel
 from callsight.sources.audio_folder import stream_file_names
 from callsight.streaming.alerts import raise_follow_up_alerts
 from callsight.streaming.batches import Schedule
@@ -103,7 +103,7 @@ def test_only_calls_with_new_segments_are_asked_again(spark, arrive, target, log
 
     def model(prompt):
         asked.add(1)
-        return keywords(prompt)
+        return keywords.load()(prompt)
 
     deliveries = [
         [("a", "LEFT", "sorted", 5.0), ("b", "LEFT", "sorted", 5.0), ("c",), (None, "LEFT", "x")],
