@@ -1,4 +1,4 @@
-"""Analytics for recorded calls on Spark: how each call sounded, what was said, whom to call back."""
+"""Analytics for recorded calls on Spark: how they sounded, what was said, whom to call back."""
 
 import sys
 
@@ -7,5 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run in Python workers travel with their tasks, so executors need numpy,
-# pyarrow and regex but no copy of this package.
+# pandas and pyarrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -35,6 +35,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, " "), "")
 
 
+def limited(text: Column, max_chars: int | None) -> Column:
+    """``text`` cut to ``max_chars`` characters, or whole if there is no such limit."""
+    return text if max_chars is None else F.substring(text, 1, max_chars)
+
+
 def spoken_line(speaker: Column, text: Column) -> Column:
     """A segment's line in a transcript, null without speaker or text."""
     return F.concat(speaker, F.lit(": "), text)

@@ -24,7 +24,7 @@ def classify_topics(segments: DataFrame, reviews: DataFrame, model_path: str) ->
 
 
 def distill_sentiment(segments: DataFrame, insights: DataFrame, model_path: str) -> DataFrame:
-    """Learn the text model's patient sentiment from the patient's words, and apply it to all calls."""
+    """Learn the stored patient sentiments from the patient's words, and predict all calls."""
     labels = call_findings(insights).select("file_name", F.col("patient_sentiment").alias("label"))
     calls = _classify_by_words(segments, F.when(is_patient(), F.col("text")), labels, model_path)
     return calls.select(

@@ -24,8 +24,8 @@ def train(
 ) -> PipelineModel | None:
     """Fit a logistic regression and save it; without anything to learn from, return None.
 
-    ``examples`` has the columns ``held_out``, a string ``label`` and ``features``, unless ``stages``
-    make those. Only labelled rows that are not held out reach the model.
+    ``examples`` has the columns ``held_out``, a string ``label`` and ``features``, unless
+    ``stages`` make those. Only labelled rows that are not held out reach the model.
     """
     training = examples.where(~F.col("held_out") & F.col("label").isNotNull())
     found = read_parameters(training.select("label").distinct(), MAX_LABELS)

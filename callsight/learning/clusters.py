@@ -38,6 +38,7 @@ def _assigned(points: DataFrame, k: int) -> DataFrame:
             index = F.array_position(listed, F.col("embedding")).cast("int") - 1
             return points.withColumn("cluster_index", index)
         kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster_index", maxIter=25, seed=0)
-        return kmeans.fit(distinct).transform(points.withColumn("features", vector)).drop("features")
+        model = kmeans.fit(distinct)
+        return model.transform(points.withColumn("features", vector)).drop("features")
     finally:
         distinct.unpersist()

@@ -1,4 +1,4 @@
-"""Acoustic models: from a clip's samples, at 16 kHz and within -1 to 1, to one logit per emotion."""
+"""Acoustic models: from a clip at 16 kHz and within -1 to 1 to one logit per emotion."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,8 +7,8 @@ import numpy as np
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from callsight.functions.signal import rms
-from callsight.models.loading import Loadable
+from callsight.functions.signal import MODEL_RATE, rms
+from callsight.models.loading import Loadable, optional_package
 from callsight.sources.inputs import read_parameters
 
 AcousticModel = Callable[[np.ndarray], Sequence[float]] | Loadable
@@ -54,8 +54,7 @@ class OnnxEmotionModel:
     threads: int = 1
 
     def load(self) -> Callable[[np.ndarray], np.ndarray]:
-        import onnxruntime
-
+        onnxruntime = optional_package("onnxruntime")
         files, path = FileSystem.from_uri(self.uri)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = self.threads
@@ -69,3 +68,23 @@ class OnnxEmotionModel:
             return session.run(None, {waveform.name: clip.astype(np.float32)[None]})[0][0]
 
         return predict
+
+
+@dataclass(frozen=True)
+class TransformersEmotionModel:
+    """A fine-tuned speech network, saved by Transformers in a ``folder`` that executors mount."""
+
+    folder: str
+    device: str = "cpu"
+
+    def load(self) -> Callable[[np.ndarray], list[float]]:
+        transformers = optional_package("transformers")
+        extract = transformers.AutoFeatureExtractor.from_pretrained(self.folder)
+        trained = transformers.AutoModelForAudioClassification.from_pretrained(self.folder)
+        network = trained.requires_grad_(False).to(self.device)
+
+        def predict(clip: np.ndarray) -> list[float]:
+            features = extract(clip, sampling_rate=MODEL_RATE, return_tensors="pt")
+            return network(**features.to(self.device)).logits[0].tolist()
+
+        return predict

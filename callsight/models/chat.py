@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from callsight.models.text import ModelUnavailable
 
@@ -53,3 +54,15 @@ class ChatEndpointModel:
             except OSError as error:
                 problem = error
         raise ModelUnavailable(f"{self.url} does not answer: {problem}") from problem
+
+
+def bearer_token(path: str) -> Callable[[], Mapping[str, str]]:
+    """``headers`` that authorize with the token in a file, such as a mounted secret."""
+    return lambda: {"Authorization": f"Bearer {_secret(path)}"}
+
+
+def _secret(path: str) -> str:
+    try:
+        return Path(path).read_text().strip()
+    except OSError as error:
+        raise ModelUnavailable(f"cannot read the token in {path}") from error

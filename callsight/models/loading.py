@@ -1,6 +1,8 @@
 """How a model gets from the job's arguments into a task."""
 
 from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
 from typing import Protocol
 
 
@@ -14,3 +16,11 @@ class Loadable(Protocol):
 def loaded(model: Callable | Loadable) -> Callable:
     """The function that predicts. Errors are left to fail the job: no row could be trusted."""
     return model.load() if hasattr(model, "load") else model
+
+
+def optional_package(name: str) -> ModuleType:
+    """Import a package that only some models need, and only on the executors."""
+    try:
+        return import_module(name)
+    except ImportError as error:
+        raise RuntimeError(f"this model needs the package {name} on every executor") from error

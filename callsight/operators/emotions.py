@@ -13,6 +13,7 @@ from callsight.functions.emotion import (
     is_fallback,
     is_scored,
 )
+from callsight.functions.text import limited
 from callsight.functions.values import all_finite, has_finite_times
 from callsight.operators.groups import first_per_group
 from callsight.operators.joins import having_key, lookup
@@ -28,9 +29,11 @@ def processing_timestamp() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
 
 
-def as_stored(classified: DataFrame, timestamp: str) -> DataFrame:
+def as_stored(classified: DataFrame, timestamp: str, max_text: int | None = None) -> DataFrame:
     """Classified segments in the layout of the emotion table."""
-    stamped = classified.withColumn("processing_timestamp", F.lit(timestamp))
+    stamped = classified.withColumns(
+        {"text": limited(F.col("text"), max_text), "processing_timestamp": F.lit(timestamp)}
+    )
     return stamped.select([F.col(field.name).cast(field.dataType) for field in schemas.EMOTIONS])
 
 

@@ -30,8 +30,11 @@ def parse_answers(
 
 
 def parse_responses(responses: DataFrame, rule: ParseRule = ParseRule.TOLERANT) -> DataFrame:
-    """A hosted model's logged answers, once each however often delivered, with their fields."""
-    return parse_answers(responses.distinct(), "response_text", rule)
+    """A hosted model's logged answers with their fields.
+
+    Redeliveries are still among them. They are cheaper to drop once the raw text is not needed.
+    """
+    return parse_answers(responses, "response_text", rule)
 
 
 def unusable_reason() -> Column:

@@ -70,13 +70,14 @@ def probe_spans(
     """The rows of ``spans`` that lie within a decodable recording, with ``channel`` and ``probe``.
 
     No span may be longer than ``settings.max_samples``. An empty span gets nulls from the probe.
+    The spans steer several steps and are tiny beside their audio, so they are checkpointed first.
     """
 
     def probed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        measure, n_measures = None, len(probe.columns)
+        measure, unmeasured = None, (None,) * len(probe.columns)
         for *block, bundle in rows:
             measure = measure or probe.start()
-            yield from _probe_bundle(Block(*block), bundle, settings.resample, measure, n_measures)
+            yield from _probe_bundle(Block(*block), bundle, settings.resample, measure, unmeasured)
 
     position = layout(
         audio_filename=StringType(),
@@ -85,6 +86,7 @@ def probe_spans(
         stop_sample=LongType(),
         channel=IntegerType(),
     )
+    spans = checkpointed(spans)
     joined = _blocks_with_bundles(spans.select(SPAN).distinct(), recordings, settings)
     return spans.join(map_rows(joined, probed, StructType([*position, *probe.columns])), SPAN)
 
@@ -133,7 +135,7 @@ def _blocks_with_bundles(
 
 
 def _probe_bundle(
-    block: Block, bundle: list[dict], resample: Resampler, measure: Measure, n_measures: int
+    block: Block, bundle: list[dict], resample: Resampler, measure: Measure, unmeasured: tuple
 ) -> Iterator[tuple]:
     """Resample once per channel what the bundle's spans cover, and measure each span in it."""
     length = resampled_length(block.n_frames, block.sample_rate)
@@ -144,7 +146,7 @@ def _probe_bundle(
         low = min(bounds, default=0)
         signal = resample(block.excerpt(channel), low, max(bounds)) if bounds else None
         for side, first, stop in spans:
-            found = measure(signal[first - low : stop - low]) if stop > first else [None] * n_measures
+            found = measure(signal[first - low : stop - low]) if stop > first else unmeasured
             yield block.file_name, side, first, stop, channel, *found
 
 
@@ -199,4 +201,4 @@ def _believable(spans: DataFrame, recordings: DataFrame, settings: AudioSettings
         F.col("audio_filename") == F.col("file_name"),
         F.col("stop_sample") <= (F.col("duration_sec") + 1) * MODEL_RATE,
     ]
-    return checkpointed(spans.where(~is_huge).unionByName(huge.join(headers, fits, "left_semi")))
+    return spans.where(~is_huge).unionByName(huge.join(headers, fits, "left_semi"))

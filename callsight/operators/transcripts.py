@@ -7,7 +7,7 @@ and never holds a whole call in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsight.functions.text import INSTRUCTION, SPOKEN_ORDER, prompt, spoken_line
+from callsight.functions.text import INSTRUCTION, SPOKEN_ORDER, limited, prompt, spoken_line
 from callsight.functions.values import quotient
 from callsight.operators.emotions import with_stored_label
 from callsight.operators.groups import Groups, joined_in_order, per_group
@@ -62,7 +62,7 @@ def prompts(transcribed: DataFrame, instruction: str = INSTRUCTION) -> DataFrame
 
 def with_line(segments: DataFrame, max_text: int | None = None) -> DataFrame:
     """Add each segment's ``line`` of the transcript, null if it lacks speaker or text."""
-    text = F.col("text") if max_text is None else F.substring("text", 1, max_text)
+    text = limited(F.col("text"), max_text)
     return segments.withColumn("line", spoken_line(F.col("speaker"), text))
 
 

@@ -12,7 +12,7 @@ from callsight.models.acoustic import AcousticModel
 from callsight.operators.emotions import as_stored, pending_files, processing_timestamp
 from callsight.operators.joins import having_key
 from callsight.operators.segments import VALID, classify_segments
-from callsight.plans.files import in_saves
+from callsight.plans.files import FileSet, in_saves
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import Audio, read_recordings
 from callsight.sources.inputs import Input, read_segments
@@ -66,36 +66,55 @@ def run_audio_job(
     emotions = Table(spark, target).ensure(schemas.EMOTIONS)
     done = emotions.read().limit(0) if clear else emotions.read()
 
-    has_audio = F.col("audio_filename") == F.col("file_name")
-    pending = pending_files(segments, done).join(recordings.select("file_name"), has_audio, "left")
-    names = checkpointed(pending.select("file_name"))
-    n_pending, n_stored, n_distinct = names.agg(
-        F.count("*"), F.count("file_name"), F.count_distinct("file_name")
-    ).first()
-    if n_distinct != n_stored:
-        raise ValueError("several recordings share the name of a pending file")
-
-    run = AudioRun(processing_timestamp(), n_pending, n_stored)
-    if clear and not n_stored:
+    names, run = _begin(segments, recordings, done)
+    if clear and not run.files_with_audio:
         emotions.replace(done)
-    for files, size in islice(in_saves(names.dropna(), n_stored, files_per_save), max_saves or None):
-        their_segments = files.select(segments, "audio_filename").drop("created_at")
-        their_audio = recordings.where(files.may_hold("file_name"))
-        classified = checkpointed(classify_segments(their_segments, their_audio, model, settings))
+    saves = in_saves(names, run.files_with_audio, files_per_save)
+    for files, size in islice(saves, max_saves or None):
+        classified = classify_files(files, segments, recordings, model, settings)
         if audit:
             Table(spark, audit).append(_fallbacks(classified, run.processing_timestamp))
+        rows = as_stored(of_usable_files(classified), run.processing_timestamp, settings.max_text)
         save = emotions.replace if clear and not run.files_done else emotions.append
-        run.rows_written += save(as_stored(of_usable_files(classified), run.processing_timestamp))
+        run.rows_written += save(rows)
         run.files_done += size
         log.info("%d of %d pending files with audio done", run.files_done, run.files_with_audio)
     return run
 
 
+def classify_files(
+    files: FileSet,
+    segments: DataFrame,
+    recordings: DataFrame,
+    model: AcousticModel,
+    settings: AudioSettings,
+) -> DataFrame:
+    """``classify_segments`` for some files only, checkpointed so that the model runs once."""
+    their_segments = files.select(segments, "audio_filename").drop("created_at")
+    their_audio = recordings.where(files.may_hold("file_name"))
+    return checkpointed(classify_segments(their_segments, their_audio, model, settings))
+
+
 def of_usable_files(classified: DataFrame) -> DataFrame:
     """The classified segments of the files that have at least one valid segment."""
     return having_key(classified, "audio_filename", classified.where(F.col("reason") == VALID))
 
 
+def _begin(
+    segments: DataFrame, recordings: DataFrame, done: DataFrame
+) -> tuple[DataFrame, AudioRun]:
+    """The names of the pending files that have audio, and the record of a run over them."""
+    has_audio = F.col("audio_filename") == F.col("file_name")
+    pending = pending_files(segments, done).join(recordings.select("file_name"), has_audio, "left")
+    names = checkpointed(pending.select("file_name"))
+    n_pending, n_stored, n_distinct = names.agg(
+        F.count("*"), F.count("file_name"), F.count_distinct("file_name")
+    ).first()
+    if n_distinct != n_stored:
+        raise ValueError("several recordings share the name of a pending file")
+    return names.dropna(), AudioRun(processing_timestamp(), n_pending, n_stored)
+
+
 def _fallbacks(classified: DataFrame, timestamp: str) -> DataFrame:
     unscored = classified.where(F.col("confidence") == 0).drop("emotion_label", "confidence")
     return unscored.withColumn("processing_timestamp", F.lit(timestamp))

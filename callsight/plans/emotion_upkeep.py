@@ -17,7 +17,7 @@ from callsight.operators.emotions import (
 )
 from callsight.operators.joins import having_key, lacking_key, lookup
 from callsight.operators.segments import classify_segments
-from callsight.plans.audio_job import of_usable_files
+from callsight.plans.audio_job import classify_files, of_usable_files
 from callsight.plans.files import FileSet
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import Audio, read_recordings
@@ -70,12 +70,10 @@ def redo_failed_files(
     failed = checkpointed(failed_files(emotions.read()))
     stored = having_key(failed, "audio_filename", recordings, "file_name")
     files = FileSet(stored.select("audio_filename"))
-    their_segments = files.select(read_segments(spark, segments), "audio_filename")
-    their_audio = recordings.where(files.may_hold("file_name"))
-    classified = checkpointed(classify_segments(their_segments, their_audio, model, settings))
-    fresh = as_stored(of_usable_files(classified), processing_timestamp())
-    kept = lacking_key(emotions.read(), "audio_filename", fresh)
-    emotions.replace(kept.unionByName(fresh, allowMissingColumns=True))
+    classified = classify_files(files, read_segments(spark, segments), recordings, model, settings)
+    fresh = as_stored(of_usable_files(classified), processing_timestamp(), settings.max_text)
+    if not fresh.isEmpty():
+        emotions.replace_keys(fresh, "audio_filename")
     redone = fresh.select("audio_filename", F.lit(True).alias("redone")).distinct()
     return failed.join(redone, "audio_filename", "left").fillna({"redone": False})
 
@@ -103,5 +101,5 @@ def append_late_segments(
     outcome = lookup(missed, results, SEGMENT, nulls_match=True).withColumn(
         "appended", F.col("emotion_label").isNotNull()
     )
-    emotions.append(as_stored(outcome.where("appended"), processing_timestamp()))
+    emotions.append(as_stored(outcome.where("appended"), processing_timestamp(), settings.max_text))
     return outcome

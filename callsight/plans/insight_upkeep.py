@@ -47,7 +47,7 @@ def load_responses(spark: SparkSession, responses: Input, target: str, quarantin
     """Upsert each call's newest usable logged answer, and add unusable ones to ``quarantine``."""
     insights = Table(spark, target).ensure(schemas.INSIGHTS)
     parsed = checkpointed(parse_responses(read_input(spark, responses, schemas.RESPONSES)))
-    unusable = unusable_responses(parsed)
+    unusable = unusable_responses(parsed).distinct()
     set_aside = Table(spark, quarantine).ensure(unusable.schema)
     set_aside.append(lacking_key(unusable, "response_id", set_aside.read()))
     newest = newest_responses(parsed.where(unusable_reason().isNull()))

@@ -16,7 +16,7 @@ from callsight.streaming.insights import (
     load_arriving_responses,
     merge_arriving_registry,
 )
-from callsight.streaming.replay import Feed, replay
+from callsight.streaming.replay import RECORDINGS_PER_ROW_GROUP, feed, replay
 
 
 def stream_audio_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,10 @@ def stream_audio_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace, schedule = _prepare(spark, data_dir)
     target = workspace.table("emotions", starting_as=data.emotion_history())
     segments, model = data.audio_segments(), LinearEmotionModel.from_table(data.emotion_weights())
+    inbox = workspace.path("inbox")
     replay(
         lambda audio: score_arriving_audio(audio, segments, target.name, model, schedule),
-        Feed(data.audio_files(), "modified_at", workspace.path("inbox")),
+        feed(data.audio_files(), "modified_at", inbox, rows_per_group=RECORDINGS_PER_ROW_GROUP),
     )
     named = target.read().dropna(subset="audio_filename").drop("processing_timestamp")
     return lacking_key(named, "audio_filename", data.emotion_history())
@@ -38,7 +39,7 @@ def stream_emotion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace.table("hourly")
     replay(
         lambda scores: count_emotions_hourly(scores, target.name, schedule),
-        Feed(data.segment_scores(), "scored_at", workspace.path("inbox")),
+        feed(data.segment_scores().drop("embedding"), "scored_at", workspace.path("inbox")),
     )
     return target.read()
 
@@ -50,7 +51,7 @@ def stream_call_insight(spark: SparkSession, data_dir: str) -> DataFrame:
     model = KeywordModel.from_table(data.cue_words())
     replay(
         lambda segments: analyze_arriving_segments(segments, target.name, log, model, schedule),
-        Feed(data.transcript_segments(), "created_at", workspace.path("inbox")),
+        feed(data.transcript_segments(), "created_at", workspace.path("inbox")),
     )
     return target.read().drop("raw_llm_response")
 
@@ -58,11 +59,10 @@ def stream_call_insight(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_insight_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's newest usable answer, kept while a hosted model's answers arrive."""
     data, workspace, schedule = _prepare(spark, data_dir)
-    target, log = workspace.table("insights"), workspace.table("answers").name
-    quarantine = workspace.table("quarantine").name
+    target, quarantine = workspace.table("insights"), workspace.table("quarantine")
     replay(
-        lambda answers: load_arriving_responses(answers, target.name, quarantine, log, schedule),
-        Feed(data.model_responses(), "responded_at", workspace.path("inbox")),
+        lambda answers: load_arriving_responses(answers, target.name, quarantine.name, schedule),
+        feed(data.model_responses(), "responded_at", workspace.path("inbox")),
     )
     return target.read()
 
@@ -73,7 +73,7 @@ def stream_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace.table("insights", starting_as=data.insight_history())
     replay(
         lambda registry: merge_arriving_registry(registry, target.name, schedule),
-        Feed(data.call_registry(), "registered_at", workspace.path("inbox")),
+        feed(data.call_registry(), "registered_at", workspace.path("inbox")),
     )
     return target.read()
 
@@ -81,12 +81,13 @@ def stream_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_call_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which each call's segments were created, kept while segments arrive."""
     data, workspace, schedule = _prepare(spark, data_dir)
-    target, log = workspace.table("bursts"), workspace.table("slots").name
+    target = workspace.table("bursts")
+    arrivals = data.transcript_segments().select("audio_filename", "created_at")
     replay(
-        lambda segments: track_call_completion(segments, target.name, log, schedule),
-        Feed(data.transcript_segments(), "created_at", workspace.path("inbox")),
+        lambda segments: track_call_completion(segments, target.name, schedule),
+        feed(arrivals, "created_at", workspace.path("inbox")),
     )
-    return target.read()
+    return target.read().drop("batch_id")
 
 
 def stream_follow_up_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def stream_follow_up_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, log = workspace.table("alerts"), workspace.table("signals").name
     replay(
         lambda scores, answers: raise_follow_up_alerts(scores, answers, target.name, log, schedule),
-        Feed(data.segment_scores(), "scored_at", workspace.path("scores")),
-        Feed(data.model_responses(), "responded_at", workspace.path("answers")),
+        feed(data.segment_scores().drop("embedding"), "scored_at", workspace.path("scores")),
+        feed(data.model_responses(), "responded_at", workspace.path("answers")),
     )
     return target.read()
 

@@ -66,13 +66,13 @@ def window_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insight fields of each logged answer, from its first pair of braces on one line."""
     parsed = parse_responses(Dataset(spark, data_dir).model_responses(), ParseRule.FIRST_PAIR)
-    return parsed.select("response_id", "file_name", *INSIGHT_FIELDS)
+    return parsed.select("response_id", "file_name", *INSIGHT_FIELDS).distinct()
 
 
 def insight_parse_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insight fields of each logged answer, also from nested and multi-line objects."""
     parsed = parse_responses(Dataset(spark, data_dir).model_responses(), ParseRule.TOLERANT)
-    return parsed.select("response_id", "file_name", "parsed", *INSIGHT_FIELDS)
+    return parsed.select("response_id", "file_name", "parsed", *INSIGHT_FIELDS).distinct()
 
 
 def billing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def billing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcript segments that validation quarantines, with the reason."""
-    workspace, segments = Workspace(spark), Dataset(spark, data_dir).unchecked("transcript_segments")
+    segments = Dataset(spark, data_dir).unchecked("transcript_segments")
+    workspace = Workspace(spark)
     accepted, quarantine = workspace.table("accepted"), workspace.table("quarantine")
     validate_segments(spark, segments, accepted.name, quarantine.name)
     return quarantine.read()

@@ -16,7 +16,7 @@ from callsight.functions.values import is_patient
 
 
 def call_distress(emotions: DataFrame) -> DataFrame:
-    """Each call's leading emotion, and the confidence-weighted share of distress in its segments."""
+    """Each call's leading emotion, and its segments' share of distress, weighted by confidence."""
 
     def distress(counts: Column) -> Column:
         weight = F.when(counts, F.col("confidence").cast("double"))
@@ -42,7 +42,8 @@ def call_findings(insights: DataFrame) -> DataFrame:
     Where rows differ, the finding that calls for attention wins: the worst sentiment, and
     unresolved over resolved. A topic counts only if it is one or two words.
     """
-    sentiments, topic, resolution = F.lit(list(SENTIMENTS)), F.col("call_topic"), F.col("issue_resolved")
+    sentiments = F.lit(list(SENTIMENTS))
+    topic, resolution = F.col("call_topic"), F.col("issue_resolved")
 
     def worst(field: str) -> Column:
         place = F.nullif(F.array_position(sentiments, F.col(field)), F.lit(0))

@@ -44,7 +44,8 @@ def distress_episodes(emotions: DataFrame, min_segments: int = MIN_EPISODE_SEGME
 
     def episodes(rows: DataFrame, calls: Groups) -> DataFrame:
         # The segments of one run have the same number of other segments before them.
-        counted = calls.running_total(_heard(rows, calls), _HEARD_ORDER, (~is_distress()).cast("int"))
+        is_other = (~is_distress()).cast("int")
+        counted = calls.running_total(_heard(rows, calls), _HEARD_ORDER, is_other)
         runs = (
             counted.where(is_distress())
             .groupBy(CALL, F.col("before").alias("run"))

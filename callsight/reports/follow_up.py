@@ -10,7 +10,8 @@ from callsight.operators.registry import agreed_metadata
 
 def worklist(overview: DataFrame, registry: DataFrame) -> DataFrame:
     """The calls with any distress or an unresolved concern, with their date and provider."""
-    return overview.where(F.col("priority") > 0).join(agreed_metadata(registry), "file_name", "left")
+    calls = overview.where(F.col("priority") > 0)
+    return calls.join(agreed_metadata(registry), "file_name", "left")
 
 
 def most_urgent(overview: DataFrame, k: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callsight.functions.answers import INSIGHT_FIELDS, ParseRule, has_any
 from callsight.functions.values import has_finite_times, share_within, speaker_role
 from callsight.operators.emotions import SEGMENT, pending_files
-from callsight.operators.insights import parse_answers, parse_responses
+from callsight.operators.insights import parse_responses
 from callsight.operators.joins import having_key
 from callsight.operators.segments import (
     SILENT,
@@ -80,7 +80,7 @@ def audio_run_summary(
 
 
 def response_failures(responses: DataFrame) -> DataFrame:
-    """Per day, how many logged answers are missing, parse, need the tolerant rule or are unusable."""
+    """Per day, how many answers are missing, parse, need the tolerant rule or are unusable."""
     by_first_pair = parse_responses(responses, ParseRule.FIRST_PAIR)
     marked = by_first_pair.withColumn("first_pair_works", has_any(INSIGHT_FIELDS))
     outcome = (
@@ -91,8 +91,10 @@ def response_failures(responses: DataFrame) -> DataFrame:
     )
     day = F.col("responded_at").cast("date")
     return (
-        parse_answers(marked, "response_text", ParseRule.TOLERANT)
-        .groupBy(day.alias("response_date"), outcome.alias("outcome"))
+        parse_responses(marked, ParseRule.TOLERANT)
+        .select("response_id", "file_name", day.alias("response_date"), outcome.alias("outcome"))
+        .distinct()
+        .groupBy("response_date", "outcome")
         .agg(F.count("*").alias("n_responses"), F.count_distinct("file_name").alias("n_calls"))
         .withColumn("share", share_within("n_responses", "response_date"))
     )

@@ -96,6 +96,15 @@ SCORES = layout(
     reviewed_label=StringType(),
 )
 
+BURSTS = layout(
+    audio_filename=StringType(),
+    first_created=TimestampNTZType(),
+    last_created=TimestampNTZType(),
+    n_segments=LongType(),
+    reopened=BooleanType(),
+    batch_id=LongType(),
+)
+
 REVIEWS = layout(
     file_name=StringType(),
     reviewed_topic=StringType(),

@@ -4,6 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark reads only when it starts. The caller's own take precedence.
+STARTUP_SETTINGS = {
+    # Streams and jobs with many saves would otherwise keep every checkpoint until they end.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every save and micro-batch runs the same plans again, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the source line of each column expression multiplies the cost of building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the cluster or the caller has not chosen a value.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,7 +29,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("callsight").config(map=dict(settings or {}))
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("callsight").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
@@ -28,6 +39,6 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread compute-heavy work over: the shuffle width, at least one per core."""
+    """How many tasks share compute-heavy work: the shuffle width, and at least one per core."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -15,6 +15,7 @@ class AudioSettings:
 
     Lengths are in samples at 16 kHz, both limits included. ``min_rms`` applies to samples divided
     by ``full_scale``: 1 keeps the raw integer scale, 32768 makes it a share of the 16-bit range.
+    ``max_text`` cuts the text that is stored with each emotion; by default nothing is cut.
     """
 
     min_samples: int = 16_000
@@ -24,6 +25,7 @@ class AudioSettings:
     temperature: float = TEMPERATURE
     decode: Decoder = parse_pcm16
     resample: Resampler = resample_linear
+    max_text: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.min_samples <= self.max_samples:

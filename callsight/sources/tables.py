@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsight.operators.joins import merge_rows
+from callsight.operators.joins import lacking_key, merge_rows
 from callsight.sources.shared import checkpointed
 
 # Table formats that are bare files, without transactions or MERGE INTO.
@@ -96,13 +96,22 @@ class Table:
             writer.insertInto(self.name, overwrite=True)
         return written.get["rows"]
 
+    def replace_keys(self, rows: DataFrame, key: str) -> None:
+        """In one commit, put ``rows`` in place of all rows that share a ``key`` with them."""
+        kept = lacking_key(self.read(), key, rows)
+        self.replace(kept.unionByName(rows, allowMissingColumns=True))
+
     def merge(self, changes: DataFrame, keys: Sequence[str], *, insert: bool) -> None:
         """Copy the other columns of ``changes``, which has one row per key, onto matching rows.
 
         With ``insert``, changes that match nothing are added. Transactional formats run this as
         ``MERGE INTO``, which touches only the files concerned; a table of bare files is rewritten.
+        Either may read the changes twice, so they are computed once beforehand.
         """
         self.ensure(changes.schema)
+        changes = checkpointed(changes)
+        if changes.isEmpty():
+            return
         if self._storage().format in (*FILE_FORMATS, "hive"):
             self.replace(merge_rows(self.read(), changes, keys, insert=insert))
             return

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsight.functions.answers import UNRESOLVED_WORDS, ParseRule
+from callsight.functions.answers import UNRESOLVED_WORDS
 from callsight.functions.emotion import decoded_emotion, is_distress
 from callsight.functions.values import is_patient
 from callsight.operators.groups import Groups, per_group
-from callsight.operators.insights import parse_answers
+from callsight.operators.insights import parse_responses
 from callsight.sources.tables import Table
-from callsight.streaming.batches import Schedule, with_earlier_rows
+from callsight.streaming.batches import Schedule, logged
 
 ALERT_WINDOW = timedelta(hours=24)
 
@@ -30,12 +30,19 @@ def raise_follow_up_alerts(
 ) -> StreamingQuery:
     """Keep one alert per unresolved answer whose call has distress scores within ``window`` of it.
 
-    The table ``log`` collects the signals of both streams, so that either side may come first.
+    The table ``log`` collects the signals of both streams, so that either side may come first. A
+    batch can change only the answers within one window of it, which depend on the scores within
+    two, so a call's older signals are left out.
     """
+    raised = Table(scores.sparkSession, target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = alerts(with_earlier_rows(batch, batch_id, log, "file_name"), window)
-        Table(batch.sparkSession, target).merge(changes, ["response_id"], insert=True)
+        arrived, history = logged(batch, batch_id, log, "file_name")
+        extremes = arrived.agg(F.min("time").cast("string"), F.max("time").cast("string")).first()
+        first, last = (F.lit(moment).cast("timestamp_ntz") for moment in extremes)
+        reach = F.when(F.isnull("response_id"), F.lit(2 * window)).otherwise(F.lit(window))
+        nearby = history.where(F.col("time").between(first - reach, last + reach))
+        raised.merge(alerts(nearby, window), ["response_id"], insert=True)
 
     return schedule.start(signals(scores, responses), write)
 
@@ -49,7 +56,7 @@ def signals(scores: DataFrame, responses: DataFrame) -> DataFrame:
         .select(F.col("audio_filename").alias("file_name"), F.col("scored_at").alias("time"))
     )
     unresolved = (
-        parse_answers(responses, "response_text", ParseRule.TOLERANT)
+        parse_responses(responses)
         .where(F.trim(F.lower("issue_resolved")).isin(*UNRESOLVED_WORDS))
         .select("file_name", F.col("responded_at").alias("time"), "response_id")
     )
@@ -71,7 +78,8 @@ def alerts(heard: DataFrame, window: timedelta = ALERT_WINDOW) -> DataFrame:
         answers = rows.dropna(subset="response_id").distinct()
         marks = answers.select("file_name", "response_id", F.explode(edges).alias("kind", "time"))
         scores = rows.where(F.col("response_id").isNull()).withColumn("kind", F.lit(_SCORE))
-        line = calls.running_total(marks.unionByName(scores), ["time", "kind"], is_score.cast("int"))
+        both = marks.unionByName(scores)
+        line = calls.running_total(both, ["time", "kind"], is_score.cast("int"))
         windows = (
             line.where(~is_score)
             .groupBy("response_id", "file_name")

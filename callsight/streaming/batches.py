@@ -2,6 +2,9 @@
 
 Rows may arrive weeks late and none may be dropped, so no job uses a watermark. Each writes through
 ``foreachBatch`` in a way that can be repeated, which makes a replay after a failure harmless.
+
+Jobs open their targets in the caller's session and not in the batch's. A stateful stream switches
+adaptive execution off in its own session, and without that a merge could not split a hot key.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsight.operators.joins import having_key, maybe_having_key
+from callsight.plans.files import FileSet
 from callsight.sources.tables import Table
 
 
@@ -33,14 +36,15 @@ class Schedule:
         return writer.trigger(**trigger).foreachBatch(write).start()
 
 
-def with_earlier_rows(batch: DataFrame, batch_id: int, log: str, key: str) -> DataFrame:
-    """Add a micro-batch to the table ``log``; return all rows so far of the keys that it touches.
+def logged(batch: DataFrame, batch_id: int, log: str, call: str) -> tuple[DataFrame, DataFrame]:
+    """Add a micro-batch to the table ``log``; return it, and all rows so far of its calls.
 
-    A table suits such history better than the state store, which would hold a hot key's rows as
-    one value in one task. Rows of untouched keys are read but not shuffled.
+    A table suits such history better than the state store, which would hold a hot call's rows as
+    one value in one task. Its files are sorted by the column ``call``, so that the scan can skip
+    the pages of other calls.
     """
     table = Table(batch.sparkSession, log)
-    table.append_batch(batch, batch_id)
+    table.append_batch(batch.sortWithinPartitions(call), batch_id)
     rows = table.read()
-    touched = rows.where(F.col("batch_id") == batch_id)
-    return having_key(maybe_having_key(rows, key, touched, key), key, touched).drop("batch_id")
+    arrived = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+    return arrived, FileSet(arrived.select(call).distinct()).select(rows.drop("batch_id"), call)

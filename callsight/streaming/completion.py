@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsight.operators.joins import lacking_key
+from callsight.operators.joins import having_key
+from callsight.schemas import BURSTS
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
-from callsight.streaming.batches import Schedule, with_earlier_rows
+from callsight.streaming.batches import Schedule
 
 CALL = "audio_filename"
 QUIET_PERIOD = timedelta(minutes=30)
 
 
 def track_call_completion(
-    segments: DataFrame, target: str, log: str, schedule: Schedule, gap: timedelta = QUIET_PERIOD
+    segments: DataFrame, target: str, schedule: Schedule, gap: timedelta = QUIET_PERIOD
 ) -> StreamingQuery:
     """Keep one row per burst: a call's segments that were created at most ``gap`` after each other.
 
-    Every burst but a call's first is ``reopened``. A late segment can join two bursts, so the
-    bursts of each touched call are worked out anew from the time slots in the table ``log``.
+    Every burst but a call's first is ``reopened``. A late segment can join two bursts, so those of
+    each touched call are worked out anew from its stored bursts and its new segments. Rows carry
+    the ``batch_id`` that last changed them, by which a replayed batch is recognized; the table
+    therefore belongs to one stream checkpoint.
     """
+    table = Table(segments.sparkSession, target).ensure(BURSTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        slots = with_earlier_rows(time_slots(batch, gap), batch_id, log, CALL)
-        current = checkpointed(bursts(slots, gap))
-        table = Table(batch.sparkSession, target).ensure(current.schema)
-        table.replace(lacking_key(table.read(), CALL, current).unionByName(current))
+        stored = table.read()
+        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+            slots = checkpointed(time_slots(batch, gap))
+            earlier = having_key(stored, CALL, slots).select(slots.columns)
+            current = bursts(slots.union(earlier), gap).withColumn("batch_id", F.lit(batch_id))
+            table.replace_keys(checkpointed(current), CALL)
 
     return schedule.start(segments.select(CALL, "created_at").dropna(), write)
 

@@ -11,7 +11,6 @@ from callsight.plans.files import FileSet
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import read_audio_folder
 from callsight.sources.inputs import Input
-from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
 from callsight.streaming.batches import Schedule
 
@@ -74,10 +73,9 @@ def count_emotions_hourly(
         (F.avg(hundredths) / 100).alias("mean_confidence"),
     )
     hourly = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
-    Table(scores.sparkSession, target).ensure(hourly.schema)
+    table = Table(scores.sparkSession, target).ensure(hourly.schema)
 
     def write(changed: DataFrame, _: int) -> None:
-        keys = ["hour_start", "emotion_label"]
-        Table(changed.sparkSession, target).merge(checkpointed(changed), keys, insert=True)
+        table.merge(changed, ["hour_start", "emotion_label"], insert=True)
 
     return schedule.start(hourly, write, "update")

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsight.functions.answers import INSIGHT_FIELDS, ParseRule
+from callsight.functions.answers import INSIGHT_FIELDS
 from callsight.models.text import TextModel
 from callsight.operators.asking import analyze_calls
-from callsight.operators.insights import parse_answers, unusable_reason, unusable_responses
+from callsight.operators.insights import parse_responses, unusable_reason, unusable_responses
 from callsight.operators.registry import latest_metadata
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
-from callsight.streaming.batches import Schedule, with_earlier_rows
+from callsight.streaming.batches import Schedule, logged
 
 
 def analyze_arriving_segments(
@@ -27,50 +27,56 @@ def analyze_arriving_segments(
 
     The table ``log`` collects the segments, so that a late one finds the rest of its call.
     """
+    table = Table(segments.sparkSession, target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        calls = with_earlier_rows(batch, batch_id, log, "audio_filename")
+        _, calls = logged(batch, batch_id, log, "audio_filename")
         insights = analyze_calls(calls, model, settings)
         changes = insights.select("file_name", "n_lines", *INSIGHT_FIELDS, "raw_llm_response")
-        Table(batch.sparkSession, target).merge(checkpointed(changes), ["file_name"], insert=True)
+        table.merge(changes, ["file_name"], insert=True)
 
     return schedule.start(segments.dropna(subset="audio_filename").drop("created_at"), write)
 
 
 def load_arriving_responses(
-    responses: DataFrame, target: str, quarantine: str, log: str, schedule: Schedule
+    responses: DataFrame, target: str, quarantine: str, schedule: Schedule
 ) -> StreamingQuery:
     """Keep each call's newest usable answer and its ``n_answers``; set unusable answers aside.
 
-    Redeliveries are dropped by id. The table ``log`` collects the parsed fields of all answers.
+    The state holds the ids seen, to drop redeliveries, and one row per call. Calls that changed
+    and answers to set aside travel in one stream, so that one checkpoint covers both tables.
     """
+    parsed = parse_responses(responses)
+    fields = F.struct("responded_at", "response_id", *INSIGHT_FIELDS)
+    usable_answer = F.when(unusable_reason().isNull(), fields).alias("answer")
+    calls = (
+        parsed.dropna(subset="file_name")
+        .select("file_name", "response_id", usable_answer)
+        .dropDuplicates(["response_id"])
+        .groupBy("file_name")
+        .agg(F.max("answer").alias("newest"), F.count("*").alias("n_answers"))
+    )
+    unusable = unusable_responses(parsed).dropDuplicates(["response_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = checkpointed(parse_answers(batch, "response_text", ParseRule.TOLERANT))
-        Table(spark, quarantine).append_batch(unusable_responses(parsed), batch_id)
-        answer = F.struct("responded_at", "response_id", *INSIGHT_FIELDS)
-        answers = parsed.select("file_name", F.when(unusable_reason().isNull(), answer).alias("answer"))
-        changes = (
-            with_earlier_rows(answers.dropna(subset="file_name"), batch_id, log, "file_name")
-            .groupBy("file_name")
-            .agg(F.max("answer").alias("newest"), F.count("*").alias("n_answers"))
-            .dropna(subset="newest")
-            .select("file_name", "n_answers", "newest.*")
-            .select("file_name", "response_id", "n_answers", *INSIGHT_FIELDS)
-        )
+        spark, rows = responses.sparkSession, checkpointed(batch)
+        set_aside = rows.dropna(subset="reason").select(unusable.columns)
+        Table(spark, quarantine).append_batch(set_aside, batch_id)
+        newest = rows.dropna(subset="newest").select("file_name", "n_answers", "newest.*")
+        changes = newest.select("file_name", "response_id", "n_answers", *INSIGHT_FIELDS)
         Table(spark, target).merge(changes, ["file_name"], insert=True)
 
-    return schedule.start(responses.dropDuplicates(["response_id"]), write)
+    return schedule.start(calls.unionByName(unusable, allowMissingColumns=True), write, "update")
 
 
 def merge_arriving_registry(registry: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Give the target's rows the date and provider of their call's latest registry row.
 
-    The state holds the winning row of each name, so an older row that arrives later changes nothing.
+    The state holds each name's winning row, so an older row that arrives later changes nothing.
     """
+    insights = Table(registry.sparkSession, target)
 
     def write(changed: DataFrame, _: int) -> None:
-        Table(changed.sparkSession, target).merge(checkpointed(changed), ["file_name"], insert=False)
+        insights.merge(changed, ["file_name"], insert=False)
 
     return schedule.start(latest_metadata(registry), write, "update")

@@ -3,7 +3,7 @@
 This is how a stream is backfilled, or rehearsed on past data before it goes live.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 DELIVERIES = 3
 
-
-class Feed:
-    """A table's rows in equal deliveries by the column ``arrived_at``; undated rows come first."""
-
-    def __init__(self, rows: DataFrame, arrived_at: str, inbox: str, deliveries: int = DELIVERIES):
-        self.deliveries = deliveries
-        self._rows, self._inbox, self._time = rows, inbox, F.col(arrived_at)
-        ends = F.percentile_approx(arrived_at, [(i + 1) / deliveries for i in range(deliveries)], 100)
-        self._ends = rows.agg(ends.cast("array<string>")).first()[0] or [None] * deliveries
-
-    def deliver(self, index: int) -> DataFrame:
-        """Write one delivery to the inbox, and return the inbox as a stream."""
-        place = F.lit(0)
-        for end in self._ends[:-1]:
-            place += F.when(self._time > F.lit(end), 1).otherwise(0)
-        self._rows.where(place == index).write.mode("append").parquet(self._inbox)
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
-
-
-def replay(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
+# Spark decodes thousands of Parquet rows at once, but never more than a row group. Recordings
+# compress so well that a group of the usual size could exhaust an executor's memory.
+RECORDINGS_PER_ROW_GROUP = 32
+
+
+def feed(
+    rows: DataFrame,
+    arrived_at: str,
+    inbox: str,
+    deliveries: int = DELIVERIES,
+    rows_per_group: int | None = None,
+) -> Iterator[DataFrame]:
+    """Write ``rows`` to ``inbox`` in equal deliveries, and give the inbox as a stream after each.
+
+    Deliveries follow the time column ``arrived_at``, and undated rows come with the first.
+    """
+    time, shares = F.col(arrived_at), [(i + 1) / deliveries for i in range(deliveries)]
+    (ends,) = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    is_waiting = F.lit(True)
+    for end in [*(ends or [None] * deliveries)[:-1], None]:
+        comes_later = F.lit(False) if end is None else time.isNotNull() & (time > end)
+        rows.where(is_waiting & ~comes_later).write.options(**options).parquet(inbox, "append")
+        is_waiting = comes_later
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+
+
+def replay(start: Callable[..., StreamingQuery], *feeds: Iterator[DataFrame]) -> None:
     """After each delivery, restart the job on the feeds' streams and wait until it has drained."""
-    for index in range(max(feed.deliveries for feed in feeds)):
-        start(*[feed.deliver(index) for feed in feeds]).awaitTermination()
+    for streams in zip(*feeds, strict=True):
+        start(*streams).awaitTermination()

@@ -73,8 +73,8 @@ def _awkward_files():
     }
     uploaded = datetime(2025, 2, 1)
     return [
-        {"file_name": name, "modified_at": uploaded, "byte_length": len(audio), "audio_bytes": audio}
-        for name, audio in contents.items()
+        {"file_name": name, "modified_at": uploaded, "byte_length": len(data), "audio_bytes": data}
+        for name, data in contents.items()
     ]
 
 
@@ -88,7 +88,8 @@ def _awkward_segments():
             "start_sec": start,
             "end_sec": start + length,
         }
-        for file, speaker, start, length in product(_awkward_files(), ["LEFT", None], starts, lengths)
+        for file in _awkward_files()
+        for speaker, start, length in product(["LEFT", None], starts, lengths)
     ]
 
 

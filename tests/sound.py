@@ -23,7 +23,7 @@ def wav(frames, rate=RATE, tag=1, bits=16, before_data=b""):
     """A WAVE file around an array of one row per frame."""
     n_channels, data = frames.shape[1], frames.tobytes()
     align = n_channels * bits // 8
-    header = struct.pack("<4sIHHIIHH", b"fmt ", 16, tag, n_channels, rate, rate * align, align, bits)
+    header = b"fmt " + struct.pack("<IHHIIHH", 16, tag, n_channels, rate, rate * align, align, bits)
     body = b"WAVE" + header + before_data + b"data" + struct.pack("<I", len(data)) + data
     return b"RIFF" + struct.pack("<I", len(body)) + body
 
@@ -72,7 +72,8 @@ def signals(files):
 
 def cut(segment, audio):
     """A segment's channel and samples, or None if it has no audio or is out of bounds."""
-    channels, times = audio.get(segment["audio_filename"]), (segment["start_sec"], segment["end_sec"])
+    channels = audio.get(segment["audio_filename"])
+    times = segment["start_sec"], segment["end_sec"]
     if channels is None or not all(time is not None and math.isfinite(time) for time in times):
         return None
     first, stop = (math.trunc(time * RATE) for time in times)

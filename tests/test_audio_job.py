@@ -143,9 +143,10 @@ def test_each_speaker_gets_the_exact_samples_of_their_channel(spark):
     segments = [("a", speaker, "", float(np.float32(29.96)), 30.5) for speaker in channels]
     spans = with_span(frame(spark, schemas.SEGMENTS, segments))
     found = probe_spans(spans, frame(spark, schemas.RECORDINGS, recordings), SAMPLES, DEFAULT_AUDIO)
+    clip = frames[479359:488000]
     assert_rows(
         found.select("speaker", "samples"),
-        [(speaker, frames[479359:488000, channel].tolist()) for speaker, channel in channels.items()],
+        [(speaker, clip[:, channel].tolist()) for speaker, channel in channels.items()],
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,6 +18,8 @@ from tests.support import assert_rows, assert_same_table, duckdb_over, table_row
 
 VERDICTS = ["Valid", "Too short", "Too long", "Silent segment", "Signal too quiet"]
 
+segment_key = itemgetter("audio_filename", "speaker", "start_sec", "end_sec")
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "rough_dir"])
 def data(request):
@@ -27,7 +30,7 @@ def data(request):
     done = {row["audio_filename"] for row in history} - {None}
     pending = [segment for segment in segments if segment["audio_filename"] not in done]
     slices = [
-        (tuple(segment[c] for c in ("audio_filename", "speaker", "start_sec", "end_sec")), *found)
+        (segment_key(segment), *found)
         for segment in segments
         if (found := sound.cut(segment, signals))
     ]
@@ -69,7 +72,7 @@ def as_dicts(emotion_rows):
 
 def test_channel_seconds(spark, data):
     expected = [
-        (name, channel, i, len(x), np.abs(x).max(), np.sum(x * x), np.sum(x * (np.arange(len(x)) + 1)))
+        (name, channel, i, len(x), np.abs(x).max(), np.sum(x * x), x @ (np.arange(len(x)) + 1))
         for name, channel, samples, rate in channels(data)
         for i, x in seconds(samples, rate)
     ]
@@ -197,7 +200,7 @@ def test_redo_failed_files(spark, data):
 
 
 def test_late_segments(spark, data):
-    stored = {(r["audio_filename"], r["speaker"], r["start_sec"], r["end_sec"]) for r in data.history}
+    stored = set(map(segment_key, data.history))
     expected = []
     for segment in data.segments:
         times = segment["start_sec"], segment["end_sec"]

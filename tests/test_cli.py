@@ -3,6 +3,7 @@
 import pytest
 
 from callsight.cli import main
+from callsight.operators.insights import calls_without_insight
 from callsight.queries.insight_jobs import follow_up_job
 from callsight.sources.inputs import Dataset
 from tests.support import assert_rows, table_rows
@@ -29,24 +30,62 @@ def audio_options(stored, tiny_dir, tmp_path):
 def text_options(stored):
     return [
         f"--transcript-segments={stored('transcript_segments')}",
-        f"--registry={stored('call_registry')}",
         f"--insight-table={stored('insight_history')}",
         f"--cue-words-table={stored('cue_words')}",
     ]
 
 
+@pytest.fixture
+def registry(stored):
+    return f"--registry={stored('call_registry')}"
+
+
+@pytest.fixture
+def run(capsys):
+    def printed_by(*arguments):
+        main(arguments)
+        return capsys.readouterr().out
+
+    return printed_by
+
+
 def test_the_follow_up_job_leaves_nothing_for_the_single_jobs(
-    spark, workspace, tiny_dir, audio_options, text_options, capsys
+    spark, workspace, tiny_dir, audio_options, text_options, registry, run
 ):
     worklist = workspace.table("worklist")
-    main(["follow-up-job", *audio_options, *text_options, f"--worklist-table={worklist.name}"])
+    run("follow-up-job", *audio_options, *text_options, registry, "--worklist-table", worklist.name)
     assert_rows(worklist.read(), follow_up_job(spark, tiny_dir).collect())
-    capsys.readouterr()
+    assert "rows_written=0" in run("audio-job", *audio_options)
+    assert run("insight-job", *text_options, registry) == "0 calls analysed\n"
+
+
+def test_a_watched_folder_leaves_nothing_for_the_audio_job(workspace, audio_options, run):
+    emotions = workspace.table("emotion_history")
+    n_before = emotions.read().count()
+    run("watch-audio", *audio_options, "--checkpoint", workspace.path("checkpoint"))
+    assert emotions.read().count() > n_before
+    assert "rows_written=0" in run("audio-job", *audio_options)
+    assert "late segments appended" in run("repair-emotions", *audio_options)
+
+
+def test_upkeep_leaves_one_usable_row_per_call(workspace, stored, text_options, registry, run):
+    insights, conflicts = workspace.table("insight_history"), workspace.table("conflicts")
+    target = f"--insight-table={insights.name}"
+    run("repair-insights", *text_options)
+    run("merge-registry", registry, target, "--conflicts-table", conflicts.name)
+    run("deduplicate", target, "--emotion-table", stored("emotion_history"))
+    rows = insights.read()
+    assert rows.count() == rows.select("file_name").distinct().count()
+    assert calls_without_insight(workspace.table("transcript_segments").read(), rows).isEmpty()
+    assert conflicts.exists()
+
 
-    main(["audio-job", *audio_options])
-    assert "rows_written=0" in capsys.readouterr().out
-    main(["insight-job", *text_options])
-    assert capsys.readouterr().out == "0 calls analysed\n"
+def test_validation_reports_both_counts(workspace, stored, run):
+    accepted, quarantine = workspace.table("accepted"), workspace.table("quarantine")
+    targets = f"--accepted-table={accepted.name}", f"--quarantine-table={quarantine.name}"
+    printed = run("validate-segments", "--segments", stored("transcript_segments"), *targets)
+    n_accepted, n_rejected = accepted.read().count(), quarantine.read().count()
+    assert printed == f"{n_accepted} segments accepted, {n_rejected} quarantined\n"
 
 
 def test_a_query_is_written_as_parquet(spark, tiny_dir, tmp_path):

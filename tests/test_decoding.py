@@ -19,6 +19,7 @@ from callsight.sources.codecs import decode_any
 from callsight.sources.wav import UndecodableAudio, parse_pcm16
 from tests import sound
 
+RATES = [300, 7919, 8000, 11025, 16000, 44100, 48000]
 GOOD = sound.wav(sound.noise(0.01, n_channels=2))
 
 
@@ -64,8 +65,10 @@ def test_a_damaged_header_never_raises_anything_else(position, damage):
 
 
 def test_telephone_codes_have_their_standard_values():
-    assert decoded([0x00, 0x80, 0xFF, 0xFE, 0xEF], "u1", tag=7, bits=8) == [-32124, 32124, 0, 8, 132]
-    assert decoded([0x2A, 0xAA, 0x55, 0xD5, 0xC5], "u1", tag=6, bits=8) == [-32256, 32256, -8, 8, 264]
+    mu_law = decoded([0x00, 0x80, 0xFF, 0xFE, 0xEF], "u1", tag=7, bits=8)
+    a_law = decoded([0x2A, 0xAA, 0x55, 0xD5, 0xC5], "u1", tag=6, bits=8)
+    assert mu_law == [-32124, 32124, 0, 8, 132]
+    assert a_law == [-32256, 32256, -8, 8, 264]
 
 
 def test_other_sample_widths_reach_the_16_bit_scale():
@@ -90,7 +93,7 @@ def test_other_containers_go_to_ffmpeg_if_there_is_one(tmp_path, monkeypatch):
         decode_any(memoryview(b"junk"))
 
 
-@given(st.sampled_from([300, 7919, 8000, 11025, 16000, 44100, 48000]), st.integers(1, 400), st.data())
+@given(st.sampled_from(RATES), st.integers(1, 400), st.data())
 @settings(deadline=None, database=None)
 def test_any_stretch_resamples_like_the_whole_recording(rate, n_frames, data):
     samples = np.random.default_rng(n_frames).integers(-32768, 32768, n_frames)

@@ -6,15 +6,22 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from callsight.operators.groups import SplitGroups, WholeGroups, numbered, repeat_rows
+from callsight.operators.groups import (
+    SplitGroups,
+    WholeGroups,
+    divided_by_size,
+    numbered,
+    repeat_rows,
+)
 from callsight.operators.joins import maybe_having_key
 from callsight.reports.wording import topic_variant_groups
 from tests.support import assert_rows, session_settings
 
 ORDER = ["time", "line"]
+TIMES = [None, *range(30)]
 _chance = random.Random(1)
 ROWS = [
-    (_chance.choice(["a", "b", None]), _chance.choice([None, *range(30)]), "x" * _chance.randrange(4))
+    (_chance.choice(["a", "b", None]), _chance.choice(TIMES), "x" * _chance.randrange(4))
     for _ in range(600)
 ] + [("alone", 1, "")]
 
@@ -58,6 +65,17 @@ def test_join_lines(spark, rows, groups):
     assert_rows(groups.join_lines(rows.union(mute), ORDER, sums), [*expected, ("mute", "", 0)])
 
 
+@pytest.mark.parametrize("max_listed_keys", [100, 0])
+@pytest.mark.parametrize("large", [["a"], [None], ["a", None]], ids=str)
+def test_every_row_falls_on_one_side_of_the_size_limit(spark, monkeypatch, large, max_listed_keys):
+    monkeypatch.setattr("callsight.operators.groups.MAX_LISTED_KEYS", max_listed_keys)
+    calls = [(call,) for call in ["a", "b", None] * 2 + large]
+    rows = spark.createDataFrame(calls, "call string")
+    ordinary, hot = divided_by_size(rows, "call", F.count("*"), 2)
+    assert_rows(ordinary, [row for row in calls if row[0] not in large])
+    assert_rows(hot, [row for row in calls if row[0] in large])
+
+
 @pytest.mark.parametrize("n", [0, 1, 500])
 def test_numbered(spark, n):
     names = spark.range(n).select(F.col("id").cast("string").alias("name"))
@@ -68,11 +86,9 @@ def test_numbered(spark, n):
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = repeat_rows(spark.sql("SELECT 'a' AS name, 200001L AS n"), "n")
-    n, n_distinct, last, n_tasks = (
-        copies.withColumn("task", F.spark_partition_id())
-        .selectExpr("count(*)", "count(DISTINCT copy_index)", "max(copy_index)", "count(DISTINCT task)")
-        .first()
-    )
+    counts = ["count(*)", "count(DISTINCT copy_index)", "max(copy_index)", "count(DISTINCT task)"]
+    by_task = copies.withColumn("task", F.spark_partition_id())
+    n, n_distinct, last, n_tasks = by_task.selectExpr(*counts).first()
     assert n == n_distinct == last + 1 == 200001
     assert n_tasks > 4
 
@@ -86,7 +102,7 @@ def test_the_membership_filter_keeps_all_members_and_few_others(spark):
 def test_a_long_chain_of_edits_is_one_group(spark):
     chain = ["a" * length for length in range(1, 41)]
     others = ["naïve", "naive", "naive", "x\U0001f642y", "xy", "yx"]
-    topics = spark.createDataFrame([(t,) for t in [*chain, chain[20], *others, None]], "topic string")
+    topics = spark.createDataFrame([*chain, chain[20], *others, None], "string").toDF("topic")
     assert_rows(
         topic_variant_groups(topics).drop("n_calls"),
         [(topic, chain[20], 41) for topic in chain]

@@ -1,6 +1,7 @@
 """How the text job and the upkeep of its table behave. All calls and answers here are made up."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PythonException
@@ -39,7 +40,7 @@ def target(workspace):
 
 @pytest.fixture
 def run(spark, segments, registry, target):
-    return lambda model, **how: run_insight_job(spark, segments, registry, target.name, model, **how)
+    return partial(run_insight_job, spark, segments, registry, target.name)
 
 
 def topics(target):
@@ -58,14 +59,18 @@ def test_limited_runs_ask_about_each_pending_call_once(spark, run, target):
     assert target.read().schema == schemas.INSIGHTS
     assert_rows(
         target.read().select("file_name", "billing_mentioned", "call_date", "provider_id"),
-        [("a", "false", date(2025, 1, 6), "p1"), ("b", "true", None, None), ("c", "false", None, None)],
+        [
+            ("a", "false", date(2025, 1, 6), "p1"),
+            ("b", "true", None, None),
+            ("c", "false", None, None),
+        ],
     )
 
 
 def test_values_land_under_their_names_in_an_older_table(spark, run, target):
     target.append(spark.sql("SELECT 'old answer' AS raw_llm_response, 'a' AS file_name"))
     run(MODEL)
-    found = target.read().select("file_name", "billing_mentioned", F.left("raw_llm_response", F.lit(1)))
+    found = target.read().selectExpr("file_name", "billing_mentioned", "left(raw_llm_response, 1)")
     assert_rows(found, [("a", None, "o"), ("b", "true", "{"), ("c", "false", "{")])
 
 
@@ -80,7 +85,8 @@ def test_a_failed_answer_affects_only_its_call_and_can_be_asked_again(
 
     run(model, settings=TextSettings(concurrency=concurrency))
     assert_rows(topics(target), [("a", None), ("b", None), ("c", "general")])
-    first_batch = insight_upkeep.plan_reprocessing(segments, target.read(), 1).where("batch_index = 0")
+    batches = insight_upkeep.plan_reprocessing(segments, target.read(), 1)
+    first_batch = batches.where("batch_index = 0")
     insight_upkeep.reask_calls(spark, segments, target.name, MODEL, calls=first_batch)
     assert_rows(topics(target), [("a", "refill"), ("b", None), ("c", "general")])
 

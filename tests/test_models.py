@@ -2,11 +2,12 @@
 
 import io
 import json
+import sys
 import urllib.error
 import urllib.request
 from math import inf, nan
+from unittest.mock import MagicMock
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from callsight import schemas
 from callsight.functions.answers import ParseRule
 from callsight.functions.emotion import decoded_emotion, probabilities
 from callsight.functions.text import AFTER_TRANSCRIPT, BEFORE_TRANSCRIPT, INSTRUCTION
-from callsight.models.acoustic import OnnxEmotionModel
-from callsight.models.chat import ChatEndpointModel
+from callsight.models.acoustic import OnnxEmotionModel, TransformersEmotionModel
+from callsight.models.chat import ChatEndpointModel, bearer_token
 from callsight.models.keywords import KeywordModel
 from callsight.models.text import ModelUnavailable
 from callsight.operators.insights import parse_answers
@@ -45,12 +46,13 @@ ANSWERS = [
     (None, None, None),
 ]
 
+BROKEN_LOGITS = [None, [], [1.0, None], [nan, 1.0], [inf], [0.0, -inf]]
 LOGITS = [
     ([0.0] * 8, "angry", 0.12, False),
     ([5000.0, 5000.0] + [-5000.0] * 6, "angry", 0.5, False),
     ([0.0] * 7 + [3.0], "surprised", 0.51, False),
     ([0.0] * 8 + [90.0], "neutral", 1.0, False),
-    *[(bad, "neutral", 0.0, True) for bad in (None, [], [1.0, None], [nan, 1.0], [inf], [0.0, -inf])],
+    *[(bad, "neutral", 0.0, True) for bad in BROKEN_LOGITS],
 ]
 
 
@@ -122,6 +124,32 @@ def test_a_refused_prompt_differs_from_an_unavailable_endpoint(endpoint, statuse
     assert len(requests) == len(statuses)
 
 
+def test_a_token_is_read_when_it_is_needed_and_its_absence_fails_the_job(tmp_path):
+    headers = bearer_token(str(tmp_path / "token"))
+    with pytest.raises(ModelUnavailable):
+        headers()
+    # The token is made up for the test.
+    (tmp_path / "token").write_text("made-up\n")
+    assert headers() == {"Authorization": "Bearer made-up"}
+
+
+def test_a_transformers_network_gets_the_features_of_its_own_extractor(monkeypatch):
+    model = TransformersEmotionModel("a folder")
+    monkeypatch.setitem(sys.modules, "transformers", None)
+    with pytest.raises(RuntimeError, match="needs the package transformers"):
+        model.load()
+
+    package = MagicMock()
+    monkeypatch.setitem(sys.modules, "transformers", package)
+    extract = package.AutoFeatureExtractor.from_pretrained()
+    extract().to.return_value = {"input_values": "features"}
+    network = package.AutoModelForAudioClassification.from_pretrained().requires_grad_().to()
+    network().logits[0].tolist.return_value = [0.5, 2.0]
+    assert model.load()("a clip") == [0.5, 2.0]
+    extract.assert_called_with("a clip", sampling_rate=16000, return_tensors="pt")
+    network.assert_called_with(input_values="features")
+
+
 def onnx_largest_sample():
     """The protobuf bytes of a one-node ONNX graph: the maximum of a float tensor [1, samples]."""
 

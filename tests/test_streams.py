@@ -93,8 +93,10 @@ def test_late_scores_update_their_hour(arrive, target, schedule):
         [score([0.0, 1e-9], START + 60 * MINUTE - INSTANT)],
     ]
     for rows in deliveries:
-        count_emotions_hourly(arrive(schemas.SCORES, rows), target.name, schedule).awaitTermination()
-    assert_rows(target.read(), [(START, "calm", 2, 0, 0.75), (START + 30 * DAY, "neutral", 1, 1, None)])
+        scores = arrive(schemas.SCORES, rows)
+        count_emotions_hourly(scores, target.name, schedule).awaitTermination()
+    hours = [(START, "calm", 2, 0, 0.75), (START + 30 * DAY, "neutral", 1, 1, None)]
+    assert_rows(target.read(), hours)
 
 
 def test_only_calls_with_new_segments_are_asked_again(spark, arrive, target, log, schedule):
@@ -105,9 +107,10 @@ def test_only_calls_with_new_segments_are_asked_again(spark, arrive, target, log
         asked.add(1)
         return keywords.load()(prompt)
 
+    repeated = ("b", "LEFT", "sorted", 5.0)
     deliveries = [
-        [("a", "LEFT", "sorted", 5.0), ("b", "LEFT", "sorted", 5.0), ("c",), (None, "LEFT", "x")],
-        [("a", "LEFT", "pending", 1.0), ("b", "LEFT", "pending", 9.0), ("b", "LEFT", "sorted", 5.0)],
+        [("a", "LEFT", "sorted", 5.0), repeated, ("c",), (None, "LEFT", "x")],
+        [("a", "LEFT", "pending", 1.0), ("b", "LEFT", "pending", 9.0), repeated],
     ]
     for rows in deliveries:
         segments = arrive(schemas.SEGMENTS, rows)
@@ -117,7 +120,7 @@ def test_only_calls_with_new_segments_are_asked_again(spark, arrive, target, log
     assert asked.value == 2 * (3 + 2)
 
 
-def test_older_and_redelivered_answers_change_nothing(workspace, arrive, target, log, schedule):
+def test_older_and_redelivered_answers_change_nothing(workspace, arrive, target, schedule):
     newest = (1, "a", START, '{"call_topic": "new"}')
     deliveries = [
         [newest, (2, "a", START + DAY, "no"), (3, "b", START, None)],
@@ -126,7 +129,7 @@ def test_older_and_redelivered_answers_change_nothing(workspace, arrive, target,
     quarantine = workspace.table("quarantine")
     for rows in deliveries:
         answers = arrive(schemas.RESPONSES, rows)
-        load_arriving_responses(answers, target.name, quarantine.name, log, schedule).awaitTermination()
+        load_arriving_responses(answers, target.name, quarantine.name, schedule).awaitTermination()
     assert_rows(target.read().select("response_id", "n_answers", "call_topic"), [(1, 3, "new")])
     assert_rows(quarantine.read().select("response_id"), [(2,), (3,)])
 
@@ -134,27 +137,27 @@ def test_older_and_redelivered_answers_change_nothing(workspace, arrive, target,
 def test_an_older_registry_row_never_overrides_a_newer(spark, arrive, target, schedule):
     stale = [{"file_name": name, "provider_id": "stale"} for name in ("a", "a", "b", None)]
     target.append(frame(spark, schemas.INSIGHTS, stale))
-    deliveries = [
-        [("a", START, "new", 1, START), ("b", START, "first", 1, START), (None, START, "x", 1, START)],
-        [("a", START, "old", 1, START - DAY), ("a", START, "undated"), ("b", None, None, 1, START + DAY)],
-    ]
-    for rows in deliveries:
+    first = [(name, START, op, 1, START) for name, op in [("a", "new"), ("b", "one"), (None, "x")]]
+    older = [("a", START, "old", 1, START - DAY), ("a", START, "undated")]
+    for rows in [first, [*older, ("b", None, None, 1, START + DAY)]]:
         registry = arrive(schemas.REGISTRY, rows)
         merge_arriving_registry(registry, target.name, schedule).awaitTermination()
     found = target.read().select("file_name", "provider_id")
     assert_rows(found, [("a", "new"), ("a", "new"), ("b", None), (None, "stale")])
 
 
-def test_a_late_segment_joins_two_bursts(arrive, target, log, schedule):
+def test_a_late_segment_joins_two_bursts(arrive, target, schedule):
     second, third = START + 60 * MINUTE, START + 90 * MINUTE + INSTANT
     deliveries = {
         (START, second, third): [(START, START, 1, False), (second, second, 1, True)],
         (START + 30 * MINUTE, START, None): [(START, second, 4, False)],
     }
     for times, bursts in deliveries.items():
-        segments = arrive(schemas.SEGMENTS, [{"audio_filename": "a", "created_at": t} for t in times])
-        track_call_completion(segments, target.name, log, schedule).awaitTermination()
-        assert_rows(target.read().drop("audio_filename"), [*bursts, (third, third, 1, True)])
+        rows = [{"audio_filename": "a", "created_at": time} for time in times]
+        segments = arrive(schemas.SEGMENTS, rows)
+        track_call_completion(segments, target.name, schedule).awaitTermination()
+        found = target.read().drop("audio_filename", "batch_id")
+        assert_rows(found, [*bursts, (third, third, 1, True)])
 
 
 def test_an_alert_counts_the_distress_within_a_day_either_way(arrive, target, log, schedule):

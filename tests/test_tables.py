@@ -84,9 +84,8 @@ def test_absent_segment_columns_get_defaults_and_short_names_are_understood(spar
 
 
 def test_registry_times_may_be_text(spark):
-    given = spark.createDataFrame(
-        [("a", "2025-01-06 08:00:00", 7), ("b", "soon", 8)], "name string, timestamp string, op_id int"
-    )
+    rows = [("a", "2025-01-06 08:00:00", 7), ("b", "soon", 8)]
+    given = spark.createDataFrame(rows, "name string, timestamp string, op_id int")
     found = read_registry(spark, given).select("file_name", "call_ts", "op_id")
     assert_rows(found, [("a", datetime(2025, 1, 6, 8), "7"), ("b", None, "8")])
 
