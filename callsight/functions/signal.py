@@ -38,12 +38,22 @@ def kernel_reach(sample_rate: int) -> int:
 
 
 def resample_linear(excerpt: Excerpt, first: int, stop: int) -> np.ndarray:
-    """Interpolate between neighbouring frames; beyond the last frame its value is held."""
-    if excerpt.sample_rate == MODEL_RATE:
+    """Interpolate between neighbouring frames; beyond the last frame its value is held.
+
+    Positions repeat every second, and a second at a time stays within the processor's cache.
+    """
+    rate = excerpt.sample_rate
+    if rate == MODEL_RATE:
         return _frames(excerpt, first, stop)
-    positions = np.arange(first, stop, dtype=np.float64) * excerpt.sample_rate / MODEL_RATE
-    low, high = int(positions[0]), min(int(positions[-1]) + 2, excerpt.n_frames)
-    return np.interp(positions, np.arange(low, high, dtype=np.float64), _frames(excerpt, low, high))
+    frame, remainder = np.divmod(np.arange(first, first + MODEL_RATE) * rate, MODEL_RATE)
+    offset, fraction = frame - frame[0], remainder / MODEL_RATE
+    ahead = excerpt.samples[frame[0] - excerpt.first_frame :]
+    seconds = np.empty((-(-(stop - first) // MODEL_RATE), MODEL_RATE))
+    for index, second in enumerate(seconds):
+        near = ahead[index * rate : (index + 1) * rate + 2].astype(np.float64)
+        before, after = near.take(offset, mode="clip"), near.take(offset + 1, mode="clip")
+        np.add(before, (after - before) * fraction, out=second)
+    return seconds.ravel()[: stop - first]
 
 
 def resample_bandlimited(excerpt: Excerpt, first: int, stop: int) -> np.ndarray:

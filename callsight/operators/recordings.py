@@ -25,11 +25,14 @@ from callsight.functions.signal import (
 )
 from callsight.operators.probes import Probe
 from callsight.schemas import layout
-from callsight.session import task_count
+from callsight.session import set_unless_chosen, task_count
 from callsight.sources.wav import Decoder, UndecodableAudio, parse_pcm16
 
 BLOCK_SECONDS = 30
 
+# Audio reaches Python about twice as fast in batches of this size as in Spark's usual 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _BLOCK = layout(
     file_name=StringType(),
     block_index=LongType(),
@@ -64,6 +67,7 @@ def map_rows(
     rows_per_batch: int = 256,
 ) -> DataFrame:
     """``mapInArrow`` for rows that each hold much audio. Binary values arrive without a copy."""
+    set_unless_chosen(rows.sparkSession, _SMALL_BATCHES)
     arrow_schema = to_arrow_schema(schema)
 
     def values(column: pa.Array) -> Iterable:

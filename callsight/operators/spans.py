@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from callsight.functions.signal import MODEL_RATE, Resampler, resampled_length
 from callsight.functions.values import has_finite_times, is_provider, quotient
-from callsight.operators.joins import maybe_having_key
+from callsight.operators.files import FileSet
 from callsight.operators.probes import Measure, Probe
 from callsight.operators.recordings import BLOCK_SECONDS, Block, catalogue, cut_blocks, map_rows
 from callsight.schemas import layout
@@ -87,7 +87,8 @@ def probe_spans(
         channel=IntegerType(),
     )
     spans = checkpointed(spans)
-    joined = _blocks_with_bundles(spans.select(SPAN).distinct(), recordings, settings)
+    wanted = recordings.where(FileSet(spans.select("audio_filename")).may_hold("file_name"))
+    joined = _blocks_with_bundles(spans.select(SPAN).distinct(), wanted, settings)
     return spans.join(map_rows(joined, probed, StructType([*position, *probe.columns])), SPAN)
 
 
@@ -128,9 +129,8 @@ def _blocks_with_bundles(
         .groupBy(*keys, "bundle_index")
         .agg(F.collect_list("span").alias("bundle"))
     )
-    wanted = maybe_having_key(recordings, "file_name", located, "file_name")
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), n_lanes - 1))
-    blocks = in_lanes(cut_blocks(wanted, settings.decode, settings.max_samples), every_lane)
+    blocks = in_lanes(cut_blocks(recordings, settings.decode, settings.max_samples), every_lane)
     return blocks.join(bundles.hint("shuffle_hash"), keys).select(*Block._fields, "bundle")
 
 
@@ -189,14 +189,16 @@ def probe_in_pieces(
 def _believable(spans: DataFrame, recordings: DataFrame, settings: AudioSettings) -> DataFrame:
     """The distinct spans, without those that a wrong time has made endless.
 
-    Only spans of over an hour are checked against their recording's length here. As long as there
-    are none, adaptive execution skips that extra read of the audio.
+    Only spans of over an hour are checked against their recording's length here, which takes an
+    extra read of those recordings.
     """
-    spans = spans.select(SPAN).distinct()
+    spans = checkpointed(spans.select(SPAN).distinct())
     is_huge = F.col("stop_sample") - F.col("first_sample") > 3600 * MODEL_RATE
     huge = spans.where(is_huge)
-    concerned = maybe_having_key(recordings, "file_name", huge, "audio_filename")
-    headers = catalogue(concerned, settings.decode)
+    concerned = FileSet(huge.select("audio_filename"))
+    if not concerned:
+        return spans
+    headers = catalogue(recordings.where(concerned.may_hold("file_name")), settings.decode)
     fits = [
         F.col("audio_filename") == F.col("file_name"),
         F.col("stop_sample") <= (F.col("duration_sec") + 1) * MODEL_RATE,

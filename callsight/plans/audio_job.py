@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from callsight import schemas
 from callsight.models.acoustic import AcousticModel
 from callsight.operators.emotions import as_stored, pending_files, processing_timestamp
+from callsight.operators.files import FileSet, in_saves
 from callsight.operators.joins import having_key
 from callsight.operators.segments import VALID, classify_segments
-from callsight.plans.files import FileSet, in_saves
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import Audio, read_recordings
 from callsight.sources.inputs import Input, read_segments
@@ -91,8 +91,7 @@ def classify_files(
 ) -> DataFrame:
     """``classify_segments`` for some files only, checkpointed so that the model runs once."""
     their_segments = files.select(segments, "audio_filename").drop("created_at")
-    their_audio = recordings.where(files.may_hold("file_name"))
-    return checkpointed(classify_segments(their_segments, their_audio, model, settings))
+    return checkpointed(classify_segments(their_segments, recordings, model, settings))
 
 
 def of_usable_files(classified: DataFrame) -> DataFrame:

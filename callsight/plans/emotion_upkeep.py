@@ -15,10 +15,10 @@ from callsight.operators.emotions import (
     newest_emotions,
     processing_timestamp,
 )
+from callsight.operators.files import FileSet
 from callsight.operators.joins import having_key, lacking_key, lookup
-from callsight.operators.segments import classify_segments
+from callsight.operators.segments import classify_segments, recorded
 from callsight.plans.audio_job import classify_files, of_usable_files
-from callsight.plans.files import FileSet
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import Audio, read_recordings
 from callsight.sources.inputs import Input, read_input, read_segments
@@ -94,9 +94,8 @@ def append_late_segments(
     emotions, recordings = Table(spark, target), read_recordings(spark, audio)
     segments = read_segments(spark, segments).drop("created_at")
     missed = checkpointed(missed_segments(segments, emotions.read()))
-    stored = having_key(recordings.select("file_name"), "file_name", missed, "audio_filename")
-    their_audio = recordings.where(FileSet(stored).may_hold("file_name"))
-    classified = classify_segments(missed.select(SEGMENT).distinct(), their_audio, model, settings)
+    with_audio = recorded(missed.select(SEGMENT).distinct(), recordings)
+    classified = classify_segments(with_audio, recordings, model, settings)
     results = checkpointed(classified.select(*SEGMENT, "emotion_label", "confidence"))
     outcome = lookup(missed, results, SEGMENT, nulls_match=True).withColumn(
         "appended", F.col("emotion_label").isNotNull()

@@ -8,9 +8,9 @@ from callsight import schemas
 from callsight.functions.answers import INSIGHT_FIELDS
 from callsight.models.text import TextModel
 from callsight.operators.asking import analyze_calls
+from callsight.operators.files import FileSet
 from callsight.operators.joins import having_key, lacking_key, lookup
 from callsight.operators.registry import agreed_metadata, conflicting_metadata
-from callsight.plans.files import FileSet
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.inputs import Input, read_registry, read_segments
 from callsight.sources.shared import checkpointed

@@ -14,6 +14,7 @@ from callsight.functions.answers import (
 from callsight.functions.values import quotient
 from callsight.models.text import TextModel
 from callsight.operators.asking import analyze_calls
+from callsight.operators.files import FileSet
 from callsight.operators.groups import numbered
 from callsight.operators.insights import (
     calls_without_insight,
@@ -25,7 +26,6 @@ from callsight.operators.insights import (
     unusable_responses,
 )
 from callsight.operators.joins import lacking_key
-from callsight.plans.files import FileSet
 from callsight.plans.insight_job import ANSWER_COLUMNS
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.inputs import Input, read_input, read_segments

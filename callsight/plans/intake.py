@@ -19,7 +19,8 @@ def ingest_audio(
     spark: SparkSession, audio: Audio, target: str, quarantine: str, decode: Decoder = parse_pcm16
 ) -> None:
     """Catalogue every recording in ``target``, and list the undecodable ones in ``quarantine``."""
-    files = checkpointed(catalogue(read_recordings(spark, audio), decode))
+    # A task reads much audio and gives few rows, which would each end up in a tiny file.
+    files = checkpointed(catalogue(read_recordings(spark, audio), decode).hint("rebalance"))
     Table(spark, target).replace(files.drop("reason"))
     undecodable = files.where(F.col("reason").isNotNull()).select("file_name", "reason")
     Table(spark, quarantine).replace(undecodable)

@@ -32,10 +32,15 @@ def build_session(
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("callsight").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the session ``settings`` for which nobody has chosen a value."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def task_count(spark: SparkSession) -> int:

@@ -75,11 +75,9 @@ def alerts(heard: DataFrame, window: timedelta = ALERT_WINDOW) -> DataFrame:
 
     def plan(rows: DataFrame, calls: Groups) -> DataFrame:
         edges = F.create_map(F.lit(_OPENS), time - window, F.lit(_CLOSES), time + window)
-        answers = rows.dropna(subset="response_id").distinct()
-        marks = answers.select("file_name", "response_id", F.explode(edges).alias("kind", "time"))
-        scores = rows.where(F.col("response_id").isNull()).withColumn("kind", F.lit(_SCORE))
-        both = marks.unionByName(scores)
-        line = calls.running_total(both, ["time", "kind"], is_score.cast("int"))
+        of_row = F.when(F.isnull("response_id"), F.create_map(F.lit(_SCORE), time)).otherwise(edges)
+        marks = rows.select("file_name", "response_id", F.explode(of_row).alias("kind", "time"))
+        line = calls.running_total(marks, ["time", "kind"], is_score.cast("int"))
         windows = (
             line.where(~is_score)
             .groupBy("response_id", "file_name")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsight.plans.files import FileSet
+from callsight.operators.files import FileSet
 from callsight.sources.tables import Table
 
 
@@ -47,4 +47,4 @@ def logged(batch: DataFrame, batch_id: int, log: str, call: str) -> tuple[DataFr
     table.append_batch(batch.sortWithinPartitions(call), batch_id)
     rows = table.read()
     arrived = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-    return arrived, FileSet(arrived.select(call).distinct()).select(rows.drop("batch_id"), call)
+    return arrived, FileSet(arrived.select(call)).select(rows.drop("batch_id"), call)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.emotion import TEMPERATURE, decoded_emotion
 from callsight.models.acoustic import AcousticModel
+from callsight.operators.files import FileSet
 from callsight.plans.audio_job import run_audio_job
-from callsight.plans.files import FileSet
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import read_audio_folder
 from callsight.sources.inputs import Input
@@ -51,7 +51,7 @@ def score_announced_audio(
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        spark, announced = batch.sparkSession, FileSet(batch.distinct())
+        spark, announced = batch.sparkSession, FileSet(batch)
         recordings = read_audio_folder(spark, folder).where(announced.may_hold("file_name"))
         run_audio_job(spark, segments, recordings, target, model, settings=settings)
 

@@ -10,9 +10,10 @@ from pyspark.errors import PythonException
 
 from callsight import schemas
 from callsight.models.acoustic import LinearEmotionModel, OnnxEmotionModel
+from callsight.operators import files
 from callsight.operators.probes import SAMPLES
 from callsight.operators.spans import probe_spans, with_span
-from callsight.plans import emotion_upkeep, files
+from callsight.plans import emotion_upkeep
 from callsight.plans.audio_job import run_audio_job
 from callsight.plans.intake import ingest_audio
 from callsight.settings import DEFAULT_AUDIO
@@ -48,6 +49,11 @@ def target(workspace):
     return workspace.table("emotions")
 
 
+@pytest.fixture(params=[files.MAX_LISTED_NAMES, 1], ids=["listed", "sketched"])
+def few_or_many_files(request, monkeypatch):
+    monkeypatch.setattr(files, "MAX_LISTED_NAMES", request.param)
+
+
 def results(target):
     return target.read().select("audio_filename", "text", "emotion_label", "confidence")
 
@@ -67,11 +73,8 @@ def test_usable_files_are_appended_once(spark, workspace, segments, folder, targ
     assert (second.files_pending, second.files_done, second.rows_written) == (4, 2, 0)
 
 
-@pytest.mark.parametrize("max_listed_names", [files.MAX_LISTED_NAMES, 1])
-def test_a_stopped_run_resumes_without_scoring_saved_files_again(
-    spark, segments, folder, target, monkeypatch, max_listed_names
-):
-    monkeypatch.setattr(files, "MAX_LISTED_NAMES", max_listed_names)
+@pytest.mark.usefixtures("few_or_many_files")
+def test_a_stopped_run_resumes_without_scoring_saved_files_again(spark, segments, folder, target):
     clips_scored = spark.sparkContext.accumulator(0)
 
     def model(clip):
@@ -87,6 +90,7 @@ def test_a_stopped_run_resumes_without_scoring_saved_files_again(
     assert clips_scored.value == len(NAMES)
 
 
+@pytest.mark.usefixtures("few_or_many_files")
 def test_the_content_of_done_files_is_not_read(spark, segments, folder, target):
     target.append(frame(spark, schemas.EMOTIONS, [(NAMES[0],)]))
     Path(folder, NAMES[0]).write_bytes(bytes(200_000))

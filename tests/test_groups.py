@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from callsight.operators.files import FileSet
 from callsight.operators.groups import (
     SplitGroups,
     WholeGroups,
@@ -13,7 +14,6 @@ from callsight.operators.groups import (
     numbered,
     repeat_rows,
 )
-from callsight.operators.joins import maybe_having_key
 from callsight.reports.wording import topic_variant_groups
 from tests.support import assert_rows, session_settings
 
@@ -94,9 +94,12 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
 
 
 def test_the_membership_filter_keeps_all_members_and_few_others(spark):
-    kept = maybe_having_key(spark.range(200_000), "id", spark.range(50_000), "id")
+    rows = spark.range(200_000).withColumn("name", F.md5(F.col("id").cast("string")))
+    members = FileSet(rows.where("id < 50000").select("name"))
+    kept = rows.where(members.may_hold("name"))
     assert kept.where("id < 50000").count() == 50_000
     assert kept.count() < 50_500
+    assert members.select(rows, "name").count() == 50_000
 
 
 def test_a_long_chain_of_edits_is_one_group(spark):
