@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.sources.inputs import read_parameters
+from callsight.sources.shared import checkpointed
 
 MAX_LABELS = 1000
 
@@ -36,7 +37,9 @@ def train(
         labelCol="class", family="multinomial", regParam=regularization, maxIter=50, tol=1e-4
     )
     indexed = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-    fitted = regression.fit(PipelineModel(list(stages)).transform(indexed))
+    vectors = PipelineModel(list(stages)).transform(indexed).select("class", "features")
+    # Labelled rows are thinly spread. Packed into full partitions, every iteration has fewer tasks.
+    fitted = regression.fit(checkpointed(vectors.hint("rebalance")))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     PipelineModel([*stages, fitted, names]).save(model_path)
     # The saved model lacks the training summary, which holds the session and cannot go to tasks.

@@ -49,6 +49,7 @@ def run_audio_job(
     files_per_save: int = 0,
     max_saves: int = 0,
     audit: str | None = None,
+    only: DataFrame | None = None,
 ) -> AudioRun:
     """Append to the emotion table ``target`` one row per in-bounds segment of each pending file.
 
@@ -61,12 +62,18 @@ def run_audio_job(
         0 commits once. Each save is a Spark job of its own and should fill the cluster.
     :param max_saves: stop after this many saves; 0 means no limit.
     :param audit: a table that receives every rejected or failed segment with the reason.
+    :param only: the ``file_name`` of some of the recordings, such as those that have just arrived.
+        The rows of other files are then skipped in every table.
     """
     segments, recordings = read_segments(spark, segments), read_recordings(spark, audio)
     emotions = Table(spark, target).ensure(schemas.EMOTIONS)
     done = emotions.read().limit(0) if clear else emotions.read()
+    stored = recordings.select("file_name") if only is None else checkpointed(only)
+    if only is not None:
+        is_concerned = FileSet(stored).may_hold("audio_filename")
+        segments, done = segments.where(is_concerned), done.where(is_concerned)
 
-    names, run = _begin(segments, recordings, done)
+    names, run = _begin(segments, stored, done)
     if clear and not run.files_with_audio:
         emotions.replace(done)
     saves = in_saves(names, run.files_with_audio, files_per_save)
@@ -99,12 +106,10 @@ def of_usable_files(classified: DataFrame) -> DataFrame:
     return having_key(classified, "audio_filename", classified.where(F.col("reason") == VALID))
 
 
-def _begin(
-    segments: DataFrame, recordings: DataFrame, done: DataFrame
-) -> tuple[DataFrame, AudioRun]:
+def _begin(segments: DataFrame, stored: DataFrame, done: DataFrame) -> tuple[DataFrame, AudioRun]:
     """The names of the pending files that have audio, and the record of a run over them."""
     has_audio = F.col("audio_filename") == F.col("file_name")
-    pending = pending_files(segments, done).join(recordings.select("file_name"), has_audio, "left")
+    pending = pending_files(segments, done).join(stored, has_audio, "left")
     names = checkpointed(pending.select("file_name"))
     n_pending, n_stored, n_distinct = names.agg(
         F.count("*"), F.count("file_name"), F.count_distinct("file_name")

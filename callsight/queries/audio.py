@@ -12,7 +12,7 @@ from callsight.operators import segments
 from callsight.operators.emotions import SEGMENT, pending_files
 from callsight.operators.probes import INTEGER_LEVELS, MAGNITUDES
 from callsight.operators.recordings import probe_seconds
-from callsight.reports import operations
+from callsight.reports import operations, speakers
 from callsight.settings import DEFAULT_AUDIO
 from callsight.sources.codecs import decode_any
 from callsight.sources.inputs import Dataset
@@ -72,6 +72,11 @@ def segment_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("reason_full_scale", strict).drop("peak")
 
 
+def speaker_channel_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stereo recording has the two parties on the channels that the job assumes."""
+    return speakers.channel_check(*_recorded(Dataset(spark, data_dir)))
+
+
 def segment_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak and the linear model's logits of each valid segment."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callsight.operators.billing import billing_mentions, billing_terms
-from callsight.reports import calls, dynamics, follow_up, operations, outcomes, wording
+from callsight.reports import calls, dynamics, follow_up, operations, outcomes, speakers, wording
 from callsight.sources.inputs import Dataset
 
 
@@ -81,6 +81,11 @@ def patient_emotion_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.patient_emotion_shift(emotions, call_findings(spark, data_dir))
 
 
+def call_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each party, both or neither spoke in each call, and how often each cut in."""
+    return speakers.talk_time(Dataset(spark, data_dir).transcript_segments())
+
+
 def topic_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plurals and misspellings of topics, grouped under one canonical name."""
     return wording.topic_variant_groups(call_findings(spark, data_dir))

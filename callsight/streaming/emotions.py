@@ -6,10 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.emotion import TEMPERATURE, decoded_emotion
 from callsight.models.acoustic import AcousticModel
-from callsight.operators.files import FileSet
 from callsight.plans.audio_job import run_audio_job
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
-from callsight.sources.audio_folder import read_audio_folder
 from callsight.sources.inputs import Input
 from callsight.sources.tables import Table
 from callsight.streaming.batches import Schedule
@@ -30,7 +28,8 @@ def score_arriving_audio(
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        run_audio_job(batch.sparkSession, segments, batch, target, model, settings=settings)
+        spark, arrived = batch.sparkSession, batch.select("file_name")
+        run_audio_job(spark, segments, batch, target, model, settings=settings, only=arrived)
 
     return schedule.start(recordings.select("file_name", "audio_bytes"), write)
 
@@ -51,9 +50,8 @@ def score_announced_audio(
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        spark, announced = batch.sparkSession, FileSet(batch)
-        recordings = read_audio_folder(spark, folder).where(announced.may_hold("file_name"))
-        run_audio_job(spark, segments, recordings, target, model, settings=settings)
+        spark, arrived = batch.sparkSession, batch.distinct()
+        run_audio_job(spark, segments, folder, target, model, settings=settings, only=arrived)
 
     return schedule.start(names.select("file_name").dropna(), write)
 
