@@ -26,6 +26,11 @@ SPAN = ["audio_filename", "side", "first_sample", "stop_sample"]
 # A row sent to a Python worker holds one block and at most this many spans.
 SPANS_PER_BUNDLE = 128
 
+# A task is worth starting for the first of these numbers of spans. The second, about a gigabyte of
+# audio, bounds the work that is lost with an executor.
+MIN_SPANS_PER_TASK = 64
+MAX_SPANS_PER_TASK = 10_000
+
 # Only the most crowded blocks need sharing out: any block after these has under 0.01% of the spans.
 MAX_CROWDED_BLOCKS = 10_000
 
@@ -88,19 +93,25 @@ def probe_spans(
     )
     spans = checkpointed(spans)
     wanted = recordings.where(FileSet(spans.select("audio_filename")).may_hold("file_name"))
-    joined = _blocks_with_bundles(spans.select(SPAN).distinct(), wanted, settings)
+    joined = _blocks_with_bundles(spans.select(SPAN).distinct(), wanted, settings, _n_tasks(spans))
     return spans.join(map_rows(joined, probed, StructType([*position, *probe.columns])), SPAN)
 
 
+def _n_tasks(spans: DataFrame) -> int:
+    """Tasks by the amount of work. Spark would go by shuffled bytes, which say little about it."""
+    (n_spans,) = spans.agg(F.approx_count_distinct(F.xxhash64(*SPAN))).first()
+    to_fill_cluster = min(n_spans // MIN_SPANS_PER_TASK, task_count(spans.sparkSession))
+    return max(to_fill_cluster, n_spans // MAX_SPANS_PER_TASK, 1)
+
+
 def _blocks_with_bundles(
-    spans: DataFrame, recordings: DataFrame, settings: AudioSettings
+    spans: DataFrame, recordings: DataFrame, settings: AudioSettings, n_tasks: int
 ) -> DataFrame:
     """Rows of one ``Block`` and a bounded ``bundle`` of the spans that start in it.
 
-    A block with many spans is copied to several lanes, which are separate join keys, and its spans
-    are dealt out among them. Bundles are the build side, so audio is never sorted or broadcast.
+    A block with many spans is copied to several lanes, each in another task, and its spans are
+    dealt out among them. Bundles are the build side, so audio is never sorted or broadcast.
     """
-    n_tasks = task_count(spans.sparkSession)
     anchor = F.greatest(F.least(F.col("first_sample"), F.col("stop_sample") - 1), F.lit(0))
     located = spans.select(
         F.col("audio_filename").alias("file_name"),
@@ -115,12 +126,17 @@ def _blocks_with_bundles(
         .orderBy(F.desc("n_bundles"), "crowded_id")
         .limit(MAX_CROWDED_BLOCKS)
     )
-    n_lanes = F.least(F.coalesce("n_bundles", F.lit(1)), F.lit(4 * n_tasks))
-    keys = [*_BLOCK_KEY, "lane"]
+    n_lanes = F.least(F.coalesce("n_bundles", F.lit(1)), F.lit(n_tasks))
+    keys = [*_BLOCK_KEY, "task"]
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        counted = rows.join(F.broadcast(crowded), block_id == F.col("crowded_id"), "left")
-        return counted.select(*rows.columns, lane.alias("lane")).repartition(n_tasks, *keys)
+        task = F.pmod(F.hash(*_BLOCK_KEY) + F.col("lane"), n_tasks).cast("int")
+        return (
+            rows.join(F.broadcast(crowded), block_id == F.col("crowded_id"), "left")
+            .withColumn("lane", lane)
+            .select(*rows.columns, task.alias("task"))
+            .repartitionById(n_tasks, "task")
+        )
 
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("span")) - 1
     bundles = (

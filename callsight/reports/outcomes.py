@@ -18,10 +18,14 @@ def provider_scorecard(overview: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.grouping("month_start") == 1, "provider")
         .otherwise("month")
     )
+    # A rollup of no rows has no total. One nameless row keeps it there, and counts as no call.
+    nameless = overview.sparkSession.range(1).select()
     rolled_up = (
-        calls.withColumn("month_start", F.trunc("call_date", "month"))
+        calls.unionByName(nameless, allowMissingColumns=True)
+        .withColumn("month_start", F.trunc("call_date", "month"))
         .rollup("provider_id", "month_start")
-        .agg(grain.alias("grain"), _n_calls(), _n_negative(), *_rates())
+        .agg(grain.alias("grain"), F.count("file_name").alias("n_calls"), _n_negative(), *_rates())
+        .where((F.col("n_calls") > 0) | (F.col("grain") == "all"))
     )
     return rolled_up.select("grain", *rolled_up.drop("grain").columns)
 

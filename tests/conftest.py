@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from callsight.operators.groups import HOT_KEY_ROWS_SETTING
@@ -20,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -48,6 +51,14 @@ def rough_dir(sample_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(tiny_dir).glob("*.parquet"):
+        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace(spark)

@@ -1,12 +1,14 @@
 """Comparing results, and building small inputs."""
 
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
@@ -58,6 +60,17 @@ def _sort_key(row):
     return coarse, list(map(str, row))
 
 
+def dying_at_first(model):
+    """``model``, except that each task's first attempt to use it loses its Python worker."""
+
+    def unreliable(given):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return model(given)
+
+    return unreliable
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

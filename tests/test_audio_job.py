@@ -21,7 +21,7 @@ from callsight.sources.audio_folder import read_audio_folder
 from callsight.sources.codecs import decode_any
 from callsight.sources.inputs import Dataset
 from tests import sound
-from tests.support import assert_rows, frame, session_settings
+from tests.support import assert_rows, dying_at_first, frame, session_settings
 
 NAMES = ["a+b %41 [1].wav", "it's {x}.WAV", "plain"]
 ALWAYS_CALM = LinearEmotionModel(((0.0, 0.0, 0.0, 0.0), (90.0, 0.0, 0.0, 0.0)))
@@ -108,6 +108,12 @@ def test_a_model_that_cannot_load_fails_the_job_and_clears_nothing(spark, segmen
     assert_rows(results(target), [("old", None, None, None)])
 
 
+def test_lost_workers_neither_lose_nor_double_rows(spark, segments, folder, target):
+    run = run_audio_job(spark, segments, folder, target.name, dying_at_first(ALWAYS_CALM.load()))
+    assert_rows(results(target), expected(NAMES))
+    assert run.rows_written == 6
+
+
 def test_clearing_without_any_work_empties_the_table(spark, segments, folder, target):
     target.append(frame(spark, schemas.EMOTIONS, [("old",)]))
     run_audio_job(spark, segments.limit(0), folder, target.name, ALWAYS_CALM, clear=True)

@@ -15,7 +15,7 @@ from callsight.plans.insight_job import merge_registry, run_insight_job
 from callsight.plans.intake import validate_segments
 from callsight.settings import TextSettings
 from callsight.sources.inputs import Dataset, LayoutError
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, dying_at_first, frame
 
 MODEL = KeywordModel({"refill": ("topic", "refill"), "copay": ("billing", "true")})
 MONDAY, TUESDAY = datetime(2025, 1, 6, 9), datetime(2025, 1, 7, 9)
@@ -100,6 +100,11 @@ def test_an_unavailable_model_fails_the_job_and_marks_nothing_done(run, target):
     assert target.read().isEmpty()
 
 
+def test_lost_workers_neither_lose_nor_double_calls(run, target):
+    assert run(dying_at_first(lambda prompt: '{"call_topic": "t"}')) == 3
+    assert_rows(topics(target), [(name, "t") for name in "abc"])
+
+
 def test_a_sql_expression_can_be_the_model_and_runs_once_per_call(spark, run, target):
     asked = spark.sparkContext.accumulator(0)
 

@@ -74,9 +74,11 @@ def test_pending_files_are_found_from_names_alone(spark, tiny_dir, plan_of):
     assert re.findall("ReadSchema: struct<(.*)>", plan) == ["audio_filename:string"] * 2
 
 
-def test_scoring_reads_the_audio_once(spark, tiny_dir, plan_of):
+def test_scoring_reads_and_shuffles_the_audio_once(spark, tiny_dir, plan_of):
     plan = plan_of(audio.segment_model_scores(spark, tiny_dir))
     assert plan.count("audio_bytes:binary") == 1
+    assert "ShuffledHashJoin" in plan
+    assert not re.search(r"Exchange hashpartitioning\(file_name", plan)
 
 
 def test_the_text_moves_once_and_each_answer_is_parsed_once(spark, tiny_dir, plan_of):

@@ -102,6 +102,11 @@ def test_on_damaged_and_skewed_rows(spark, rough_dir, query):
     check(spark, query, rough_dir)
 
 
+@pytest.mark.parametrize("query", SQL_OF)
+def test_on_empty_tables(spark, empty_dir, query):
+    check(spark, query, empty_dir)
+
+
 @pytest.mark.usefixtures("small_calls_are_hot")
 @pytest.mark.parametrize("query", ORDERED_WITHIN_CALLS)
 def test_when_large_calls_are_split(spark, rough_dir, query):
