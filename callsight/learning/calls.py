@@ -1,6 +1,7 @@
 """Classifiers of whole calls: topic and sentiment from the words, follow-up from the results."""
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from callsight.learning.classifier import is_held_out, predict, train
 from callsight.reports.calls import call_distress, call_findings
 from callsight.sources.shared import checkpointed
 
-# Words are hashed to this many terms, which also bounds the size of the largest call's row.
-N_TERMS = 2**15
+# Words are hashed to this many terms, which bounds the row of the largest call. A model has
+# weights for the commonest of the terms in its training calls.
+N_TERMS = 2**18
+MAX_MODEL_TERMS = 2**15
 
 
 def classify_topics(segments: DataFrame, reviews: DataFrame, model_path: str) -> DataFrame:
@@ -23,6 +26,12 @@ def classify_topics(segments: DataFrame, reviews: DataFrame, model_path: str) ->
     return calls.select("file_name", "held_out", F.col("predicted").alias("predicted_topic"))
 
 
+def predict_topics(segments: DataFrame, model_path: str) -> DataFrame:
+    """The ``predicted_topic`` of further calls, by a model that ``classify_topics`` saved."""
+    calls = predict(PipelineModel.load(model_path), _terms(segments, F.col("text")))
+    return calls.select("file_name", F.col("predicted").alias("predicted_topic"))
+
+
 def distill_sentiment(segments: DataFrame, insights: DataFrame, model_path: str) -> DataFrame:
     """Learn the stored patient sentiments from the patient's words, and predict all calls."""
     labels = call_findings(insights).select("file_name", F.col("patient_sentiment").alias("label"))
@@ -70,15 +79,21 @@ def _classify_by_words(
     segments: DataFrame, text: Column, labels: DataFrame, model_path: str
 ) -> DataFrame:
     """Train on which words occur in the ``text`` of each call's segments, and predict all calls."""
+    labelled = _terms(segments, text).join(labels, "file_name", "left")
+    examples = checkpointed(labelled.withColumn("held_out", is_held_out("file_name")))
+    presence = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=MAX_MODEL_TERMS, binary=True
+    )
+    return predict(train(examples, model_path, regularization=0.1, stages=[presence]), examples)
+
+
+def _terms(segments: DataFrame, text: Column) -> DataFrame:
+    """The ``terms`` of each named call with any text. All share one, so that none is without."""
     word = F.explode_outer(letter_runs(text)).alias("word")
-    term = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64(F.lower("word")), 8 * N_TERMS))
-    calls = (
+    term = F.when(F.isnotnull("word"), F.pmod(F.hash(F.lower("word")), N_TERMS))
+    return (
         segments.dropna(subset=["audio_filename", "text"])
         .select(F.col("audio_filename").alias("file_name"), word)
         .groupBy("file_name")
-        .agg(F.collect_set(term.cast("int")).alias("terms"))
+        .agg(F.array_append(F.collect_set(term), N_TERMS).cast("array<string>").alias("terms"))
     )
-    labelled = calls.join(labels, "file_name", "left")
-    examples = checkpointed(labelled.withColumn("held_out", is_held_out("file_name")))
-    presence = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_TERMS, binary=True)
-    return predict(train(examples, model_path, regularization=0.1, stages=[presence]), examples)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ def is_held_out(file_name: str) -> Column:
 
 
 def train(
-    examples: DataFrame, model_path: str, regularization: float, stages: Sequence[Transformer] = ()
+    examples: DataFrame, model_path: str, regularization: float, stages: Sequence[Estimator] = ()
 ) -> PipelineModel | None:
     """Fit a logistic regression and save it; without anything to learn from, return None.
 
@@ -37,11 +37,12 @@ def train(
         labelCol="class", family="multinomial", regParam=regularization, maxIter=50, tol=1e-4
     )
     indexed = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-    vectors = PipelineModel(list(stages)).transform(indexed).select("class", "features")
+    prepare = Pipeline(stages=list(stages)).fit(indexed)
+    vectors = prepare.transform(indexed).select("class", "features")
     # Labelled rows are thinly spread. Packed into full partitions, every iteration has fewer tasks.
     fitted = regression.fit(checkpointed(vectors.hint("rebalance")))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    PipelineModel([*stages, fitted, names]).save(model_path)
+    PipelineModel([*prepare.stages, fitted, names]).save(model_path)
     # The saved model lacks the training summary, which holds the session and cannot go to tasks.
     return PipelineModel.load(model_path)
 

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsight import schemas
 from callsight.functions.answers import INSIGHT_FIELDS
@@ -47,8 +48,7 @@ def run_insight_job(
     segments, registry = read_segments(spark, segments), read_registry(spark, registry)
     insights = Table(spark, target).ensure(schemas.INSIGHTS)
     skipped = insights.read() if only_pending and not clear else None
-    answers = analyze_calls(_chosen(segments, skipped, max_files), model, settings)
-    answers = answers.select(ANSWER_COLUMNS)
+    answers = answer_once(_chosen(segments, skipped, max_files), model, settings)
     if clear:
         n_calls = insights.replace(lookup(answers, agreed_metadata(registry), ["file_name"]))
     else:
@@ -58,6 +58,19 @@ def run_insight_job(
     return n_calls
 
 
+def answer_once(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
+    """The ``ANSWER_COLUMNS`` of each call, checkpointed so that no later step asks again.
+
+    The insight table has no place for the model's errors, so they are logged here.
+    """
+    analyzed = analyze_calls(segments, model, settings)
+    answers = checkpointed(analyzed.select(*ANSWER_COLUMNS, "error"))
+    n_failed, example = answers.agg(F.count("error"), F.min("error")).first()
+    if n_failed:
+        log.warning("the model failed on %d calls, for example with %s", n_failed, example)
+    return answers.drop("error")
+
+
 def merge_registry(
     spark: SparkSession, registry: Input, target: str, conflicts: str | None = None
 ) -> None:

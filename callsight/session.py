@@ -14,16 +14,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Applied only where the cluster or the caller has not chosen a value.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams accept rows however late, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,7 +22,7 @@ def build_session(
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("callsight").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    set_unless_chosen(spark, {"spark.sql.session.timeZone": "UTC"})
     return spark
 
 

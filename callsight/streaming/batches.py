@@ -7,16 +7,27 @@ Jobs open their targets in the caller's session and not in the batch's. A statef
 adaptive execution off in its own session, and without that a merge could not split a hot key.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.operators.files import FileSet
+from callsight.session import set_unless_chosen
 from callsight.sources.tables import Table
 
+# State that no watermark trims belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -31,11 +42,27 @@ class Schedule:
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
+        """Pass each micro-batch of ``rows`` and its id to ``write``."""
+        set_unless_chosen(rows.sparkSession, _STATE_ON_DISK)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(write).start()
 
 
+def without_redeliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream once, however late it comes again.
+
+    A stream's own deduplication shuffles every copy, so a flood of them is thinned out first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
+
+
 def logged(batch: DataFrame, batch_id: int, log: str, call: str) -> tuple[DataFrame, DataFrame]:
     """Add a micro-batch to the table ``log``; return it, and all rows so far of its calls.
 

@@ -12,7 +12,7 @@ from callsight.operators.registry import latest_metadata
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
-from callsight.streaming.batches import Schedule, logged
+from callsight.streaming.batches import Schedule, logged, without_redeliveries
 
 
 def analyze_arriving_segments(
@@ -49,14 +49,13 @@ def load_arriving_responses(
     parsed = parse_responses(responses)
     fields = F.struct("responded_at", "response_id", *INSIGHT_FIELDS)
     usable_answer = F.when(unusable_reason().isNull(), fields).alias("answer")
+    named = parsed.dropna(subset="file_name").select("file_name", "response_id", usable_answer)
     calls = (
-        parsed.dropna(subset="file_name")
-        .select("file_name", "response_id", usable_answer)
-        .dropDuplicates(["response_id"])
+        without_redeliveries(named, "response_id")
         .groupBy("file_name")
         .agg(F.max("answer").alias("newest"), F.count("*").alias("n_answers"))
     )
-    unusable = unusable_responses(parsed).dropDuplicates(["response_id"])
+    unusable = without_redeliveries(unusable_responses(parsed), "response_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, rows = responses.sparkSession, checkpointed(batch)

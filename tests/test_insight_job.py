@@ -76,7 +76,7 @@ def test_values_land_under_their_names_in_an_older_table(spark, run, target):
 
 @pytest.mark.parametrize("concurrency", [1, 4])
 def test_a_failed_answer_affects_only_its_call_and_can_be_asked_again(
-    spark, segments, run, target, concurrency
+    spark, segments, run, target, concurrency, caplog
 ):
     def model(prompt):
         if "refill" in prompt:
@@ -85,6 +85,7 @@ def test_a_failed_answer_affects_only_its_call_and_can_be_asked_again(
 
     run(model, settings=TextSettings(concurrency=concurrency))
     assert_rows(topics(target), [("a", None), ("b", None), ("c", "general")])
+    assert "failed on 2 calls, for example with TimeoutError" in caplog.text
     batches = insight_upkeep.plan_reprocessing(segments, target.read(), 1)
     first_batch = batches.where("batch_index = 0")
     insight_upkeep.reask_calls(spark, segments, target.name, MODEL, calls=first_batch)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsight import schemas
-from callsight.learning.calls import classify_topics, follow_up_risk
+from callsight.learning.calls import classify_topics, follow_up_risk, predict_topics
 from callsight.learning.classifier import is_held_out
 from callsight.learning.clusters import voice_clusters
 from callsight.learning.temperature import fit_temperature
@@ -115,6 +115,13 @@ def test_topic_classifier(spark, request, folder, least):
     assert gain(rows, column(folder, "call_reviews", "file_name", "reviewed_topic")) >= least
 
 
+def test_a_saved_topic_model_predicts_as_it_did_after_training(spark, tiny_dir, workspace):
+    data, path = Dataset(spark, tiny_dir), workspace.path("model")
+    trained = classify_topics(data.transcript_segments(), data.call_reviews(), path)
+    found = predict_topics(data.transcript_segments(), path)
+    assert_rows(found, trained.drop("held_out").collect())
+
+
 def test_unseen_words_and_empty_texts_still_get_a_topic(spark, workspace):
     texts = [(TRAINED, "LEFT", "refill"), (HELD_OUT, "LEFT", "zzz"), ("c", None, ""), ("d", "LEFT")]
     reviews = frame(spark, schemas.REVIEWS, [(TRAINED, "refill"), (HELD_OUT, "other")])
