@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.sources.inputs import read_parameters
-from callsight.sources.shared import checkpointed
+from callsight.sources.shared import compacted
 
 MAX_LABELS = 1000
 
@@ -39,8 +39,7 @@ def train(
     indexed = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
     prepare = Pipeline(stages=list(stages)).fit(indexed)
     vectors = prepare.transform(indexed).select("class", "features")
-    # Labelled rows are thinly spread. Packed into full partitions, every iteration has fewer tasks.
-    fitted = regression.fit(checkpointed(vectors.hint("rebalance")))
+    fitted = regression.fit(compacted(vectors))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     PipelineModel([*prepare.stages, fitted, names]).save(model_path)
     # The saved model lacks the training summary, which holds the session and cannot go to tasks.

@@ -1,6 +1,7 @@
 """A hosted language model behind a chat-completions HTTP endpoint."""
 
 import json
+import random
 import time
 import urllib.error
 import urllib.request
@@ -37,11 +38,13 @@ class ChatEndpointModel:
             "messages": [{"role": "user", "content": prompt}],
             "temperature": 0,
         }
-        headers = {"Content-Type": "application/json", **self.headers()}
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+        request = urllib.request.Request(self.url, json.dumps(body).encode())
+        for name, value in {"Content-Type": "application/json", **self.headers()}.items():
+            # A redirect must not carry credentials to another host.
+            request.add_unredirected_header(name, value)
         problem = None
         for attempt in range(self.attempts):
-            time.sleep(self.first_pause_sec * (2**attempt - 1))
+            time.sleep(self.first_pause_sec * (2**attempt - 1) * random.uniform(0.5, 1.5))
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout_sec) as response:
                     return json.load(response)["choices"][0]["message"]["content"]

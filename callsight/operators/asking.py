@@ -1,5 +1,6 @@
 """Putting calls to a text model: each in one prompt, or in parts if it is too long for that."""
 
+import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,9 @@ from callsight.operators.insights import parse_answers
 from callsight.operators.transcripts import CALL, assemble, line_chars, prompts, windows, with_line
 from callsight.schemas import layout
 from callsight.settings import DEFAULT_TEXT, TextSettings
+from callsight.sources.shared import checkpointed
+
+log = logging.getLogger(__name__)
 
 _OUTCOME = layout(raw_llm_response=StringType(), error=StringType())
 
@@ -48,6 +52,18 @@ def analyze_calls(
     return parse_answers(named, "raw_llm_response", settings.parse_rule)
 
 
+def analyze_once(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
+    """``analyze_calls``, checkpointed so that no later step or retry asks the model again.
+
+    The insight table has no place for the model's errors, so they are logged here.
+    """
+    answers = checkpointed(analyze_calls(segments, model, settings))
+    n_failed, example = answers.agg(F.count("error"), F.min("error")).first()
+    if n_failed:
+        log.warning("the model failed on %d calls, for example with %s", n_failed, example)
+    return answers
+
+
 def analyze_windows(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
     """The insight fields of each call's windows, which show where in a call something happened.
 

@@ -19,16 +19,17 @@ from callsight.operators.recordings import BLOCK_SECONDS, Block, catalogue, cut_
 from callsight.schemas import layout
 from callsight.session import task_count
 from callsight.settings import AudioSettings
-from callsight.sources.shared import checkpointed
+from callsight.sources.shared import checkpointed, compacted
 
 SPAN = ["audio_filename", "side", "first_sample", "stop_sample"]
 
 # A row sent to a Python worker holds one block and at most this many spans.
 SPANS_PER_BUNDLE = 128
 
-# A task is worth starting for the first of these numbers of spans. The second, about a gigabyte of
-# audio, bounds the work that is lost with an executor.
+# Fewer spans than this are not worth starting a task for.
 MIN_SPANS_PER_TASK = 64
+
+# About a gigabyte of audio, which bounds the work that is lost with an executor.
 MAX_SPANS_PER_TASK = 10_000
 
 # Only the most crowded blocks need sharing out: any block after these has under 0.01% of the spans.
@@ -91,7 +92,7 @@ def probe_spans(
         stop_sample=LongType(),
         channel=IntegerType(),
     )
-    spans = checkpointed(spans)
+    spans = compacted(spans, "audio_filename")
     wanted = recordings.where(FileSet(spans.select("audio_filename")).may_hold("file_name"))
     joined = _blocks_with_bundles(spans.select(SPAN).distinct(), wanted, settings, _n_tasks(spans))
     return spans.join(map_rows(joined, probed, StructType([*position, *probe.columns])), SPAN)

@@ -65,6 +65,8 @@ def run_audio_job(
     :param only: the ``file_name`` of some of the recordings, such as those that have just arrived.
         The rows of other files are then skipped in every table.
     """
+    if clear and only is not None:
+        raise ValueError("clear and only together would remove the rows of all other files")
     segments, recordings = read_segments(spark, segments), read_recordings(spark, audio)
     emotions = Table(spark, target).ensure(schemas.EMOTIONS)
     done = emotions.read().limit(0) if clear else emotions.read()

@@ -3,18 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callsight import schemas
 from callsight.functions.answers import INSIGHT_FIELDS
 from callsight.models.text import TextModel
-from callsight.operators.asking import analyze_calls
+from callsight.operators.asking import analyze_once
 from callsight.operators.files import FileSet
 from callsight.operators.joins import having_key, lacking_key, lookup
 from callsight.operators.registry import agreed_metadata, conflicting_metadata
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.inputs import Input, read_registry, read_segments
-from callsight.sources.shared import checkpointed
+from callsight.sources.shared import checkpointed, compacted
 from callsight.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -48,7 +47,8 @@ def run_insight_job(
     segments, registry = read_segments(spark, segments), read_registry(spark, registry)
     insights = Table(spark, target).ensure(schemas.INSIGHTS)
     skipped = insights.read() if only_pending and not clear else None
-    answers = answer_once(_chosen(segments, skipped, max_files), model, settings)
+    chosen = _chosen(segments, skipped, max_files)
+    answers = analyze_once(chosen, model, settings).select(ANSWER_COLUMNS)
     if clear:
         n_calls = insights.replace(lookup(answers, agreed_metadata(registry), ["file_name"]))
     else:
@@ -58,19 +58,6 @@ def run_insight_job(
     return n_calls
 
 
-def answer_once(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
-    """The ``ANSWER_COLUMNS`` of each call, checkpointed so that no later step asks again.
-
-    The insight table has no place for the model's errors, so they are logged here.
-    """
-    analyzed = analyze_calls(segments, model, settings)
-    answers = checkpointed(analyzed.select(*ANSWER_COLUMNS, "error"))
-    n_failed, example = answers.agg(F.count("error"), F.min("error")).first()
-    if n_failed:
-        log.warning("the model failed on %d calls, for example with %s", n_failed, example)
-    return answers.drop("error")
-
-
 def merge_registry(
     spark: SparkSession, registry: Input, target: str, conflicts: str | None = None
 ) -> None:
@@ -86,12 +73,19 @@ def merge_registry(
 
 
 def _chosen(segments: DataFrame, skipped: DataFrame | None, max_files: int) -> DataFrame:
-    """The segments of the calls to ask about. Names are chosen first, so no other text moves."""
-    if skipped is None and not max_files:
+    """The segments of the calls to ask about.
+
+    Names are chosen first. The text of all other calls is then scanned once and never moved.
+    """
+    if not max_files and skipped is None:
         return segments
-    names = segments.select("audio_filename").dropna().distinct()
+    named = segments.dropna(subset="audio_filename").drop("created_at")
+    if not max_files and skipped.isEmpty():
+        return named
+    names = named.select("audio_filename").distinct()
     if skipped is not None:
         names = lacking_key(names, "audio_filename", skipped, "file_name")
     if max_files:
         names = names.orderBy("audio_filename").limit(max_files)
-    return FileSet(checkpointed(names)).select(segments, "audio_filename")
+    files = FileSet(checkpointed(names))
+    return compacted(files.select(named, "audio_filename"), "audio_filename")

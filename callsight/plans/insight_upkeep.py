@@ -13,6 +13,7 @@ from callsight.functions.answers import (
 )
 from callsight.functions.values import quotient
 from callsight.models.text import TextModel
+from callsight.operators.asking import analyze_once
 from callsight.operators.files import FileSet
 from callsight.operators.groups import numbered
 from callsight.operators.insights import (
@@ -25,7 +26,7 @@ from callsight.operators.insights import (
     unusable_responses,
 )
 from callsight.operators.joins import lacking_key
-from callsight.plans.insight_job import ANSWER_COLUMNS, answer_once
+from callsight.plans.insight_job import ANSWER_COLUMNS
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.inputs import Input, read_input, read_segments
 from callsight.sources.shared import checkpointed
@@ -102,6 +103,6 @@ def reask_calls(
     if calls is not None:
         names = names.join(calls, "file_name", "left_semi")
     their_segments = FileSet(checkpointed(names)).select(segments, "audio_filename")
-    answers = answer_once(their_segments, model, settings)
+    answers = analyze_once(their_segments, model, settings).select(ANSWER_COLUMNS)
     insights.merge(answers.where(has_any(CORE_FIELDS)), ["file_name"], insert=True)
     return answers

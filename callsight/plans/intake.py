@@ -8,7 +8,7 @@ from callsight.operators.groups import repeat_rows
 from callsight.operators.recordings import catalogue
 from callsight.sources.audio_folder import Audio, read_recordings
 from callsight.sources.inputs import Input, read_segments
-from callsight.sources.shared import checkpointed
+from callsight.sources.shared import checkpointed, compacted
 from callsight.sources.tables import Table
 from callsight.sources.wav import Decoder, parse_pcm16
 
@@ -19,8 +19,7 @@ def ingest_audio(
     spark: SparkSession, audio: Audio, target: str, quarantine: str, decode: Decoder = parse_pcm16
 ) -> None:
     """Catalogue every recording in ``target``, and list the undecodable ones in ``quarantine``."""
-    # A task reads much audio and gives few rows, which would each end up in a tiny file.
-    files = checkpointed(catalogue(read_recordings(spark, audio), decode).hint("rebalance"))
+    files = compacted(catalogue(read_recordings(spark, audio), decode))
     Table(spark, target).replace(files.drop("reason"))
     undecodable = files.where(F.col("reason").isNotNull()).select("file_name", "reason")
     Table(spark, quarantine).replace(undecodable)

@@ -97,6 +97,16 @@ def unresolved_phrases_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.unresolved_phrases(segments, call_findings(spark, data_dir))
 
 
+def distress_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words patients say more often when they sound distressed."""
+    return wording.distress_words(Dataset(spark, data_dir).emotion_history())
+
+
+def answer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how often the text model's repeated answers about one call agree."""
+    return operations.answer_consistency(Dataset(spark, data_dir).model_responses())
+
+
 def response_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many of the text model's answers could be used, and by which rule."""
     return operations.response_failures(Dataset(spark, data_dir).model_responses())

@@ -190,6 +190,34 @@ FROM (
     )
 ) GROUP BY phrase QUALIFY approx_count >= 0.0015 * n_total"""
 
+DISTRESS_WORDS = f"""
+WITH segments AS (
+    SELECT list_distinct({words("text")}) AS said, {_IS_DISTRESS} AS distressed
+    FROM emotion_history WHERE {IS_SCORED} AND upper(speaker) = 'RIGHT'
+), cells AS (
+    SELECT word, count(*) FILTER (distressed) AS n_distress,
+        count(*) FILTER (NOT distressed) AS n_other,
+        n_distress + 0.5::DOUBLE AS a, n_other + 0.5::DOUBLE AS b
+    FROM (SELECT unnest(said) AS word, distressed FROM segments) GROUP BY word
+)
+SELECT word, n_distress, n_other, ln(a * d / (b * c)) AS log_odds,
+    log_odds / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z_score
+FROM (
+    SELECT *, (SELECT count(*) FROM segments WHERE distressed) + 1 - a AS c,
+        (SELECT count(*) FROM segments WHERE NOT distressed) + 1 - b AS d
+    FROM cells
+)"""
+
+ANSWER_CONSISTENCY = rf"""
+SELECT field, count(*) AS n_calls, count(*) FILTER (n_wordings = 1) AS n_alike,
+    n_alike / n_calls AS share_alike
+FROM (
+    SELECT field,
+        count(DISTINCT trim(regexp_replace(lower(value), '[\s\v]+', ' ', 'g'), ' ')) AS n_wordings
+    FROM (UNPIVOT ({INSIGHT_PARSE_TOLERANT}) ON {ALL_FIELDS} INTO NAME field VALUE value)
+    WHERE file_name IS NOT NULL GROUP BY file_name, field HAVING count(*) > 1
+) GROUP BY field"""
+
 RESPONSE_FAILURE_REPORT = f"""
 SELECT response_date, outcome, count(*) AS n_responses, count(DISTINCT file_name) AS n_calls,
     count(*) / sum(count(*)) OVER (PARTITION BY response_date) AS share

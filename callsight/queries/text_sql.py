@@ -9,8 +9,9 @@ def _joined(line: str) -> str:
 
 
 def words(text: str) -> str:
-    """SQL for the lower-case words of ``text``."""
-    return rf"[lower(run) FOR run IN regexp_extract_all({text}, '\p{{L}}+')]"
+    """SQL for the lower-case words of ``text``. DuckDB alone would drop the dot of a capital İ."""
+    lowered = "lower(replace(run, 'İ', 'i' || chr(775)))"
+    return rf"[{lowered} FOR run IN regexp_extract_all({text}, '\p{{L}}+')]"
 
 
 def _is_strict_json(text: str) -> str:

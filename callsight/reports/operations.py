@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.answers import INSIGHT_FIELDS, ParseRule, has_any
+from callsight.functions.text import tidy
 from callsight.functions.values import has_finite_times, share_within, speaker_role
 from callsight.operators.emotions import SEGMENT, pending_files
 from callsight.operators.insights import parse_responses
@@ -100,6 +101,31 @@ def response_failures(responses: DataFrame) -> DataFrame:
     )
 
 
+def answer_consistency(responses: DataFrame) -> DataFrame:
+    """Per insight field, how often the text model words it alike when asked about a call again.
+
+    ``n_calls`` counts the named calls for which at least two answers give the field, and
+    ``n_alike`` those in which all of them agree, apart from case and spacing.
+    """
+    named = parse_responses(responses.dropna(subset="file_name"))
+    values = named.unpivot(["file_name", "response_id"], INSIGHT_FIELDS, "field", "value")
+    repeated = (
+        values.dropna(subset="value")
+        .withColumn("value", tidy(F.col("value")))
+        .groupBy("file_name", "field")
+        .agg(
+            (F.min("response_id") < F.max("response_id")).alias("is_repeated"),
+            (F.min("value") == F.max("value")).alias("is_alike"),
+        )
+        .where("is_repeated")
+    )
+    return repeated.groupBy("field").agg(
+        F.count("*").alias("n_calls"),
+        F.count_if("is_alike").alias("n_alike"),
+        F.avg(F.col("is_alike").cast("int")).alias("share_alike"),
+    )
+
+
 def call_coverage(names_by_flag: Mapping[str, DataFrame]) -> DataFrame:
     """How many calls occur in each combination of tables, each given as one column of names."""
     sightings = [

@@ -1,8 +1,9 @@
-"""Reports on words: the spellings of topics, and what patients say in unresolved calls."""
+"""Reports on words: the spellings of topics, and what patients say when things go badly."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsight.functions.emotion import is_distress, is_scored
 from callsight.functions.text import words
 from callsight.functions.values import computed_once, is_patient
 from callsight.operators.components import connected_groups, one_edit_links
@@ -45,3 +46,35 @@ def unresolved_phrases(
     )
     with_total = counts.withColumn("n_total", counts.agg(F.sum("approx_count")).scalar())
     return with_total.where(F.col("approx_count") >= min_share * F.col("n_total"))
+
+
+def distress_words(emotions: DataFrame) -> DataFrame:
+    """For each word of the patients, how strongly it goes with sounding distressed.
+
+    ``n_distress`` and ``n_other`` count the scored patient segments that hold the word.
+    ``log_odds`` compares their odds of distress with those of all remaining ones, half a segment
+    being added to each count. ``z_score`` divides that by its standard error, so that rare words
+    do not lead by chance.
+    """
+    # Every segment also holds the empty word, whose counts are therefore the totals.
+    word = F.explode(F.array_union(words(F.coalesce("text", F.lit(""))), F.lit([""])))
+    counts = checkpointed(
+        emotions.where(is_scored() & is_patient())
+        .withColumn("word", word)
+        .groupBy("word")
+        .agg(
+            F.count_if(is_distress()).alias("n_distress"),
+            F.count_if(~is_distress()).alias("n_other"),
+        )
+    )
+    sides = ["n_distress", "n_other"]
+    totals = counts.agg(F.struct(*[F.max(side).alias(side) for side in sides])).scalar()
+    with_word = [F.col(side) + 0.5 for side in sides]
+    without = [F.col("totals")[side] - F.col(side) + 0.5 for side in sides]
+    log_odds = F.log((with_word[0] / with_word[1]) / (without[0] / without[1]))
+    error = F.sqrt(sum(1 / count for count in with_word + without))
+    return (
+        counts.withColumn("totals", totals)
+        .where(F.col("word") != "")
+        .select("word", *sides, log_odds.alias("log_odds"), (log_odds / error).alias("z_score"))
+    )

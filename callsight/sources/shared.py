@@ -24,3 +24,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def compacted(rows: DataFrame, *together: str) -> DataFrame:
+    """``checkpointed`` for a few rows out of a large scan, which are first packed into few files.
+
+    Rows that are equal in the columns ``together`` stay so, unless they are too many for one file.
+    """
+    return checkpointed(rows.hint("rebalance", *together))

@@ -82,6 +82,8 @@ class Table:
         the old folder remains as a snapshot. Any other table is overwritten by its own format,
         after the new rows have been computed in full.
         """
+        if not self.exists():
+            return self.append(rows)
         aligned = self._aligned(rows)
         storage = self._storage()
         if storage.format in FILE_FORMATS and storage.is_one_folder:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.answers import INSIGHT_FIELDS
 from callsight.models.text import TextModel
-from callsight.operators.asking import analyze_calls
+from callsight.operators.asking import analyze_once
 from callsight.operators.insights import parse_responses, unusable_reason, unusable_responses
 from callsight.operators.registry import latest_metadata
 from callsight.settings import DEFAULT_TEXT, TextSettings
@@ -31,7 +31,7 @@ def analyze_arriving_segments(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _, calls = logged(batch, batch_id, log, "audio_filename")
-        insights = analyze_calls(calls, model, settings)
+        insights = analyze_once(calls, model, settings)
         changes = insights.select("file_name", "n_lines", *INSIGHT_FIELDS, "raw_llm_response")
         table.merge(changes, ["file_name"], insert=True)
 

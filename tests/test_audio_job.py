@@ -120,6 +120,15 @@ def test_clearing_without_any_work_empties_the_table(spark, segments, folder, ta
     assert target.read().isEmpty()
 
 
+def test_a_run_over_some_files_takes_only_those_and_cannot_clear(spark, segments, folder, target):
+    arguments = spark, segments, folder, target.name, ALWAYS_CALM
+    some = spark.sql("SELECT 'plain' AS file_name")
+    run_audio_job(*arguments, only=some)
+    with pytest.raises(ValueError, match="all other files"):
+        run_audio_job(*arguments, only=some, clear=True)
+    assert_rows(results(target), expected(["plain"]))
+
+
 def test_a_scoring_failure_affects_only_its_segment(spark, workspace, folder, target):
     def model(clip):
         return [0.0, 90.0 / (len(clip) != 16000)]

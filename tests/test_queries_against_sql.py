@@ -60,6 +60,8 @@ SQL_OF = {
     reports.patient_emotion_shift: reports_sql.PATIENT_EMOTION_SHIFT,
     reports.topic_variant_groups: reports_sql.TOPIC_VARIANT_GROUPS,
     reports.unresolved_phrases_approx: reports_sql.UNRESOLVED_PHRASES,
+    reports.distress_words: reports_sql.DISTRESS_WORDS,
+    reports.answer_consistency: reports_sql.ANSWER_CONSISTENCY,
     reports.response_failure_report: reports_sql.RESPONSE_FAILURE_REPORT,
     reports.call_coverage: reports_sql.CALL_COVERAGE,
     models.emotion_label_drift: models_sql.EMOTION_LABEL_DRIFT,
