@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callsight.functions.emotion import EMOTIONS
 from callsight.learning.voice import EMBEDDING_SIZE, has_embedding
+from callsight.sources.shared import checkpointed
 
 
 def voice_clusters(scores: DataFrame, k: int = len(EMOTIONS)) -> DataFrame:
@@ -29,16 +30,13 @@ def voice_clusters(scores: DataFrame, k: int = len(EMOTIONS)) -> DataFrame:
 
 def _assigned(points: DataFrame, k: int) -> DataFrame:
     """Equal embeddings are fitted as one weighted point, so copies cannot crowd out other seeds."""
+    distinct = checkpointed(points.groupBy("embedding").count())
+    few = sorted(row.embedding for row in distinct.limit(k + 1).collect())
+    if len(few) <= k:
+        listed = F.lit(few).cast("array<array<double>>")
+        index = F.array_position(listed, F.col("embedding")).cast("int") - 1
+        return points.withColumn("cluster_index", index)
     vector = array_to_vector("embedding")
-    distinct = points.groupBy("embedding").count().withColumn("features", vector).persist()
-    try:
-        few = sorted(row.embedding for row in distinct.select("embedding").limit(k + 1).collect())
-        if len(few) <= k:
-            listed = F.lit(few).cast("array<array<double>>")
-            index = F.array_position(listed, F.col("embedding")).cast("int") - 1
-            return points.withColumn("cluster_index", index)
-        kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster_index", maxIter=25, seed=0)
-        model = kmeans.fit(distinct)
-        return model.transform(points.withColumn("features", vector)).drop("features")
-    finally:
-        distinct.unpersist()
+    kmeans = KMeans(k=k, weightCol="count", predictionCol="cluster_index", maxIter=25, seed=0)
+    model = kmeans.fit(distinct.withColumn("features", vector))
+    return model.transform(points.withColumn("features", vector)).drop("features")

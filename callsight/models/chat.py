@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from callsight.models.text import ModelUnavailable
+from callsight.models.loading import ModelUnavailable
 
 # HTTP statuses that reject one prompt, and those below 500 that ask the client to come back later.
 _REFUSED = (400, 413, 422)

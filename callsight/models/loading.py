@@ -6,6 +6,10 @@ from types import ModuleType
 from typing import Protocol
 
 
+class ModelUnavailable(RuntimeError):
+    """Raised by a model that cannot work at all. It fails the job, not just one call or segment."""
+
+
 class Loadable(Protocol):
     """A small description of a model, from which each task builds the model itself."""
 

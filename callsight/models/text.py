@@ -9,10 +9,6 @@ from pyspark.sql import Column, DataFrame
 from callsight.models.loading import Loadable
 
 
-class ModelUnavailable(RuntimeError):
-    """Raised by a model that can answer no prompt at all. It fails the job, not just one call."""
-
-
 @dataclass(frozen=True)
 class ExpressionModel:
     """A model that is a SQL expression of the prompt, such as a platform's own model function."""

@@ -17,8 +17,8 @@ from callsight.functions.answers import (
 )
 from callsight.functions.text import tidy
 from callsight.functions.values import computed_once
-from callsight.models.loading import loaded
-from callsight.models.text import ExpressionModel, LineReader, ModelUnavailable, TextModel
+from callsight.models.loading import ModelUnavailable, loaded
+from callsight.models.text import ExpressionModel, LineReader, TextModel
 from callsight.operators.groups import WholeGroups, divided_by_size, per_group
 from callsight.operators.insights import parse_answers
 from callsight.operators.transcripts import CALL, assemble, line_chars, prompts, windows, with_line

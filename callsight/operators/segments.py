@@ -9,7 +9,7 @@ from callsight.functions.emotion import decoded_emotion, emotion_name, probabili
 from callsight.functions.signal import peak, peak_normalized, rms
 from callsight.functions.values import all_finite
 from callsight.models.acoustic import AcousticModel
-from callsight.models.loading import loaded
+from callsight.models.loading import ModelUnavailable, loaded
 from callsight.operators.joins import having_key, lookup
 from callsight.operators.probes import LOUDNESS, MAGNITUDES, Measure, Probe
 from callsight.operators.spans import SPAN, probe_in_pieces, probe_spans, unread_unless, with_span
@@ -144,6 +144,8 @@ def _scoring(model: AcousticModel, settings: AudioSettings) -> Probe:
                 return top, level, None, None
             try:
                 return top, level, [float(x) for x in predict(peak_normalized(clip))], None
+            except ModelUnavailable:
+                raise
             except Exception as error:
                 return top, level, None, f"{type(error).__name__}: {error}"
 

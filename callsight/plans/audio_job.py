@@ -104,8 +104,13 @@ def classify_files(
 
 
 def of_usable_files(classified: DataFrame) -> DataFrame:
-    """The classified segments of the files that have at least one valid segment."""
-    return having_key(classified, "audio_filename", classified.where(F.col("reason") == VALID))
+    """The classified segments of the files that have at least one valid segment.
+
+    Scoring scatters a file's rows over many small tasks. They are brought together again, so that
+    the table gets few data files and an ordinary recording lies in just one of them.
+    """
+    usable = having_key(classified, "audio_filename", classified.where(F.col("reason") == VALID))
+    return usable.hint("rebalance", "audio_filename")
 
 
 def _begin(segments: DataFrame, stored: DataFrame, done: DataFrame) -> tuple[DataFrame, AudioRun]:

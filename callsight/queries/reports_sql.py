@@ -159,6 +159,32 @@ FROM (
 ) halves LEFT JOIN ({CALL_FINDINGS}) ON file_name = audio_filename"""
 
 # DuckDB's levenshtein counts bytes, so one edit is spelled out in characters instead.
+CALL_TALK_TIME = """
+WITH spans AS (
+    SELECT DISTINCT audio_filename, unnest([upper(speaker), 'ANY']) AS track,
+        floor(start_sec * 1000 + 0.5) AS a, floor(end_sec * 1000 + 0.5) AS b
+    FROM transcript_segments
+    WHERE audio_filename IS NOT NULL AND upper(speaker) IN ('LEFT', 'RIGHT')
+        AND start_sec BETWEEN 0 AND 86400 AND end_sec BETWEEN 0 AND 86400 AND a < b
+), placed AS (
+    SELECT *,
+        coalesce(max(b) OVER (PARTITION BY audio_filename, track ORDER BY a, b
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS own_until,
+        greatest(b - greatest(a, own_until), 0) / 1000 AS added,
+        max(b) FILTER (track = 'RIGHT') OVER by_start AS patient_until,
+        max(b) FILTER (track = 'LEFT')
+            OVER (by_start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS provider_until
+    FROM spans WINDOW by_start AS (PARTITION BY audio_filename ORDER BY a)
+)
+SELECT audio_filename,
+    sum(if(track = 'LEFT', added, 0)) AS provider_sec,
+    sum(if(track = 'RIGHT', added, 0)) AS patient_sec,
+    round(sum(if(track = 'ANY', -added, added)), 3) AS overlap_sec,
+    round((max(b) - min(a)) / 1000 - sum(added) FILTER (track = 'ANY'), 3) AS silence_sec,
+    count(*) FILTER (track = 'LEFT' AND own_until <= a AND a < patient_until) AS n_provider_cut_ins,
+    count(*) FILTER (track = 'RIGHT' AND own_until <= a AND a < provider_until) AS n_patient_cut_ins
+FROM placed GROUP BY audio_filename"""
+
 TOPIC_VARIANT_GROUPS = f"""
 WITH RECURSIVE topics AS (
     SELECT topic, count(*) AS n_calls FROM ({CALL_FINDINGS}) WHERE topic IS NOT NULL GROUP BY topic

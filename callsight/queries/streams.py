@@ -104,4 +104,6 @@ def stream_follow_up_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepare(spark: SparkSession, data_dir: str) -> tuple[Dataset, Workspace, Schedule]:
     workspace = Workspace(spark)
-    return Dataset(spark, data_dir), workspace, Schedule(workspace.path("checkpoint"))
+    n_cores = spark.sparkContext.defaultParallelism
+    schedule = Schedule(workspace.path("checkpoint"), state_partitions=n_cores)
+    return Dataset(spark, data_dir), workspace, schedule

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,22 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the session ``settings`` for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share compute-heavy work: the shuffle width, and at least one per core."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.operators.files import FileSet
-from callsight.session import set_unless_chosen
+from callsight.session import session_settings, set_unless_chosen
 from callsight.sources.tables import Table
 
 # State that no watermark trims belongs on disk and not on the heap.
@@ -33,20 +33,29 @@ _STATE_ON_DISK = {
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for input, as in ``"1 minute"``.
 
-    Without an ``interval`` the stream works through what has arrived and then stops.
+    Without an ``interval`` the stream works through what has arrived and then stops. A job that
+    keeps state does so in ``state_partitions`` stores, by default one per shuffle partition. Each
+    costs time in every batch, and their number is fixed by the stream's first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Pass each micro-batch of ``rows`` and its id to ``write``."""
+        """Pass each micro-batch of ``rows`` and its id to ``write``.
+
+        The output ``mode`` is ``update`` for rows that come out of state.
+        """
         set_unless_chosen(rows.sparkSession, _STATE_ON_DISK)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(write).start()
+        is_sized = mode == "update" and self.state_partitions
+        width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if is_sized else {}
+        with session_settings(rows.sparkSession, width):
+            return writer.trigger(**trigger).foreachBatch(write).start()
 
 
 def without_redeliveries(rows: DataFrame, key: str) -> DataFrame:

@@ -5,10 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from callsight.operators.groups import HOT_KEY_ROWS_SETTING
-from callsight.session import build_session
+from callsight.session import build_session, session_settings
 from callsight.sources.workspace import Workspace
 from tests.rough import write_rough_copy
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

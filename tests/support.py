@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,18 +68,3 @@ def dying_at_first(model):
         return model(given)
 
     return unreliable
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -10,18 +10,20 @@ from pyspark.errors import PythonException
 
 from callsight import schemas
 from callsight.models.acoustic import LinearEmotionModel, OnnxEmotionModel
+from callsight.models.loading import ModelUnavailable
 from callsight.operators import files
 from callsight.operators.probes import SAMPLES
 from callsight.operators.spans import probe_spans, with_span
 from callsight.plans import emotion_upkeep
 from callsight.plans.audio_job import run_audio_job
 from callsight.plans.intake import ingest_audio
+from callsight.session import session_settings
 from callsight.settings import DEFAULT_AUDIO
 from callsight.sources.audio_folder import read_audio_folder
 from callsight.sources.codecs import decode_any
 from callsight.sources.inputs import Dataset
 from tests import sound
-from tests.support import assert_rows, dying_at_first, frame, session_settings
+from tests.support import assert_rows, dying_at_first, frame
 
 NAMES = ["a+b %41 [1].wav", "it's {x}.WAV", "plain"]
 ALWAYS_CALM = LinearEmotionModel(((0.0, 0.0, 0.0, 0.0), (90.0, 0.0, 0.0, 0.0)))
@@ -108,6 +110,15 @@ def test_a_model_that_cannot_load_fails_the_job_and_clears_nothing(spark, segmen
     assert_rows(results(target), [("old", None, None, None)])
 
 
+def test_a_model_that_becomes_unavailable_marks_nothing_done(spark, segments, folder, target):
+    def model(clip):
+        raise ModelUnavailable("no device")
+
+    with pytest.raises(PythonException, match="no device"):
+        run_audio_job(spark, segments, folder, target.name, model)
+    assert target.read().isEmpty()
+
+
 def test_lost_workers_neither_lose_nor_double_rows(spark, segments, folder, target):
     run = run_audio_job(spark, segments, folder, target.name, dying_at_first(ALWAYS_CALM.load()))
     assert_rows(results(target), expected(NAMES))
@@ -149,6 +160,12 @@ def test_settings_widen_what_is_scored(spark, segments, folder, target):
     assert_rows(results(target), scored)
 
 
+def test_the_stored_text_can_be_limited(spark, segments, folder, target):
+    settings = replace(DEFAULT_AUDIO, max_text=4)
+    run_audio_job(spark, segments, folder, target.name, ALWAYS_CALM, settings=settings)
+    assert_rows(target.read().select("text"), [("fit",), ("shor",)] * len(NAMES))
+
+
 def test_two_recordings_of_one_name_are_refused(spark, segments, folder, target):
     once = read_audio_folder(spark, folder)
     with pytest.raises(ValueError, match="share the name"):

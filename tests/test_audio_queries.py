@@ -123,6 +123,19 @@ def test_quality_gate(spark, data):
     assert_rows(audio.segment_quality_gate(spark, data.folder), expected)
 
 
+def test_channel_check(spark, data):
+    leads = defaultdict(dict)
+    for (name, speaker, start, end), channel, own in data.slices:
+        is_party = (speaker or "").upper() in ("LEFT", "RIGHT")
+        if is_party and len(data.signals[name]) == 2 and 16000 <= len(own) <= 120000:
+            first, stop = math.trunc(start * sound.RATE), math.trunc(end * sound.RATE)
+            other = data.signals[name][1 - channel][first:stop]
+            leads[name][channel, first, stop] = np.sign(sound.rms(own) - sound.rms(other))
+    counts = {name: Counter(signs.values()) for name, signs in leads.items()}
+    expected = [(name, n.total(), n[1], n[-1], n[-1] > n[1]) for name, n in counts.items()]
+    assert_rows(audio.speaker_channel_check(spark, data.folder), expected)
+
+
 def test_model_scores(spark, data):
     expected = [
         (*key, float(np.abs(x).max()), sound.logits(x, data.weights))

@@ -15,7 +15,8 @@ from callsight.operators.groups import (
     repeat_rows,
 )
 from callsight.reports.wording import topic_variant_groups
-from tests.support import assert_rows, session_settings
+from callsight.session import session_settings
+from tests.support import assert_rows
 
 ORDER = ["time", "line"]
 TIMES = [None, *range(30)]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from callsight import schemas
 from callsight.models.keywords import KeywordModel
-from callsight.models.text import ExpressionModel, ModelUnavailable
+from callsight.models.loading import ModelUnavailable
+from callsight.models.text import ExpressionModel
 from callsight.plans import insight_upkeep
 from callsight.plans.insight_job import merge_registry, run_insight_job
 from callsight.plans.intake import validate_segments
@@ -92,6 +93,12 @@ def test_a_failed_answer_affects_only_its_call_and_can_be_asked_again(
     assert_rows(topics(target), [("a", "refill"), ("b", None), ("c", "general")])
 
 
+def test_the_model_sees_nothing_beyond_a_text_limit(run, target):
+    run(MODEL, settings=TextSettings(max_text=len("copay")))
+    found = target.read().select("file_name", "call_topic", "billing_mentioned")
+    assert_rows(found, [(name, "general", "true" if name == "b" else "false") for name in "abc"])
+
+
 def test_an_unavailable_model_fails_the_job_and_marks_nothing_done(run, target):
     def model(prompt):
         raise ModelUnavailable("no credential")

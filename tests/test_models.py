@@ -18,7 +18,7 @@ from callsight.functions.text import AFTER_TRANSCRIPT, BEFORE_TRANSCRIPT, INSTRU
 from callsight.models.acoustic import OnnxEmotionModel, TransformersEmotionModel
 from callsight.models.chat import ChatEndpointModel, bearer_token
 from callsight.models.keywords import KeywordModel
-from callsight.models.text import ModelUnavailable
+from callsight.models.loading import ModelUnavailable
 from callsight.operators.insights import parse_answers
 from callsight.operators.segments import score_segments
 from tests import sound

@@ -13,9 +13,10 @@ from callsight.operators.joins import having_key, lacking_key, merge_rows
 from callsight.operators.probes import Probe
 from callsight.operators.spans import probe_spans, with_span
 from callsight.queries import audio, models, reports, text
+from callsight.session import session_settings
 from callsight.settings import DEFAULT_AUDIO
 from tests import sound
-from tests.support import frame, session_settings
+from tests.support import frame
 
 # With these limits, thousands of rows are planned the way that billions would be.
 AS_IF_LARGE = {

@@ -58,6 +58,7 @@ SQL_OF = {
     reports.emotion_transitions: reports_sql.EMOTION_TRANSITIONS,
     reports.distress_episodes: reports_sql.DISTRESS_EPISODES,
     reports.patient_emotion_shift: reports_sql.PATIENT_EMOTION_SHIFT,
+    reports.call_talk_time: reports_sql.CALL_TALK_TIME,
     reports.topic_variant_groups: reports_sql.TOPIC_VARIANT_GROUPS,
     reports.unresolved_phrases_approx: reports_sql.UNRESOLVED_PHRASES,
     reports.distress_words: reports_sql.DISTRESS_WORDS,
@@ -85,6 +86,7 @@ ORDERED_WITHIN_CALLS = [
     reports.emotion_transitions,
     reports.distress_episodes,
     reports.patient_emotion_shift,
+    reports.call_talk_time,
     streams.stream_follow_up_alerts,
 ]
 

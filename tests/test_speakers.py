@@ -8,8 +8,9 @@ import pytest
 from callsight import schemas
 from callsight.operators.groups import HOT_KEY_ROWS_SETTING
 from callsight.reports.speakers import channel_check, talk_time
+from callsight.session import session_settings
 from tests import sound
-from tests.support import assert_rows, frame, session_settings
+from tests.support import assert_rows, frame
 
 UNUSABLE = [
     (None, "LEFT", "", 0.0, 9.0),

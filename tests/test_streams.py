@@ -6,6 +6,7 @@ import pytest
 
 from callsight import schemas
 from callsight.models.keywords import KeywordModel
+from callsight.session import session_settings
 from callsight.sources.audio_folder import stream_file_names
 from callsight.streaming.alerts import raise_follow_up_alerts
 from callsight.streaming.batches import Schedule
@@ -17,7 +18,7 @@ from callsight.streaming.insights import (
     merge_arriving_registry,
 )
 from tests import sound
-from tests.support import assert_rows, frame, session_settings
+from tests.support import assert_rows, frame
 
 # In the session's time zone below, clocks skip the hour that begins at this moment.
 START = datetime(2025, 3, 9, 2)
@@ -99,6 +100,15 @@ def test_late_scores_update_their_hour(arrive, target, schedule):
     assert_rows(target.read(), hours)
 
 
+def test_the_width_of_the_state_is_the_streams_own(spark, workspace, arrive, target):
+    schedule = Schedule(workspace.path("checkpoint"), state_partitions=3)
+    scores = arrive(schemas.SCORES, [score(CALM, START)])
+    query = count_emotions_hourly(scores, target.name, schedule)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_only_calls_with_new_segments_are_asked_again(spark, arrive, target, log, schedule):
     keywords = KeywordModel({"pending": ("resolution", "false"), "sorted": ("resolution", "true")})
     asked = spark.sparkContext.accumulator(0)
