@@ -54,11 +54,10 @@ def failed_files(emotions: DataFrame) -> DataFrame:
 
 def missed_segments(segments: DataFrame, emotions: DataFrame) -> DataFrame:
     """Segments of done files that have no emotion row, mostly because they arrived later."""
-    of_done_files = having_key(segments.where(has_finite_times()), "audio_filename", emotions)
     stored = _with_stored_times(emotions).select(_STORED_SEGMENT).distinct()
-    candidates = _with_stored_times(of_done_files)
-    missed = lookup(candidates, stored, _STORED_SEGMENT, "left_anti", nulls_match=True)
-    return missed.select(segments.columns)
+    timed = _with_stored_times(segments.where(has_finite_times()))
+    absent = lookup(timed, stored, _STORED_SEGMENT, "left_anti", nulls_match=True)
+    return having_key(absent.select(segments.columns), "audio_filename", emotions)
 
 
 def newest_emotions(emotions: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -44,14 +46,31 @@ def _distinct_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.select(F.col(key).alias(name)).distinct()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are small enough to broadcast.
+
+    Spark takes a checkpoint to be as large as the inputs that it came from, and so would shuffle a
+    whole table to join it with a handful of rows.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(rows.columns) + 1)
+    (n_bytes,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def merge_rows(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], *, insert: bool
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    *,
+    insert: bool,
+    broadcast: bool = False,
 ) -> DataFrame:
     """``target`` after a merge of ``changes``, which has one row per key.
 
     Every matching row takes the other columns of its change, nulls included. With ``insert``,
     changes that match nothing become new rows; they are found apart, because Spark cannot split
-    the hot key of a full outer join. Changes with a null key are ignored.
+    the hot key of a full outer join. Changes with a null key are ignored. Set ``broadcast`` only
+    if ``fits_broadcast`` allows it.
     """
     new = {column: f"_new_{column}" for column in changes.columns if column not in keys}
     marked = changes.withColumnsRenamed(new).withColumn("_changed", F.lit(True))
@@ -59,7 +78,8 @@ def merge_rows(
         column: F.when(F.col("_changed"), F.col(alias)).otherwise(F.col(column))
         for column, alias in new.items()
     }
-    updated = lookup(target, marked, keys).withColumns(values).select(target.columns)
+    matched = lookup(target, F.broadcast(marked) if broadcast else marked, keys)
+    updated = matched.withColumns(values).select(target.columns)
     if not insert:
         return updated
     present = target.select(*keys).distinct()

@@ -13,10 +13,11 @@ from callsight.operators.emotions import (
     failed_files,
     missed_segments,
     newest_emotions,
+    pending_files,
     processing_timestamp,
 )
 from callsight.operators.files import FileSet
-from callsight.operators.joins import having_key, lacking_key, lookup
+from callsight.operators.joins import having_key, lookup
 from callsight.operators.segments import classify_segments, recorded
 from callsight.plans.audio_job import classify_files, of_usable_files
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
@@ -38,9 +39,11 @@ def load_scores(
     A segment without a usable score gets the fallback, and a file without any stays pending.
     """
     emotions = Table(spark, target).ensure(schemas.EMOTIONS)
-    done, scores = emotions.read(), read_input(spark, scores, schemas.SCORES)
-    pending = lacking_key(read_segments(spark, segments), "audio_filename", done)
-    classified = checkpointed(classify_from_scores(pending.drop("created_at"), scores, temperature))
+    segments, scores = read_segments(spark, segments), read_input(spark, scores, schemas.SCORES)
+    files = FileSet(checkpointed(pending_files(segments, emotions.read()).select("audio_filename")))
+    pending = files.select(segments, "audio_filename").drop("created_at")
+    their_scores = scores.where(files.may_hold("audio_filename"))
+    classified = checkpointed(classify_from_scores(pending, their_scores, temperature))
     timestamp = processing_timestamp()
     of_scored_files = having_key(classified, "audio_filename", classified.where("has_score"))
     emotions.append(as_stored(of_scored_files, timestamp))

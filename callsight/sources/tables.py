@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsight.operators.joins import lacking_key, merge_rows
+from callsight.operators.joins import fits_broadcast, lookup, merge_rows
 from callsight.sources.shared import checkpointed
 
 # Table formats that are bare files, without transactions or MERGE INTO.
@@ -100,7 +100,9 @@ class Table:
 
     def replace_keys(self, rows: DataFrame, key: str) -> None:
         """In one commit, put ``rows`` in place of all rows that share a ``key`` with them."""
-        kept = lacking_key(self.read(), key, rows)
+        keys = rows.select(key).distinct()
+        replaced = F.broadcast(keys) if fits_broadcast(keys) else keys
+        kept = lookup(self.read(), replaced, [key], "left_anti")
         self.replace(kept.unionByName(rows, allowMissingColumns=True))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], *, insert: bool) -> None:
@@ -115,7 +117,8 @@ class Table:
         if changes.isEmpty():
             return
         if self._storage().format in (*FILE_FORMATS, "hive"):
-            self.replace(merge_rows(self.read(), changes, keys, insert=insert))
+            is_small = fits_broadcast(changes)
+            self.replace(merge_rows(self.read(), changes, keys, insert=insert, broadcast=is_small))
             return
         values = {column: F.col(f"changes.{column}") for column in changes.columns}
         matches = reduce(and_, [F.col(f"{self.name}.{key}") == values[key] for key in keys])

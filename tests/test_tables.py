@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException, UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from callsight import schemas
+from callsight.operators import joins
+from callsight.session import session_settings
 from callsight.sources.inputs import LayoutError, read_parameters, read_registry, read_segments
 from callsight.sources.shared import shared_folder
 from tests.support import assert_rows
@@ -28,6 +30,13 @@ def table(request, workspace, rows):
     return table
 
 
+@pytest.fixture(params=[joins.MAX_BROADCAST_BYTES, 0], ids=["small", "large"])
+def small_or_large_changes(request, spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_ensure_creates_a_table_and_adds_missing_columns_once(workspace):
     table = workspace.table("t").ensure(schemas.INSIGHTS_WITHOUT_BILLING)
     table.ensure(schemas.INSIGHTS).ensure(schemas.INSIGHTS)
@@ -57,6 +66,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
         assert_rows(table.read(), ROWS)
 
 
+@pytest.mark.usefixtures("small_or_large_changes")
 @pytest.mark.parametrize("insert", [False, True])
 def test_merge_updates_every_match_and_never_a_null_key(spark, table, insert):
     changes = spark.createDataFrame([("a", None), ("c", 7), (None, 8)], "name string, n int")
@@ -64,6 +74,18 @@ def test_merge_updates_every_match_and_never_a_null_key(spark, table, insert):
     assert_rows(table.read(), [("a", None), ("a", None), *ROWS[2:], *[("c", 7)] * insert])
 
 
+@pytest.mark.usefixtures("small_or_large_changes")
+def test_the_rows_of_some_keys_are_replaced(spark, table):
+    table.replace_keys(spark.createDataFrame([("a", 7), ("c", 8)], "name string, n int"), "name")
+    assert_rows(table.read(), [("a", 7), ("c", 8), *ROWS[2:]])
+
+
+def test_a_few_long_values_are_too_large_to_broadcast(spark):
+    megabytes = spark.range(33).selectExpr("id", "repeat('x', 1024 * 1024) AS text")
+    assert joins.fits_broadcast(megabytes.where("id < 31"))
+    assert not joins.fits_broadcast(megabytes)
+
+
 def test_other_formats_are_sent_a_merge_statement_that_resolves(workspace, rows):
     table = workspace.table("t")
     rows.write.format("json").saveAsTable(table.name)
