@@ -128,30 +128,28 @@ _COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-# A notice is one choice from each list, with the license's name before the last.
+# A notice is one choice from each list, the license's name, and perhaps the word "license".
 _SUBJECTS = ["", "This work is", "This project is", "This software is", "Text is"]
 _VERBS = ["licensed under", "released under", "distributed under", "available under"]
 _ARTICLES = ["", "a", "the", "the terms of the"]
-_ENDINGS = ["", "license"]
 
 _RESERVED = "All rights reserved."
 
 
-def known_wordings() -> Iterator[tuple[str, str]]:
-    """Pairs of an SPDX identifier and one way to word that license."""
+def whole_wordings() -> Iterator[tuple[str, str]]:
+    """Pairs of an SPDX identifier and a text, header or tag that stands for it."""
     yield "LicenseRef-All-Rights-Reserved", _RESERVED
     for license_id, (text, titles) in _TEXTS.items():
         for title, reserved in product(["", *titles], ["", _RESERVED]):
             yield license_id, f"{title}\n{reserved}\n{text}"
     for license_id, text in (("MIT", MIT), ("Apache-2.0", APACHE_HEADER)):
         yield license_id, text.partition("\n\n")[0]
-    for license_id, names in _license_names().items():
+    for license_id in dict(license_names()):
         yield license_id, f"SPDX-License-Identifier: {license_id}"
-        for parts in product(_SUBJECTS, _VERBS, _ARTICLES, [license_id, *names], _ENDINGS):
-            yield license_id, " ".join(parts)
 
 
-def _license_names() -> dict[str, list[str]]:
+def license_names() -> Iterator[tuple[str, str]]:
+    """Pairs of an SPDX identifier and a name by which a notice may call that license."""
     commons = {
         f"CC-{short}-{version}": [
             f"Creative Commons {spelt} {version}",
@@ -160,4 +158,12 @@ def _license_names() -> dict[str, list[str]]:
         for short, spelt in _COMMONS.items()
         for version, reach in (("3.0", "Unported"), ("4.0", "International"))
     }
-    return {license_id: [] for license_id in _TEXTS} | _NAMES | commons
+    for license_id, names in (dict.fromkeys(_TEXTS, ()) | _NAMES | commons).items():
+        for name in (license_id, *names):
+            yield license_id, name
+
+
+def notice_forms() -> list[str]:
+    """One-line notices, with ``%s`` in place of the license's name."""
+    choices = product(_SUBJECTS, _VERBS, _ARTICLES, ["%s", "%s license"])
+    return [" ".join(parts) for parts in choices]

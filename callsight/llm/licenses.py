@@ -1,22 +1,25 @@
 """Recognizing licenses by the digest of their canonical wording, in Spark SQL alone."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.llm.corpus import row_key, sized, text_or_empty
-from callsight.llm.license_texts import known_wordings
+from callsight.llm.license_texts import license_names, notice_forms, whole_wordings
 
-# Spellings that mean the same in a license, as they read once spaces and punctuation are gone.
+# Spellings that mean the same in a license.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
     "authorisation": "authorization",
     "authorised": "authorized",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "https": "http",
     "licence": "license",
     "organisation": "organization",
+    "owner": "holder",
     "programme": "program",
     "whilst": "while",
 }
@@ -29,7 +32,18 @@ _IGNORED = rf"(?md)^[ \t#*/;%!<>-]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
 def common_licenses(spark: SparkSession) -> DataFrame:
     """A catalogue of ``license`` and ``text`` for widespread software and content licenses."""
-    return spark.createDataFrame(list(known_wordings()), "license string, text string")
+
+    def literal(values: list, schema: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), schema)
+
+    def table(pairs: Iterable[tuple[str, str]]) -> DataFrame:
+        rows = [{"license": name, "text": text} for name, text in pairs]
+        listed = literal(rows, "array<struct<license string, text string>>")
+        return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+    forms = F.explode(literal(notice_forms(), "array<string>"))
+    notices = table(license_names()).withColumn("form", forms)
+    return table(whole_wordings()).union(notices.select("license", F.printf("form", "text")))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -46,8 +60,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     gives them all. Repeated rows give one row, a null id counts as an id, catalogue rows with a
     null are ignored, and an empty table gives an empty result.
     """
-    known = catalogue.select("license", _digest(_canonical_lines()).alias("digest"))
-    known = known.dropna().where(F.col("digest") != _digest(F.lit(""))).distinct()
+    named = catalogue.where(F.col("license").isNotNull())
+    known = named.select("license", _digest(_canonical_lines()).alias("digest"))
+    known = known.where(F.col("digest") != _digest(F.lit(""))).distinct()
 
     lines = F.col("lines")
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
@@ -71,11 +86,11 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _canonical_lines() -> Column:
     """The letters, digits and line breaks of ``text`` that tell licenses apart, in lower case."""
     relevant = F.regexp_replace(F.lower(text_or_empty()), _IGNORED, "")
-    return F.regexp_replace(F.replace(relevant, F.lit(" ")), r"[^\p{L}\p{N}&\n]+", "")
+    lines = F.regexp_replace(F.replace(relevant, F.lit(" ")), r"[^\p{L}\p{N}&\n]+", "")
+    for variant, canonical in EQUIVALENT_SPELLINGS.items():
+        lines = F.replace(lines, F.lit(variant), F.lit(canonical))
+    return lines
 
 
 def _digest(lines: Column) -> Column:
-    wording = F.replace(lines, F.lit("\n"))
-    for variant, canonical in EQUIVALENT_SPELLINGS.items():
-        wording = F.replace(wording, F.lit(variant), F.lit(canonical))
-    return F.sha2(wording, 256)
+    return F.sha2(F.replace(lines, F.lit("\n")), 256)

@@ -5,6 +5,8 @@ counted on trusted text and one on the raw corpus (Xie et al., Data Selection fo
 via Importance Resampling), divided by the number of n-grams and held against a fixed threshold.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,20 +18,22 @@ from callsight.operators.joins import lookup
 MAX_BUCKETS = 2**22
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of rows.
 _UNIT = 1_000_000
+_POSITION_BITS = 31
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document must meet.
 
-    ``min_log_ratio`` is in nats per n-gram; text like the trusted text scores about 0.
+    ``min_log_ratio`` is in nats per n-gram. Text like the trusted text scores about 0, and the
+    default rejects text whose n-grams are on average less than half as likely there.
     ``smoothing`` is added to the observed and to the expected count of each bucket, which gives
     no weight to n-grams too rare for their absence from the trusted text to mean anything.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.2
+    min_log_ratio: float = -math.log(2)
     buckets: int = 2**16
     smoothing: float = 1.0
 
@@ -131,7 +135,8 @@ def _counts(rows: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).alias("n_symbols"),
     )
-    windowed = split.withColumn("windows", _sorted_windows(F.col("words")))
+    hashed = split.withColumn("hashes", _sorted_hashes(F.col("words")))
+    windowed = hashed.withColumn("windows", _colliding_windows(F.col("words"), F.col("hashes")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -144,23 +149,38 @@ def _counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    """Every three-word window with its position, equal windows next to each other."""
+def _sorted_hashes(all_words: Column) -> Column:
+    """One number per three-word window, its hash above its position. Numbers sort fast."""
     starts = F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0)))
 
-    def window(word: Column, at: Column) -> Column:
-        text = F.concat_ws(" ", word, all_words[at + 1], all_words[at + 2])
+    def packed(word: Column, at: Column) -> Column:
+        hashed = F.xxhash64(word, all_words[at + 1], all_words[at + 2])
+        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(at)
+
+    return F.sort_array(F.transform(starts, packed))
+
+
+def _colliding_windows(all_words: Column, hashes: Column) -> Column:
+    """``text`` and position ``at`` of the windows that share their hash, sorted by their text."""
+
+    def window(at: Column) -> Column:
+        text = F.concat_ws(" ", all_words[at], all_words[at + 1], all_words[at + 2])
         return F.struct(text.alias("text"), at.alias("at"))
 
-    return F.sort_array(F.transform(starts, window))
+    colliding = _like_a_neighbour(hashes, lambda packed: F.shiftright(packed, _POSITION_BITS))
+    starts = F.transform(colliding, lambda packed: packed.bitwiseAND(2**_POSITION_BITS - 1))
+    return F.sort_array(F.transform(F.array_distinct(starts), window))
 
 
 def _repeated_words(windows: Column) -> Column:
-    def covered(index: Column) -> Column:
-        starts = windows[index]["at"], windows[index - 1]["at"]
-        return F.array(*[start + step for start in starts for step in range(3)])
-
-    later = F.sequence(F.lit(1), F.size(windows) - 1)
-    repeats = F.filter(later, lambda index: windows[index]["text"] == windows[index - 1]["text"])
-    positions = F.array_distinct(F.flatten(F.transform(repeats, covered)))
-    return F.when(F.size(windows) > 1, F.size(positions)).otherwise(0)
+    repeated = _like_a_neighbour(windows, lambda window: window["text"])
+    covered = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _like_a_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose ``key`` equals a neighbour's, once for each such neighbour."""
+    later = F.sequence(F.lit(1), F.size(ordered) - 1)
+    equal = F.filter(later, lambda index: key(ordered[index]) == key(ordered[index - 1]))
+    both = F.flatten(F.transform(equal, lambda index: F.array(ordered[index - 1], ordered[index])))
+    return F.when(F.size(ordered) > 1, both).otherwise(F.array())
