@@ -42,6 +42,11 @@ def row_key() -> Column:
     )
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``row_key`` as ``key``, and ``text`` with a null made empty."""
+    return docs.select(row_key().alias("key"), text_or_empty().alias("text"))
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
