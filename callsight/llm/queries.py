@@ -1,16 +1,46 @@
 """The corpus operators over a dataset folder, each as a function of the session and the folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.llm.byte_pairs import BytePairCodec, encode
 from callsight.llm.corpus import read_table, spread
+from callsight.llm.decontamination import find_contamination
 from callsight.llm.licenses import common_licenses, scan_licenses
+from callsight.llm.near_duplicates import find_near_duplicates
 from callsight.llm.quality_rules import judge_quality, labelled_good
+from callsight.llm.repeats import find_repeats
+from callsight.llm.rule_ensemble import fit_rules, score_quality
 from callsight.llm.token_counts import PieceAutomaton, count_tokens
+from callsight.llm.toxicity import fit_toxicity, score_toxicity
 from callsight.llm.vocabulary import read_ranks
 
 
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document contains."""
+    return find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return find_near_duplicates(_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, by rules learnt without a third of the labels."""
+    docs, held_out = _documents(spark, folder), _in_fold(1, of=3)
+    model = fit_rules(docs, _labels(spark, folder, "quality").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, by a machine fitted without a fifth of the labels."""
+    docs, held_out = _documents(spark, folder), _in_fold(0, of=5)
+    model = fit_toxicity(docs, _labels(spark, folder, "toxic").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out, "score", "predicted", "worst_word")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many greedy word pieces of the 50k byte-level vocabulary each document has."""
     return count_tokens(_documents(spark, folder), PieceAutomaton.from_spaced_pieces(read_ranks()))
@@ -33,6 +63,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(_documents(spark, folder), common_licenses(spark))
 
 
+def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats of 400 bytes cover, and the digest of what is left."""
+    return find_repeats(_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict, with the documents labelled good as trusted text."""
     docs = _documents(spark, folder)
@@ -41,3 +82,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
+
+
+def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of == remainder).alias("held_out")
