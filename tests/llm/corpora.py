@@ -3,11 +3,14 @@
 import random
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from itertools import groupby
 
 import pyarrow as pa
 
+from tests.support import table_rows
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own columns.
 CLASHING = ["key", "owner", "spans", "words", "label", "count", "digest", "score", "kept", "rest"]
@@ -56,6 +59,18 @@ def table(spark, **columns):
     return spark.createDataFrame(pa.table(arrays)).coalesce(2)
 
 
+def held_out_hits(scored, folder, label, remainder, of):
+    """For each label, the share of the held-out documents that are predicted to have it."""
+    labels = {row["doc_id"]: row[label] for row in table_rows(folder, "labels")}
+    hits = {0: [], 1: []}
+    for row in scored.collect():
+        assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % of == remainder)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+        if row.held_out and row.doc_id in labels:
+            hits[labels[row.doc_id]].append(row.predicted == labels[row.doc_id])
+    return {value: sum(own) / len(own) for value, own in hits.items()}
+
+
 def split_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
