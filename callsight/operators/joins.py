@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -52,9 +52,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark takes a checkpoint to be as large as the inputs that it came from, and so would shuffle a
     whole table to join it with a handful of rows.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(rows.columns) + 1)
-    (n_bytes,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return n_bytes <= MAX_BROADCAST_BYTES
+    return rows.agg(is_small(rows)).first()[0]
+
+
+def is_small(rows: DataFrame) -> Column:
+    """The aggregate behind ``fits_broadcast``, for a pass over ``rows`` that runs anyway."""
+    values = F.struct(*[rows[index] for index in range(len(rows.columns))]).cast("string")
+    row_bytes = F.octet_length(values) + 8 * (len(rows.columns) + 1)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= MAX_BROADCAST_BYTES
+
+
+def effective_changes(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], *, insert: bool
+) -> DataFrame:
+    """Those of ``changes`` by which ``merge_rows`` would alter a value or add a row."""
+    values = F.struct(*changes.drop(*keys).columns)
+    stored = target.groupBy(*keys).agg(F.min(values).alias("_low"), F.max(values).alias("_high"))
+    same = values.eqNullSafe(F.col("_low")) & values.eqNullSafe(F.col("_high"))
+    keyed = changes.dropna(subset=list(keys))
+    compared = keyed.join(stored, list(keys), "left" if insert else "inner")
+    return compared.where(~same).select(changes.columns)
 
 
 def merge_rows(

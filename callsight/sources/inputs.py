@@ -78,6 +78,21 @@ def read_registry(spark: SparkSession, source: Input) -> DataFrame:
     return conform(rows, schemas.REGISTRY, schemas.REGISTRY_DEFAULTS)
 
 
+def emotion_table(spark: SparkSession, name: str) -> Table:
+    """The audio job's target, created or completed as needed.
+
+    A table whose times are named ``start`` and ``end`` keeps those names, and is read and written
+    as if they were ``start_sec`` and ``end_sec``. One with both names for a time is refused
+    untouched, since nothing tells which holds the values.
+    """
+    plain = Table(spark, name)
+    columns = {column.lower() for column in plain.read().columns} if plain.exists() else set()
+    stored_as = {f"{time}_sec": time for time in ("start", "end") if time in columns}
+    if doubled := sorted(columns & stored_as.keys()):
+        raise LayoutError(f"{name} has both {doubled[0]} and {stored_as[doubled[0]]}")
+    return Table(spark, name, stored_as).ensure(schemas.EMOTIONS)
+
+
 def _rows(spark: SparkSession, source: Input) -> DataFrame:
     return Table(spark, source).read() if isinstance(source, str) else source
 
@@ -111,6 +126,9 @@ class Dataset:
     def audio_files(self) -> DataFrame:
         return self._declared("audio_files", schemas.RECORDINGS)
 
+    def branch_audio_files(self) -> DataFrame:
+        return self._declared("branch_audio_files", schemas.RECORDINGS)
+
     def emotion_history(self) -> DataFrame:
         return self._declared("emotion_history", schemas.EMOTIONS)
 

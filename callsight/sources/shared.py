@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +26,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """``checkpointed``, and the values of the aggregates ``totals`` from the same pass."""
+    observation = Observation()
+    named = [total.alias(f"total_{i}") for i, total in enumerate(totals)]
+    stored = checkpointed(rows.observe(observation, *named))
+    values = observation.get
+    return stored, [values[f"total_{i}"] for i in range(len(totals))]
+
+
 def compacted(rows: DataFrame, *together: str) -> DataFrame:
     """``checkpointed`` for a few rows out of a large scan, which are first packed into few files.
 

@@ -1,9 +1,8 @@
 """Writing to catalog tables: create, add columns, append by name, replace and merge."""
 
-import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -12,8 +11,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsight.operators.joins import fits_broadcast, lookup, merge_rows
-from callsight.sources.shared import checkpointed
+from callsight.operators.joins import (
+    effective_changes,
+    fits_broadcast,
+    is_small,
+    lookup,
+    merge_rows,
+)
+from callsight.sources.folders import StagingFolder
+from callsight.sources.shared import checkpointed, measured
 
 # Table formats that are bare files, without transactions or MERGE INTO.
 FILE_FORMATS = ("parquet", "orc")
@@ -31,10 +37,17 @@ class Table:
 
     Writes match columns by name, leave absent columns null and create the table if it is missing,
     in the session's default format. Tables of bare files support one writer at a time.
+    ``stored_as`` gives the table's own names of columns that are read and written under others.
     """
 
     spark: SparkSession
     name: str
+    stored_as: Mapping[str, str] = field(default_factory=dict)
+
+    def sibling(self, suffix: str) -> "Table":
+        """The table ``<name>_<suffix>`` in the same schema."""
+        quote = "`" if self.name.endswith("`") else ""
+        return Table(self.spark, f"{self.name.removesuffix('`')}_{suffix}{quote}")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -42,12 +55,14 @@ class Table:
     def read(self) -> DataFrame:
         """The current content, including what other sessions and streams have written."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        names = {stored: name for name, stored in self.stored_as.items()}
+        return rows.withColumnsRenamed(names) if names else rows
 
     def ensure(self, schema: StructType) -> "Table":
         """Create the table, or add the columns of ``schema`` that it lacks."""
         present = {column.lower() for column in self._schema_or_create(schema).names}
-        missing = [field for field in schema if field.name.lower() not in present]
+        missing = [c for c in schema if self.stored_as.get(c.name, c.name).lower() not in present]
         if missing:
             self._alter(f"ADD COLUMNS ({StructType(missing).toNullable().toDDL()})")
         return self
@@ -58,44 +73,58 @@ class Table:
         counted.write.insertInto(self.name)
         return written.get["rows"]
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int, by: str | None = None) -> None:
         """Add a stream's micro-batch as the partition ``batch_id``, unless that is there already.
 
         The files become visible only once they are complete, so a batch that is replayed after a
-        failure is stored exactly once. The table belongs to one stream checkpoint.
+        failure is stored exactly once. The table belongs to one stream checkpoint. ``by`` names a
+        column of few, non-null integers by which each batch is partitioned further.
         """
+        further = [by] if by else []
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()}) "
-            "USING parquet PARTITIONED BY (batch_id BIGINT)",
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()}, "
+            f"batch_id BIGINT) USING parquet PARTITIONED BY ({', '.join([*further, 'batch_id'])})",
             {"name": self.name},
         )
         folder = f"{self._storage().location}/{batch_id}.{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        partition = f"PARTITION (batch_id = {batch_id:d}) LOCATION :folder"
-        self._alter(f"ADD IF NOT EXISTS {partition}", folder=folder)
+        folders = {f"batch_id = {batch_id:d}": folder}
+        if by:
+            seen = Observation()
+            rows.observe(seen, F.collect_set(by).alias(by)).write.parquet(folder, partitionBy=by)
+            folders = {
+                f"{by} = {value:d}, batch_id = {batch_id:d}": f"{folder}/{by}={value}"
+                for value in seen.get[by]
+            }
+        else:
+            rows.write.parquet(folder)
+        if folders:
+            added = [f"PARTITION ({spec}) LOCATION :folder{i}" for i, spec in enumerate(folders)]
+            places = {f"folder{i}": place for i, place in enumerate(folders.values())}
+            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}", **places)
+
+    def drop_batches(self) -> None:
+        """Empty a table of micro-batches."""
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).collect()
+        ids = {int(row.partition.rpartition("=")[2]) for row in listed}
+        if ids:
+            self._alter("DROP " + ", ".join(f"PARTITION (batch_id = {n})" for n in sorted(ids)))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may derive from this table, its whole content; return their number.
 
-        An unpartitioned table of bare files is written to a new folder beside the current one and
-        then pointed there. Readers see the old content or the new, a failure changes nothing, and
-        the old folder remains as a snapshot. Any other table is overwritten by its own format,
-        after the new rows have been computed in full.
+        The rows are computed in full first, so that a failure in them changes nothing. Then the
+        table is overwritten where it lies, and no old content stays behind. Bare files cannot be
+        overwritten atomically: should that last copy fail, an unpartitioned table is pointed to
+        the complete rows in a folder beside it, rather than left empty.
         """
         if not self.exists():
             return self.append(rows)
-        aligned = self._aligned(rows)
+        counted, written = _counted(self._aligned(rows))
         storage = self._storage()
         if storage.format in FILE_FORMATS and storage.is_one_folder:
-            stem = re.sub(r"\.[0-9a-f]{32}$", "", storage.location.rstrip("/"))
-            folder = f"{stem}.{uuid.uuid4().hex}"
-            counted, written = _counted(aligned)
-            counted.write.format(storage.format).save(folder)
-            self._alter("SET LOCATION :folder", folder=folder)
+            self._overwrite_from_staging(counted, storage)
         else:
-            counted, written = _counted(checkpointed(aligned))
-            writer = counted.write.option("partitionOverwriteMode", "static")
-            writer.insertInto(self.name, overwrite=True)
+            self._overwrite(checkpointed(counted))
         return written.get["rows"]
 
     def replace_keys(self, rows: DataFrame, key: str) -> None:
@@ -108,17 +137,18 @@ class Table:
     def merge(self, changes: DataFrame, keys: Sequence[str], *, insert: bool) -> None:
         """Copy the other columns of ``changes``, which has one row per key, onto matching rows.
 
-        With ``insert``, changes that match nothing are added. Transactional formats run this as
-        ``MERGE INTO``, which touches only the files concerned; a table of bare files is rewritten.
-        Either may read the changes twice, so they are computed once beforehand.
+        With ``insert``, changes that match nothing are added. The changes that have any effect are
+        picked out first, and without one the table is not written. Transactional formats apply them
+        by ``MERGE INTO``, which touches only the files concerned; bare files are rewritten.
         """
-        self.ensure(changes.schema)
-        changes = checkpointed(changes)
-        if changes.isEmpty():
+        stored = self.ensure(changes.schema).read()
+        typed = changes.to(stored.select(changes.columns).schema)
+        effective = effective_changes(stored, typed, keys, insert=insert)
+        changes, (n_changes, small) = measured(effective, F.count("*"), is_small(effective))
+        if not n_changes:
             return
         if self._storage().format in (*FILE_FORMATS, "hive"):
-            is_small = fits_broadcast(changes)
-            self.replace(merge_rows(self.read(), changes, keys, insert=insert, broadcast=is_small))
+            self.replace(merge_rows(stored, changes, keys, insert=insert, broadcast=small))
             return
         values = {column: F.col(f"changes.{column}") for column in changes.columns}
         matches = reduce(and_, [F.col(f"{self.name}.{key}") == values[key] for key in keys])
@@ -127,12 +157,30 @@ class Table:
         writer = writer.whenMatched().update(updates)
         (writer.whenNotMatched().insert(values) if insert else writer).merge()
 
+    def _overwrite_from_staging(self, rows: DataFrame, storage: _Storage) -> None:
+        staging = StagingFolder(self.spark, storage.location)
+        try:
+            rows.write.format(storage.format).save(staging.uri)
+        except Exception:
+            staging.discard()
+            raise
+        try:
+            self._overwrite(self.spark.read.load(staging.uri, storage.format, rows.schema))
+        except Exception:
+            self._alter("SET LOCATION :folder", folder=staging.uri)
+            raise
+        staging.discard()
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        rows.write.option("partitionOverwriteMode", "static").insertInto(self.name, overwrite=True)
+
     def _schema_or_create(self, schema: StructType) -> StructType:
         if self.exists():
-            return self.read().schema
+            return self.spark.table(self.name).schema
         return self.spark.catalog.createTable(self.name, schema=schema.toNullable()).schema
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumnsRenamed(dict(self.stored_as)) if self.stored_as else rows
         schema = self._schema_or_create(rows.schema)
         given = {column.lower() for column in rows.columns}
         unknown = given - {column.lower() for column in schema.names}

@@ -3,6 +3,7 @@
 import math
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +30,12 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(schema)), schema)
 
 
+def files_of(workspace):
+    """Every file of a workspace's tables, with the time at which it was written."""
+    files = Path(urlparse(workspace.path("tables")).path).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in files if path.is_file()}
+
+
 def assert_rows(actual, expected):
     """The DataFrame or rows hold the expected tuples in any order, numbers to nine digits."""
     rows = actual.collect() if hasattr(actual, "collect") else actual

@@ -12,7 +12,8 @@ from callsight.operators import joins
 from callsight.session import session_settings
 from callsight.sources.inputs import LayoutError, read_parameters, read_registry, read_segments
 from callsight.sources.shared import shared_folder
-from tests.support import assert_rows
+from callsight.sources.tables import Table
+from tests.support import assert_rows, files_of
 
 ROWS = [("a", 1), ("a", 2), ("b", 3), (None, 4)]
 
@@ -80,6 +81,33 @@ def test_the_rows_of_some_keys_are_replaced(spark, table):
     assert_rows(table.read(), [("a", 7), ("c", 8), *ROWS[2:]])
 
 
+def test_a_merge_that_changes_no_value_writes_no_file(spark, workspace, table):
+    before = files_of(workspace)
+    table.merge(spark.sql("VALUES ('b', 3L), ('absent', 1L) AS t(name, n)"), ["name"], insert=False)
+    assert files_of(workspace) == before
+
+
+def test_an_external_table_keeps_its_path_and_leaves_no_copy(spark, workspace, rows, tmp_path):
+    table, folder = workspace.table("t"), tmp_path / "mine"
+    rows.write.saveAsTable(table.name, path=str(folder))
+    for n in (8, 9):
+        table.merge(spark.sql(f"SELECT 'a' AS name, {n} AS n"), ["name"], insert=False)
+    assert_rows(spark.read.parquet(str(folder)), [("a", 9), ("a", 9), *ROWS[2:]])
+    assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_a_table_stays_whole_if_the_last_copy_fails(workspace, rows, monkeypatch):
+    table, overwrite = workspace.table("t", starting_as=rows), Table._overwrite
+
+    def failing(self, staged):
+        overwrite(self, staged.where(F.raise_error("disk full").isNull()))
+
+    monkeypatch.setattr(Table, "_overwrite", failing)
+    with pytest.raises(PySparkException, match="disk full"):
+        table.replace(rows.where("n > 1"))
+    assert_rows(table.read(), ROWS[1:])
+
+
 def test_a_few_long_values_are_too_large_to_broadcast(spark):
     megabytes = spark.range(33).selectExpr("id", "repeat('x', 1024 * 1024) AS text")
     assert joins.fits_broadcast(megabytes.where("id < 31"))
@@ -90,7 +118,7 @@ def test_other_formats_are_sent_a_merge_statement_that_resolves(workspace, rows)
     table = workspace.table("t")
     rows.write.format("json").saveAsTable(table.name)
     with pytest.raises(UnsupportedOperationException, match="does not support MERGE INTO"):
-        table.merge(rows, ["name"], insert=True)
+        table.merge(rows.where("n > 1"), ["name"], insert=True)
 
 
 def test_a_replayed_batch_is_stored_once(workspace, rows):
