@@ -23,16 +23,16 @@ from callsight.functions.signal import (
     kernel_reach,
     resampled_length,
 )
+from callsight.operators.files import FileSet
+from callsight.operators.joins import lacking_key
 from callsight.operators.probes import Probe
 from callsight.schemas import layout
-from callsight.session import set_unless_chosen, task_count
+from callsight.session import task_count
+from callsight.sources.shared import checkpointed
 from callsight.sources.wav import Decoder, UndecodableAudio, parse_pcm16
 
 BLOCK_SECONDS = 30
 
-# Audio reaches Python about twice as fast in batches of this size as in Spark's usual 64 MB.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 _BLOCK = layout(
     file_name=StringType(),
     block_index=LongType(),
@@ -67,7 +67,6 @@ def map_rows(
     rows_per_batch: int = 256,
 ) -> DataFrame:
     """``mapInArrow`` for rows that each hold much audio. Binary values arrive without a copy."""
-    set_unless_chosen(rows.sparkSession, _SMALL_BATCHES)
     arrow_schema = to_arrow_schema(schema)
 
     def values(column: pa.Array) -> Iterable:
@@ -111,14 +110,15 @@ def cut_blocks(recordings: DataFrame, decode: Decoder = parse_pcm16, overlap: in
     """The ``Block`` rows of the decodable recordings.
 
     Each reaches ``overlap`` samples at the model's rate into the next, so a clip of up to that
-    length lies wholly in the block where it starts. An empty recording has one empty block.
+    length lies wholly in the block where it starts. An empty recording has one empty block. If
+    ``recordings`` has a column ``blocks`` of block indices, only those blocks are cut.
     """
-    files = recordings.select("file_name", "audio_bytes")
+    files = recordings.select("file_name", "audio_bytes", *{"blocks"} & set(recordings.columns))
     return map_rows(files, lambda rows: _blocks(rows, decode, overlap), _BLOCK, rows_per_batch=8)
 
 
 def _blocks(files: Iterator[tuple], decode: Decoder, overlap: int) -> Iterator[Block]:
-    for name, content in files:
+    for name, content, *chosen in files:
         try:
             wave = decode(content)
         except UndecodableAudio:
@@ -126,6 +126,8 @@ def _blocks(files: Iterator[tuple], decode: Decoder, overlap: int) -> Iterator[B
         rate, n_frames, frame_bytes = wave.sample_rate, wave.n_frames, 2 * wave.n_channels
         step, margin = BLOCK_SECONDS * rate, kernel_reach(rate) + 1
         for index, start in enumerate(range(0, max(n_frames, 1), step)):
+            if chosen and index not in chosen[0]:
+                continue
             first = max(start - margin, 0)
             stop = min(start + step + overlap * rate // MODEL_RATE + margin, n_frames)
             pcm = wave.data[first * frame_bytes : stop * frame_bytes]
@@ -166,6 +168,15 @@ def probe_seconds(
     return map_rows(spread, seconds, schema)
 
 
+def probe_or_explain(recordings: DataFrame, probe: Probe, decode: Decoder) -> DataFrame:
+    """``probe_seconds``, and for each file that has no second one row with the ``reason``."""
+    seconds = checkpointed(probe_seconds(recordings, probe, decode=decode))
+    absent = checkpointed(lacking_key(recordings.select("file_name"), "file_name", seconds))
+    left_out = FileSet(absent, of_recordings=True).select(recordings, "file_name")
+    reasons = catalogue(left_out, decode).select("file_name", "reason").fillna("no samples")
+    return seconds.unionByName(reasons, allowMissingColumns=True)
+
+
 def _seconds_of(
     block: Block, channel: int, resample: Resampler | None
 ) -> Iterator[tuple[int, np.ndarray]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callsight.functions.values import has_finite_times, speaker_role
 from callsight.operators.groups import repeat_rows
 from callsight.operators.recordings import catalogue
-from callsight.sources.audio_folder import Audio, read_recordings
+from callsight.sources.audio_folder import OVERLOOKED, Audio, overlooked_files, read_recordings
 from callsight.sources.inputs import Input, read_segments
 from callsight.sources.shared import checkpointed, compacted
 from callsight.sources.tables import Table
@@ -18,10 +18,13 @@ _CONTENT = ["audio_filename", "speaker", "text", "start_sec", "end_sec"]
 def ingest_audio(
     spark: SparkSession, audio: Audio, target: str, quarantine: str, decode: Decoder = parse_pcm16
 ) -> None:
-    """Catalogue every recording in ``target``, and list the undecodable ones in ``quarantine``."""
+    """Catalogue every recording in ``target``, and list the unreadable ones in ``quarantine``."""
     files = compacted(catalogue(read_recordings(spark, audio), decode))
     Table(spark, target).replace(files.drop("reason"))
     undecodable = files.where(F.col("reason").isNotNull()).select("file_name", "reason")
+    if isinstance(audio, str) and (hidden := overlooked_files(spark, audio)):
+        reported = [(name, OVERLOOKED) for name in hidden]
+        undecodable = undecodable.union(spark.createDataFrame(reported, undecodable.schema))
     Table(spark, quarantine).replace(undecodable)
 
 

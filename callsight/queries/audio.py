@@ -11,7 +11,7 @@ from callsight.models.acoustic import LinearEmotionModel
 from callsight.operators import segments
 from callsight.operators.emotions import SEGMENT, pending_files
 from callsight.operators.probes import INTEGER_LEVELS, MAGNITUDES
-from callsight.operators.recordings import probe_seconds
+from callsight.operators.recordings import probe_or_explain, probe_seconds
 from callsight.reports import operations, speakers
 from callsight.settings import DEFAULT_AUDIO
 from callsight.sources.codecs import decode_any
@@ -40,8 +40,8 @@ def audio_channel_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressed_audio_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``audio_channel_seconds`` for recordings in any codec that the executors can decode."""
-    return probe_seconds(Dataset(spark, data_dir).audio_files(), INTEGER_LEVELS, decode=decode_any)
+    """``audio_channel_seconds`` for all WAVE codecs, and the ``reason`` of each file left out."""
+    return probe_or_explain(Dataset(spark, data_dir).audio_files(), INTEGER_LEVELS, decode_any)
 
 
 def audio_resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,13 @@ def speaker_channel_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return speakers.channel_check(*_recorded(Dataset(spark, data_dir)))
 
 
+def branch_channel_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``speaker_channel_check`` for the branches, whose recorders are at times badly wired."""
+    data = Dataset(spark, data_dir)
+    recordings = data.branch_audio_files()
+    return speakers.channel_check(segments.recorded(data.audio_segments(), recordings), recordings)
+
+
 def segment_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak and the linear model's logits of each valid segment."""
     data = Dataset(spark, data_dir)

@@ -1,8 +1,16 @@
 """A folder of recordings, read as a table or as a stream of arriving files."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsight.sources.folders import matching_files
+
+log = logging.getLogger(__name__)
+
+OVERLOOKED = "Spark does not read files whose names begin with _ or ."
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Where a job finds audio: a folder, or rows with a unique ``file_name`` and ``audio_bytes``.
@@ -21,9 +29,11 @@ def read_audio_folder(
     """One row per non-empty file directly in ``folder``, in the layout ``schemas.RECORDINGS``.
 
     A filter on ``file_name`` is applied to the folder's listing, so other files are never opened.
-    Spark overlooks names that begin with ``_`` or ``.``, and file systems refuse others. A folder
-    can hold any name percent-encoded; ``encoded_names`` reads such a folder.
+    Spark cannot read ``overlooked_files``, which are logged, and file systems refuse other names. A
+    folder can hold any name percent-encoded; ``encoded_names`` reads such a folder.
     """
+    if overlooked := overlooked_files(spark, folder):
+        log.warning("%s, such as %s: %d in %s", OVERLOOKED, overlooked[0], len(overlooked), folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select(
         _file_name(encoded_names),
@@ -33,6 +43,11 @@ def read_audio_folder(
     )
 
 
+def overlooked_files(spark: SparkSession, folder: str) -> list[str]:
+    """The non-empty files in ``folder`` that Spark takes for hidden, and that need renaming."""
+    return sorted(matching_files(spark, f"{folder}/[_.]*"))
+
+
 def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the ``file_name`` of each file that appears in ``folder``, possibly repeated.
 

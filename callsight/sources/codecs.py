@@ -1,33 +1,19 @@
 """Decoding recordings that are not 16-bit PCM.
 
-The WAVE encodings of telephone systems and sound cards are converted here. MP3, M4A and the like
-are handed to ``ffmpeg`` where an executor has it.
+The WAVE encodings of telephone systems and sound cards are converted here, in the same way on
+every executor. MP3, M4A and the like need a ``Decoder`` of your own in ``AudioSettings.decode``.
 """
 
-import shutil
-import subprocess
-
 import numpy as np
 
-from callsight.functions.signal import MODEL_RATE
 from callsight.sources.wav import A_LAW, FLOAT, MU_LAW, PCM, UndecodableAudio, Wave, parse_wave
 
-_FFMPEG_TIMEOUT_SEC = 600
-
 
 def decode_any(content: memoryview) -> Wave:
-    """A ``Decoder`` for every encoding that this executor can read."""
-    try:
-        wave = parse_wave(content)
-        return _pcm16(_samples(wave).astype("<i2").tobytes(), wave.n_channels, wave.sample_rate)
-    except UndecodableAudio:
-        if not len(content) or not shutil.which("ffmpeg"):
-            raise
-        return _through_ffmpeg(content)
-
-
-def _pcm16(frames: bytes, n_channels: int, sample_rate: int) -> Wave:
-    return Wave(PCM, PCM, n_channels, sample_rate, 16, memoryview(frames))
+    """A ``Decoder`` for mu-law, A-law, and integer and floating-point PCM of all usual widths."""
+    wave = parse_wave(content)
+    frames = _samples(wave).astype("<i2").tobytes()
+    return Wave(PCM, PCM, wave.n_channels, wave.sample_rate, 16, memoryview(frames))
 
 
 def _samples(wave: Wave) -> np.ndarray:
@@ -62,26 +48,3 @@ def _a_law_levels() -> np.ndarray:
     exponent, step = (code >> 4) & 7, ((code & 15) << 4) + 8
     magnitude = np.where(exponent == 0, step, ((step + 256) << exponent) >> 1)
     return np.where(code & 128, magnitude, -magnitude).astype(np.int16)
-
-
-def _through_ffmpeg(content: memoryview) -> Wave:
-    """Decode to stereo, in which a mono recording has the same sound for either speaker.
-
-    Recordings are not trusted, so ffmpeg may read only its input and no file or address that a
-    playlist names. Its cache lets it seek, as M4A files with a trailing index require.
-    """
-    command = (
-        "ffmpeg -v error -protocol_whitelist cache,pipe -read_ahead_limit -1 -i cache:pipe:0 "
-        f"-vn -ac 2 -ar {MODEL_RATE} -f s16le pipe:1"
-    )
-    try:
-        decoded = subprocess.run(
-            command.split(),
-            input=bytes(content),
-            capture_output=True,
-            check=True,
-            timeout=_FFMPEG_TIMEOUT_SEC,
-        )
-    except subprocess.SubprocessError as error:
-        raise UndecodableAudio("ffmpeg could not decode the file") from error
-    return _pcm16(decoded.stdout, 2, MODEL_RATE)

@@ -1,23 +1,24 @@
 """WAVE headers, codecs and resampling kernels. All audio here is made up for the tests."""
 
-import os
 import struct
-import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from callsight import schemas
 from callsight.functions.signal import (
     Excerpt,
     resample_bandlimited,
     resample_linear,
     resampled_length,
 )
+from callsight.queries.audio import compressed_audio_decode
 from callsight.sources.codecs import decode_any
 from callsight.sources.wav import UndecodableAudio, parse_pcm16
 from tests import sound
+from tests.support import assert_rows, frame
 
 RATES = [300, 7919, 8000, 11025, 16000, 44100, 48000]
 GOOD = sound.wav(sound.noise(0.01, n_channels=2))
@@ -78,19 +79,23 @@ def test_other_sample_widths_reach_the_16_bit_scale():
     assert decoded([-1, 0.5, 2, np.nan], "<f4", tag=3, bits=32) == [-32768, 16384, 32767, 0]
 
 
-def test_other_containers_go_to_ffmpeg_if_there_is_one(tmp_path, monkeypatch):
-    monkeypatch.setenv("PATH", str(tmp_path))
-    with pytest.raises(UndecodableAudio, match="not a RIFF/WAVE file"):
-        decode_any(memoryview(b"ID3 sound"))
-
-    # A stand-in for ffmpeg that echoes what follows the tag, and fails without one.
-    program = tmp_path / "ffmpeg"
-    program.write_text(f"#!{sys.executable}\nprint(input().split('ID3 ')[1], end='')")
-    os.chmod(program, 0o755)
-    wave = decode_any(memoryview(b"ID3 12345678"))
-    assert (wave.n_channels, wave.sample_rate, wave.n_frames) == (2, 16000, 2)
-    with pytest.raises(UndecodableAudio, match="ffmpeg could not"):
-        decode_any(memoryview(b"junk"))
+def test_every_file_gives_its_samples_or_a_reason(spark, tmp_path):
+    files = {
+        "mu-law": sound.wav(np.array([[0x00], [0xFE], [0xEF]], "u1"), tag=7, bits=8),
+        "mp3": b"ID3 sound",
+        "header only": sound.wav(np.zeros((0, 1), "<i2")),
+    }
+    rows = [{"file_name": name, "audio_bytes": content} for name, content in files.items()]
+    frame(spark, schemas.RECORDINGS, rows).write.parquet(str(tmp_path / "audio_files.parquet"))
+    levels = 32124, 32124**2 + 8**2 + 132**2, -32124 + 2 * 8 + 3 * 132
+    assert_rows(
+        compressed_audio_decode(spark, str(tmp_path)),
+        [
+            ("mu-law", 0, 0, 3, *levels, None),
+            ("mp3", *[None] * 6, "not a RIFF/WAVE file"),
+            ("header only", *[None] * 6, "no samples"),
+        ],
+    )
 
 
 @given(st.sampled_from(RATES), st.integers(1, 400), st.data())
