@@ -14,9 +14,8 @@ from callsight.reports.calls import call_distress, call_findings
 from callsight.sources.shared import checkpointed
 
 # Words are hashed to this many terms, which bounds the row of the largest call. A model has
-# weights for the commonest of the terms in its training calls.
+# a weight for every term that occurs in its training calls.
 N_TERMS = 2**18
-MAX_MODEL_TERMS = 2**15
 
 
 def classify_topics(segments: DataFrame, reviews: DataFrame, model_path: str) -> DataFrame:
@@ -82,7 +81,7 @@ def _classify_by_words(
     labelled = _terms(segments, text).join(labels, "file_name", "left")
     examples = checkpointed(labelled.withColumn("held_out", is_held_out("file_name")))
     presence = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_MODEL_TERMS, binary=True
+        inputCol="terms", outputCol="features", vocabSize=N_TERMS + 1, binary=True
     )
     return predict(train(examples, model_path, regularization=0.1, stages=[presence]), examples)
 

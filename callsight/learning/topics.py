@@ -1,77 +1,63 @@
 """Discovering the issues that recur in transcripts, without labels."""
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.text import letter_runs
-from callsight.sources.shared import checkpointed
+from callsight.operators.groups import top_per_group
+from callsight.sources.shared import checkpointed, measured
 
-MAX_VOCABULARY = 10_000
-MIN_WORD_LETTERS = 3
 
-# A word in fewer calls is a name or a slip; one in more calls is small talk.
-MIN_CALL_SHARE = 0.005
-MAX_CALL_SHARE = 0.3
-
-# A word's weight in a call saturates here, which also bounds the row of the longest call.
-SATURATION = 8
-
-
-def discover_topics(segments: DataFrame, n_topics: int = 16) -> DataFrame:
+def discover_topics(segments: DataFrame, n_topics: int = 16, n_terms: int = 2**18) -> DataFrame:
     """Each named call's ``topic_index``, and the two ``keywords`` that set its topic apart.
 
-    Calls are clustered by k-means on their TF-IDF vectors of unit length. Both columns are null
-    for a call that has no word of the vocabulary.
+    Calls are clustered by k-means on their TF-IDF vectors of unit length. Every word takes part,
+    however short, rare or common. Words are hashed to ``n_terms`` and counted on a logarithmic
+    scale, which bounds the row of the longest call. Both columns are null for a call without words,
+    and if there is no other call to compare it with.
     """
     named = segments.select(F.col("audio_filename").alias("file_name"), "text").dropna(
         subset="file_name"
     )
-    counts = checkpointed(
-        named.select("file_name", F.explode(letter_runs(F.col("text"))).alias("word"))
-        .where(F.length("word") >= MIN_WORD_LETTERS)
-        .groupBy("file_name", F.lower("word").alias("word"))
-        .count()
-    )
+    spoken = named.select("file_name", F.explode(letter_runs(F.col("text"))).alias("word"))
+    counts = checkpointed(spoken.groupBy("file_name", F.lower("word").alias("word")).count())
+    terms = counts.withColumn("term", F.pmod(F.hash("word"), n_terms).cast("string"))
+    bags, (n_calls,) = measured(_bags(terms), F.count("*"))
     calls = named.select("file_name").distinct()
-    rarity = _vocabulary(counts, calls.count())
-    if not rarity:
+    if n_calls < 2:
         return calls.selectExpr("file_name", "int(null) AS topic_index", "string(null) AS keywords")
 
-    vectors = checkpointed(_tf_idf(counts, rarity))
-    model = KMeans(k=n_topics, predictionCol="topic_index", maxIter=15, seed=0).fit(vectors)
-    centres = np.array(model.clusterCenters())
-    excess = centres - centres.mean(axis=0)
-    vocabulary = list(rarity)
-    names = [" ".join(vocabulary[i] for i in np.argsort(-row, kind="stable")[:2]) for row in excess]
-    topics = model.transform(vectors).select(
-        "file_name", "topic_index", F.lit(names)[F.col("topic_index")].alias("keywords")
-    )
-    return calls.join(topics, "file_name", "left")
-
-
-def _vocabulary(counts: DataFrame, n_calls: int) -> dict[str, float]:
-    """The commonest words that can tell calls apart, with their inverse document frequency."""
-    telling = F.col("count").between(max(2, MIN_CALL_SHARE * n_calls), MAX_CALL_SHARE * n_calls)
-    spread = counts.groupBy("word").count().where(telling)
-    top = spread.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect()
-    return {word: float(np.log(n_calls / n_with_word)) for word, n_with_word in top}
-
-
-def _tf_idf(counts: DataFrame, rarity: dict[str, float]) -> DataFrame:
-    vocabulary = counts.sparkSession.tvf.explode(F.split(F.lit(" ".join(rarity)), " ")).toDF("word")
-    repeated = F.array_repeat("word", F.least("count", F.lit(SATURATION)).cast("int"))
-    bags = (
-        counts.join(F.broadcast(vocabulary), "word", "left_semi")
-        .groupBy("file_name")
-        .agg(F.flatten(F.collect_list(repeated)).alias("words"))
-    )
+    used = sorted(row.term for row in terms.select("term").distinct().collect())
     stages = [
-        CountVectorizerModel.from_vocabulary(list(rarity), inputCol="words", outputCol="tf"),
-        ElementwiseProduct(scalingVec=list(rarity.values()), inputCol="tf", outputCol="tf_idf"),
+        CountVectorizerModel.from_vocabulary(used, inputCol="terms", outputCol="tf"),
+        IDF(inputCol="tf", outputCol="tf_idf"),
         Normalizer(inputCol="tf_idf", outputCol="features"),
     ]
-    return PipelineModel(stages).transform(bags).select("file_name", "features")
+    vectors = Pipeline(stages=stages).fit(bags).transform(bags)
+    vectors = checkpointed(vectors.select("file_name", "features"))
+    model = KMeans(k=n_topics, predictionCol="topic_index", maxIter=15, seed=0).fit(vectors)
+    topics = checkpointed(model.transform(vectors).drop("features"))
+    named_topics = topics.join(F.broadcast(_keywords(counts, topics, n_calls)), "topic_index")
+    return calls.join(named_topics, "file_name", "left")
+
+
+def _bags(terms: DataFrame) -> DataFrame:
+    """Each call's ``terms``, one said n times being listed 1 + log2(n) times."""
+    repeated = F.array_repeat("term", (1 + F.round(F.log2(F.sum("count")))).cast("int"))
+    per_term = terms.groupBy("file_name", "term").agg(repeated.alias("terms"))
+    return per_term.groupBy("file_name").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+
+
+def _keywords(counts: DataFrame, topics: DataFrame, n_calls: int) -> DataFrame:
+    """One row per topic: the two words whose share of its calls most exceeds that of all calls."""
+    uses = checkpointed(counts.join(topics, "file_name").groupBy("topic_index", "word").count())
+    overall = uses.groupBy("word").agg((F.sum("count") / n_calls).alias("overall_share"))
+    sizes = topics.groupBy("topic_index").agg(F.count("*").alias("size"))
+    excess = F.col("count") / F.col("size") - F.col("overall_share")
+    compared = uses.join(overall, "word").join(F.broadcast(sizes), "topic_index")
+    best = top_per_group(compared, ["topic_index"], [excess.desc(), F.col("word")], 2)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic_index").agg(F.array_join(in_order, " ").alias("keywords"))

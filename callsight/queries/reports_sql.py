@@ -64,6 +64,28 @@ SELECT row_number() OVER (ORDER BY {_URGENT_FIRST})::INTEGER AS follow_up_rank,
     file_name, distress, resolved, priority
 FROM ({CALL_OVERVIEW}) QUALIFY follow_up_rank <= 20"""
 
+FOLLOW_UP_ACCURACY = f"""
+WITH scored AS (
+    SELECT file_name, needed_follow_up AS needed, unnest(['audio', 'text', 'combined']) AS ranking,
+        round(unnest([coalesce(distress, 0), if(resolved = false, 1, 0), priority]), 9) AS score
+    FROM ({CALL_OVERVIEW}) JOIN call_reviews USING (file_name)
+    WHERE has_audio AND has_text AND needed_follow_up IS NOT NULL
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY ranking ORDER BY score DESC, file_name) AS place,
+        count(*) OVER (PARTITION BY ranking) AS n
+    FROM scored
+), areas AS (
+    SELECT ranking, avg((sign(a.score - b.score) + 1) / 2) AS auc
+    FROM scored a JOIN scored b USING (ranking) WHERE a.needed AND NOT b.needed GROUP BY ranking
+)
+SELECT ranking, pct::INTEGER AS workload_pct,
+    count(*) FILTER (place <= ceil(n * pct / 100)) AS n_flagged,
+    count(*) FILTER (place <= ceil(n * pct / 100) AND needed) AS n_found,
+    n_found / n_flagged AS flag_precision,
+    n_found / nullif(count(*) FILTER (needed), 0) AS flag_recall, auc
+FROM (SELECT *, unnest(range(10, 101, 10)) AS pct FROM placed) LEFT JOIN areas USING (ranking)
+GROUP BY ranking, pct, auc"""
+
 PROVIDER_FOLLOW_UP_QUEUE = f"""
 SELECT provider_id, date_trunc('week', call_date)::DATE AS week_start,
     row_number() OVER (PARTITION BY provider_id, week_start ORDER BY {_URGENT_FIRST})::INTEGER
@@ -162,10 +184,10 @@ FROM (
 CALL_TALK_TIME = """
 WITH spans AS (
     SELECT DISTINCT audio_filename, unnest([upper(speaker), 'ANY']) AS track,
-        floor(start_sec * 1000 + 0.5) AS a, floor(end_sec * 1000 + 0.5) AS b
+        greatest(floor(start_sec * 1000 + 0.5), 0) AS a, floor(end_sec * 1000 + 0.5) AS b
     FROM transcript_segments
     WHERE audio_filename IS NOT NULL AND upper(speaker) IN ('LEFT', 'RIGHT')
-        AND start_sec BETWEEN 0 AND 86400 AND end_sec BETWEEN 0 AND 86400 AND a < b
+        AND abs(start_sec) < 2 ** 53 / 1000 AND abs(end_sec) < 2 ** 53 / 1000 AND a < b
 ), placed AS (
     SELECT *,
         coalesce(max(b) OVER (PARTITION BY audio_filename, track ORDER BY a, b

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callsight.functions.emotion import is_distress, is_scored
 from callsight.functions.values import is_patient, is_provider, share_within
 from callsight.operators.registry import agreed_metadata
+from callsight.sources.shared import checkpointed
 
 TREND_DAYS = 7
 
@@ -53,8 +54,8 @@ def daily_sentiment_trend(findings: DataFrame, registry: DataFrame) -> DataFrame
 def topic_outcomes(overview: DataFrame) -> DataFrame:
     """How common, how often resolved and how distressing each topic is."""
     calls = overview.where("has_text")
-    topics = calls.groupBy("topic").agg(_n_calls(), _n_negative(), *_rates())
-    share = F.col("n_calls") / calls.agg(F.count("*")).scalar()
+    topics = checkpointed(calls.groupBy("topic").agg(_n_calls(), _n_negative(), *_rates()))
+    share = F.col("n_calls") / topics.agg(F.sum("n_calls")).scalar()
     return topics.select("topic", "n_calls", share.alias("share"), *topics.columns[2:])
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from callsight.functions.values import is_provider, speaker_role
 from callsight.operators.groups import Groups, per_group
 from callsight.operators.probes import LOUDNESS
-from callsight.operators.spans import SPAN, probe_spans, with_span
+from callsight.operators.spans import SPAN, probe_in_pieces, with_span
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
+from callsight.sources.shared import checkpointed
 
 CALL = "audio_filename"
 
-# No recording lasts this long, so a later time is an error of the diarizer.
-MAX_CALL_SECONDS = 86_400
+# Beyond this, a double no longer tells one millisecond from the next.
+_LAST_MILLISECOND = 2**53
 
 
 def talk_time(segments: DataFrame) -> DataFrame:
@@ -21,6 +22,7 @@ def talk_time(segments: DataFrame) -> DataFrame:
     Overlapping and repeated segments count once. Segments are never paired up: their starts and
     ends lie on one time line, in whole milliseconds, on which running totals tell who is speaking.
     A party cuts in by starting while the other speaks; at the same instant the provider does.
+    Speech before time 0 is not counted, nor a segment with a time that is no usable number.
     """
     start, end, step = _milliseconds("start_sec"), _milliseconds("end_sec"), F.col("step")
     edges = F.create_map(F.lit(1), start, F.lit(-1), end)
@@ -29,7 +31,8 @@ def talk_time(segments: DataFrame) -> DataFrame:
     def seconds(n_open: Column, counts: Column) -> Column:
         """How long any segment is open: the times at which the last closes less the first opens."""
         is_edge = counts & (F.least(n_open, n_open + step) == 0)
-        return F.sum(F.when(is_edge, -step * F.col("time")).otherwise(0)) / 1000
+        signed = F.when(is_edge, -step * F.col("time")).otherwise(0).cast("decimal(19)")
+        return F.sum(signed).cast("long") / 1000
 
     def cut_ins(party: str, other: str) -> Column:
         return F.count_if(steps[party] & (F.col(party) == 0) & (F.col(other) > 0))
@@ -63,22 +66,23 @@ def channel_check(
     """Per stereo recording, in how many segments the speaker's own or the other channel is louder.
 
     The audio job listens only to the speaker's own channel, so in a ``swapped`` recording each
-    party gets the other's emotions. Distinct segments of a length fit for the model are compared.
+    party gets the other's emotions. All distinct segments that have samples are compared.
     """
-    fits = F.col("n_samples").between(settings.min_samples, settings.max_samples)
-    spans = with_span(segments.where(speaker_role().isNotNull())).where(fits).select(SPAN)
-    on_both_sides = (
-        spans.distinct()
-        .withColumnRenamed("side", "own_side")
-        .withColumn("side", F.explode(F.lit([0, 1])))
-    )
-    level = F.when(F.col("side") == F.col("own_side"), F.col("rms")).otherwise(-F.col("rms"))
-    compared = (
-        probe_spans(on_both_sides, recordings, LOUDNESS, settings)
-        .groupBy(CALL, "own_side", "first_sample", "stop_sample")
-        .agg(F.sum(level).alias("lead"), (F.max("channel") == 1).alias("is_stereo"))
+    spans = with_span(segments.where(speaker_role().isNotNull())).where("n_samples > 0")
+    spans = checkpointed(spans.select(SPAN).distinct())
+    stretch = [CALL, "first_sample", "stop_sample"]
+    on_both_sides = spans.withColumn("side", F.explode(F.lit([0, 1])))
+    sign, energy = 1 - 2 * F.col("side"), F.col("rms") ** 2 * F.col("n_samples")
+    leads = (
+        probe_in_pieces(on_both_sides, recordings, LOUDNESS, settings)
+        .groupBy(*stretch, "n_pieces", "offset")
+        .agg(F.sum(sign * energy).alias("lead"), (F.max("channel") == 1).alias("is_stereo"))
         .where("is_stereo")
+        .groupBy(*stretch, "n_pieces")
+        .agg(F.sum("lead").alias("lead"), F.count("*").alias("n_found"))
+        .where("n_found = n_pieces")
     )
+    compared = spans.join(leads, stretch).withColumn("lead", sign * F.col("lead"))
     n_own, n_other = F.count_if(F.col("lead") > 0), F.count_if(F.col("lead") < 0)
     return compared.groupBy(CALL).agg(
         F.count("*").alias("n_compared"),
@@ -89,5 +93,5 @@ def channel_check(
 
 
 def _milliseconds(seconds: str) -> Column:
-    time = F.col(seconds)
-    return F.when(time.between(0, MAX_CALL_SECONDS), F.floor(time * 1000 + 0.5))
+    time = F.col(seconds) * 1000
+    return F.when(F.abs(time) < _LAST_MILLISECOND, F.greatest(F.floor(time + 0.5), F.lit(0)))

@@ -205,6 +205,14 @@ def test_discovered_topics_follow_the_human_ones(spark, large_dir):
     assert all(len(keywords.split()) == 2 for keywords in topics if keywords)
 
 
+def test_a_very_common_and_a_very_rare_issue_are_both_named(spark):
+    issues = ["my rx refill"] * 400 + ["my lab results"] * 597 + ["my lost denture"] * 3
+    rows = [(str(call), "RIGHT", issue) for call, issue in enumerate(issues)]
+    found = discover_topics(frame(spark, schemas.SEGMENTS, rows), n_topics=3)
+    named = [("refill rx", 400), ("lab results", 597), ("denture lost", 3)]
+    assert_rows(found.groupBy("keywords").count(), named)
+
+
 def test_no_topics_in_too_little_text(spark):
     segments = frame(spark, schemas.SEGMENTS, [("a", "LEFT", "hello"), ("b", "LEFT"), (None,)])
     assert_rows(discover_topics(segments), [("a", None, None), ("b", None, None)])

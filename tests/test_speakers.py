@@ -15,9 +15,9 @@ from tests.support import assert_rows, frame
 UNUSABLE = [
     (None, "LEFT", "", 0.0, 9.0),
     ("a", "UNKNOWN", "", 0.0, 9.0),
-    ("a", "LEFT", "", -1.0, 9.0),
+    ("a", "LEFT", "", -2.0, -1.0),
     ("a", "LEFT", "", 9.0, 1.0),
-    ("a", "LEFT", "", 5.0, 5.0001),
+    ("a", "LEFT", "", 5.0, 5.00001),
     ("a", "LEFT", "", 0.0, None),
     ("a", "LEFT", "", 0.0, np.nan),
     ("a", "LEFT", "", np.nan, 9.0),
@@ -53,6 +53,25 @@ def test_talk_time(spark, hot_key_rows):
     assert_rows(found, [second_by_second(call, rows) for call in sizes])
 
 
+def test_speech_counts_from_time_zero_until_any_time(spark):
+    rows = [("a", "LEFT", "", -1.0, 2.0), ("a", "RIGHT", "", 86_395.0, 86_405.0)]
+    found = talk_time(frame(spark, schemas.SEGMENTS, [*rows, ("late", "LEFT", "", 1e9, 1e9 + 1)]))
+    assert_rows(found, [("a", 2.0, 10.0, 0.0, 86_393.0, 0, 0), ("late", 1.0, 0.0, 0.0, 0.0, 0, 0)])
+
+
+def test_short_and_long_segments_are_compared_whole(spark):
+    frames = sound.noise(21, 8000, 2)
+    frames[: 8 * 8000, 0] //= 10
+    frames[8 * 8000 :, 1] //= 10
+    spans = [(0.0, 0.5), (0.0, 20.0), (0.0, 22.0)]
+    recordings = [{"file_name": "a", "audio_bytes": sound.wav(frames, 8000)}]
+    found = channel_check(
+        frame(spark, schemas.SEGMENTS, [("a", "LEFT", "", *span) for span in spans]),
+        frame(spark, schemas.RECORDINGS, recordings),
+    )
+    assert_rows(found, [("a", 2, 1, 1, False)])
+
+
 def test_a_recording_with_exchanged_channels_is_noticed(spark):
     frames = sound.noise(9, 8000, 2)
     frames[: 2 * 8000, 1] //= 10
@@ -60,7 +79,7 @@ def test_a_recording_with_exchanged_channels_is_noticed(spark):
     frames[6 * 8000 :] = 0
     files = {"a": frames, "swapped": frames[:, ::-1], "mono": frames[:, :1]}
     turns = [("LEFT", 0.0, 2.0), ("RIGHT", 2.0, 4.0), ("right", 4.0, 5.0), ("LEFT", 7.0, 8.0)]
-    ignored = [("LEFT", 0.0, 2.0), ("LEFT", 3.0, 3.5), ("LEFT", 8.0, 10.0), (None, 0.0, 2.0)]
+    ignored = [("LEFT", 0.0, 2.0), ("LEFT", 8.0, 10.0), (None, 0.0, 2.0)]
     segments = [(name, who, "", *span) for name in files for who, *span in turns + ignored]
     recordings = [{"file_name": n, "audio_bytes": sound.wav(x, 8000)} for n, x in files.items()]
     found = channel_check(
