@@ -17,6 +17,7 @@ from callsight.streaming.insights import (
     merge_arriving_registry,
 )
 from callsight.streaming.replay import RECORDINGS_PER_ROW_GROUP, feed, replay
+from callsight.streaming.targets import current
 
 
 def stream_audio_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def stream_call_insight(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda segments: analyze_arriving_segments(segments, target.name, log, model, schedule),
         feed(data.transcript_segments(), "created_at", workspace.path("inbox")),
     )
-    return target.read().drop("raw_llm_response")
+    return current(spark, target.name).drop("raw_llm_response")
 
 
 def stream_insight_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def stream_insight_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda answers: load_arriving_responses(answers, target.name, quarantine.name, schedule),
         feed(data.model_responses(), "responded_at", workspace.path("inbox")),
     )
-    return target.read()
+    return current(spark, target.name)
 
 
 def stream_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def stream_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda registry: merge_arriving_registry(registry, target.name, schedule),
         feed(data.call_registry(), "registered_at", workspace.path("inbox")),
     )
-    return target.read()
+    return current(spark, target.name)
 
 
 def stream_call_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def stream_call_completion(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda segments: track_call_completion(segments, target.name, schedule),
         feed(arrivals, "created_at", workspace.path("inbox")),
     )
-    return target.read().drop("batch_id")
+    return current(spark, target.name).drop("batch_id")
 
 
 def stream_follow_up_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def stream_follow_up_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         feed(data.segment_scores().drop("embedding"), "scored_at", workspace.path("scores")),
         feed(data.model_responses(), "responded_at", workspace.path("answers")),
     )
-    return target.read()
+    return current(spark, target.name)
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> tuple[Dataset, Workspace, Schedule]:

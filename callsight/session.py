@@ -15,6 +15,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Audio reaches Python about twice as fast in batches of this size as in Spark's usual 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,15 +29,14 @@ def build_session(
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("callsight").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_unless_chosen(spark, {"spark.sql.session.timeZone": "UTC"})
+    for key, value in unless_chosen(spark, SESSION_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
-def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of the session ``settings`` for which nobody has chosen a value."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the session ``settings`` for which nobody has chosen a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Alerts on calls in which the patient sounded distressed and the concern stayed unresolved."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from callsight.functions.emotion import decoded_emotion, is_distress
 from callsight.functions.values import is_patient
 from callsight.operators.groups import Groups, per_group
 from callsight.operators.insights import parse_responses
-from callsight.sources.tables import Table
 from callsight.streaming.batches import Schedule, logged
+from callsight.streaming.targets import Effect, StreamTarget
 
 ALERT_WINDOW = timedelta(hours=24)
 
@@ -32,17 +33,19 @@ def raise_follow_up_alerts(
 
     The table ``log`` collects the signals of both streams, so that either side may come first. A
     batch can change only the answers within one window of it, which depend on the scores within
-    two, so a call's older signals are left out.
+    two, so the log is partitioned by week and other weeks are not read.
     """
-    raised = Table(scores.sparkSession, target)
+    raised = StreamTarget(scores.sparkSession, target, "response_id", Effect.UPSERT)
+    week = F.floor(F.unix_date(F.col("time").cast("date")) / 7).cast("int")
+    weeks_around = math.ceil(2 * window / timedelta(weeks=1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived, history = logged(batch, batch_id, log, "file_name")
+        arrived, history = logged(batch, batch_id, log, "file_name", week, weeks_around)
         extremes = arrived.agg(F.min("time").cast("string"), F.max("time").cast("string")).first()
         first, last = (F.lit(moment).cast("timestamp_ntz") for moment in extremes)
         reach = F.when(F.isnull("response_id"), F.lit(2 * window)).otherwise(F.lit(window))
         nearby = history.where(F.col("time").between(first - reach, last + reach))
-        raised.merge(alerts(nearby, window), ["response_id"], insert=True)
+        raised.write(alerts(nearby, window), batch_id)
 
     return schedule.start(signals(scores, responses), write)
 

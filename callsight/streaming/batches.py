@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.operators.files import FileSet
-from callsight.session import session_settings, set_unless_chosen
+from callsight.session import session_settings, unless_chosen
 from callsight.sources.tables import Table
 
 # State that no watermark trims belongs on disk and not on the heap.
@@ -49,12 +49,12 @@ class Schedule:
 
         The output ``mode`` is ``update`` for rows that come out of state.
         """
-        set_unless_chosen(rows.sparkSession, _STATE_ON_DISK)
+        spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         is_sized = mode == "update" and self.state_partitions
         width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if is_sized else {}
-        with session_settings(rows.sparkSession, width):
+        with session_settings(spark, unless_chosen(spark, _STATE_ON_DISK) | width):
             return writer.trigger(**trigger).foreachBatch(write).start()
 
 
@@ -72,15 +72,22 @@ def without_redeliveries(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
 
 
-def logged(batch: DataFrame, batch_id: int, log: str, call: str) -> tuple[DataFrame, DataFrame]:
-    """Add a micro-batch to the table ``log``; return it, and all rows so far of its calls.
+def logged(
+    batch: DataFrame, batch_id: int, log: str, call: str, shelf: Column, reach: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Add a micro-batch to the table ``log``; return it, and the rows so far that bear on it.
 
-    A table suits such history better than the state store, which would hold a hot call's rows as
-    one value in one task. Its files are sorted by the column ``call``, so that the scan can skip
-    the pages of other calls.
+    Those are the rows of the same ``call`` whose ``shelf``, a small integer by which the log is
+    partitioned, is within ``reach`` of one in the batch. No other partition is opened, and files
+    are sorted by call so that the scan can skip the pages of other calls. A table suits such
+    history better than the state store, which would hold a hot call's rows as one value.
     """
     table = Table(batch.sparkSession, log)
-    table.append_batch(batch.sortWithinPartitions(call), batch_id)
+    shelved = batch.withColumn("shelf", shelf).hint("rebalance", "shelf")
+    table.append_batch(shelved.sortWithinPartitions("shelf", call), batch_id, by="shelf")
     rows = table.read()
-    arrived = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-    return arrived, FileSet(arrived.select(call)).select(rows.drop("batch_id"), call)
+    arrived = rows.where(F.col("batch_id") == batch_id)
+    touched = [row.shelf for row in arrived.select("shelf").distinct().collect()]
+    near = F.col("shelf").isin({own + step for own in touched for step in range(-reach, reach + 1)})
+    history = FileSet(arrived.select(call)).select(rows.where(near), call)
+    return arrived.drop("shelf", "batch_id"), history.drop("shelf", "batch_id")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsight.operators.joins import having_key
+from callsight.operators.files import FileSet
 from callsight.schemas import BURSTS
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
 from callsight.streaming.batches import Schedule
+from callsight.streaming.targets import Effect, StreamTarget, current
 
 CALL = "audio_filename"
 QUIET_PERIOD = timedelta(minutes=30)
@@ -26,15 +27,15 @@ def track_call_completion(
     the ``batch_id`` that last changed them, by which a replayed batch is recognized; the table
     therefore belongs to one stream checkpoint.
     """
-    table = Table(segments.sparkSession, target).ensure(BURSTS)
+    spark = segments.sparkSession
+    Table(spark, target).ensure(BURSTS)
+    table = StreamTarget(spark, target, CALL, Effect.REPLACE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read()
-        if stored.where(F.col("batch_id") == batch_id).isEmpty():
-            slots = checkpointed(time_slots(batch, gap))
-            earlier = having_key(stored, CALL, slots).select(slots.columns)
-            current = bursts(slots.union(earlier), gap).withColumn("batch_id", F.lit(batch_id))
-            table.replace_keys(checkpointed(current), CALL)
+        slots = checkpointed(time_slots(batch, gap))
+        earlier = checkpointed(FileSet(slots.select(CALL)).select(current(spark, target), CALL))
+        if earlier.where(F.col("batch_id") == batch_id).isEmpty():
+            table.write(bursts(slots.union(earlier.select(slots.columns)), gap), batch_id)
 
     return schedule.start(segments.select(CALL, "created_at").dropna(), write)
 

@@ -1,4 +1,4 @@
-"""Streams on the text side."""
+"""Streams on the text side. Their targets are read through ``targets.current``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
 from callsight.streaming.batches import Schedule, logged, without_redeliveries
+from callsight.streaming.targets import Effect, StreamTarget
+
+# The log of segments is partitioned into this many buckets of calls, fixed for the life of a log.
+CALL_BUCKETS = 16
 
 
 def analyze_arriving_segments(
@@ -27,13 +31,14 @@ def analyze_arriving_segments(
 
     The table ``log`` collects the segments, so that a late one finds the rest of its call.
     """
-    table = Table(segments.sparkSession, target)
+    table = StreamTarget(segments.sparkSession, target, "file_name", Effect.UPSERT)
+    bucket = F.pmod(F.hash("audio_filename"), F.lit(CALL_BUCKETS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _, calls = logged(batch, batch_id, log, "audio_filename")
+        _, calls = logged(batch, batch_id, log, "audio_filename", bucket)
         insights = analyze_once(calls, model, settings)
         changes = insights.select("file_name", "n_lines", *INSIGHT_FIELDS, "raw_llm_response")
-        table.merge(changes, ["file_name"], insert=True)
+        table.write(changes, batch_id)
 
     return schedule.start(segments.dropna(subset="audio_filename").drop("created_at"), write)
 
@@ -56,6 +61,7 @@ def load_arriving_responses(
         .agg(F.max("answer").alias("newest"), F.count("*").alias("n_answers"))
     )
     unusable = without_redeliveries(unusable_responses(parsed), "response_id")
+    table = StreamTarget(responses.sparkSession, target, "file_name", Effect.UPSERT)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, rows = responses.sparkSession, checkpointed(batch)
@@ -63,7 +69,7 @@ def load_arriving_responses(
         Table(spark, quarantine).append_batch(set_aside, batch_id)
         newest = rows.dropna(subset="newest").select("file_name", "n_answers", "newest.*")
         changes = newest.select("file_name", "response_id", "n_answers", *INSIGHT_FIELDS)
-        Table(spark, target).merge(changes, ["file_name"], insert=True)
+        table.write(changes, batch_id)
 
     return schedule.start(calls.unionByName(unusable, allowMissingColumns=True), write, "update")
 
@@ -73,9 +79,5 @@ def merge_arriving_registry(registry: DataFrame, target: str, schedule: Schedule
 
     The state holds each name's winning row, so an older row that arrives later changes nothing.
     """
-    insights = Table(registry.sparkSession, target)
-
-    def write(changed: DataFrame, _: int) -> None:
-        insights.merge(changed, ["file_name"], insert=False)
-
-    return schedule.start(latest_metadata(registry), write, "update")
+    insights = StreamTarget(registry.sparkSession, target, "file_name", Effect.UPDATE)
+    return schedule.start(latest_metadata(registry), insights.write, "update")

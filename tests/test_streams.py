@@ -17,8 +17,9 @@ from callsight.streaming.insights import (
     load_arriving_responses,
     merge_arriving_registry,
 )
+from callsight.streaming.targets import compact, current
 from tests import sound
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, files_of, frame
 
 # In the session's time zone below, clocks skip the hour that begins at this moment.
 START = datetime(2025, 3, 9, 2)
@@ -76,6 +77,10 @@ def score(logits, time, speaker="right"):
     return {"audio_filename": "a", "speaker": speaker, "scored_at": time, "logits": logits}
 
 
+def now(target):
+    return current(target.spark, target.name)
+
+
 def test_files_arriving_in_a_folder_are_scored_once(spark, tmp_path, target, schedule):
     names = ["a [1].wav", "b.wav"]
     segments = frame(spark, schemas.SEGMENTS, [(name, "LEFT", "", 0.0, 1.0) for name in names] * 2)
@@ -125,7 +130,7 @@ def test_only_calls_with_new_segments_are_asked_again(spark, arrive, target, log
     for rows in deliveries:
         segments = arrive(schemas.SEGMENTS, rows)
         analyze_arriving_segments(segments, target.name, log, model, schedule).awaitTermination()
-    found = target.read().select("file_name", "n_lines", "issue_resolved")
+    found = now(target).select("file_name", "n_lines", "issue_resolved")
     assert_rows(found, [("a", 2, "true"), ("b", 3, "false"), ("c", 0, "unknown")])
     assert asked.value == 2 * (3 + 2)
 
@@ -140,7 +145,7 @@ def test_older_and_redelivered_answers_change_nothing(workspace, arrive, target,
     for rows in deliveries:
         answers = arrive(schemas.RESPONSES, rows)
         load_arriving_responses(answers, target.name, quarantine.name, schedule).awaitTermination()
-    assert_rows(target.read().select("response_id", "n_answers", "call_topic"), [(1, 3, "new")])
+    assert_rows(now(target).select("response_id", "n_answers", "call_topic"), [(1, 3, "new")])
     assert_rows(quarantine.read().select("response_id"), [(2,), (3,)])
 
 
@@ -152,10 +157,26 @@ def test_an_older_registry_row_never_overrides_a_newer(spark, arrive, target, sc
     for rows in [first, [*older, ("b", None, None, 1, START + DAY)]]:
         registry = arrive(schemas.REGISTRY, rows)
         merge_arriving_registry(registry, target.name, schedule).awaitTermination()
-    found = target.read().select("file_name", "provider_id")
+    found = now(target).select("file_name", "provider_id")
     assert_rows(found, [("a", "new"), ("a", "new"), ("b", None), (None, "stale")])
 
 
+def test_one_row_leaves_a_large_targets_files_alone(spark, workspace, arrive, target):
+    target.append(spark.range(100_000).selectExpr("string(id) file_name", "uuid() provider_id"))
+    before, schedule = files_of(workspace), Schedule(workspace.path("checkpoint"))
+    registry = arrive(schemas.REGISTRY, [("7", START, "new", 1, START)])
+    merge_arriving_registry(registry, target.name, schedule).awaitTermination()
+    after = files_of(workspace)
+    assert before.items() <= after.items()
+    assert sum(path.stat().st_size for path in after.keys() - before.keys()) < 10_000
+
+    changed = [("7", "new", START.date())]
+    assert_rows(spark.table(f"{target.name}_current").where("provider_id = 'new'"), changed)
+    assert compact(spark, target.name) == 100_000
+    assert_rows(target.read().where("provider_id = 'new'"), changed)
+    assert target.sibling("changes").read().isEmpty()
+
+
 def test_a_late_segment_joins_two_bursts(arrive, target, schedule):
     second, third = START + 60 * MINUTE, START + 90 * MINUTE + INSTANT
     deliveries = {
@@ -166,8 +187,9 @@ def test_a_late_segment_joins_two_bursts(arrive, target, schedule):
         rows = [{"audio_filename": "a", "created_at": time} for time in times]
         segments = arrive(schemas.SEGMENTS, rows)
         track_call_completion(segments, target.name, schedule).awaitTermination()
-        found = target.read().drop("audio_filename", "batch_id")
+        found = now(target).drop("audio_filename", "batch_id")
         assert_rows(found, [*bursts, (third, third, 1, True)])
+        assert compact(target.spark, target.name) == len(bursts) + 1
 
 
 def test_an_alert_counts_the_distress_within_a_day_either_way(arrive, target, log, schedule):
@@ -182,4 +204,4 @@ def test_an_alert_counts_the_distress_within_a_day_either_way(arrive, target, lo
     for scores, answers in deliveries:
         streams = arrive(schemas.SCORES, scores), arrive(schemas.RESPONSES, answers)
         raise_follow_up_alerts(*streams, target.name, log, schedule).awaitTermination()
-    assert_rows(target.read(), [(1, "a", 3, START - DAY)])
+    assert_rows(now(target), [(1, "a", 3, START - DAY)])
