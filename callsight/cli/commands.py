@@ -19,9 +19,11 @@ from callsight.plans.audio_job import run_audio_job
 from callsight.plans.follow_up_job import run_follow_up_job
 from callsight.plans.insight_job import merge_registry, run_insight_job
 from callsight.plans.intake import validate_segments
+from callsight.plans.requests import export_requests
 from callsight.sources.audio_folder import stream_file_names
 from callsight.streaming.batches import Schedule
 from callsight.streaming.emotions import score_announced_audio
+from callsight.streaming.targets import compact
 
 
 def _audio_job(spark: SparkSession, options: Namespace) -> object:
@@ -38,7 +40,6 @@ def _audio_job(spark: SparkSession, options: Namespace) -> object:
 
 def _audio_job_options(parser: ArgumentParser) -> None:
     parser.add_argument("--clear", action="store_true", help="replace the table's content")
-    parser.add_argument("--files-per-save", type=int, default=0, help="0 saves once, at the end")
     parser.add_argument("--audit-table", metavar="TABLE", help="gets rejected and failed segments")
 
 
@@ -70,14 +71,23 @@ def _insight_job(spark: SparkSession, options: Namespace) -> object:
         only_pending=not options.all_calls,
         max_files=options.max_files,
         clear=options.clear,
+        files_per_save=options.files_per_save,
     )
     return f"{n_calls} calls analysed"
 
 
 def _insight_job_options(parser: ArgumentParser) -> None:
+    tables("registry")(parser)
     parser.add_argument("--clear", action="store_true", help="replace the table's content")
     parser.add_argument("--all-calls", action="store_true", help="also those that have a row")
-    parser.add_argument("--max-files", type=int, default=0, help="0 means all")
+
+
+def _save_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--files-per-save", type=int, default=0, help="0 saves once, at the end")
+
+
+def _call_limit(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-files", type=int, default=0, help="calls to ask about; 0 means all")
 
 
 def _follow_up_job(spark: SparkSession, options: Namespace) -> object:
@@ -95,9 +105,35 @@ def _follow_up_job(spark: SparkSession, options: Namespace) -> object:
         text_model=text_model(spark, options),
         audio_settings=audio_settings(options),
         text_settings=text_settings(options),
+        files_per_save=options.files_per_save,
+        max_files=options.max_files,
+        ledger_table=options.ledger_table,
     )
 
 
+def _follow_up_options(parser: ArgumentParser) -> None:
+    tables("registry", "worklist-table")(parser)
+    parser.add_argument("--ledger-table", metavar="TABLE", help="gets counts of all outcomes")
+
+
+def _export_requests(spark: SparkSession, options: Namespace) -> object:
+    """Write a batch of requests for the calls that a hosted model has yet to answer."""
+    inputs = options.transcript_segments, options.insight_table, options.responses
+    export_requests(spark, *inputs, options.output, options.model_name)
+    return f"written to {options.output}"
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    tables("transcript-segments", "insight-table", "responses")(parser)
+    parser.add_argument("--model-name", required=True)
+    parser.add_argument("output", help="a folder that does not exist yet")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> object:
+    """Fold the changes that a stopped stream has stored into its target."""
+    return f"{compact(spark, options.table)} rows"
+
+
 def _merge_registry(spark: SparkSession, options: Namespace) -> object:
     """Update dates and providers, and list the calls on which the registry disagrees."""
     merge_registry(spark, options.registry, options.insight_table, options.conflicts_table)
@@ -157,10 +193,19 @@ def _audio_arguments(spark: SparkSession, options: Namespace) -> tuple:
 
 # Each command's function, followed by the groups of options that it reads.
 COMMANDS = {
-    "audio-job": (_audio_job, audio_side, _audio_job_options),
+    "audio-job": (_audio_job, audio_side, _audio_job_options, _save_options),
     "watch-audio": (_watch_audio, audio_side, _stream_options),
-    "insight-job": (_insight_job, text_side, tables("registry"), _insight_job_options),
-    "follow-up-job": (_follow_up_job, audio_side, text_side, tables("registry", "worklist-table")),
+    "insight-job": (_insight_job, text_side, _insight_job_options, _save_options, _call_limit),
+    "follow-up-job": (
+        _follow_up_job,
+        audio_side,
+        text_side,
+        _follow_up_options,
+        _save_options,
+        _call_limit,
+    ),
+    "export-requests": (_export_requests, _export_options),
+    "compact": (_compact, tables("table")),
     "merge-registry": (_merge_registry, tables("registry", "insight-table", "conflicts-table")),
     "repair-emotions": (_repair_emotions, audio_side),
     "repair-insights": (_repair_insights, text_side),

@@ -87,12 +87,6 @@ def text_side(parser: ArgumentParser) -> None:
     parser.add_argument("--max-text", type=int, help="cut each segment to this many characters")
     parser.add_argument("--concurrency", type=int, default=DEFAULT_TEXT.concurrency)
     parser.add_argument("--first-pair", action="store_true", help="read one-line objects only")
-    parser.add_argument(
-        "--max-transcript-chars",
-        type=int,
-        default=DEFAULT_TEXT.max_transcript_chars,
-        help="read longer calls in parts",
-    )
 
 
 def text_model(spark: SparkSession, options: Namespace) -> TextModel:
@@ -112,5 +106,4 @@ def text_settings(options: Namespace) -> TextSettings:
         max_text=options.max_text,
         parse_rule=ParseRule.FIRST_PAIR if options.first_pair else ParseRule.TOLERANT,
         concurrency=options.concurrency,
-        max_transcript_chars=options.max_transcript_chars,
     )

@@ -9,12 +9,41 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from callsight.functions.answers import ANSWER_KEYS, SENTIMENT_FIELDS, SENTIMENTS
 from callsight.models.loading import ModelUnavailable
 
 # HTTP statuses that reject one prompt, and those below 500 that ask the client to come back later.
 _REFUSED = (400, 413, 422)
 _BUSY = (408, 429)
 
+# The JSON Schema of an answer. The prompt names the findings, but not the keys that are parsed.
+ANSWER_SCHEMA = {
+    "type": "object",
+    "properties": {
+        **{key: {"type": "string", "enum": list(SENTIMENTS)} for key in SENTIMENT_FIELDS},
+        "call_topic": {
+            "type": "string",
+            "description": "The topic in one or two keywords",
+            "pattern": r"^\S+( \S+)?$",
+        },
+        "issue_resolved": {"type": "string", "enum": ["true", "false", "unknown"]},
+        "billing": {"type": "string", "enum": ["true", "false"]},
+    },
+    "required": list(ANSWER_KEYS.values()),
+    "additionalProperties": False,
+}
+
+
+def request_body(model_name: str, prompt: object, *, structured_output: bool = True) -> dict:
+    """A chat-completions request that demands ``ANSWER_SCHEMA``, formally or by system message."""
+    messages = [{"role": "user", "content": prompt}]
+    body = {"model": model_name, "messages": messages, "temperature": 0}
+    if structured_output:
+        demand = {"name": "call_insight", "strict": True, "schema": ANSWER_SCHEMA}
+        return body | {"response_format": {"type": "json_schema", "json_schema": demand}}
+    told = {"role": "system", "content": f"Answer by this JSON Schema: {json.dumps(ANSWER_SCHEMA)}"}
+    return body | {"messages": [told, *messages]}
+
 
 @dataclass(frozen=True)
 class ChatEndpointModel:
@@ -23,6 +52,7 @@ class ChatEndpointModel:
     ``headers`` is called on the executor, so that credentials need not travel with the job. Busy
     or unreachable endpoints are tried again with growing pauses. A prompt that the endpoint refuses
     fails alone; a wrong address or credential, or an endpoint that stays down, fails the job.
+    Turn ``structured_output`` off for an endpoint that does not know ``response_format``.
     """
 
     url: str
@@ -31,13 +61,10 @@ class ChatEndpointModel:
     timeout_sec: float = 120.0
     attempts: int = 5
     first_pause_sec: float = 1.0
+    structured_output: bool = True
 
     def __call__(self, prompt: str) -> str:
-        body = {
-            "model": self.model_name,
-            "messages": [{"role": "user", "content": prompt}],
-            "temperature": 0,
-        }
+        body = request_body(self.model_name, prompt, structured_output=self.structured_output)
         request = urllib.request.Request(self.url, json.dumps(body).encode())
         for name, value in {"Content-Type": "application/json", **self.headers()}.items():
             # A redirect must not carry credentials to another host.

@@ -67,12 +67,9 @@ class KeywordModel:
         A call is reduced to at most three rows per cue value before its answer is written.
         """
         vote = ["party", "kind", "value"]
-        tallies = (
-            self._votes(lines)
-            .groupBy("audio_filename", *vote)
-            .agg(F.struct(F.max("position"), *vote, F.count("*").alias("n")).alias("tally"))
-        )
-        sizes = lines.groupBy("audio_filename").agg(F.count("line").alias("n_lines"))
+        tally = F.struct(F.max("position"), *vote, F.count("*").alias("n")).alias("tally")
+        n_lines = F.count_if(F.col("opens_segment") & F.isnotnull("line")).alias("n_lines")
+        tallies = self._votes(lines).groupBy("audio_filename", *vote).agg(tally, n_lines)
 
         @F.arrow_udf(StringType())
         def answers(calls: pa.Array) -> pa.Array:
@@ -82,17 +79,16 @@ class KeywordModel:
             ]
             return pa.array(texts, pa.string())
 
-        return (
-            sizes.unionByName(tallies, allowMissingColumns=True)
-            .groupBy("audio_filename")
-            .agg(
-                F.max("n_lines").alias("n_lines"),
-                answers(F.sort_array(F.collect_list("tally"))).alias("raw_llm_response"),
-            )
+        return tallies.groupBy("audio_filename").agg(
+            F.sum("n_lines").alias("n_lines"),
+            answers(F.sort_array(F.collect_list("tally"))).alias("raw_llm_response"),
         )
 
     def _votes(self, lines: DataFrame) -> DataFrame:
-        """One row per cue word spoken. Resolution votes, whose order matters, get a position."""
+        """One row per cue word spoken, and the one that ``opens_segment`` even if it is no vote.
+
+        Resolution votes, whose order matters, get a position.
+        """
         listed = [{"word": word, "kind": k, "value": v} for word, (k, v) in self.cues.items()]
         columns = pa.schema(dict.fromkeys(["word", "kind", "value"], pa.string()))
         cues = lines.sparkSession.createDataFrame(pa.Table.from_pylist(listed, columns))
@@ -100,10 +96,14 @@ class KeywordModel:
         opening = F.upper(F.substring("part", 1, len(_PATIENT)))
         party = F.coalesce(*[F.when(opening.startswith(p), p) for p in (_PROVIDER, _PATIENT)])
         position = F.struct(*SPOKEN_ORDER, "part_index", "run_index")
+        parts = F.posexplode_outer(F.split("line", "\n")).alias("part_index", "part")
+        runs = F.posexplode_outer(letter_runs(F.col("part"))).alias("run_index", "run")
         return (
-            lines.select("*", F.posexplode(F.split("line", "\n")).alias("part_index", "part"))
-            .select("*", F.posexplode(letter_runs(F.col("part"))).alias("run_index", "run"))
-            .join(F.broadcast(cues), F.lower("run") == F.col("word"))
+            lines.select("*", parts)
+            .select("*", runs)
+            .join(F.broadcast(cues), F.lower("run") == F.col("word"), "left")
+            .withColumn("opens_segment", F.zeroifnull(F.greatest("part_index", "run_index")) == 0)
+            .where(F.isnotnull("word") | F.col("opens_segment"))
             .withColumn("party", party)
             .withColumn("position", F.when(F.col("kind") == "resolution", position))
         )

@@ -1,25 +1,49 @@
 """How a model gets from the job's arguments into a task."""
 
+import hashlib
+import sys
 from collections.abc import Callable
 from importlib import import_module
 from types import ModuleType
 from typing import Protocol
 
+from pyspark import cloudpickle
+
+# A worker keeps this many loaded models: the acoustic and the text model of one job.
+_KEPT_MODELS = 2
+
 
 class ModelUnavailable(RuntimeError):
     """Raised by a model that cannot work at all. It fails the job, not just one call or segment."""
 
 
 class Loadable(Protocol):
-    """A small description of a model, from which each task builds the model itself."""
+    """A small description of a model, from which each Python worker builds the model itself."""
 
     def load(self) -> Callable:
         """Read weights or open connections, and return the function that predicts."""
 
 
-def loaded(model: Callable | Loadable) -> Callable:
-    """The function that predicts. Errors are left to fail the job: no row could be trusted."""
-    return model.load() if hasattr(model, "load") else model
+def loader(model: Callable | Loadable) -> Callable[[], Callable]:
+    """What a task calls to get the function that predicts.
+
+    A Python worker loads a description once and keeps the model for its later tasks, also those of
+    later saves. Errors in loading are left to fail the job: no row could be trusted.
+    """
+    if not hasattr(model, "load"):
+        return lambda: model
+    description = hashlib.sha256(cloudpickle.dumps(model)).digest()
+
+    def load() -> Callable:
+        # This package reaches a worker anew with every task, so its own globals would not last.
+        holder = sys.modules.setdefault("callsight_worker", ModuleType("callsight_worker"))
+        kept = vars(holder).setdefault("models", {})
+        kept[description] = kept.pop(description) if description in kept else model.load()
+        if len(kept) > _KEPT_MODELS:
+            del kept[next(iter(kept))]
+        return kept[description]
+
+    return load
 
 
 def optional_package(name: str) -> ModuleType:

@@ -1,34 +1,36 @@
-"""Putting calls to a text model: each in one prompt, or in parts if it is too long for that."""
+"""Putting calls to a text model: each whole call in one prompt, or window by window."""
 
 import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from callsight.functions.answers import (
-    ANSWER_KEYS,
-    BILLING_WORDS,
-    RESOLVED_WORDS,
-    UNRESOLVED_WORDS,
-)
-from callsight.functions.text import tidy
+from callsight.functions.answers import INSIGHT_FIELDS, has_any
 from callsight.functions.values import computed_once
-from callsight.models.loading import ModelUnavailable, loaded
+from callsight.models.loading import ModelUnavailable, loader
 from callsight.models.text import ExpressionModel, LineReader, TextModel
-from callsight.operators.groups import WholeGroups, divided_by_size, per_group
+from callsight.operators.groups import Groups, SplitGroups, per_group
 from callsight.operators.insights import parse_answers
-from callsight.operators.transcripts import CALL, assemble, line_chars, prompts, windows, with_line
+from callsight.operators.transcripts import (
+    CALL,
+    WINDOW_CHARS,
+    assemble,
+    prompts,
+    transcript_windows,
+    with_line,
+)
 from callsight.schemas import layout
 from callsight.settings import DEFAULT_TEXT, TextSettings
-from callsight.sources.shared import checkpointed
+from callsight.sources.shared import measured
 
 log = logging.getLogger(__name__)
 
 _OUTCOME = layout(raw_llm_response=StringType(), error=StringType())
+_TRIAL_TRANSCRIPT = "LEFT: How can I help you?\nRIGHT: I would like to move my appointment."
 
 
 def analyze_calls(
@@ -36,18 +38,18 @@ def analyze_calls(
 ) -> DataFrame:
     """One row per call: ``file_name``, ``n_lines``, the model's answer and the insight fields.
 
-    The model gets one prompt per call. A call beyond ``settings.max_transcript_chars`` is never
-    gathered in one task, and never cut short either: a ``LineReader`` answers it from its lines
-    where they lie, and any other model is asked about it window by window.
+    The model is asked once per call, with the whole transcript however long, and its answer is kept
+    unchanged. A prompt that it refuses becomes that call's ``error``. The lines of a hot call are
+    sorted by many tasks; a ``LineReader`` gives the same answer without their being gathered.
     """
-    lines, limit = with_line(segments, settings.max_text), settings.max_transcript_chars
-    ordinary, oversized = divided_by_size(lines, CALL, F.sum(line_chars()), limit)
-    prompted = prompts(assemble(ordinary, WholeGroups(CALL)), settings.instruction)
-    answered = ask(prompted, model, settings.concurrency)
-    if oversized is not None and isinstance(model, LineReader):
-        answered = answered.unionByName(model.answer_lines(oversized), allowMissingColumns=True)
-    elif oversized is not None:
-        answered = answered.unionByName(_combined(_ask_by_window(oversized, model, settings)))
+
+    def plan(lines: DataFrame, calls: Groups) -> DataFrame:
+        if isinstance(calls, SplitGroups) and isinstance(model, LineReader):
+            return model.answer_lines(lines).withColumn("error", F.lit(None).cast("string"))
+        prompted = prompts(assemble(lines, calls), settings.instruction)
+        return ask(prompted, model, settings.concurrency)
+
+    answered = per_group(with_line(segments, settings.max_text), CALL, plan)
     named = answered.withColumnRenamed(CALL, "file_name")
     return parse_answers(named, "raw_llm_response", settings.parse_rule)
 
@@ -55,22 +57,35 @@ def analyze_calls(
 def analyze_once(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
     """``analyze_calls``, checkpointed so that no later step or retry asks the model again.
 
-    The insight table has no place for the model's errors, so they are logged here.
+    An error and an answer without any field both count as a failure, and are logged. A model that
+    failed on every call is tried on a short, ordinary one. If it fails there too, it is broken, and
+    ``ModelUnavailable`` keeps its empty rows from replacing good ones or marking calls as done.
     """
-    answers = checkpointed(analyze_calls(segments, model, settings))
-    n_failed, example = answers.agg(F.count("error"), F.min("error")).first()
+    failure = F.when(~has_any(INSIGHT_FIELDS), F.coalesce("error", F.lit("no field in the answer")))
+    answers, (n_calls, n_failed, example) = measured(
+        analyze_calls(segments, model, settings), F.count("*"), F.count(failure), F.min(failure)
+    )
+    if 0 < n_calls == n_failed and not _answers_a_trial(segments.sparkSession, model, settings):
+        raise ModelUnavailable(f"the text model answers nothing: {example}")
     if n_failed:
         log.warning("the model failed on %d calls, for example with %s", n_failed, example)
     return answers
 
 
-def analyze_windows(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
+def analyze_windows(
+    segments: DataFrame,
+    model: TextModel,
+    settings: TextSettings = DEFAULT_TEXT,
+    window_chars: int = WINDOW_CHARS,
+) -> DataFrame:
     """The insight fields of each call's windows, which show where in a call something happened.
 
-    A window holds the lines that begin within ``settings.max_transcript_chars`` characters.
+    A window holds the lines that begin within ``window_chars`` characters. This is also the way to
+    read calls that are too long for a model's context.
     """
-    lines = with_line(segments, settings.max_text).dropna(subset="line")
-    return _ask_by_window(lines, model, settings).withColumnRenamed(CALL, "file_name")
+    parts = transcript_windows(segments, window_chars, settings.max_text)
+    named = parts.withColumnsRenamed({CALL: "file_name", "window_text": "transcript"})
+    return _ask_and_parse(named, model, settings)
 
 
 def ask(prompted: DataFrame, model: TextModel, concurrency: int = 1) -> DataFrame:
@@ -79,9 +94,10 @@ def ask(prompted: DataFrame, model: TextModel, concurrency: int = 1) -> DataFram
         answer = computed_once(model.answer(F.col("prompt")))
         answered = prompted.withColumn("raw_llm_response", answer)
         return answered.withColumn("error", F.lit(None).cast("string")).drop("prompt")
+    load = loader(model)
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        respond = loaded(model)
+        respond = load()
 
         def attempt(prompt: str) -> tuple[bytes | None, str | None]:
             try:
@@ -104,32 +120,11 @@ def ask(prompted: DataFrame, model: TextModel, concurrency: int = 1) -> DataFram
     return prompted.mapInArrow(answer_all, StructType([*prompted.drop("prompt").schema, *_OUTCOME]))
 
 
-def _ask_by_window(lines: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
-    size = settings.max_transcript_chars
-    parts = per_group(lines, CALL, lambda rows, calls: windows(rows, calls, size))
-    needed = parts.where((F.col("n_lines") > 0) | (F.col("window_index") == 0))
-    prompted = prompts(needed.withColumnRenamed("window_text", "transcript"), settings.instruction)
-    answered = ask(prompted, model, settings.concurrency)
+def _ask_and_parse(transcribed: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
+    answered = ask(prompts(transcribed, settings.instruction), model, settings.concurrency)
     return parse_answers(answered, "raw_llm_response", settings.parse_rule)
 
 
-def _combined(by_window: DataFrame) -> DataFrame:
-    """One answer per call from those of its windows, or none if the model failed on any of them.
-
-    Each field takes its commonest value, except that the last clear word on resolution holds, and
-    that billing in any window is billing in the call.
-    """
-
-    def latest(field: str, *wordings: str) -> Column:
-        is_clear = tidy(F.col(field)).isin(*wordings)
-        return F.coalesce(F.max_by(field, F.when(is_clear, F.col("window_index"))), values[field])
-
-    values = {field: F.mode(field, deterministic=True) for field in ANSWER_KEYS}
-    values["issue_resolved"] = latest("issue_resolved", *RESOLVED_WORDS, *UNRESOLVED_WORDS)
-    values["billing_mentioned"] = latest("billing_mentioned", *BILLING_WORDS)
-    answer = F.to_json(F.struct(*[values[field].alias(key) for field, key in ANSWER_KEYS.items()]))
-    return by_window.groupBy(CALL).agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.when(F.count("error") == 0, answer).alias("raw_llm_response"),
-        F.min("error").alias("error"),
-    )
+def _answers_a_trial(spark: SparkSession, model: TextModel, settings: TextSettings) -> bool:
+    trial = spark.range(1, numPartitions=1).withColumn("transcript", F.lit(_TRIAL_TRANSCRIPT))
+    return _ask_and_parse(trial, model, settings).select(has_any(INSIGHT_FIELDS)).first()[0]

@@ -2,82 +2,63 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.operators.groups import numbered
-from callsight.operators.joins import having_key
-from callsight.sources.shared import checkpointed
+from callsight.operators.joins import is_small, lookup
+from callsight.sources.shared import checkpointed, measured
 
-# Up to this many names are spelled out in a filter.
+# Up to this many names are spelled out in a filter. For recordings a longer filter pays, since
+# each file that it rules out is never opened.
 MAX_LISTED_NAMES = 500
-
-# Beyond that, two names share a 64-bit word of a Bloom filter, which lets 0.2% of others through.
-# The filter stops growing at 2 MB. It then skips less, but still 99% for a million names.
-_NAMES_PER_WORD = 2
-_MAX_WORDS = 2**18
+MAX_LISTED_RECORDINGS = 20_000
 
 
 class FileSet:
     """The non-null file names in a DataFrame of one column that is cheap to read.
 
-    A join would drop unwanted rows only after reading them. This gives a plain filter, which a
-    folder applies to its listing and a Parquet table to its row groups.
+    A join drops unwanted rows only after reading them. Few names therefore become a plain filter,
+    which a folder applies to its listing and a Parquet table to its row groups. More names give a
+    filter on their range and then a semi-join, in which they are broadcast if they measure small.
     """
 
-    def __init__(self, names: DataFrame):
-        self._names = names.toDF("name").dropna().distinct()
-        self._listed = [row.name for row in self._names.limit(MAX_LISTED_NAMES + 1).collect()]
-        self._sketch = _Sketch(self._names) if len(self._listed) > MAX_LISTED_NAMES else None
+    def __init__(self, names: DataFrame, *, of_recordings: bool = False):
+        max_listed = MAX_LISTED_RECORDINGS if of_recordings else MAX_LISTED_NAMES
+        names = names.toDF("name").dropna().distinct()
+        self._listed = [row.name for row in names.limit(max_listed + 1).collect()]
+        self._joined = None
+        if len(self._listed) > max_listed:
+            totals = is_small(names), F.min("name"), F.max("name")
+            names, (small, *self._range) = measured(names, *totals)
+            self._joined = F.broadcast(names) if small else names
 
     def __bool__(self) -> bool:
         return bool(self._listed)
 
     def may_hold(self, column: str) -> Column:
-        """True where ``column`` is one of the names, and for few other names."""
-        if self._sketch:
-            return self._sketch.may_hold(column)
+        """True where ``column`` is one of the names, and perhaps for other names."""
+        if self._joined is not None:
+            return F.col(column).between(*self._range)
         # One SQL text costs far less than a literal column per name; as hex, no name needs quoting.
         literals = ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in self._listed)
         return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
-        """Exactly the rows whose ``column`` is one of the names. Few other rows are shuffled."""
+        """Exactly the rows whose ``column`` is one of the names."""
         likely = rows.where(self.may_hold(column))
-        return having_key(likely, column, self._names, "name") if self._sketch else likely
-
-
-class _Sketch:
-    """The range and a Bloom filter of distinct values of the column ``name``."""
-
-    def __init__(self, names: DataFrame):
-        n_names, *self._range = names.agg(F.count("*"), F.min("name"), F.max("name")).first()
-        self._words = np.zeros(min(n_names // _NAMES_PER_WORD + 1, _MAX_WORDS), np.int64)
-        used = names.groupBy(self._word("name")).agg(F.bit_or(self._bits("name"))).toArrow()
-        self._words[used[0].to_numpy()] = used[1].to_numpy()
-
-    def may_hold(self, column: str) -> Column:
-        words = F.split(F.lit(",".join(map(str, self._words.tolist()))), ",").cast("array<long>")
-        word, bits = F.get(words, self._word(column)), self._bits(column)
-        return F.col(column).between(*self._range) & (word.bitwiseAND(bits) == bits)
-
-    def _word(self, column: str) -> Column:
-        return F.pmod(F.xxhash64(column), len(self._words)).cast("int")
-
-    def _bits(self, column: str) -> Column:
-        """Three bits, each chosen by six bits of a second hash."""
-        return F.expr(" | ".join(f"(1L << (hash({column}) >> {shift}))" for shift in (0, 6, 12)))
+        if self._joined is None:
+            return likely
+        return lookup(likely, self._joined.toDF(column), [column], "left_semi")
 
 
-def in_saves(names: DataFrame, n_files: int, files_per_save: int) -> Iterator[tuple[FileSet, int]]:
-    """The ``n_files`` names in ascending runs, each with its size. 0 means a single run."""
+def in_saves(names: DataFrame, n_files: int, files_per_save: int) -> Iterator[FileSet]:
+    """The ``n_files`` names in ascending runs of ``files_per_save``. 0 means a single run."""
     if not 0 < files_per_save < n_files:
         if n_files:
-            yield FileSet(names), n_files
+            yield FileSet(names)
         return
     ordered = checkpointed(numbered(names, names.columns, "position"))
     for first in range(0, n_files, files_per_save):
-        size = min(files_per_save, n_files - first)
-        run = ordered.where(F.col("position").between(first, first + size - 1))
-        yield FileSet(run.drop("position")), size
+        run = ordered.where(F.col("position").between(first, first + files_per_save - 1))
+        yield FileSet(run.drop("position"))

@@ -1,20 +1,22 @@
 """From diarized segments and recordings to slices, quality verdicts, logits and emotions."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from callsight.functions.emotion import decoded_emotion, emotion_name, probabilities
-from callsight.functions.signal import peak, peak_normalized, rms
+from callsight.functions.signal import MODEL_RATE, peak, peak_normalized, rms
 from callsight.functions.values import all_finite
 from callsight.models.acoustic import AcousticModel
-from callsight.models.loading import ModelUnavailable, loaded
+from callsight.models.loading import ModelUnavailable, loader
 from callsight.operators.joins import having_key, lookup
 from callsight.operators.probes import LOUDNESS, MAGNITUDES, Measure, Probe
+from callsight.operators.recordings import map_rows
 from callsight.operators.spans import SPAN, probe_in_pieces, probe_spans, unread_unless, with_span
 from callsight.schemas import layout
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
+from callsight.sources.shared import measured
 
 # The verdicts of the quality gate, in the order in which they are tried.
 TOO_SHORT = "Too short"
@@ -98,6 +100,35 @@ def classify_segments(
     return decoded.select(*segments.columns, "emotion_label", "confidence", "reason", "error")
 
 
+def classify_once(
+    segments: DataFrame, recordings: DataFrame, model: AcousticModel, settings: AudioSettings
+) -> tuple[DataFrame, int]:
+    """``classify_segments`` checkpointed, so that the model runs once, and how often it failed.
+
+    A model that failed on every valid segment is tried on a plain tone. If it fails there too, it
+    is broken, and ``ModelUnavailable`` keeps its fallback rows from marking the files as done.
+    """
+    is_valid = F.col("reason") == VALID
+    classified, (n_valid, n_failed, example) = measured(
+        classify_segments(segments, recordings, model, settings),
+        F.count(F.when(is_valid, 1)),
+        F.count(F.when(is_valid & (F.col("confidence") == 0), 1)),
+        F.min("error"),
+    )
+    if 0 < n_valid == n_failed and not _scores_a_tone(segments.sparkSession, model, settings):
+        raise ModelUnavailable(f"the acoustic model scores nothing: {example or 'unusable logits'}")
+    return classified, n_failed
+
+
+def _scores_a_tone(spark: SparkSession, model: AcousticModel, settings: AudioSettings) -> bool:
+    probe = _scoring(model, settings)
+    seconds = np.arange((settings.min_samples + settings.max_samples) // 2) / MODEL_RATE
+    tone = 32767 * np.sin(2 * np.pi * 220 * seconds)
+    one_row = spark.range(1, numPartitions=1)
+    scored = map_rows(one_row, lambda rows: [probe.start()(tone) for _ in rows], probe.columns)
+    return scored.select(all_finite(F.col("logits"))).first()[0]
+
+
 def classify_long_segments(
     segments: DataFrame,
     recordings: DataFrame,
@@ -134,9 +165,10 @@ def classify_long_segments(
 
 def _scoring(model: AcousticModel, settings: AudioSettings) -> Probe:
     """``LOUDNESS`` and the model's output. A model that cannot load fails the task, and the job."""
+    load = loader(model)
 
     def start() -> Measure:
-        predict = loaded(model)
+        predict = load()
 
         def measure(clip: np.ndarray) -> tuple:
             top, level = peak(clip), rms(clip)

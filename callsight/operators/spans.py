@@ -1,8 +1,9 @@
 """The interval join between diarized segments and the samples of their recordings.
 
 A span is a stretch of one side of a call, in samples at the model's rate. Spans and blocks of
-audio meet in an equi-join on the block in which the span starts. The audio is read once and
-shuffled once, and equal spans are worked on once however many segments share them.
+audio meet in an equi-join on the block in which the span starts. Only files with a span are
+decoded, only blocks with a span are shuffled, and equal spans are worked on once however many
+segments share them.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,14 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from callsight.functions.signal import MODEL_RATE, Resampler, resampled_length
 from callsight.functions.values import has_finite_times, is_provider, quotient
+from callsight.operators import joins
 from callsight.operators.files import FileSet
 from callsight.operators.probes import Measure, Probe
 from callsight.operators.recordings import BLOCK_SECONDS, Block, catalogue, cut_blocks, map_rows
 from callsight.schemas import layout
 from callsight.session import task_count
 from callsight.settings import AudioSettings
-from callsight.sources.shared import checkpointed, compacted
+from callsight.sources.shared import checkpointed, measured
 
 SPAN = ["audio_filename", "side", "first_sample", "stop_sample"]
 
@@ -92,17 +94,38 @@ def probe_spans(
         stop_sample=LongType(),
         channel=IntegerType(),
     )
-    spans = compacted(spans, "audio_filename")
-    wanted = recordings.where(FileSet(spans.select("audio_filename")).may_hold("file_name"))
-    joined = _blocks_with_bundles(spans.select(SPAN).distinct(), wanted, settings, _n_tasks(spans))
+    spans, (n_spans, n_files, longest_name) = measured(
+        spans.hint("rebalance", "audio_filename"),
+        F.approx_count_distinct(F.xxhash64(*SPAN)),
+        F.approx_count_distinct("audio_filename"),
+        F.coalesce(F.max(F.octet_length("audio_filename")), F.lit(0)),
+    )
+    wanted = _with_needed_blocks(recordings, spans, n_files * (longest_name + 48) + 8 * n_spans)
+    n_tasks = _n_tasks(n_spans, task_count(spans.sparkSession))
+    joined = _blocks_with_bundles(spans.select(SPAN).distinct(), wanted, settings, n_tasks)
     return spans.join(map_rows(joined, probed, StructType([*position, *probe.columns])), SPAN)
 
 
-def _n_tasks(spans: DataFrame) -> int:
+def _with_needed_blocks(recordings: DataFrame, spans: DataFrame, max_bytes: int) -> DataFrame:
+    """The recordings that have spans, with the ``blocks`` in which those start.
+
+    The lists of blocks take at most ``max_bytes``. If that is little, they go to the audio.
+    """
+    files = FileSet(spans.select("audio_filename"), of_recordings=True)
+    needed = spans.groupBy("audio_filename").agg(F.collect_set(_block_index()).alias("blocks"))
+    how = "broadcast" if max_bytes <= joins.MAX_BROADCAST_BYTES else "shuffle_hash"
+    likely = recordings.select("file_name", "audio_bytes").where(files.may_hold("file_name"))
+    return likely.join(needed.hint(how), F.col("file_name") == F.col("audio_filename"))
+
+
+def _block_index() -> Column:
+    anchor = F.greatest(F.least(F.col("first_sample"), F.col("stop_sample") - 1), F.lit(0))
+    return quotient(anchor, BLOCK_SECONDS * MODEL_RATE)
+
+
+def _n_tasks(n_spans: int, n_cores: int) -> int:
     """Tasks by the amount of work. Spark would go by shuffled bytes, which say little about it."""
-    (n_spans,) = spans.agg(F.approx_count_distinct(F.xxhash64(*SPAN))).first()
-    to_fill_cluster = min(n_spans // MIN_SPANS_PER_TASK, task_count(spans.sparkSession))
-    return max(to_fill_cluster, n_spans // MAX_SPANS_PER_TASK, 1)
+    return max(min(n_spans // MIN_SPANS_PER_TASK, n_cores), n_spans // MAX_SPANS_PER_TASK, 1)
 
 
 def _blocks_with_bundles(
@@ -113,10 +136,9 @@ def _blocks_with_bundles(
     A block with many spans is copied to several lanes, each in another task, and its spans are
     dealt out among them. Bundles are the build side, so audio is never sorted or broadcast.
     """
-    anchor = F.greatest(F.least(F.col("first_sample"), F.col("stop_sample") - 1), F.lit(0))
     located = spans.select(
         F.col("audio_filename").alias("file_name"),
-        quotient(anchor, BLOCK_SECONDS * MODEL_RATE).alias("block_index"),
+        _block_index().alias("block_index"),
         F.struct(*SPAN[1:]).alias("span"),
     )
     block_id = F.xxhash64(*_BLOCK_KEY)
@@ -212,10 +234,10 @@ def _believable(spans: DataFrame, recordings: DataFrame, settings: AudioSettings
     spans = checkpointed(spans.select(SPAN).distinct())
     is_huge = F.col("stop_sample") - F.col("first_sample") > 3600 * MODEL_RATE
     huge = spans.where(is_huge)
-    concerned = FileSet(huge.select("audio_filename"))
+    concerned = FileSet(huge.select("audio_filename"), of_recordings=True)
     if not concerned:
         return spans
-    headers = catalogue(recordings.where(concerned.may_hold("file_name")), settings.decode)
+    headers = catalogue(concerned.select(recordings, "file_name"), settings.decode)
     fits = [
         F.col("audio_filename") == F.col("file_name"),
         F.col("stop_sample") <= (F.col("duration_sec") + 1) * MODEL_RATE,

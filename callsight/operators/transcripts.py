@@ -46,9 +46,11 @@ def annotated_transcripts(segments: DataFrame, emotions: DataFrame) -> DataFrame
     return per_group(segments, CALL, plan)
 
 
-def transcript_windows(segments: DataFrame, window_chars: int = WINDOW_CHARS) -> DataFrame:
+def transcript_windows(
+    segments: DataFrame, window_chars: int = WINDOW_CHARS, max_text: int | None = None
+) -> DataFrame:
     """Transcripts in pieces: a window holds the whole lines that begin in its ``window_chars``."""
-    lines = with_line(segments)
+    lines = with_line(segments, max_text)
     return per_group(
         lines, CALL, lambda rows, calls: windows(rows.dropna(subset="line"), calls, window_chars)
     )

@@ -1,22 +1,30 @@
 """The audio job: give every segment of the recordings not yet processed an emotion."""
 
 import logging
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight import schemas
 from callsight.models.acoustic import AcousticModel
-from callsight.operators.emotions import as_stored, pending_files, processing_timestamp
+from callsight.operators.accounts import (
+    NO_AUDIO,
+    SEGMENT_COUNTS,
+    file_accounts,
+    pending_with_audio,
+    with_markers,
+)
+from callsight.operators.emotions import as_stored, processing_timestamp
 from callsight.operators.files import FileSet, in_saves
 from callsight.operators.joins import having_key
-from callsight.operators.segments import VALID, classify_segments
+from callsight.operators.segments import VALID, classify_once
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import Audio, read_recordings
-from callsight.sources.inputs import Input, read_segments
-from callsight.sources.shared import checkpointed
+from callsight.sources.inputs import Input, emotion_table, read_segments
+from callsight.sources.shared import checkpointed, measured
 from callsight.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -27,7 +35,9 @@ class AudioRun:
     """What one run did. Its rows in the target are those with its ``processing_timestamp``.
 
     Of the ``files_pending``, only ``files_with_audio`` can be worked on; ``files_done`` counts
-    those that the run got through, whether or not they gave rows.
+    those that the run got through, whether or not they gave rows. ``files`` counts those and the
+    ones without audio by status. ``segments`` counts the segments of decodable files by the quality
+    gate's verdict or as out of bounds; the model failed on ``segments_failed`` of the valid ones.
     """
 
     processing_timestamp: str
@@ -35,6 +45,19 @@ class AudioRun:
     files_with_audio: int
     files_done: int = 0
     rows_written: int = 0
+    segments_failed: int = 0
+    saves: int = 0
+    files: Counter[str] = field(default_factory=Counter)
+    segments: Counter[str] = field(default_factory=Counter)
+
+    def add(self, accounts: DataFrame) -> None:
+        """Count one save's ``file_accounts``."""
+        totals = accounts.groupBy("status").agg(F.count("*"), *map(F.sum, SEGMENT_COUNTS))
+        for status, n_files, *n_segments in totals.collect():
+            self.files_done += n_files
+            self.files[status] += n_files
+            self.segments.update(dict(zip(SEGMENT_COUNTS.values(), n_segments)))
+        self.saves += 1
 
 
 def run_audio_job(
@@ -50,6 +73,7 @@ def run_audio_job(
     max_saves: int = 0,
     audit: str | None = None,
     only: DataFrame | None = None,
+    record: Callable[[DataFrame], None] | None = None,
 ) -> AudioRun:
     """Append to the emotion table ``target`` one row per in-bounds segment of each pending file.
 
@@ -64,45 +88,45 @@ def run_audio_job(
     :param audit: a table that receives every rejected or failed segment with the reason.
     :param only: the ``file_name`` of some of the recordings, such as those that have just arrived.
         The rows of other files are then skipped in every table.
+    :param record: is given the ``file_accounts`` of the files without audio, and of each save just
+        before it is committed.
+    :raises ModelUnavailable: if the model scores nothing at all. Earlier saves stay.
     """
     if clear and only is not None:
         raise ValueError("clear and only together would remove the rows of all other files")
     segments, recordings = read_segments(spark, segments), read_recordings(spark, audio)
-    emotions = Table(spark, target).ensure(schemas.EMOTIONS)
+    emotions = emotion_table(spark, target)
     done = emotions.read().limit(0) if clear else emotions.read()
-    stored = recordings.select("file_name") if only is None else checkpointed(only)
+    stored = recordings if only is None else checkpointed(only)
     if only is not None:
-        is_concerned = FileSet(stored).may_hold("audio_filename")
-        segments, done = segments.where(is_concerned), done.where(is_concerned)
+        concerned = FileSet(stored)
+        segments, done = (concerned.select(rows, "audio_filename") for rows in (segments, done))
 
-    names, run = _begin(segments, stored, done)
+    pending, run = _begin(segments, stored, done)
+    if record:
+        record(file_accounts(pending.where("n_stored = 0")))
     if clear and not run.files_with_audio:
         emotions.replace(done)
-    saves = in_saves(names, run.files_with_audio, files_per_save)
-    for files, size in islice(saves, max_saves or None):
-        classified = classify_files(files, segments, recordings, model, settings)
+    names = pending.where("n_stored > 0").select("audio_filename")
+    for files in islice(in_saves(names, run.files_with_audio, files_per_save), max_saves or None):
+        chosen = files.select(pending, "audio_filename")
+        tried = with_markers(files.select(segments, "audio_filename").drop("created_at"), chosen)
+        judged, n_failed = classify_once(tried, recordings, model, settings)
+        accounts = file_accounts(chosen, judged)
+        classified = judged.where("NOT marker").drop("marker")
+        if record:
+            record(accounts)
         if audit:
             Table(spark, audit).append(_fallbacks(classified, run.processing_timestamp))
         rows = as_stored(of_usable_files(classified), run.processing_timestamp, settings.max_text)
-        save = emotions.replace if clear and not run.files_done else emotions.append
+        save = emotions.replace if clear and not run.saves else emotions.append
         run.rows_written += save(rows)
-        run.files_done += size
+        run.segments_failed += n_failed
+        run.add(accounts)
         log.info("%d of %d pending files with audio done", run.files_done, run.files_with_audio)
     return run
 
 
-def classify_files(
-    files: FileSet,
-    segments: DataFrame,
-    recordings: DataFrame,
-    model: AcousticModel,
-    settings: AudioSettings,
-) -> DataFrame:
-    """``classify_segments`` for some files only, checkpointed so that the model runs once."""
-    their_segments = files.select(segments, "audio_filename").drop("created_at")
-    return checkpointed(classify_segments(their_segments, recordings, model, settings))
-
-
 def of_usable_files(classified: DataFrame) -> DataFrame:
     """The classified segments of the files that have at least one valid segment.
 
@@ -114,16 +138,18 @@ def of_usable_files(classified: DataFrame) -> DataFrame:
 
 
 def _begin(segments: DataFrame, stored: DataFrame, done: DataFrame) -> tuple[DataFrame, AudioRun]:
-    """The names of the pending files that have audio, and the record of a run over them."""
-    has_audio = F.col("audio_filename") == F.col("file_name")
-    pending = pending_files(segments, done).join(stored, has_audio, "left")
-    names = checkpointed(pending.select("file_name"))
-    n_pending, n_stored, n_distinct = names.agg(
-        F.count("*"), F.count("file_name"), F.count_distinct("file_name")
-    ).first()
-    if n_distinct != n_stored:
+    """The rows of ``pending_with_audio``, and the record of a run over them."""
+    pending, (n_pending, n_with_audio, n_recordings) = measured(
+        pending_with_audio(segments, stored, done),
+        F.count("*"),
+        F.count(F.when(F.col("n_stored") > 0, 1)),
+        F.coalesce(F.sum("n_stored"), F.lit(0)),
+    )
+    if n_recordings != n_with_audio:
         raise ValueError("several recordings share the name of a pending file")
-    return names.dropna(), AudioRun(processing_timestamp(), n_pending, n_stored)
+    run = AudioRun(processing_timestamp(), n_pending, n_with_audio)
+    run.files[NO_AUDIO] = n_pending - n_with_audio
+    return pending, run
 
 
 def _fallbacks(classified: DataFrame, timestamp: str) -> DataFrame:

@@ -18,13 +18,12 @@ from callsight.operators.emotions import (
 )
 from callsight.operators.files import FileSet
 from callsight.operators.joins import having_key, lookup
-from callsight.operators.segments import classify_segments, recorded
-from callsight.plans.audio_job import classify_files, of_usable_files
+from callsight.operators.segments import classify_once, recorded
+from callsight.plans.audio_job import of_usable_files
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.audio_folder import Audio, read_recordings
-from callsight.sources.inputs import Input, read_input, read_segments
+from callsight.sources.inputs import Input, emotion_table, read_input, read_segments
 from callsight.sources.shared import checkpointed
-from callsight.sources.tables import Table
 
 
 def load_scores(
@@ -38,11 +37,11 @@ def load_scores(
 
     A segment without a usable score gets the fallback, and a file without any stays pending.
     """
-    emotions = Table(spark, target).ensure(schemas.EMOTIONS)
+    emotions = emotion_table(spark, target)
     segments, scores = read_segments(spark, segments), read_input(spark, scores, schemas.SCORES)
     files = FileSet(checkpointed(pending_files(segments, emotions.read()).select("audio_filename")))
     pending = files.select(segments, "audio_filename").drop("created_at")
-    their_scores = scores.where(files.may_hold("audio_filename"))
+    their_scores = files.select(scores, "audio_filename")
     classified = checkpointed(classify_from_scores(pending, their_scores, temperature))
     timestamp = processing_timestamp()
     of_scored_files = having_key(classified, "audio_filename", classified.where("has_score"))
@@ -52,7 +51,7 @@ def load_scores(
 
 def deduplicate_emotions(spark: SparkSession, target: str) -> int:
     """Keep only the newest row of each named segment; return how many rows remain."""
-    emotions = Table(spark, target)
+    emotions = emotion_table(spark, target)
     return emotions.replace(newest_emotions(emotions.read()))
 
 
@@ -69,11 +68,12 @@ def redo_failed_files(
     All new rows replace their files' old ones in one commit; a file that gives none keeps its rows.
     Returns each failed file with ``n_old`` and whether it was ``redone``.
     """
-    emotions, recordings = Table(spark, target), read_recordings(spark, audio)
+    emotions, recordings = emotion_table(spark, target), read_recordings(spark, audio)
     failed = checkpointed(failed_files(emotions.read()))
     stored = having_key(failed, "audio_filename", recordings, "file_name")
     files = FileSet(stored.select("audio_filename"))
-    classified = classify_files(files, read_segments(spark, segments), recordings, model, settings)
+    theirs = files.select(read_segments(spark, segments), "audio_filename").drop("created_at")
+    classified, _ = classify_once(theirs, recordings, model, settings)
     fresh = as_stored(of_usable_files(classified), processing_timestamp(), settings.max_text)
     if not fresh.isEmpty():
         emotions.replace_keys(fresh, "audio_filename")
@@ -94,12 +94,12 @@ def append_late_segments(
     Returns every missed segment, with its emotion if it could be ``appended``: that takes audio
     which is still stored and covers the segment.
     """
-    emotions, recordings = Table(spark, target), read_recordings(spark, audio)
+    emotions, recordings = emotion_table(spark, target), read_recordings(spark, audio)
     segments = read_segments(spark, segments).drop("created_at")
     missed = checkpointed(missed_segments(segments, emotions.read()))
     with_audio = recorded(missed.select(SEGMENT).distinct(), recordings)
-    classified = classify_segments(with_audio, recordings, model, settings)
-    results = checkpointed(classified.select(*SEGMENT, "emotion_label", "confidence"))
+    classified, _ = classify_once(with_audio, recordings, model, settings)
+    results = classified.select(*SEGMENT, "emotion_label", "confidence")
     outcome = lookup(missed, results, SEGMENT, nulls_match=True).withColumn(
         "appended", F.col("emotion_label").isNotNull()
     )

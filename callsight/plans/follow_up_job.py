@@ -1,5 +1,6 @@
 """From audio and transcripts to the list of calls that need a follow-up."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -8,21 +9,23 @@ from callsight.models.acoustic import AcousticModel
 from callsight.models.text import TextModel
 from callsight.plans.audio_job import AudioRun, run_audio_job
 from callsight.plans.insight_job import run_insight_job
+from callsight.plans.ledger import Ledger
 from callsight.reports.calls import call_overview
 from callsight.reports.follow_up import worklist
 from callsight.settings import DEFAULT_AUDIO, DEFAULT_TEXT, AudioSettings, TextSettings
+from callsight.sources import inputs
 from callsight.sources.audio_folder import Audio
-from callsight.sources.inputs import Input, read_registry
+from callsight.sources.inputs import Input
 from callsight.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class FollowUpRun:
-    """What one run did."""
+    """What one run did. The counts of the stages that it did not reach are None."""
 
     audio: AudioRun
-    calls_analysed: int
-    calls_listed: int
+    calls_analysed: int | None = None
+    calls_listed: int | None = None
 
 
 def run_follow_up_job(
@@ -39,14 +42,58 @@ def run_follow_up_job(
     text_model: TextModel,
     audio_settings: AudioSettings = DEFAULT_AUDIO,
     text_settings: TextSettings = DEFAULT_TEXT,
+    files_per_save: int = 0,
+    max_files: int = 0,
+    max_audio_saves: int = 0,
+    max_text_saves: int = 0,
+    ledger_table: str | None = None,
 ) -> FollowUpRun:
-    """Bring both result tables up to date, then replace the worklist with what they show."""
+    """Bring both result tables up to date, then replace the worklist with what they show.
+
+    A run that was stopped, or that a model's outage has failed, resumes when it is started again:
+    no saved file or call reaches a model twice.
+
+    :param files_per_save: commit after this many files in either stage; 0 commits once per stage.
+    :param max_files: ask the text model about at most this many calls; 0 means all.
+    :param max_audio_saves: stop the whole run after this many saves of the audio stage.
+    :param max_text_saves: the same for the text stage. 0 means no limit.
+    :param ledger_table: where to keep the ``Ledger`` of files, segments and calls by outcome.
+    """
+    ledger = Ledger(spark, ledger_table) if ledger_table else None
     audio_run = run_audio_job(
-        spark, audio_segments, audio, emotion_table, acoustic_model, settings=audio_settings
+        spark,
+        audio_segments,
+        audio,
+        emotion_table,
+        acoustic_model,
+        settings=audio_settings,
+        files_per_save=files_per_save,
+        max_saves=max_audio_saves,
+        record=ledger.record_files if ledger else None,
     )
-    calls_analysed = run_insight_job(
-        spark, transcript_segments, registry, insight_table, text_model, settings=text_settings
+    if 0 < max_audio_saves == audio_run.saves:
+        return FollowUpRun(audio_run)
+
+    n_calls = run_insight_job(
+        spark,
+        transcript_segments,
+        registry,
+        insight_table,
+        text_model,
+        settings=text_settings,
+        max_files=max_files,
+        files_per_save=files_per_save,
+        max_saves=max_text_saves,
+        record=ledger.record_calls if ledger else None,
     )
-    overview = call_overview(Table(spark, emotion_table).read(), Table(spark, insight_table).read())
-    calls = worklist(overview, read_registry(spark, registry))
-    return FollowUpRun(audio_run, calls_analysed, Table(spark, worklist_table).replace(calls))
+    text_saves = math.ceil(n_calls / files_per_save) if files_per_save else min(n_calls, 1)
+    if 0 < max_text_saves == text_saves:
+        return FollowUpRun(audio_run, n_calls)
+
+    emotions, insights = inputs.emotion_table(spark, emotion_table), Table(spark, insight_table)
+    overview = call_overview(emotions.read(), insights.read())
+    calls = worklist(overview, inputs.read_registry(spark, registry))
+    n_listed = Table(spark, worklist_table).replace(calls)
+    if ledger:
+        ledger.store(n_listed)
+    return FollowUpRun(audio_run, n_calls, n_listed)

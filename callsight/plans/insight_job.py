@@ -1,19 +1,22 @@
 """The text job: ask a model about each call's transcript and store what it found."""
 
 import logging
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsight import schemas
 from callsight.functions.answers import INSIGHT_FIELDS
 from callsight.models.text import TextModel
 from callsight.operators.asking import analyze_once
-from callsight.operators.files import FileSet
+from callsight.operators.files import in_saves
 from callsight.operators.joins import having_key, lacking_key, lookup
 from callsight.operators.registry import agreed_metadata, conflicting_metadata
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.inputs import Input, read_registry, read_segments
-from callsight.sources.shared import checkpointed, compacted
+from callsight.sources.shared import compacted, measured
 from callsight.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,6 +35,9 @@ def run_insight_job(
     only_pending: bool = True,
     max_files: int = 0,
     clear: bool = False,
+    files_per_save: int = 0,
+    max_saves: int = 0,
+    record: Callable[[DataFrame], None] | None = None,
 ) -> int:
     """Add one row per call to the insight table ``target`` and return how many were added.
 
@@ -43,17 +49,31 @@ def run_insight_job(
         gets a further row.
     :param max_files: ask about at most this many calls, those with the smallest names; 0 means all.
     :param clear: replace the target's content with new rows for every call.
+    :param files_per_save: commit after this many pending calls, to bound what an interrupted run
+        loses; 0 commits once.
+    :param max_saves: stop after this many saves; 0 means no limit.
+    :param record: is given each save's answers just before they are committed.
+    :raises ModelUnavailable: if the model answers nothing at all. Earlier saves stay.
     """
+    skips_done = only_pending and not clear
+    if files_per_save and not skips_done:
+        raise ValueError("only a run over the pending calls can resume from its saves")
     segments, registry = read_segments(spark, segments), read_registry(spark, registry)
     insights = Table(spark, target).ensure(schemas.INSIGHTS)
-    skipped = insights.read() if only_pending and not clear else None
-    chosen = _chosen(segments, skipped, max_files)
-    answers = analyze_once(chosen, model, settings).select(ANSWER_COLUMNS)
-    if clear:
-        n_calls = insights.replace(lookup(answers, agreed_metadata(registry), ["file_name"]))
-    else:
-        n_calls = insights.append(answers)
+    saves = _saves(segments, insights.read() if skips_done else None, max_files, files_per_save)
+    n_calls = 0
+    for chosen in islice(saves, max_saves or None):
+        answers = analyze_once(chosen, model, settings).select(ANSWER_COLUMNS)
+        if record:
+            record(answers)
+        if clear:
+            n_calls += insights.replace(lookup(answers, agreed_metadata(registry), ["file_name"]))
+        else:
+            n_calls += insights.append(answers)
+    if not clear:
         merge_registry(spark, registry, target)
+    elif not n_calls:
+        insights.replace(insights.read().limit(0))
     log.info("%d calls analysed", n_calls)
     return n_calls
 
@@ -72,20 +92,22 @@ def merge_registry(
     insights.merge(agreed_metadata(registry), ["file_name"], insert=False)
 
 
-def _chosen(segments: DataFrame, skipped: DataFrame | None, max_files: int) -> DataFrame:
-    """The segments of the calls to ask about.
+def _saves(
+    segments: DataFrame, skipped: DataFrame | None, max_files: int, files_per_save: int
+) -> Iterator[DataFrame]:
+    """The segments of the calls to ask about, save by save.
 
-    Names are chosen first. The text of all other calls is then scanned once and never moved.
+    Names are chosen first. The text of all other calls is then scanned but never moved.
     """
-    if not max_files and skipped is None:
-        return segments
     named = segments.dropna(subset="audio_filename").drop("created_at")
-    if not max_files and skipped.isEmpty():
-        return named
+    if not max_files and not files_per_save and (skipped is None or skipped.isEmpty()):
+        yield segments if skipped is None else named
+        return
     names = named.select("audio_filename").distinct()
     if skipped is not None:
         names = lacking_key(names, "audio_filename", skipped, "file_name")
     if max_files:
         names = names.orderBy("audio_filename").limit(max_files)
-    files = FileSet(checkpointed(names))
-    return compacted(files.select(named, "audio_filename"), "audio_filename")
+    names, (n_calls,) = measured(names, F.count("*"))
+    for files in in_saves(names, n_calls, files_per_save):
+        yield compacted(files.select(named, "audio_filename"), "audio_filename")

@@ -7,7 +7,7 @@ from callsight.functions.emotion import is_distress
 from callsight.models.acoustic import LinearEmotionModel
 from callsight.plans import emotion_upkeep
 from callsight.plans.audio_job import run_audio_job
-from callsight.sources.inputs import Dataset
+from callsight.sources.inputs import Dataset, emotion_table
 from callsight.sources.tables import Table
 from callsight.sources.workspace import Workspace
 
@@ -70,6 +70,16 @@ def emotion_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def emotion_table_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An emotion table with times named ``start`` and ``end``, after the job and deduplication."""
+    data = Dataset(spark, data_dir)
+    inherited = data.emotion_history().withColumnsRenamed({"start_sec": "start", "end_sec": "end"})
+    target = Workspace(spark).table("emotions", starting_as=inherited)
+    run_audio_job(*_arguments(data, target))
+    emotion_upkeep.deduplicate_emotions(spark, target.name)
+    return emotion_table(spark, target.name).read()
+
+
 def emotion_redo_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that held only fallback rows, and what they hold after being scored again."""
     data, target = _prepare(spark, data_dir)

@@ -1,5 +1,8 @@
 """The jobs on the insight table, each run on a copy of the dataset's ``insight_history``."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callsight import schemas
@@ -8,8 +11,9 @@ from callsight.models.acoustic import LinearEmotionModel
 from callsight.models.keywords import KeywordModel
 from callsight.operators.joins import lacking_key
 from callsight.plans import insight_upkeep
-from callsight.plans.follow_up_job import run_follow_up_job
+from callsight.plans.follow_up_job import FollowUpRun, run_follow_up_job
 from callsight.plans.insight_job import merge_registry, run_insight_job
+from callsight.queries.emotion_jobs import MIN_FILES_PER_SAVE
 from callsight.settings import TextSettings
 from callsight.sources.inputs import Dataset
 from callsight.sources.tables import Table
@@ -96,20 +100,40 @@ def insight_reask(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follow-up worklist after both result tables have been brought up to date."""
     data, workspace, insights = _prepare(spark, data_dir)
-    worklist = workspace.table("worklist")
-    run_follow_up_job(
-        spark,
+    _follow_up(data, workspace, insights)()
+    return workspace.table("worklist").read()
+
+
+def follow_up_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of a follow-up job that is stopped after the first save of each stage.
+
+    A save takes a share of the recordings or calls, so their number does not grow with the data.
+    """
+    data, workspace, insights = _prepare(spark, data_dir)
+    ledger = workspace.table("ledger")
+    start = partial(_follow_up(data, workspace, insights), ledger_table=ledger.name)
+    few = max(MIN_FILES_PER_SAVE, data.audio_files().count() // 3)
+    many = max(few, data.transcript_segments().select("audio_filename").distinct().count() // 6)
+    start(files_per_save=few, max_audio_saves=1)
+    start(files_per_save=few, max_text_saves=1)
+    start(files_per_save=many)
+    return ledger.read()
+
+
+def _follow_up(data: Dataset, workspace: Workspace, insights: Table) -> Callable[..., FollowUpRun]:
+    return partial(
+        run_follow_up_job,
+        data.spark,
         audio_segments=data.audio_segments(),
         audio=data.audio_files(),
         transcript_segments=data.transcript_segments(),
         registry=data.call_registry(),
         emotion_table=workspace.table("emotions", starting_as=data.emotion_history()).name,
         insight_table=insights.name,
-        worklist_table=worklist.name,
+        worklist_table=workspace.table("worklist").name,
         acoustic_model=LinearEmotionModel.from_table(data.emotion_weights()),
         text_model=KeywordModel.from_table(data.cue_words()),
     )
-    return worklist.read()
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> tuple[Dataset, Workspace, Table]:

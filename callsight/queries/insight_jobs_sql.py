@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries in ``insight_jobs``."""
 
 from callsight.queries.text_sql import (
+    CALL_PROMPTS,
     CORE_FIELDS_OF_OBJECT,
     INSIGHT_PARSE_TOLERANT,
     KEYWORD_MODEL_ANSWERS,
@@ -89,3 +90,8 @@ GROUP BY calls.file_name HAVING count(coalesce({CORE_FIELDS})) = 0"""
 INSIGHT_REASK = _upserted(
     f"FROM ({KEYWORD_MODEL_ANSWERS}) SEMI JOIN ({INSIGHT_REPROCESS_BATCHES}) USING (file_name)"
 )
+
+UNANSWERED_PROMPTS = f"""
+SELECT file_name, prompt FROM ({INSIGHT_REPROCESS_BATCHES})
+ANTI JOIN ({NEWEST_USABLE_ANSWERS}) USING (file_name)
+JOIN ({CALL_PROMPTS}) ON audio_filename = file_name"""

@@ -28,6 +28,12 @@ def follow_up_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_up.most_urgent(call_overview(spark, data_dir))
 
 
+def follow_up_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well voice, text and both find the calls that needed a follow-up, at each workload."""
+    reviews = Dataset(spark, data_dir).call_reviews()
+    return follow_up.ranking_accuracy(call_overview(spark, data_dir), reviews)
+
+
 def provider_follow_up_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's five most urgent calls of every week."""
     registry = Dataset(spark, data_dir).call_registry()

@@ -11,7 +11,7 @@ from callsight.operators.billing import billing_mentions, billing_terms
 from callsight.operators.insights import parse_responses
 from callsight.plans.insight_job import ANSWER_COLUMNS
 from callsight.plans.intake import validate_segments
-from callsight.settings import TextSettings
+from callsight.plans.requests import export_requests, read_requests
 from callsight.sources.inputs import Dataset
 from callsight.sources.workspace import Workspace
 
@@ -54,12 +54,19 @@ def keyword_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_calls(data.transcript_segments(), model).select(ANSWER_COLUMNS)
 
 
+def hosted_model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests for the calls that a hosted model has yet to answer, read back from files."""
+    data, folder = Dataset(spark, data_dir), Workspace(spark).path("requests")
+    inputs = data.transcript_segments(), data.insight_history(), data.model_responses()
+    export_requests(spark, *inputs, folder, model_name="call-insight")
+    return read_requests(spark, folder)
+
+
 def window_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword model's findings for each window of a transcript, to follow a long call."""
     data = Dataset(spark, data_dir)
     model = KeywordModel.from_table(data.cue_words())
-    settings = TextSettings(max_transcript_chars=transcripts.WINDOW_CHARS)
-    answers = analyze_windows(data.transcript_segments(), model, settings)
+    answers = analyze_windows(data.transcript_segments(), model)
     return answers.select("file_name", "window_index", "n_lines", *INSIGHT_FIELDS)
 
 

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.values import week_start
-from callsight.operators.groups import top_per_group
+from callsight.operators.groups import Groups, per_group, top_per_group
 from callsight.operators.registry import agreed_metadata
+from callsight.sources.shared import checkpointed
+
+WORKLOAD_PERCENTS = list(range(10, 101, 10))
 
 
 def worklist(overview: DataFrame, registry: DataFrame) -> DataFrame:
@@ -33,6 +36,52 @@ def provider_queues(overview: DataFrame, registry: DataFrame, k: int = 5) -> Dat
     )
 
 
+def ranking_accuracy(overview: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How well voice, text and both together find the calls that reviews say needed a follow-up.
+
+    For each ``ranking`` and ``workload_pct``, that share of the reviewed calls with both results is
+    flagged from the top. ``auc`` is the chance that a needed call outscores an unneeded one, ties
+    counting half. It comes from the calls' mean ranks, so calls are never paired up.
+    """
+    scores = {
+        "audio": F.zeroifnull("distress"),
+        "text": F.col("resolved").eqNullSafe(False).cast("double"),
+        "combined": F.col("priority"),
+    }
+    rankings = F.explode(F.map_from_arrays(F.lit(list(scores)), F.array(*scores.values())))
+    reviewed = overview.where("has_audio AND has_text").join(reviews, "file_name")
+    needed = F.col("needed_follow_up")
+    calls = reviewed.where(needed.isNotNull()).select(
+        "file_name", needed, rankings.alias("ranking", "priority")
+    )
+
+    def in_order(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.running_total(rows, ["urgency", "file_name"], F.lit(1))
+
+    scored = checkpointed(calls.select("*", _urgency()))
+    ranked = checkpointed(per_group(scored, "ranking", in_order))
+    is_flagged = 100 * F.col("before") < F.col("total") * F.col("workload_pct")
+    n_flagged, n_found = F.count_if(is_flagged), F.count_if(is_flagged & needed)
+    workloads = (
+        ranked.withColumn("workload_pct", F.explode(F.lit(WORKLOAD_PERCENTS)))
+        .groupBy("ranking", "workload_pct")
+        .agg(
+            n_flagged.alias("n_flagged"),
+            n_found.alias("n_found"),
+            (n_found / n_flagged).alias("flag_precision"),
+            F.try_divide(n_found, F.count_if(needed)).alias("flag_recall"),
+        )
+    )
+    ties = ranked.groupBy("ranking", "urgency", "total").agg(
+        F.count_if(needed).alias("n_needed"),
+        (F.col("total") - (F.min("before") + F.max("before")) / 2).alias("rank_from_below"),
+    )
+    n_needed = F.sum("n_needed").cast("double")
+    wins = F.sum(F.col("n_needed") * F.col("rank_from_below")) - n_needed * (n_needed + 1) / 2
+    auc = F.try_divide(wins, n_needed * (F.max("total") - n_needed)).alias("auc")
+    return workloads.join(ties.groupBy("ranking").agg(auc), "ranking")
+
+
 def _urgency() -> Column:
     """Ascends as priority falls. Nine decimals keep the order of additions from breaking ties."""
     return (-F.round("priority", 9)).alias("urgency")

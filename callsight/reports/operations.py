@@ -9,30 +9,16 @@ from pyspark.sql import functions as F
 from callsight.functions.answers import INSIGHT_FIELDS, ParseRule, has_any
 from callsight.functions.text import tidy
 from callsight.functions.values import has_finite_times, share_within, speaker_role
-from callsight.operators.emotions import SEGMENT, pending_files
+from callsight.operators.accounts import file_accounts, pending_with_audio, with_markers
+from callsight.operators.emotions import SEGMENT
 from callsight.operators.insights import parse_responses
 from callsight.operators.joins import having_key
-from callsight.operators.segments import (
-    SILENT,
-    TOO_LONG,
-    TOO_QUIET,
-    TOO_SHORT,
-    VALID,
-    judge_segments,
-)
+from callsight.operators.segments import judge_segments
 from callsight.settings import DEFAULT_AUDIO, AudioSettings
 from callsight.sources.shared import checkpointed
 
 LENGTH_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-_VERDICT_COUNTS = {
-    "n_valid": VALID,
-    "n_too_short": TOO_SHORT,
-    "n_too_long": TOO_LONG,
-    "n_silent": SILENT,
-    "n_too_quiet": TOO_QUIET,
-}
-
 
 def audio_run_summary(
     segments: DataFrame,
@@ -44,40 +30,11 @@ def audio_run_summary(
 
     A file whose ``status`` is not ``written`` stays pending, and is tried again on every run.
     """
-    name = "audio_filename"
-    stored = recordings.select(F.col("file_name").alias(name), F.lit(True).alias("stored"))
-    files = checkpointed(pending_files(segments, emotions).join(stored, name, "left"))
-    with_audio = files.where("stored").select(name)
-
-    # An empty segment at time 0 lies within every decodable recording, so one such marker per file
-    # tells in the same pass over the audio which files can be decoded.
-    zero = F.lit(0.0)
-    markers = with_audio.withColumns({"start_sec": zero, "end_sec": zero, "marker": F.lit(True)})
-    tried = having_key(segments, name, with_audio).select(SEGMENT).unionByName(markers, True)
-    reason = F.when(F.col("marker").isNull(), F.col("reason"))
-    verdicts = (
-        judge_segments(tried, recordings, settings)
-        .groupBy(name)
-        .agg(
-            F.count(reason).alias("n_in_bounds"),
-            *[F.count_if(reason == verdict).alias(n) for n, verdict in _VERDICT_COUNTS.items()],
-        )
-    )
-    in_bounds = F.col("n_in_bounds")
-    status = (
-        F.when(F.col("stored").isNull(), "no audio")
-        .when(in_bounds.isNull(), "undecodable")
-        .when(F.col("n_valid") == 0, "no valid segment")
-        .otherwise("written")
-    )
-    return files.join(verdicts, name, "left").select(
-        name,
-        status.alias("status"),
-        "n_segments",
-        *[F.zeroifnull(count).alias(count) for count in _VERDICT_COUNTS],
-        F.zeroifnull(F.col("n_segments") - in_bounds).alias("n_out_of_bounds"),
-        F.when(F.col("n_valid") > 0, in_bounds).otherwise(0).alias("n_written"),
-    )
+    files = checkpointed(pending_with_audio(segments, recordings, emotions))
+    with_audio = files.where("n_stored > 0")
+    tried = having_key(segments, "audio_filename", with_audio).select(SEGMENT)
+    judged = judge_segments(with_markers(tried, with_audio), recordings, settings)
+    return file_accounts(files, judged)
 
 
 def response_failures(responses: DataFrame) -> DataFrame:

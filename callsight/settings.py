@@ -44,19 +44,17 @@ class TextSettings:
     """How calls are put to the text model and how its answers are read.
 
     ``max_text`` cuts each segment's text; by default nothing is cut. ``concurrency`` is the number
-    of prompts that one task has in flight, which is worth raising for a hosted model. A call of
-    more than ``max_transcript_chars`` is read in parts, so set that to fit the model's context.
+    of prompts that one task has in flight, which is worth raising for a hosted model.
     """
 
     instruction: str = INSTRUCTION
     max_text: int | None = None
     parse_rule: ParseRule = ParseRule.TOLERANT
     concurrency: int = 1
-    max_transcript_chars: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if self.concurrency <= 0 or self.max_transcript_chars <= 0:
-            raise ValueError("concurrency and max_transcript_chars must be positive")
+        if self.concurrency <= 0:
+            raise ValueError("concurrency must be positive")
 
 
 DEFAULT_AUDIO = AudioSettings()

@@ -11,17 +11,18 @@ from pyspark.errors import PythonException
 from callsight import schemas
 from callsight.models.acoustic import LinearEmotionModel, OnnxEmotionModel
 from callsight.models.loading import ModelUnavailable
-from callsight.operators import files
+from callsight.operators import files, joins, spans as span_operators
 from callsight.operators.probes import SAMPLES
+from callsight.operators.recordings import cut_blocks
 from callsight.operators.spans import probe_spans, with_span
 from callsight.plans import emotion_upkeep
 from callsight.plans.audio_job import run_audio_job
 from callsight.plans.intake import ingest_audio
 from callsight.session import session_settings
 from callsight.settings import DEFAULT_AUDIO
-from callsight.sources.audio_folder import read_audio_folder
+from callsight.sources.audio_folder import OVERLOOKED, read_audio_folder
 from callsight.sources.codecs import decode_any
-from callsight.sources.inputs import Dataset
+from callsight.sources.inputs import Dataset, LayoutError
 from tests import sound
 from tests.support import assert_rows, dying_at_first, frame
 
@@ -51,9 +52,10 @@ def target(workspace):
     return workspace.table("emotions")
 
 
-@pytest.fixture(params=[files.MAX_LISTED_NAMES, 1], ids=["listed", "sketched"])
+@pytest.fixture(params=[files.MAX_LISTED_NAMES, 1], ids=["listed", "joined"])
 def few_or_many_files(request, monkeypatch):
     monkeypatch.setattr(files, "MAX_LISTED_NAMES", request.param)
+    monkeypatch.setattr(files, "MAX_LISTED_RECORDINGS", request.param)
 
 
 def results(target):
@@ -73,6 +75,8 @@ def test_usable_files_are_appended_once(spark, workspace, segments, folder, targ
     assert datetime.fromisoformat(target.read().first().processing_timestamp)
     assert (first.files_pending, first.files_done, first.rows_written) == (7, 5, 6)
     assert (second.files_pending, second.files_done, second.rows_written) == (4, 2, 0)
+    assert first.files == {"no audio": 2, "undecodable": 1, "no valid segment": 1, "written": 3}
+    assert +first.segments == {"Valid": 3, "Silent segment": 1, "Too short": 4, "Out of bounds": 4}
 
 
 @pytest.mark.usefixtures("few_or_many_files")
@@ -102,6 +106,65 @@ def test_the_content_of_done_files_is_not_read(spark, segments, folder, target):
         assert run_audio_job(spark, segments, folder, target.name, ALWAYS_CALM).rows_written == 4
 
 
+@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["small", "large"])
+def test_among_many_pending_files_no_done_one_is_decoded(spark, target, monkeypatch, max_bytes):
+    def decode(content):
+        assert content != b"done"
+        return decode_any(content)
+
+    monkeypatch.setattr(files, "MAX_LISTED_RECORDINGS", files.MAX_LISTED_NAMES)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    names = spark.range(1_400).selectExpr("string(id) AS audio_filename", "id % 2 = 0 AS done")
+    target.append(names.where("done").select("audio_filename"))
+    audio = names.selectExpr("audio_filename file_name", "binary(if(done, 'done', '')) audio_bytes")
+    segments = names.selectExpr("audio_filename", "0 AS start", "1 AS end")
+    settings = replace(DEFAULT_AUDIO, decode=decode)
+    run = run_audio_job(spark, segments, audio, target.name, ALWAYS_CALM, settings=settings)
+    assert +run.files == {"undecodable": 700}
+
+
+def test_one_segment_of_a_long_recording_moves_one_block(spark, monkeypatch):
+    cuts = []
+
+    def recorded_cut(*arguments):
+        cuts.append(cut_blocks(*arguments))
+        return cuts[-1]
+
+    monkeypatch.setattr(span_operators, "cut_blocks", recorded_cut)
+    audio = [{"file_name": "a", "audio_bytes": sound.wav(sound.noise(200, 8000), 8000)}]
+    spans = with_span(frame(spark, schemas.SEGMENTS, [("a", "LEFT", "", 119.0, 121.0)]))
+    recordings = frame(spark, schemas.RECORDINGS, audio)
+    assert probe_spans(spans, recordings, SAMPLES, DEFAULT_AUDIO).count() == 1
+    assert_rows(cuts[0].select("block_index"), [(3,)])
+
+
+@pytest.mark.parametrize("broken", [lambda clip: 1 / 0, lambda clip: [np.nan]])
+def test_a_model_that_scores_nothing_changes_nothing(spark, segments, folder, target, broken):
+    target.append(frame(spark, schemas.EMOTIONS, [("old",)]))
+    with pytest.raises(ModelUnavailable, match="scores nothing"):
+        run_audio_job(spark, segments, folder, target.name, broken, clear=True)
+    assert_rows(results(target), [("old", None, None, None)])
+
+
+def test_a_table_with_start_and_end_keeps_its_layout_and_segments(spark, segments, folder, target):
+    stored = [("old", "LEFT", "yes", float(start), start + 1.0) for start in (0, 1, 2, 2)]
+    renames = {"start_sec": "start", "end_sec": "end"}
+    inherited = frame(spark, schemas.EMOTIONS, stored).withColumnsRenamed(renames)
+    target.append(inherited)
+    run_audio_job(spark, segments, folder, target.name, ALWAYS_CALM)
+    emotion_upkeep.deduplicate_emotions(spark, target.name)
+    assert target.read().schema == inherited.schema
+    times = [(0.0, 1.0), (1.0, 2.0), (2.0, 3.0), *[(0.0, 2.0), (2.0, 2.5)] * len(NAMES)]
+    assert_rows(target.read().select("start", "end"), times)
+
+
+def test_a_table_with_two_names_for_a_time_is_refused_untouched(spark, target):
+    target.append(spark.sql("SELECT 1.0F AS start, float(null) AS start_sec"))
+    with pytest.raises(LayoutError, match="both start_sec and start"):
+        emotion_upkeep.deduplicate_emotions(spark, target.name)
+    assert_rows(target.read(), [(1.0, None)])
+
+
 def test_a_model_that_cannot_load_fails_the_job_and_clears_nothing(spark, segments, folder, target):
     target.append(frame(spark, schemas.EMOTIONS, [("old",)]))
     model = OnnxEmotionModel(f"{folder}/absent.onnx")
@@ -188,13 +251,15 @@ def test_each_speaker_gets_the_exact_samples_of_their_channel(spark):
 
 def test_ingest_catalogues_and_quarantines(spark, workspace, folder):
     catalogue, quarantine = workspace.table("catalogue"), workspace.table("quarantine")
+    Path(folder, "_x.wav").write_bytes(sound.wav(sound.noise(1)))
     ingest_audio(spark, folder, catalogue.name, quarantine.name)
     assert_rows(
         catalogue.read(),
         [(name, "ok", 8000, 2, 24000, 3.0) for name in NAMES]
         + [("silent", "ok", 16000, 1, 48000, 3.0), ("mu-law", "undecodable", *[None] * 4)],
     )
-    assert_rows(quarantine.read(), [("mu-law", "format tag 7 with 8 bits per sample")])
+    reasons = [("mu-law", "format tag 7 with 8 bits per sample"), ("_x.wav", OVERLOOKED)]
+    assert_rows(quarantine.read(), reasons)
 
 
 @pytest.mark.parametrize(

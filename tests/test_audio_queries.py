@@ -11,12 +11,14 @@ import pytest
 
 from callsight import schemas
 from callsight.queries import audio, emotion_jobs, insight_jobs, streams
+from callsight.queries.audio_sql import EMOTION_DEDUPLICATE
 from callsight.queries.insight_jobs_sql import AGREED_METADATA, CALL_INSIGHT_INCREMENTAL
 from callsight.queries.reports_sql import CALL_OVERVIEW
 from tests import sound
 from tests.support import assert_rows, assert_same_table, duckdb_over, table_rows
 
 VERDICTS = ["Valid", "Too short", "Too long", "Silent segment", "Signal too quiet"]
+STATUSES = ["no audio", "undecodable", "no valid segment", "written"]
 
 segment_key = itemgetter("audio_filename", "speaker", "start_sec", "end_sec")
 
@@ -123,17 +125,26 @@ def test_quality_gate(spark, data):
     assert_rows(audio.segment_quality_gate(spark, data.folder), expected)
 
 
-def test_channel_check(spark, data):
-    leads = defaultdict(dict)
-    for (name, speaker, start, end), channel, own in data.slices:
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (audio.speaker_channel_check, "audio_files"),
+        (audio.branch_channel_check, "branch_audio_files"),
+    ],
+)
+def test_channel_check(spark, data, query, table):
+    signals, leads = sound.signals(table_rows(data.folder, table)), defaultdict(dict)
+    for segment in data.segments:
+        name, speaker, start, end = segment_key(segment)
+        channel, own = sound.cut(segment, signals) or (None, [])
         is_party = (speaker or "").upper() in ("LEFT", "RIGHT")
-        if is_party and len(data.signals[name]) == 2 and 16000 <= len(own) <= 120000:
+        if is_party and len(own) and len(signals[name]) == 2:
             first, stop = math.trunc(start * sound.RATE), math.trunc(end * sound.RATE)
-            other = data.signals[name][1 - channel][first:stop]
+            other = signals[name][1 - channel][first:stop]
             leads[name][channel, first, stop] = np.sign(sound.rms(own) - sound.rms(other))
     counts = {name: Counter(signs.values()) for name, signs in leads.items()}
     expected = [(name, n.total(), n[1], n[-1], n[-1] > n[1]) for name, n in counts.items()]
-    assert_rows(audio.speaker_channel_check(spark, data.folder), expected)
+    assert_rows(query(spark, data.folder), expected)
 
 
 def test_model_scores(spark, data):
@@ -160,7 +171,7 @@ def test_long_segments(spark, data):
     assert_rows(audio.long_segment_emotions(spark, data.folder), expected)
 
 
-def test_run_summary(spark, data):
+def run_summary(data):
     stored = {file["file_name"] for file in data.files}
     expected = []
     for name, segments in by_file(data.pending).items():
@@ -172,7 +183,11 @@ def test_run_summary(spark, data):
         counts = Counter(map(sound.reason, clips))
         status, written = ("written", len(clips)) if counts["Valid"] else ("no valid segment", 0)
         expected.append((name, status, n, *[counts[v] for v in VERDICTS], n - len(clips), written))
-    assert_rows(audio.audio_run_summary(spark, data.folder), expected)
+    return expected
+
+
+def test_run_summary(spark, data):
+    assert_rows(audio.audio_run_summary(spark, data.folder), run_summary(data))
 
 
 @pytest.mark.parametrize("query", [emotion_jobs.audio_emotion_job, streams.stream_audio_emotion])
@@ -227,7 +242,17 @@ def test_late_segments(spark, data):
     assert_rows(emotion_jobs.emotion_late_segments(spark, data.folder), expected)
 
 
-def test_follow_up_job(spark, data):
+def test_takeover(spark, data):
+    duck = duckdb_over(data.folder)
+    layout = duck.table("emotion_history").limit(0).to_arrow_table().schema
+    found = emotion_jobs.emotion_table_takeover(spark, data.folder).toArrow()
+    now = max(filter(None, found["processing_timestamp"].to_pylist()))
+    appended = as_dicts([(*row, now) for row in data.appended])
+    duck.register("emotion_history", pa.Table.from_pylist(data.history + appended, layout))
+    assert_same_table(found, duck.sql(EMOTION_DEDUPLICATE).to_arrow_table())
+
+
+def expected_worklist(data):
     duck = duckdb_over(data.folder)
     layout = duck.table("emotion_history").limit(0).to_arrow_table().schema
     insights = duck.sql(f"FROM insight_history UNION ALL BY NAME ({CALL_INSIGHT_INCREMENTAL})")
@@ -237,5 +262,23 @@ def test_follow_up_job(spark, data):
     worklist = duck.sql(
         f"FROM ({CALL_OVERVIEW}) LEFT JOIN ({AGREED_METADATA}) USING (file_name) WHERE priority > 0"
     )
+    return worklist.to_arrow_table()
+
+
+def test_follow_up_job(spark, data):
     found = insight_jobs.follow_up_job(spark, data.folder)
-    assert_same_table(found.toArrow(), worklist.to_arrow_table())
+    assert_same_table(found.toArrow(), expected_worklist(data))
+
+
+def test_the_ledger_of_three_starts_counts_all_work_once(spark, data):
+    files = run_summary(data)
+    statuses = Counter(status for _, status, *_ in files)
+    n_segments = np.sum([counts for _, _, _, *counts in files], axis=0)
+    outcomes = [*VERDICTS, "Out of bounds", "appended"]
+    expected = [
+        *[("file", status, statuses[status]) for status in STATUSES],
+        *[("segment", outcome, n) for outcome, n in zip(outcomes, n_segments, strict=True)],
+        ("call", "appended", len(duckdb_over(data.folder).sql(CALL_INSIGHT_INCREMENTAL).df())),
+        ("call", "listed", len(expected_worklist(data))),
+    ]
+    assert_rows(insight_jobs.follow_up_run_ledger(spark, data.folder), expected)

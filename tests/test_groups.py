@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from callsight.operators import joins
 from callsight.operators.files import FileSet
 from callsight.operators.groups import (
     SplitGroups,
@@ -94,13 +95,12 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert n_tasks > 4
 
 
-def test_the_membership_filter_keeps_all_members_and_few_others(spark):
+@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["small", "large"])
+def test_many_names_select_all_their_rows_and_no_other(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     rows = spark.range(200_000).withColumn("name", F.md5(F.col("id").cast("string")))
     members = FileSet(rows.where("id < 50000").select("name"))
-    kept = rows.where(members.may_hold("name"))
-    assert kept.where("id < 50000").count() == 50_000
-    assert kept.count() < 50_500
-    assert members.select(rows, "name").count() == 50_000
+    assert_rows(members.select(rows, "name").agg(F.count("*"), F.max("id")), [(50_000, 49_999)])
 
 
 def test_a_long_chain_of_edits_is_one_group(spark):

@@ -1,5 +1,6 @@
 """How the text job and the upkeep of its table behave. All calls and answers here are made up."""
 
+import json
 from datetime import date, datetime
 from functools import partial
 
@@ -14,9 +15,11 @@ from callsight.models.text import ExpressionModel
 from callsight.plans import insight_upkeep
 from callsight.plans.insight_job import merge_registry, run_insight_job
 from callsight.plans.intake import validate_segments
+from callsight.queries.insight_jobs_sql import UNANSWERED_PROMPTS
+from callsight.queries.text import hosted_model_requests
 from callsight.settings import TextSettings
 from callsight.sources.inputs import Dataset, LayoutError
-from tests.support import assert_rows, dying_at_first, frame
+from tests.support import assert_rows, duckdb_over, dying_at_first, files_of, frame
 
 MODEL = KeywordModel({"refill": ("topic", "refill"), "copay": ("billing", "true")})
 MONDAY, TUESDAY = datetime(2025, 1, 6, 9), datetime(2025, 1, 7, 9)
@@ -108,6 +111,42 @@ def test_an_unavailable_model_fails_the_job_and_marks_nothing_done(run, target):
     assert target.read().isEmpty()
 
 
+@pytest.mark.parametrize("broken", [lambda prompt: 1 / 0, lambda prompt: '{"Call Topic": "t"}'])
+def test_a_model_that_answers_nothing_changes_nothing(spark, run, target, broken):
+    target.append(frame(spark, schemas.INSIGHTS, [{"file_name": "a", "call_topic": "old"}]))
+    with pytest.raises(ModelUnavailable, match="answers nothing"):
+        run(broken, clear=True)
+    assert_rows(topics(target), [("a", "old")])
+
+
+def test_a_save_of_one_refused_prompt_does_not_stop_the_run(workspace, run, target):
+    def model(prompt):
+        assert "copay" not in prompt
+        return '{"call_topic": "t"}'
+
+    assert run(model, files_per_save=1, max_saves=2) == 2
+    assert run(model, files_per_save=1) == 1
+    assert_rows(topics(target), [("a", "t"), ("b", None), ("c", "t")])
+    before = files_of(workspace)
+    assert run(model) == 0
+    assert files_of(workspace) == before
+
+
+@pytest.mark.parametrize("folder", ["rough_dir", "empty_dir"])
+def test_unanswered_calls_are_exported_with_prompt_and_keys(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    found = hosted_model_requests(spark, folder).collect()
+    assert_rows([row[:2] for row in found], duckdb_over(folder).sql(UNANSWERED_PROMPTS).fetchall())
+    sentiments = "overall_sentiment,provider_sentiment,patient_sentiment"
+    keys = f"{sentiments},call_topic,issue_resolved,billing"
+    for name, prompt, required_keys, line in found:
+        sent = json.loads(line)
+        schema = sent["body"]["response_format"]["json_schema"]["schema"]
+        assert (sent["custom_id"], sent["body"]["messages"][0]["content"]) == (name, prompt)
+        assert required_keys == ",".join(schema["properties"]) == keys
+        assert "one or two keywords" in schema["properties"]["call_topic"]["description"]
+
+
 def test_lost_workers_neither_lose_nor_double_calls(run, target):
     assert run(dying_at_first(lambda prompt: '{"call_topic": "t"}')) == 3
     assert_rows(topics(target), [(name, "t") for name in "abc"])

@@ -2,9 +2,12 @@
 
 import io
 import json
+import os
 import sys
 import urllib.error
 import urllib.request
+import uuid
+from dataclasses import replace
 from math import inf, nan
 from unittest.mock import MagicMock
 
@@ -15,10 +18,12 @@ from callsight import schemas
 from callsight.functions.answers import ParseRule
 from callsight.functions.emotion import decoded_emotion, probabilities
 from callsight.functions.text import AFTER_TRANSCRIPT, BEFORE_TRANSCRIPT, INSTRUCTION
+from callsight.functions.answers import ANSWER_KEYS
 from callsight.models.acoustic import OnnxEmotionModel, TransformersEmotionModel
 from callsight.models.chat import ChatEndpointModel, bearer_token
 from callsight.models.keywords import KeywordModel
 from callsight.models.loading import ModelUnavailable
+from callsight.operators.asking import ask
 from callsight.operators.insights import parse_answers
 from callsight.operators.segments import score_segments
 from tests import sound
@@ -113,6 +118,24 @@ def test_a_busy_endpoint_is_tried_again(endpoint):
     assert requests[-1].get_header("Authorization") == "Bearer made-up"
 
 
+@pytest.mark.parametrize("structured_output", [True, False])
+def test_an_endpoint_is_told_the_keys_that_are_parsed(endpoint, structured_output):
+    model, requests = endpoint(200)
+    replace(model, structured_output=structured_output)("a prompt")
+    assert all(key.encode() in requests[0].data for key in ANSWER_KEYS.values())
+
+
+def test_a_model_is_loaded_once_per_python_worker(spark):
+    class Stamped:
+        def load(self):
+            stamp = f"{os.getpid()} {uuid.uuid4()}"
+            return lambda prompt: stamp
+
+    prompted, model = spark.range(0, 32, 1, 32).selectExpr("string(id) AS prompt"), Stamped()
+    stamps = {row.raw_llm_response for _ in range(2) for row in ask(prompted, model).collect()}
+    assert len(stamps) == len({stamp.split()[0] for stamp in stamps}) < 64
+
+
 @pytest.mark.parametrize(
     ("statuses", "error"),
     [([413], urllib.error.HTTPError), ([401], ModelUnavailable), ([503] * 3, ModelUnavailable)],

@@ -1,26 +1,26 @@
-"""Calls that are too long for one prompt are still read whole. The calls here are made up."""
+"""A call of any size gets one answer, from its whole transcript. The calls here are made up."""
 
-import json
+import re
 
 import pytest
 
-from callsight import schemas
 from callsight.functions.text import AFTER_TRANSCRIPT, BEFORE_TRANSCRIPT
 from callsight.models.keywords import KeywordModel
 from callsight.operators.asking import analyze_calls
+from callsight.operators.groups import HOT_KEY_ROWS_SETTING
 from callsight.plans.insight_job import ANSWER_COLUMNS
 from callsight.queries.text_sql import CALL_TRANSCRIPTS, KEYWORD_MODEL_ANSWERS
-from callsight.settings import TextSettings
-from callsight.sources.inputs import Dataset
-from tests.support import assert_rows, assert_same_table, duckdb_over, frame
+from callsight.session import session_settings
+from callsight.sources.inputs import Dataset, read_segments
+from tests.support import assert_rows, assert_same_table, duckdb_over
 
 
-@pytest.mark.parametrize("limit", [1, 500, 20_000], ids=["all calls", "many calls", "few calls"])
+@pytest.mark.parametrize("limit", ["0", "10", "300"], ids=["all calls", "many calls", "few calls"])
 def test_counted_votes_give_the_answer_that_a_prompt_would(spark, rough_dir, limit):
     data = Dataset(spark, rough_dir)
     model = KeywordModel.from_table(data.cue_words())
-    settings = TextSettings(max_transcript_chars=limit)
-    found = analyze_calls(data.transcript_segments(), model, settings)
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: limit}):
+        found = analyze_calls(data.transcript_segments(), model)
     expected = duckdb_over(rough_dir).sql(
         f"""SELECT answers.*, n_lines FROM ({KEYWORD_MODEL_ANSWERS}) answers
         JOIN ({CALL_TRANSCRIPTS}) ON audio_filename IS NOT DISTINCT FROM file_name"""
@@ -28,33 +28,24 @@ def test_counted_votes_give_the_answer_that_a_prompt_would(spark, rough_dir, lim
     assert_same_table(found.select(*ANSWER_COLUMNS, "n_lines").toArrow(), expected.to_arrow_table())
 
 
-def test_other_models_are_asked_window_by_window(spark):
-    def reads_one_line(prompt):
+def test_nine_million_characters_are_one_prompt_and_the_answer_is_the_models_own(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    def model(prompt):
+        asked.add(1)
         transcript = prompt.partition(BEFORE_TRANSCRIPT)[2].removesuffix(AFTER_TRANSCRIPT)
-        _, topic, resolved, billing = transcript.split() or [None, "silence", None, None]
-        return json.dumps({"call_topic": topic, "issue_resolved": resolved, "billing": billing})
-
-    said = {
-        "long": ["refill yes no", "labs No Yes", "refill unclear no", None, "portal unclear no"],
-        "failing": ["refill yes no", "garbled"],
-        "mute": [None] * 30,
-        None: ["a b c", "a b c"],
-    }
-    rows = [
-        (call, "LEFT", text, float(second))
-        for call, texts in said.items()
-        for second, text in enumerate(texts)
-    ]
-    segments, settings = frame(spark, schemas.SEGMENTS, rows), TextSettings(max_transcript_chars=10)
-    found = analyze_calls(segments, reads_one_line, settings).selectExpr(
-        "file_name", "n_lines", "call_topic", "issue_resolved", "billing_mentioned", "isnull(error)"
-    )
-    assert_rows(
-        found,
-        [
-            ("long", 4, "refill", "No", "Yes", True),
-            ("failing", 2, None, None, None, False),
-            ("mute", 0, "silence", None, None, True),
-            (None, 2, "a", "b", "c", True),
-        ],
-    )
+        in_order = transcript == "\n".join(f"LEFT: {n:054d}" for n in range(150_000))
+        return f'Well: {{"call_topic": "{in_order}"}}'
+
+    said = "'a' AS audio_filename", "'LEFT' AS speaker", "lpad(id, 54, '0') AS text"
+    segments = read_segments(spark, spark.range(150_000).selectExpr(*said, "id start", "id end"))
+    found = analyze_calls(segments, model).select("n_lines", "call_topic", "raw_llm_response")
+    assert_rows(found, [(150_000, "True", 'Well: {"call_topic": "True"}')])
+    assert asked.value == 1
+
+
+@pytest.mark.usefixtures("small_calls_are_hot")
+@pytest.mark.parametrize("model", [KeywordModel({"a": ("topic", "a")}), str], ids=["votes", "any"])
+def test_the_text_is_scanned_twice_at_most_when_calls_are_hot(spark, tiny_dir, capsys, model):
+    analyze_calls(Dataset(spark, tiny_dir).transcript_segments(), model).explain()
+    assert len(re.findall("ReadSchema: .*text:string", capsys.readouterr().out)) == 2

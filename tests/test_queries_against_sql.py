@@ -49,6 +49,7 @@ SQL_OF = {
     reports.call_findings: reports_sql.CALL_FINDINGS,
     reports.call_overview: reports_sql.CALL_OVERVIEW,
     reports.follow_up_top: reports_sql.FOLLOW_UP_TOP,
+    reports.follow_up_accuracy: reports_sql.FOLLOW_UP_ACCURACY,
     reports.provider_follow_up_queue: reports_sql.PROVIDER_FOLLOW_UP_QUEUE,
     reports.provider_scorecard: reports_sql.PROVIDER_SCORECARD,
     reports.daily_sentiment_trend: reports_sql.DAILY_SENTIMENT_TREND,
@@ -87,6 +88,7 @@ ORDERED_WITHIN_CALLS = [
     reports.distress_episodes,
     reports.patient_emotion_shift,
     reports.call_talk_time,
+    reports.follow_up_accuracy,
     streams.stream_follow_up_alerts,
 ]
 
