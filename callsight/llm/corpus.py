@@ -51,7 +51,8 @@ def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with session_settings(rows.sparkSession, cleanup):
-        return checkpointed(rows)
+        # Spark reads that setting when a DataFrame is made, not when it runs.
+        return checkpointed(rows.select("*"))
 
 
 def sized(findings: DataFrame) -> DataFrame:
