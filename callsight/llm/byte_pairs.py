@@ -7,6 +7,8 @@ token position, and a recursive query merges pairs until none is left. Nothing i
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import duckdb
 import numpy as np
@@ -100,15 +102,20 @@ GROUP BY line
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A vocabulary as tables: each token's bytes, and each pair of tokens that spells another."""
+    """A vocabulary as tables: each token's bytes, and each pair of tokens that spells another.
+
+    ``neighbours[a, b]`` tells whether any token has byte ``a`` before byte ``b``. No merge crosses
+    any other pair of bytes, so words are cut there, which shortens most of the very long ones.
+    """
 
     vocabulary: pa.Table
     merges: pa.Table
     byte_tokens: np.ndarray
+    neighbours: np.ndarray
     pattern: str
 
     @classmethod
-    def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Self:
         """``ranks`` come from byte-pair training and hold all 256 single bytes."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
@@ -120,10 +127,14 @@ class BytePairCodec:
         ]
         columns = np.array(splits, np.int32).reshape(-1, 3).T
         ids = pa.array(ranks.values(), pa.int32())
+        neighbours = np.zeros((256, 256), bool)
+        for pair in {pair for token in ranks for pair in pairwise(token)}:
+            neighbours[pair] = True
         return cls(
             pa.table({"token": ids, "digits": [token.hex() for token in ranks]}),
             pa.table(list(columns), ["token", "following", "rank"]),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            neighbours,
             pattern,
         )
 
@@ -132,7 +143,7 @@ class _Session:
     """One task's in-process database, with the codec's tables loaded."""
 
     def __init__(self, codec: BytePairCodec):
-        self._byte_tokens = codec.byte_tokens
+        self._codec = codec
         self._split = regex.compile(codec.pattern).findall
         self._tokens_of = WordMemo(self._encode_words)
         self._db = duckdb.connect(config={"threads": 1})
@@ -149,10 +160,13 @@ class _Session:
         return as_lists(tokens.flatten(), list_offsets(tokens)[first_words])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        data, offsets = bytes_of(words)
+        data, word_offsets = bytes_of(words)
+        apart = np.concatenate([[True], ~self._codec.neighbours[data[:-1], data[1:]], [True]])
+        apart[word_offsets] = True
+        offsets = np.flatnonzero(apart[: len(data) + 1])
         sizes = np.diff(offsets)
-        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        token = self._byte_tokens[data]
+        word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        token = self._codec.byte_tokens[data]
         following = np.roll(token, -1)
         following[offsets[1:] - 1] = -1
         position = (np.arange(len(data)) - offsets[word]).astype(np.int32)
@@ -165,8 +179,9 @@ class _Session:
             rest = self._query(_MERGE_EVERYWHERE, letters=letters.filter(long))
             merged = pa.concat_tables([merged, rest])
         word, position, token = (column.to_numpy() for column in merged.columns)
-        order = np.argsort(offsets[word] + position)
-        return as_lists(token[order], offsets_of(np.bincount(word, minlength=len(words))))
+        starts = offsets[word] + position
+        order = np.argsort(starts)
+        return as_lists(token[order], np.searchsorted(starts[order], word_offsets))
 
     def decode(self, lines: pa.ListArray) -> pa.Array:
         decoded: list[bytes | None] = [b""] * len(lines)

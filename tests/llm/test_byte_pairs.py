@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import pytest
 import tiktoken
@@ -19,7 +20,7 @@ def codec(ranks):
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: known.encode_ordinary(text or "")
 
 
@@ -41,9 +42,10 @@ def test_odd_rows_long_words_and_ties_between_pairs(spark, codec, expected_ids):
     texts = [
         "<|endoftext|> isn't special",
         "b" + "a" * 50_001,
+        "".join(draw.choices(string.ascii_lowercase, k=200_000)),
         " " * 999 + "x",
         *("a" * length for length in (2, 3, 5, 127, 128, 129, 130)),
-        *("".join(draw.choices(letters, k=600)) for letters in ("ab", "acgt", "=-*", "0123", "日本語")),
+        *("".join(draw.choices(few, k=600)) for few in ("ab", "acgt", "=-*", "0123", "日本語")),
         *("".join(draw.choices(mixture, k=80)) for _ in range(100)),
     ]
     rows = [*enumerate(texts), *ODD_ROWS]
