@@ -3,7 +3,7 @@
 A sentence is as toxic as its worst word (a multiple-instance SVM, Andrews et al.): every word of a
 clean sentence must fall on the clean side, and one word of a toxic sentence on the other. Inserted
 punctuation and spaced-out letters are undone beforehand, and the subsequence kernel tolerates
-inserted, doubled and missing letters. A document's score rests on its worst words alone, so no
+inserted, doubled and missing letters. A document's score rests on its two worst words alone, so no
 amount of clean text dilutes it.
 """
 
@@ -25,7 +25,6 @@ from callsight.llm.subsequences import MAX_LETTERS, KernelMachine, Landmarks
 from callsight.operators.joins import lookup
 
 MAX_TRAINING_DOCUMENTS = 8_000
-_WORST_WORDS = 2
 _SLICE_BYTES = 4 * 2**20
 
 
@@ -46,10 +45,11 @@ DEFAULT_SETTINGS = SvmSettings()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the logistic curve from a text's mean worst margin to a probability."""
+    """The machine, and the logistic curve from a text's two highest margins to a probability."""
 
     machine: KernelMachine
-    slope: float = 4.0
+    worst_slope: float = 4.0
+    second_slope: float = 0.0
     intercept: float = 0.0
 
 
@@ -75,8 +75,8 @@ def fit_toxicity(
     marked = F.arrays_overlap("words", F.split(F.lit(" ".join(marking)), " "))
     machine = _fit_machine(sentences.where((F.col("label") == 0) | marked), settings)
 
-    rejoined = documents.select(F.col("label").alias("doc_id"), F.concat_ws(" ", "words").alias("text"))
-    scored = _margins(texts(rejoined), machine).select("doc_id", "margin").toArrow()
+    rejoined = documents.select("label", F.concat_ws(" ", "words").alias("text"))
+    scored = _with_margins(rejoined, machine).select("label", "worst", "second").toArrow()
     return ToxicityModel(machine, *_fit_curve(*(column.to_numpy() for column in scored.columns)))
 
 
@@ -94,8 +94,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     parts. Null ids and repeated rows are scored like any other row, and an empty table gives an
     empty result.
     """
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("margin")))
-    return _margins(texts(docs), model.machine).select(
+    margins = model.worst_slope * F.col("worst") + model.second_slope * F.col("second")
+    score = 1 / (1 + F.exp(-model.intercept - margins))
+    return _with_margins(texts(docs), model.machine).select(
         "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "worst_word"
     )
 
@@ -182,7 +183,9 @@ def _hardest(vocabulary: DataFrame, machine: KernelMachine, max_words: int) -> d
     return {row.word: row.n_clean for row in worst}
 
 
-def _fit_words(toxic: dict[str, int], clean: dict[str, int], settings: SvmSettings) -> KernelMachine:
+def _fit_words(
+    toxic: dict[str, int], clean: dict[str, int], settings: SvmSettings
+) -> KernelMachine:
     """Both kinds of words come most important first, and the first become the landmarks."""
     landmarks = [*list(toxic)[: settings.n_landmarks // 2], *clean][: settings.n_landmarks]
     examples = [(word, -1, 1 + math.log(count)) for word, count in clean.items()]
@@ -212,33 +215,39 @@ def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
     return pa.array(np.maximum.reduceat(machine.margins(parts), offsets_of(n_parts)[:-1]))
 
 
-def _margins(rows: DataFrame, machine: KernelMachine) -> DataFrame:
-    """Each text's worst word, and the mean ``margin`` of its worst two, at least -1 each."""
+def _with_margins(rows: DataFrame, machine: KernelMachine) -> DataFrame:
+    """In place of ``text``, its ``worst_word`` and its words' ``worst`` and ``second`` margin.
+
+    Margins count from -1, the edge of the clean side, which also stands in for a missing word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins_of = WordMemo(lambda words: _word_margins(machine, words))
         for batch in slices(batches, _SLICE_BYTES):
             words = plain_words(batch["text"])
             margins = np.maximum(margins_of(words.flatten()).to_numpy(), -1)
-            means, worst = np.full(len(batch), -1.0), np.full(len(batch), -1)
+            (worst, second), at = np.full((2, len(batch)), -1.0), np.full(len(batch), -1)
             for text, (low, high) in enumerate(pairwise(list_offsets(words).tolist())):
-                if count := min(high - low, _WORST_WORDS):
-                    own = margins[low:high]
-                    worst[text] = low + own.argmax()
-                    means[text] = np.partition(own, -count)[-count:].sum() / count
-            named = words.flatten().take(pa.array(worst, mask=worst < 0))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "margin": means, "worst_word": named})
+                if high > low:
+                    at[text] = low + margins[low:high].argmax()
+                    worst[text], margins[at[text]] = margins[at[text]], -1
+                    second[text] = margins[low:high].max()
+            others = {name: batch[name] for name in batch.column_names if name != "text"}
+            named = words.flatten().take(pa.array(at, mask=at < 0))
+            yield pa.record_batch(others | {"worst_word": named, "worst": worst, "second": second})
 
-    return rows.mapInArrow(run, "doc_id long, margin double, worst_word string")
+    added = "worst_word string, worst double, second double"
+    return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, {added}")
 
 
-def _fit_curve(labels: np.ndarray, margins: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose softened targets keep both finite."""
+def _fit_curve(labels: np.ndarray, *margins: np.ndarray) -> list[float]:
+    """The slopes and the intercept by Platt scaling, whose softened targets keep them finite."""
     n_toxic = labels.sum()
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
-    points, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    bound = np.linalg.inv(points.T @ points / 4 + 1e-6 * np.eye(2))
+    points = np.column_stack([*margins, np.ones(len(labels))])
+    curve = np.zeros(points.shape[1])
+    safe_step = np.linalg.inv(points.T @ points / 4 + 1e-3 * np.eye(len(curve)))
     for _ in range(1000):
         chances = (1 + np.tanh(points @ curve / 2)) / 2
-        curve += bound @ ((targets - chances) @ points)
-    return tuple(curve.tolist())
+        curve += safe_step @ ((targets - chances) @ points)
+    return curve.tolist()

@@ -76,7 +76,8 @@ def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     rows = [row for row in ODD_ROWS if row[0] != 9005]
     long = "you are a worthy student. " * 40_000 + "Moron, moron!"
     found = score_toxicity(documents(spark, [*rows, (1, long)]), model).collect()
-    assert_rows([(row.doc_id, row.predicted) for row in found], [(1, 1), *[(d, 0) for d, _ in rows]])
+    expected = [(1, 1), *[(doc_id, 0) for doc_id, _ in rows]]
+    assert_rows([(row.doc_id, row.predicted) for row in found], expected)
     worst = {row.doc_id: row.worst_word for row in found}
     assert [worst[1], worst[9001], worst[9002]] == ["moron", None, None]
     assert score_toxicity(documents(spark, []), model).collect() == []
