@@ -63,7 +63,8 @@ def unescape(escaped: str) -> str:
 def marked_turns(add_generation_prompt: bool = False) -> tuple[ChatTemplate, Escaper]:
     """The widespread format with ``<|im_start|>`` and ``<|im_end|>``, and its escaper."""
     markers = {"turn_start": TURN_START, "turn_end": TURN_END}
-    template = ChatTemplate(MARKED_TURNS, markers | {"add_generation_prompt": add_generation_prompt})
+    constants = markers | {"add_generation_prompt": add_generation_prompt}
+    template = ChatTemplate(MARKED_TURNS, constants)
     return template, Escaper([TURN_START, TURN_END, "<|endoftext|>"])
 
 
@@ -99,7 +100,10 @@ def format_conversations(
         )
 
     def render(total: int, messages: list[dict]) -> Rendering:
-        safe = [{"role": escaper.role(m["role"]), "content": escaper.text(m["text"])} for m in messages]
+        safe = [
+            {"role": escaper.role(message["role"]), "content": escaper.text(message["text"])}
+            for message in messages
+        ]
         return template.render(safe, messages[0]["before"], total)
 
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

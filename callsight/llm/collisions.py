@@ -57,7 +57,8 @@ def sketch(texts: pa.Array, rule: NearRule) -> tuple[Hashes, np.ndarray]:
     offsets = offsets_of(sets.sizes[filled])
     least = np.zeros((rule.coordinates, len(filled)), np.uint64)
     for low, high in stretches(np.diff(offsets), _CACHED_SHINGLES):
-        shingles, starts = sets.values[offsets[low] : offsets[high]], offsets[low:high] - offsets[low]
+        shingles = sets.values[offsets[low] : offsets[high]]
+        starts = offsets[low:high] - offsets[low]
         permuted = np.empty_like(shingles)
         for row, multiplier in zip(least, multipliers):
             np.multiply(shingles, multiplier, out=permuted)

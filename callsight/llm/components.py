@@ -1,4 +1,4 @@
-"""Connected components by large and small stars (Kiveris et al., Connected Components in MapReduce).
+"""Connected components by alternating large and small stars (Kiveris et al.).
 
 Links that already form stars around their smallest node, as most groups of copies do, need no pass.
 """

@@ -58,7 +58,7 @@ def find_contamination(
 ) -> DataFrame:
     """Every row's ``doc_id``, ``contaminated``, ``n_items``, best ``similarity`` and ``matches``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A match gives the ``item_id``, its ``similarity`` and
+    ``benchmark`` has ``item_id`` and ``text``. A match has the ``item_id``, its ``similarity`` and
     the ``first_word`` of the document that it covers, the earliest among equally good places.
     Case and ASCII punctuation are ignored.
 
@@ -81,7 +81,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all their columns."""
+    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all columns."""
     return without_rows(docs, _leaks(docs, benchmark, rule).select("key").distinct())
 
 
@@ -105,7 +105,8 @@ def _with_shingle_counts(benchmark: DataFrame) -> DataFrame:
             shingles = as_lists(sets.values.view(np.int64), sets.offsets)
             yield batch.append_column("shingles", shingles).filter(words.sizes >= SHINGLE_WORDS)
 
-    distinct = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    item_id, text = F.col("item_id").cast("long"), text_or_empty().alias("text")
+    distinct = benchmark.select(item_id, text).distinct()
     items = distinct.mapInArrow(add_shingles, "item_id long, text string, shingles array<long>")
     items = settled(items.withColumn("item", F.monotonically_increasing_id()))
     shingles = items.select("item", F.posexplode("shingles"))
@@ -148,7 +149,8 @@ def _fingerprints(
     salts = mixed(np.array(sizes, np.uint64)).view(np.int64)
     for low in range(0, len(words), _SLAB_WORDS):
         slab = slice(low, low + _SLAB_WORDS + WINDOW_SIZES[-1])
-        for salt, (size, found) in zip(salts, window_fingerprints(words[slab], weights[slab], sizes)):
+        by_size = window_fingerprints(words[slab], weights[slab], sizes)
+        for salt, (size, found) in zip(salts, by_size):
             yield low, size, found[:_SLAB_WORDS] ^ salt
 
 
@@ -163,7 +165,8 @@ class _ItemIndex:
         self._rarity = Hashes(np.log1p(n_items / counts.flatten().to_numpy()), list_offsets(counts))
 
         item = np.repeat(np.arange(len(items)), self._lengths)
-        size = np.take(WINDOW_SIZES, np.searchsorted(WINDOW_SIZES, self._lengths, "right") - 1)[item]
+        largest_fitting = np.searchsorted(WINDOW_SIZES, self._lengths, "right") - 1
+        size = np.take(WINDOW_SIZES, largest_fitting)[item]
         offset, last = np.arange(len(item)) - words.offsets[item], self._lengths[item] - size
         chosen = (offset == last) | (offset < last) & (offset % (size // 4) == 0)
         self._sizes = np.unique(size).tolist()

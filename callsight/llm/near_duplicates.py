@@ -110,7 +110,7 @@ def _sketches(rows: DataFrame, rule: NearRule) -> DataFrame:
 
 def _components(rows: DataFrame, nodes: DataFrame, rule: NearRule, block_texts: int) -> DataFrame:
     """``node`` and ``root`` for the nodes that are linked with a smaller one."""
-    prefixes = settled(_prefixes(nodes, rule).join(nodes.select("node", "key", "n_shingles"), "node"))
+    prefixes = settled(_prefixes(nodes, rule).join(nodes.drop("digest", "tokens"), "node"))
     members = settled(_hub_members(prefixes, block_texts))
     wanted = prefixes.select("node", "key", "prefix").join(members, "node", "left_semi")
     texts = settled(rows.join(sized(wanted), "key").drop("key"))
@@ -138,10 +138,11 @@ def _prefixes(nodes: DataFrame, rule: NearRule) -> DataFrame:
 
 
 def _hub_members(prefixes: DataFrame, block_texts: int) -> DataFrame:
-    postings = prefixes.select("node", "n_shingles", "centrality", F.explode("prefix").alias("token"))
+    postings = prefixes.withColumn("token", F.explode("prefix"))
     hub = F.max_by("node", F.struct("centrality", "node")).alias("hub")
     hubs = postings.groupBy("token").agg(hub, F.count("*").alias("length")).where("length > 1")
-    members = lookup(postings, hubs, ["token"], "inner").select("hub", "node", "n_shingles").distinct()
+    served = lookup(postings, hubs, ["token"], "inner")
+    members = served.select("hub", "node", "n_shingles").distinct()
     counts = members.groupBy("hub").agg(_blocks_for(F.lit(True), block_texts).alias("n_blocks"))
     return lookup(members, counts, ["hub"])
 

@@ -91,7 +91,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     Null and empty texts are scored as texts without words, and long ones are read whole. Null ids
     and repeated rows are scored like any other row, and an empty table gives an empty result.
     """
-    scored = with_statistics(texts(docs), "doc_id").select("doc_id", model.probability().alias("score"))
+    statistics = with_statistics(texts(docs), "doc_id")
+    scored = statistics.select("doc_id", model.probability().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -168,7 +168,8 @@ def _compile_statement(
                 out.spans[n_earlier:] = [(start, out.length)]
 
         case Branch(test, then, otherwise):
-            holds, one, other = _compile_value(test), _compile_block(then), _compile_block(otherwise)
+            holds = _compile_value(test)
+            one, other = _compile_block(then), _compile_block(otherwise)
 
             def run(scope: _Scope, out: Rendering) -> None:
                 (one if holds(scope) else other)(scope, out)

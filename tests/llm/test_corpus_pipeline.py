@@ -11,7 +11,8 @@ def run_on(spark, folder, rows, items, trusted):
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, item_id=range(len(items)), text=items).write.parquet(f"{folder}/benchmark.parquet")
-    table(spark, doc_id=trusted, quality=[1] * len(trusted)).write.parquet(f"{folder}/labels.parquet")
+    labels = table(spark, doc_id=trusted, quality=[1] * len(trusted))
+    labels.write.parquet(f"{folder}/labels.parquet")
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert spark.read.parquet(f"{folder}/out/{name}.parquet").dtypes == docs.dtypes

@@ -17,10 +17,10 @@ def each(body, before="", after=""):
     [
         (each("{{ '<' + m['content'] | trim | upper + '>' }}"), "<HI><YO>"),
         (each("{{ loop.index ~ '/' ~ loop.length }}{{ ',' if not loop.last }}"), "1/2,2/2"),
-        (each("{% if loop.index0 % 2 == 1 %}a{% elif m.role in ['x'] %}b{% else %}c{% endif %}"), "ca"),
+        (each("{% if loop.index0 % 2 %}a{% elif m.role in ['x'] %}b{% else %}c{% endif %}"), "ca"),
         (each("{{ loop.first and 'one' or 5 - 2 - 1 }}"), "one2"),
         (each(" a {#- note -#} b {{- '}}%}\\n' -}} \n", "[", "]"), "[ ab}}%}\n ab}}%}\n]"),
-        (each("{% if loop.first %}{% set x = 2 %}{% endif %}{{x}}", "{% set x = 1 %}", "{{x}}"), "211"),
+        (each("{%if loop.first%}{%set x = 2%}{%endif%}{{x}}", "{% set x = 1 %}", "{{x}}"), "211"),
     ],
 )
 def test_what_templates_render(source, expected):
