@@ -1,6 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode."""
 
 import uuid
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from callsight.llm.near_duplicates import drop_near_duplicates
 from callsight.llm.quality_rules import drop_low_quality, labelled_good
 from callsight.llm.repeats import remove_repeats
 from callsight.llm.vocabulary import read_ranks
+from callsight.session import build_session
 from callsight.sources.shared import shared_folder
 
 
@@ -84,3 +86,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="gets one Parquet table per stage")
+    options = parser.parse_args()
+    encoded = run(build_session(), options.data_dir, options.output)
+    n_documents, n_tokens = encoded.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{n_documents} documents with {n_tokens} tokens written to {options.output}")
+
+
+if __name__ == "__main__":
+    main()
