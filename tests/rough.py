@@ -12,7 +12,7 @@ from tests.sound import noise, wav
 
 HOT_CALL = "recording.wav"
 
-_UNTOUCHED = ["audio_files", "call_reviews", "cue_words", "emotion_weights"]
+_UNTOUCHED = ["audio_files", "branch_audio_files", "call_reviews", "cue_words", "emotion_weights"]
 _DAMAGED = [
     "transcript_segments",
     "audio_segments",
