@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.llm.batches import as_lists, bytes_of, list_offsets, ranges, slices
-from callsight.llm.corpus import row_key, settled, sized, text_or_empty, texts, unused_name
+from callsight.llm.corpus import row_key, settled, text_or_empty, texts, unused_name
 from callsight.llm.suffix_arrays import IndexFamily, seeded_runs
 from callsight.operators.joins import lookup
 from callsight.session import task_count
@@ -30,15 +30,20 @@ _SLICE_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class RepeatRule:
-    """A repeat has ``min_bytes`` or more. The other fields bound memory and change no result."""
+    """A repeat has ``min_bytes`` or more.
+
+    The other fields bound the work of a task and change no result: the suffixes in a batch and in a
+    shard, and the bytes of distinct pieces beyond which a seed is cut finer.
+    """
 
     min_bytes: int = 400
     batch_suffixes: int = 2**15
     shard_suffixes: int = 2**17
+    seed_bytes: int = 2**16
 
     def __post_init__(self) -> None:
-        if min(self.min_bytes, self.batch_suffixes, self.shard_suffixes) <= 0:
-            raise ValueError("min_bytes, batch_suffixes and shard_suffixes must be positive")
+        if min(self.min_bytes, self.batch_suffixes, self.shard_suffixes, self.seed_bytes) <= 0:
+            raise ValueError("all sizes of a repeat rule must be positive")
 
     @property
     def seed_lengths(self) -> list[int]:
@@ -89,7 +94,7 @@ def _with_spans(docs: DataFrame, name: str, rule: RepeatRule) -> DataFrame:
     key = unused_name(docs, "owner")
     spans = _maximal(_repeats(owned, rule, rule.seed_lengths)).groupBy(F.col("owner").alias(key))
     listed = spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name))
-    return docs.join(sized(listed), row_key() == F.col(key), "left").drop(key)
+    return docs.join(settled(listed), row_key() == F.col(key), "left").drop(key)
 
 
 def _repeats(owned: DataFrame, rule: RepeatRule, seed_lengths: Sequence[int]) -> DataFrame:
@@ -101,9 +106,10 @@ def _repeats(owned: DataFrame, rule: RepeatRule, seed_lengths: Sequence[int]) ->
     variants = settled(copies.withColumn("owner", digest))
 
     n_suffixes = F.octet_length("data") - rule.min_bytes + 1
-    seeds = variants.groupBy("seed").agg(F.count("*").alias("n"), F.sum(n_suffixes).alias("load"))
+    load = F.sum(F.octet_length("data")).alias("load")
+    seeds = variants.groupBy("seed").agg(F.count("*").alias("n"), load)
     contested = settled(lookup(variants, seeds.where("n > 1"), ["seed"], "inner"))
-    crowded = F.col("load") > rule.shard_suffixes // 2 if longer else F.lit(False)
+    crowded = F.col("load") > rule.seed_bytes if longer else F.lit(False)
     total, any_crowded = contested.agg(F.zeroifnull(F.sum(n_suffixes)), F.bool_or(crowded)).first()
 
     whole = F.lit(0).alias("start"), F.octet_length("data").alias("stop")
@@ -149,9 +155,8 @@ def _recurring_pieces(owned: DataFrame, width: int, seed_length: int) -> DataFra
     runs = settled(owned.mapInArrow(list_runs, layout)).select("owner", F.inline("runs"))
     recurring = runs.groupBy("seed").count().where("count > 1")
     wanted = lookup(runs, recurring, ["seed"], "left_semi").groupBy("owner")
-    listed = wanted.agg(F.sort_array(F.collect_list(F.struct("offset", "length", "seed"))))
-    distinct = listed.toDF("owner", "runs").withColumn("runs", F.array_distinct("runs"))
-    return owned.join(sized(distinct), "owner").mapInArrow(
+    listed = F.sort_array(F.collect_set(F.struct("offset", "length", "seed"))).alias("runs")
+    return owned.join(settled(wanted.agg(listed)), "owner").mapInArrow(
         cut_pieces, f"{owner}, offset int, seed long, data binary"
     )
 

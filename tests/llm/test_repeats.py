@@ -73,7 +73,7 @@ def test_sample_and_odd_rows(spark, sample_rows):
 def test_a_passage_too_common_for_one_shard_is_cut_finer(spark):
     passage = prose("common", 14)
     rows = [(i, f"{prose(i % 37, 7)} {passage[i % 5 :]} {prose(-i % 41, 7)}") for i in range(120)]
-    rule = RepeatRule(min_bytes=100, batch_suffixes=50, shard_suffixes=40)
+    rule = RepeatRule(min_bytes=100, batch_suffixes=50, shard_suffixes=40, seed_bytes=400)
     assert_rows(find_repeats(documents(spark, rows), rule), repeats(rows, 100))
 
 
