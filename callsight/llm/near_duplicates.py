@@ -113,7 +113,7 @@ def _components(rows: DataFrame, nodes: DataFrame, rule: NearRule, block_texts:
     prefixes = settled(_prefixes(nodes, rule).join(nodes.drop("digest", "tokens"), "node"))
     members = settled(_hub_members(prefixes, block_texts))
     wanted = prefixes.select("node", "key", "prefix").join(members, "node", "left_semi")
-    texts = settled(rows.join(wanted, "key").drop("key"))
+    texts = settled(rows.join(wanted, "key").drop("key").distinct())
 
     roots = smallest_reachable(_join_blocks(_blocks_with_hub(members), texts, rule))
     crowded = members.where("n_blocks > 1")

@@ -62,10 +62,11 @@ def fit_toxicity(
     """Learn from at most ``max_documents`` to which ``labels`` gives a ``label`` of 0 or 1.
 
     The sentences of clean documents are clean. Those of toxic documents are toxic if they hold a
-    word that marks toxic documents, and otherwise stay unlabelled. Null labels are ignored. With
-    one class or none, every text gets the smoothed share of label 1.
+    word that marks toxic documents, and otherwise stay unlabelled. Null labels are ignored, and an
+    id contributes one text. With one class or none, every text gets the smoothed share of label 1.
     """
-    sample = labelled_sample(docs, labels, max_documents).dropDuplicates(["doc_id", "text"])
+    per_id = labelled_sample(docs, labels, max_documents).groupBy("doc_id", "label")
+    sample = per_id.agg(F.max("text").alias("text"))
     split = sample.withColumn("text", F.explode(F.split("text", r"(?<=\w\w[.!?]) |\n")))
     sentences = settled(_with_words(split.withColumnRenamed("doc_id", "bag")))
     all_words = F.flatten(F.collect_list("words")).alias("words")
