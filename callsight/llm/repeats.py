@@ -92,8 +92,7 @@ def _with_spans(docs: DataFrame, name: str, rule: RepeatRule) -> DataFrame:
     """Add the sorted spans as the column ``name``, null for a document without any."""
     owned = docs.select(row_key().alias("owner"), text_or_empty().cast("binary").alias("data"))
     key = unused_name(docs, "owner")
-    spans = _maximal(_repeats(owned, rule, rule.seed_lengths)).groupBy(F.col("owner").alias(key))
-    listed = spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name))
+    listed = _maximal(_repeats(owned, rule, rule.seed_lengths)).toDF(key, name)
     return docs.join(settled(listed), row_key() == F.col(key), "left").drop(key)
 
 
@@ -118,8 +117,7 @@ def _repeats(owned: DataFrame, rule: RepeatRule, seed_lengths: Sequence[int]) ->
     if any_crowded:
         found = found.union(_repeats(contested.where(crowded), rule, longer))
 
-    spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    per_piece = found.groupBy(F.col("owner").alias("piece")).agg(spans)
+    per_piece = _maximal(found).withColumnRenamed("owner", "piece")
     places = pieces.select("owner", "offset", digest.alias("piece"))
     placed = lookup(places, per_piece, ["piece"], "inner")
     return placed.select("owner", "offset", F.inline("spans")).select(
@@ -185,14 +183,17 @@ def _scan_shards(variants: DataFrame, n_suffixes: int, rule: RepeatRule) -> Data
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
-    """Join each owner's spans that overlap or touch."""
+    """Each ``owner`` with its sorted ``spans``, those that overlap or touch being joined."""
     ordered = Window.partitionBy("owner").orderBy("start", "stop")
     reach = F.max("stop").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("apart", F.col("start") > reach)
+    distinct = spans.groupBy("owner").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    marked = distinct.select("owner", F.inline("spans")).withColumn("apart", F.col("start") > reach)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     numbered = marked.withColumn("island", F.count_if("apart").over(so_far))
     islands = numbered.groupBy("owner", "island")
-    return islands.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    span = F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span")
+    listed = F.sort_array(F.collect_list("span")).alias("spans")
+    return islands.agg(span).groupBy("owner").agg(listed)
 
 
 def _outside(data: Column, spans: Column, *, whole_characters: bool) -> Column:
