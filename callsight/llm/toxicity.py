@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from callsight.llm.batches import WordMemo, as_lists, bytes_of, list_offsets, offsets_of, slices
 from callsight.llm.corpus import labelled_sample, settled, text_or_empty, texts
 from callsight.llm.subsequences import MAX_LETTERS, KernelMachine, Landmarks
+from callsight.operators.groups import top_per_group
 from callsight.operators.joins import lookup
 
 MAX_TRAINING_DOCUMENTS = 8_000
+_MARKING_WORDS_PER_DOCUMENT = 3
+_MIN_ROWS_MARKED = 3
 _SLICE_BYTES = 4 * 2**20
 
 
@@ -36,7 +39,7 @@ class SvmSettings:
 
     n_landmarks: int = 768
     max_words: int = 2_000
-    refits: int = 1
+    refits: int = 2
     cost: float = 4.0
 
 
@@ -72,7 +75,7 @@ def fit_toxicity(
     all_words = F.flatten(F.collect_list("words")).alias("words")
     documents = settled(sentences.groupBy("bag", "label").agg(all_words))
 
-    marking, _ = _toxic_and_clean_words(documents, settings.max_words)
+    marking, _ = _toxic_and_clean_words(documents, _MARKING_WORDS_PER_DOCUMENT, settings.max_words)
     marked = F.arrays_overlap("words", F.split(F.lit(" ".join(marking)), " "))
     machine = _fit_machine(sentences.where((F.col("label") == 0) | marked), settings)
 
@@ -90,15 +93,21 @@ def fit_sentences(sentences: DataFrame, settings: SvmSettings = DEFAULT_SETTINGS
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row's ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5) and ``worst_word``.
 
-    Nothing is shuffled. Null and empty texts score like clean text and have no worst word; of
-    equally bad words the first is named. Long texts are read whole, and long words in overlapping
-    parts. Null ids and repeated rows are scored like any other row, and an empty table gives an
-    empty result.
+    That word's ``margin`` runs from -1 to 1. A positive one suits a filter for which one insult is
+    enough, whatever the labels taught the score. Nothing is shuffled.
+
+    Null and empty texts score like clean text and have no worst word; of equally bad words the
+    first is named. Long texts are read whole, and long words in overlapping parts. Null ids and
+    repeated rows are scored like any other row, and an empty table gives an empty result.
     """
     margins = model.worst_slope * F.col("worst") + model.second_slope * F.col("second")
     score = 1 / (1 + F.exp(-model.intercept - margins))
     return _with_margins(texts(docs), model.machine).select(
-        "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "worst_word"
+        "doc_id",
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+        "worst_word",
+        F.col("worst").alias("margin"),
     )
 
 
@@ -132,11 +141,15 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, words array<string>")
 
 
-def _toxic_and_clean_words(bags: DataFrame, max_words: int) -> tuple[dict[str, int], DataFrame]:
+def _toxic_and_clean_words(
+    bags: DataFrame, per_row: int, max_words: int
+) -> tuple[dict[str, int], DataFrame]:
     """The words that mark toxic rows, each with its count; and all ``word``s with ``n_clean``.
 
     A word's evidence is the log-likelihood ratio of its own toxic share against that of all rows.
-    It marks toxic rows if that is beyond chance among so many words, or the best in some toxic row.
+    It marks toxic rows if that is beyond chance among so many words, and among the ``per_row`` best
+    in several toxic rows; without the latter, every word of a much-copied row would. If there are
+    too few rows for such words to explain half of the toxic ones, each row's best word is taken.
     """
     toxic = F.col("label") == 1
     n_rows, n_toxic_rows = bags.agg(F.count("*"), F.count_if(toxic)).first()
@@ -151,17 +164,22 @@ def _toxic_and_clean_words(bags: DataFrame, max_words: int) -> tuple[dict[str, i
     evidence = n_toxic * F.ln(share / base) + n_clean * F.ln((1 - share) / (1 - base))
     suspects = counts.where(n_toxic > 2 * n_clean).withColumn("evidence", evidence)
     uses = bags.where(toxic).select(F.xxhash64("words").alias("row"), "words").select("row", word)
-    best = lookup(uses, suspects, ["word"], "inner").groupBy("row")
-    best = best.agg(F.max(F.struct("evidence", "word", "n_toxic")).alias("best")).select("best.*")
-    beyond_chance = suspects.where(F.col("evidence") > math.log(counts.count() + 1))
-    marking = best.unionByName(beyond_chance.drop("n_clean")).distinct()
-    strongest = marking.orderBy(F.desc("evidence"), "word").limit(max_words).collect()
+    suspected = lookup(uses, suspects, ["word"], "inner").distinct()
+    strongest_first = [F.desc("evidence"), F.col("word")]
+    leading = top_per_group(suspected, ["row"], strongest_first, per_row)
+    n_led = F.count_if(F.col("rank") == 1).alias("n_led")
+    per_word = leading.groupBy("word", "n_toxic", "evidence").agg(n_led, F.count("*").alias("n"))
+    found = per_word.orderBy(*strongest_first).limit(max_words).collect()
+    chance = math.log(counts.count() + 1)
+    marking = [row for row in found if row.evidence > chance and row.n >= _MIN_ROWS_MARKED]
+    if 2 * sum(row.n_led for row in marking) < sum(row.n_led for row in found):
+        marking = [row for row in found if row.n_led]
     clean = counts.where(n_toxic <= 2 * n_clean).where(F.length("word") <= MAX_LETTERS)
-    return {row.word: row.n_toxic for row in strongest}, clean.select("word", "n_clean")
+    return {row.word: row.n_toxic for row in marking}, clean.select("word", "n_clean")
 
 
 def _fit_machine(sentences: DataFrame, settings: SvmSettings) -> KernelMachine:
-    marking, vocabulary = _toxic_and_clean_words(sentences, settings.max_words)
+    marking, vocabulary = _toxic_and_clean_words(sentences, 1, settings.max_words)
     toxic = {word: count for word, count in marking.items() if len(word) <= MAX_LETTERS}
     clean = dict(vocabulary.orderBy(F.desc("n_clean"), "word").limit(settings.max_words).collect())
     if not toxic or not clean:
@@ -219,7 +237,7 @@ def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
 def _with_margins(rows: DataFrame, machine: KernelMachine) -> DataFrame:
     """In place of ``text``, its ``worst_word`` and its words' ``worst`` and ``second`` margin.
 
-    Margins count from -1, the edge of the clean side, which also stands in for a missing word.
+    Margins are cut to -1 and 1, beyond which training does not rank them. A missing word has -1.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,14 +253,18 @@ def _with_margins(rows: DataFrame, machine: KernelMachine) -> DataFrame:
                     second[text] = margins[low:high].max()
             others = {name: batch[name] for name in batch.column_names if name != "text"}
             named = words.flatten().take(pa.array(at, mask=at < 0))
-            yield pa.record_batch(others | {"worst_word": named, "worst": worst, "second": second})
+            highest = {"worst": worst.clip(max=1), "second": second.clip(max=1)}
+            yield pa.record_batch(others | {"worst_word": named} | highest)
 
     added = "worst_word string, worst double, second double"
     return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, {added}")
 
 
 def _fit_curve(labels: np.ndarray, *margins: np.ndarray) -> list[float]:
-    """The slopes and the intercept by Platt scaling, whose softened targets keep them finite."""
+    """The slopes and the intercept by Platt scaling, whose softened targets keep them finite.
+
+    A worse word must never lower a score, so a margin whose slope comes out negative is left out.
+    """
     n_toxic = labels.sum()
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
     points = np.column_stack([*margins, np.ones(len(labels))])
@@ -251,4 +273,6 @@ def _fit_curve(labels: np.ndarray, *margins: np.ndarray) -> list[float]:
     for _ in range(1000):
         chances = (1 + np.tanh(points @ curve / 2)) / 2
         curve += safe_step @ ((targets - chances) @ points)
+    if curve[:-1].min() < 0:
+        return _fit_curve(labels, *[margin * (slope > 0) for margin, slope in zip(margins, curve)])
     return curve.tolist()

@@ -20,7 +20,7 @@ from callsight.llm.toxicity import (
     plain_words,
     score_toxicity,
 )
-from tests.llm.corpora import ODD_ROWS, documents, held_out_hits, prose, table
+from tests.llm.corpora import ODD_ROWS, documents, edited, held_out_hits, prose, table
 from tests.support import assert_rows
 
 INSULTS = ["idiot", "stupid", "worthless", "moron"]
@@ -88,6 +88,17 @@ def test_held_out_documents_are_judged_like_their_labels(spark, large_dir):
     assert hits[0] >= 0.98 and hits[1] >= 0.85
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    copied = prose("copied", 300)
+    clean = [prose(n, 40) for n in range(400)]
+    toxic = [f"{prose(-n, 40)} {INSULTS[n % 4]}" for n in range(1, 41)]
+    toxic += [f"{edited(copied, [n], n)} idiot stupid moron" for n in range(20)]
+    labels = table(spark, doc_id=range(460), label=[0] * 400 + [1] * 60)
+    model = fit_toxicity(documents(spark, list(enumerate(clean + toxic))), labels)
+    found = score_toxicity(documents(spark, [(0, copied), (1, "how worthless")]), model)
+    assert_rows(found.select("doc_id", "predicted"), [(0, 0), (1, 1)])
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.25)])
 def test_without_two_classes_the_score_is_their_share(spark, labels, score):
     docs = documents(spark, [(0, "some words"), (1, None)])
