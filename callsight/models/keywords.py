@@ -25,6 +25,7 @@ _REMEMBERED_TOKENS = 2**16
 
 # The party that spoke, if any; the kind and value voted for; and the number of such votes.
 Vote = tuple[str | None, str, str, int]
+_VOTE = ["party", "kind", "value"]
 
 
 @dataclass(frozen=True)
@@ -61,15 +62,16 @@ class KeywordModel:
 
         return lambda prompt: _answer(votes(prompt))
 
-    def answer_lines(self, lines: DataFrame) -> DataFrame:
-        """The same answers for calls of any size. Tasks count votes, and no text is shuffled.
-
-        A call is reduced to at most three rows per cue value before its answer is written.
-        """
-        vote = ["party", "kind", "value"]
-        tally = F.struct(F.max("position"), *vote, F.count("*").alias("n")).alias("tally")
+    def tally(self, lines: DataFrame) -> DataFrame:
+        """At most three rows per call and cue value. Tasks count votes where the lines lie."""
         n_lines = F.count_if(F.col("opens_segment") & F.isnotnull("line")).alias("n_lines")
-        tallies = self._votes(lines).groupBy("audio_filename", *vote).agg(tally, n_lines)
+        votes = self._votes(lines).groupBy("audio_filename", *_VOTE)
+        return votes.agg(F.max("position").alias("position"), F.count("*").alias("n"), n_lines)
+
+    def answer_tallies(self, tallies: DataFrame) -> DataFrame:
+        """The answers that the calls' prompts would get."""
+        tally = F.struct(F.max("position"), *_VOTE, F.sum("n").alias("n")).alias("tally")
+        totals = tallies.groupBy("audio_filename", *_VOTE).agg(tally, F.sum("n_lines").alias("n"))
 
         @F.arrow_udf(StringType())
         def answers(calls: pa.Array) -> pa.Array:
@@ -79,8 +81,8 @@ class KeywordModel:
             ]
             return pa.array(texts, pa.string())
 
-        return tallies.groupBy("audio_filename").agg(
-            F.sum("n_lines").alias("n_lines"),
+        return totals.groupBy("audio_filename").agg(
+            F.sum("n").alias("n_lines"),
             answers(F.sort_array(F.collect_list("tally"))).alias("raw_llm_response"),
         )
 

@@ -20,8 +20,11 @@ class ExpressionModel:
 class LineReader(Protocol):
     """A model that can also answer from lines spread over the cluster, as it would a prompt."""
 
-    def answer_lines(self, lines: DataFrame) -> DataFrame:
-        """``n_lines`` and ``raw_llm_response`` per ``audio_filename`` of ``with_line`` rows."""
+    def tally(self, lines: DataFrame) -> DataFrame:
+        """A bounded number of rows per ``audio_filename`` that stand for its ``with_line`` rows."""
+
+    def answer_tallies(self, tallies: DataFrame) -> DataFrame:
+        """``n_lines`` and ``raw_llm_response`` per call, from the tallies of all its parts."""
 
 
 TextModel = Callable[[str], str] | Loadable | ExpressionModel

@@ -45,11 +45,16 @@ def analyze_calls(
 
     def plan(lines: DataFrame, calls: Groups) -> DataFrame:
         if isinstance(calls, SplitGroups) and isinstance(model, LineReader):
-            return model.answer_lines(lines).withColumn("error", F.lit(None).cast("string"))
-        prompted = prompts(assemble(lines, calls), settings.instruction)
-        return ask(prompted, model, settings.concurrency)
+            return analyze_tallies(model.tally(lines), model, settings)
+        transcribed = assemble(lines, calls).withColumnRenamed(CALL, "file_name")
+        return _ask_and_parse(transcribed, model, settings)
 
-    answered = per_group(with_line(segments, settings.max_text), CALL, plan)
+    return per_group(with_line(segments, settings.max_text), CALL, plan)
+
+
+def analyze_tallies(tallies: DataFrame, model: LineReader, settings: TextSettings) -> DataFrame:
+    """What ``analyze_calls`` gives for the calls that the model has reduced to ``tallies``."""
+    answered = model.answer_tallies(tallies).withColumn("error", F.lit(None).cast("string"))
     named = answered.withColumnRenamed(CALL, "file_name")
     return parse_answers(named, "raw_llm_response", settings.parse_rule)
 

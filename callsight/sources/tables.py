@@ -52,6 +52,9 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def location(self) -> str:
+        return self._storage().location.rstrip("/")
+
     def read(self) -> DataFrame:
         """The current content, including what other sessions and streams have written."""
         self.spark.catalog.refreshTable(self.name)
@@ -73,6 +76,18 @@ class Table:
         counted.write.insertInto(self.name)
         return written.get["rows"]
 
+    def ensure_batched(
+        self, schema: StructType, by: str | None = None, folder: str | None = None
+    ) -> None:
+        """Create a table for ``append_batch`` if it is missing; an external one in ``folder``."""
+        partitions = f"{by}, batch_id" if by else "batch_id"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()}, "
+            f"batch_id BIGINT) USING parquet PARTITIONED BY ({partitions})"
+            + (" LOCATION :folder" if folder else ""),
+            {"name": self.name, "folder": folder or ""},
+        )
+
     def append_batch(self, rows: DataFrame, batch_id: int, by: str | None = None) -> None:
         """Add a stream's micro-batch as the partition ``batch_id``, unless that is there already.
 
@@ -80,13 +95,8 @@ class Table:
         failure is stored exactly once. The table belongs to one stream checkpoint. ``by`` names a
         column of few, non-null integers by which each batch is partitioned further.
         """
-        further = [by] if by else []
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()}, "
-            f"batch_id BIGINT) USING parquet PARTITIONED BY ({', '.join([*further, 'batch_id'])})",
-            {"name": self.name},
-        )
-        folder = f"{self._storage().location}/{batch_id}.{uuid.uuid4().hex}"
+        self.ensure_batched(rows.schema, by)
+        folder = f"{self.location()}/{batch_id}.{uuid.uuid4().hex}"
         folders = {f"batch_id = {batch_id:d}": folder}
         if by:
             seen = Observation()
@@ -103,7 +113,7 @@ class Table:
             self._alter(f"ADD IF NOT EXISTS {' '.join(added)}", **places)
 
     def drop_batches(self) -> None:
-        """Empty a table of micro-batches."""
+        """Take all micro-batches out of the catalog. An external table's files stay."""
         listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).collect()
         ids = {int(row.partition.rpartition("=")[2]) for row in listed}
         if ids:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.answers import INSIGHT_FIELDS
-from callsight.models.text import TextModel
-from callsight.operators.asking import analyze_once
+from callsight.models.text import LineReader, TextModel
+from callsight.operators.asking import analyze_once, analyze_tallies
 from callsight.operators.insights import parse_responses, unusable_reason, unusable_responses
 from callsight.operators.registry import latest_metadata
+from callsight.operators.transcripts import with_line
 from callsight.settings import DEFAULT_TEXT, TextSettings
 from callsight.sources.shared import checkpointed
 from callsight.sources.tables import Table
@@ -29,14 +30,20 @@ def analyze_arriving_segments(
 ) -> StreamingQuery:
     """Keep one insight per call, asking the model again whenever a call receives segments.
 
-    The table ``log`` collects the segments, so that a late one finds the rest of its call.
+    The table ``log`` collects the segments, so that a late one finds the rest of its call. For a
+    ``LineReader`` it collects that model's tallies instead, and no text is ever read twice.
     """
     table = StreamTarget(segments.sparkSession, target, "file_name", Effect.UPSERT)
     bucket = F.pmod(F.hash("audio_filename"), F.lit(CALL_BUCKETS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _, calls = logged(batch, batch_id, log, "audio_filename", bucket)
-        insights = analyze_once(calls, model, settings)
+        if isinstance(model, LineReader):
+            arrived = model.tally(with_line(batch, settings.max_text))
+            _, tallies = logged(arrived, batch_id, log, "audio_filename", bucket)
+            insights = analyze_tallies(tallies, model, settings)
+        else:
+            _, calls = logged(batch, batch_id, log, "audio_filename", bucket)
+            insights = analyze_once(calls, model, settings)
         changes = insights.select("file_name", "n_lines", *INSIGHT_FIELDS, "raw_llm_response")
         table.write(changes, batch_id)
 

@@ -33,13 +33,14 @@ class StreamTarget:
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's changes, unless an earlier attempt has."""
-        self._changes.append_batch(changes, batch_id)
         if not self._has_view:
-            self._table.ensure(changes.schema)
+            beside = f"{self._table.ensure(changes.schema).location()}_changes"
+            self._changes.ensure_batched(changes.schema, folder=beside)
             view = _identifier(self._table.sibling("current"))
             select = self._applied(self._table.read().columns, [*changes.columns, BATCH])
             self._table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
             self._has_view = True
+        self._changes.append_batch(changes, batch_id)
 
     def _applied(self, columns: Sequence[str], changed: Sequence[str]) -> str:
         """The view's query, over the stored rows ``s`` and the newest changes ``n``."""
@@ -82,7 +83,8 @@ def current(spark: SparkSession, name: str) -> DataFrame:
 def compact(spark: SparkSession, name: str) -> int:
     """Fold a stopped stream's changes into the table ``name``; return how many rows it then has.
 
-    Applying a change twice does no harm, so an interrupted compaction can simply be repeated.
+    Applying a change twice does no harm, so an interrupted compaction can simply be repeated. The
+    folded batches leave the catalog, but their folders are not deleted.
     """
     table = Table(spark, name)
     changes = table.sibling("changes")
