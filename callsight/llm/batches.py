@@ -18,8 +18,13 @@ def stretches(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``max_bytes`` of ``column``. No row is cut."""
+    """The same rows in slices of about ``max_bytes`` of ``column``. No row is cut.
+
+    A Python worker outlives its tasks, and Arrow would hold on to the most memory that any of them
+    has needed. What earlier batches have freed is therefore given back before each new one.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         for low, high in stretches(pc.binary_length(batch[column]).to_numpy() + 1, max_bytes):
             yield batch.slice(low, high - low)
 

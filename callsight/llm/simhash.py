@@ -56,19 +56,21 @@ class HammingIndex:
             ]
             own = (fingerprints >> lowest & 2**width - 1).astype(np.int32)
             values = (own[:, None] ^ np.array(flips, np.int32)).ravel()
-            counts = np.bincount(values, minlength=2**width)
+            distinct, counts = np.unique(values, return_counts=True)
+            occupied = np.zeros(2**width, bool)
+            occupied[distinct] = True
             listed = (np.argsort(values) // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), listed))
+            self._tables.append((occupied, distinct, offsets_of(counts), listed))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indices of a query and of a fingerprint, for all pairs within the radius. Some repeat."""
         pairs = []
-        for (lowest, width), (occupied, offsets, listed) in zip(_BLOCKS, self._tables):
+        for (lowest, width), (occupied, distinct, offsets, listed) in zip(_BLOCKS, self._tables):
             values = queries >> lowest & 2**width - 1
             asked = np.flatnonzero(occupied.take(values))
-            values = values.take(asked)
-            starts = offsets.take(values)
-            counts = offsets.take(values + 1) - starts
+            entries = np.searchsorted(distinct, values.take(asked).astype(np.int32))
+            starts = offsets.take(entries)
+            counts = offsets.take(entries + 1) - starts
             asked, found = np.repeat(asked, counts), listed.take(ranges(starts, counts))
             distances = queries.take(asked) ^ self._fingerprints.take(found)
             near = np.bitwise_count(distances.view(np.uint64)) <= self._radius
