@@ -11,7 +11,7 @@ shuffles small and the shards bounded:
   windows. A passage in any number of documents therefore never meets in one task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from callsight.operators.joins import lookup
 from callsight.session import task_count
 
 _SLICE_BYTES = 4 * 2**20
+_Spans = list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,19 @@ class RepeatRule:
         return sorted({width - width // 2, width - width // 25, width})
 
 
+@dataclass(frozen=True)
+class Allowance:
+    """A repeated span within both limits is a stock phrase rather than a passage, and may stay."""
+
+    max_words: int = 0
+    max_bytes: int = 0
+
+    def spares(self, span: bytes) -> bool:
+        return len(span) <= self.max_bytes and len(span.split()) <= self.max_words
+
+
 DEFAULT_RULE = RepeatRule()
+NO_ALLOWANCE = Allowance()
 
 
 def find_repeats(docs: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> DataFrame:
@@ -70,21 +83,28 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> DataFrame:
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
-        _outside(data, spans, whole_characters=False).alias("kept"),
+        _cut(data, spans, lambda text, own: b"".join(_outside(text, own))).alias("kept"),
     )
 
 
-def remove_repeats(docs: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, rule: RepeatRule = DEFAULT_RULE, allowance: Allowance = NO_ALLOWANCE
+) -> DataFrame:
     """``docs`` with the spans of ``find_repeats`` cut out of ``text``, and all other columns.
 
-    A character that a span covers in part goes with it. A document that the cuts leave with nothing
-    but white space is dropped. Documents without a span stay as they are, null texts included.
+    Spans that the ``allowance`` spares are left in. A character that a cut covers in part goes with
+    it, and a document that the cuts leave with nothing but white space is dropped. Documents
+    without a cut stay as they are, null texts included.
     """
+
+    def remainder(text: bytes, spans: _Spans) -> bytes:
+        cuts = [(start, stop) for start, stop in spans if not allowance.spares(text[start:stop])]
+        return "".join(part.decode(errors="ignore") for part in _outside(text, cuts)).encode()
+
     name, rest = unused_name(docs, "spans"), unused_name(docs, "rest")
-    spans = F.col(name)
-    kept = _outside(F.col("text").cast("binary"), spans, whole_characters=True).cast("string")
+    kept = _cut(F.col("text").cast("binary"), F.col(name), remainder).cast("string")
     cut = _with_spans(docs, name, rule).withColumn(rest, kept)
-    left = cut.where(spans.isNull() | F.col(rest).rlike(r"\S"))
+    left = cut.where(F.col(rest).eqNullSafe(F.col("text")) | F.col(rest).rlike(r"\S"))
     return left.withColumn("text", F.col(rest)).drop(name, rest)
 
 
@@ -196,20 +216,22 @@ def _maximal(spans: DataFrame) -> DataFrame:
     return islands.agg(span).groupBy("owner").agg(listed)
 
 
-def _outside(data: Column, spans: Column, *, whole_characters: bool) -> Column:
-    """The bytes of ``data`` outside ``spans``. Only texts with spans are sent to Python."""
+def _outside(text: bytes, spans: _Spans) -> list[bytes]:
+    """The parts of ``text`` before, between and after the sorted ``spans``."""
+    bounds = [0, *(bound for span in spans for bound in span), len(text)]
+    return [text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
+
 
-    def remainder(text: bytes, cuts: list[dict[str, int]]) -> bytes:
-        starts, stops = [0, *(cut["stop"] for cut in cuts)], [*(cut["start"] for cut in cuts), None]
-        parts = [text[start:stop] for start, stop in zip(starts, stops)]
-        if whole_characters:
-            parts = [part.decode(errors="ignore").encode() for part in parts]
-        return b"".join(parts)
+def _cut(data: Column, spans: Column, remainder: Callable[[bytes, _Spans], bytes]) -> Column:
+    """``data``, or its ``remainder`` if it has ``spans``. Only such texts are sent to Python."""
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        rows = zip(texts, cuts.to_pylist())
-        return pa.array([own and remainder(text.as_py(), own) for text, own in rows], pa.binary())
+        left = [
+            own and remainder(text.as_py(), [(span["start"], span["stop"]) for span in own])
+            for text, own in zip(texts, cuts.to_pylist())
+        ]
+        return pa.array(left, pa.binary())
 
     # Marked so that a filter on the result is not pushed below it, which would cut twice.
     return F.coalesce(cut.asNondeterministic()(F.when(spans.isNotNull(), data), spans), data)

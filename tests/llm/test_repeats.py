@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from callsight.llm.batches import bytes_of
-from callsight.llm.repeats import RepeatRule, find_repeats, remove_repeats
+from callsight.llm.repeats import Allowance, RepeatRule, find_repeats, remove_repeats
 from callsight.llm.suffix_arrays import IndexFamily, seeded_runs
 from tests.llm.corpora import ODD_ROWS, documents, prose, repeats
 from tests.support import assert_rows
@@ -88,6 +88,20 @@ def test_removal_keeps_columns_and_whole_characters_and_drops_emptied_rows(spark
     assert_rows(left.select("doc_id", "text", "spans"), expected)
 
 
+def test_an_allowance_spares_only_spans_within_both_limits(spark):
+    def phrase(mark, n_words):
+        return " ".join(f"{mark}{n:03}" for n in range(n_words))
+
+    spared = [phrase("a", 50), phrase("b", 80).replace(" ", "-")]
+    passages = [phrase("c", 51), phrase("d", 80).replace(" ", "-") + "-"]
+    assert [len(span) for span in (*spared, *passages)] == [249, 399, 254, 400]
+    spans = dict(enumerate([*spared, *passages] * 2))
+    rows = [*((n, f"{n}{span}{n}") for n, span in spans.items()), (8, " " * 300)]
+    left = remove_repeats(documents(spark, rows), RepeatRule(min_bytes=200), Allowance(50, 399))
+    expected = [(n, f"{n}{n}" if spans.get(n) in passages else text) for n, text in rows]
+    assert_rows(left.select("doc_id", "text"), expected)
+
+
 def test_an_empty_table(spark):
     assert find_repeats(documents(spark, [])).collect() == []
 
