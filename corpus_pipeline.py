@@ -11,11 +11,15 @@ from callsight.llm.corpus import read_table, spread
 from callsight.llm.decontamination import drop_contaminated
 from callsight.llm.near_duplicates import drop_near_duplicates
 from callsight.llm.quality_rules import drop_low_quality, labelled_good
-from callsight.llm.repeats import remove_repeats
+from callsight.llm.repeats import Allowance, RepeatRule, remove_repeats
 from callsight.llm.vocabulary import read_ranks
 from callsight.session import build_session
 from callsight.sources.shared import shared_folder
 
+# Fifty words of prose often take less than 400 bytes, so the search begins at half that length.
+PASSAGES = RepeatRule(min_bytes=200)
+STOCK_PHRASES = Allowance(max_words=50, max_bytes=399)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is short, repetitive or unlike the documents labelled good.
@@ -35,11 +39,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out repeated passages of 400 bytes or over 50 words, and bring ``n_chars`` up to date.
 
-    A document of which nothing is left goes. Null and empty texts pass unchanged.
+    A passage is a stretch covered by 200-byte strings that occur twice. All its occurrences go, so
+    repeated rows empty each other, and a document of which nothing is left goes too. Null and empty
+    texts pass unchanged.
     """
-    left = remove_repeats(spread(docs))
+    left = remove_repeats(spread(docs), PASSAGES, STOCK_PHRASES)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.length("text").cast("long"))
