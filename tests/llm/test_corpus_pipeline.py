@@ -20,7 +20,8 @@ def run_on(spark, folder, rows, items, trusted):
 
 
 def test_every_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
-    passage, item = prose("passage", 80), prose("item", 30)
+    passage, brief, item = prose("passage", 80), prose("brief", 51), prose("item", 30)
+    assert len(brief.encode()) < 400
     clean = {n: prose(n, 200) for n in range(30)}
     planted = {
         101: prose(101, 200).upper().replace(" ", " # "),
@@ -30,6 +31,8 @@ def test_every_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
         105: f"{prose(105, 100)}!{passage}",
         106: f"{prose(106, 100)} {item}",
         107: f"{prose(107, 100)} {item}",
+        108: f"{prose(108, 100)}.{brief}",
+        109: f"{prose(109, 100)}!{brief}",
     }
     rows = [*clean.items(), *planted.items(), *ODD_ROWS]
     result = run_on(spark, tmp_path, rows, [item], [*clean, 9005])
@@ -42,7 +45,8 @@ def test_every_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
         assert_rows([(row["doc_id"],) for row in stored], [(doc_id,) for doc_id in left])
         assert all(row["n_chars"] == len(row["text"]) for row in stored)
 
-    texts = [(d, text.removesuffix(passage)) for d, text in set(rows) if d in left and text]
+    whole = [(doc_id, text) for doc_id, text in set(rows) if doc_id in left and text]
+    texts = [(doc_id, text.removesuffix(passage).removesuffix(brief)) for doc_id, text in whole]
     expected = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts]
     assert_rows(result.select("doc_id", "decoded_sha256"), expected)
 
