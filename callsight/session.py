@@ -15,11 +15,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Audio reaches Python about twice as fast in batches of this size as in Spark's usual 64 MB.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# Audio reaches Python about twice as fast in batches of this size as in Spark's usual 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC", **SMALL_ARROW_BATCHES}
 
 
 def build_session(
