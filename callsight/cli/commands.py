@@ -61,7 +61,7 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 def _insight_job(spark: SparkSession, options: Namespace) -> object:
     """Ask the text model about pending calls, and merge dates and providers."""
-    n_calls = run_insight_job(
+    run = run_insight_job(
         spark,
         options.transcript_segments,
         options.registry,
@@ -73,7 +73,7 @@ def _insight_job(spark: SparkSession, options: Namespace) -> object:
         clear=options.clear,
         files_per_save=options.files_per_save,
     )
-    return f"{n_calls} calls analysed"
+    return f"{run.calls_analysed} calls analysed, {run.calls_failed} of them failed"
 
 
 def _insight_job_options(parser: ArgumentParser) -> None:

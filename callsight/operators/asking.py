@@ -59,8 +59,10 @@ def analyze_tallies(tallies: DataFrame, model: LineReader, settings: TextSetting
     return parse_answers(named, "raw_llm_response", settings.parse_rule)
 
 
-def analyze_once(segments: DataFrame, model: TextModel, settings: TextSettings) -> DataFrame:
-    """``analyze_calls``, checkpointed so that no later step or retry asks the model again.
+def analyze_once(
+    segments: DataFrame, model: TextModel, settings: TextSettings
+) -> tuple[DataFrame, int]:
+    """``analyze_calls`` checkpointed, so that the model is asked once, and how often it failed.
 
     An error and an answer without any field both count as a failure, and are logged. A model that
     failed on every call is tried on a short, ordinary one. If it fails there too, it is broken, and
@@ -74,7 +76,7 @@ def analyze_once(segments: DataFrame, model: TextModel, settings: TextSettings)
         raise ModelUnavailable(f"the text model answers nothing: {example}")
     if n_failed:
         log.warning("the model failed on %d calls, for example with %s", n_failed, example)
-    return answers
+    return answers, n_failed
 
 
 def analyze_windows(

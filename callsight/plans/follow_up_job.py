@@ -1,6 +1,5 @@
 """From audio and transcripts to the list of calls that need a follow-up."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import SparkSession
 from callsight.models.acoustic import AcousticModel
 from callsight.models.text import TextModel
 from callsight.plans.audio_job import AudioRun, run_audio_job
-from callsight.plans.insight_job import run_insight_job
+from callsight.plans.insight_job import InsightRun, run_insight_job
 from callsight.plans.ledger import Ledger
 from callsight.reports.calls import call_overview
 from callsight.reports.follow_up import worklist
@@ -21,10 +20,10 @@ from callsight.sources.tables import Table
 
 @dataclass(frozen=True)
 class FollowUpRun:
-    """What one run did. The counts of the stages that it did not reach are None."""
+    """What one run did. The stages that it did not reach are None."""
 
     audio: AudioRun
-    calls_analysed: int | None = None
+    text: InsightRun | None = None
     calls_listed: int | None = None
 
 
@@ -74,7 +73,7 @@ def run_follow_up_job(
     if 0 < max_audio_saves == audio_run.saves:
         return FollowUpRun(audio_run)
 
-    n_calls = run_insight_job(
+    text_run = run_insight_job(
         spark,
         transcript_segments,
         registry,
@@ -86,9 +85,8 @@ def run_follow_up_job(
         max_saves=max_text_saves,
         record=ledger.record_calls if ledger else None,
     )
-    text_saves = math.ceil(n_calls / files_per_save) if files_per_save else min(n_calls, 1)
-    if 0 < max_text_saves == text_saves:
-        return FollowUpRun(audio_run, n_calls)
+    if 0 < max_text_saves == text_run.saves:
+        return FollowUpRun(audio_run, text_run)
 
     emotions, insights = inputs.emotion_table(spark, emotion_table), Table(spark, insight_table)
     overview = call_overview(emotions.read(), insights.read())
@@ -96,4 +94,4 @@ def run_follow_up_job(
     n_listed = Table(spark, worklist_table).replace(calls)
     if ledger:
         ledger.store(n_listed)
-    return FollowUpRun(audio_run, n_calls, n_listed)
+    return FollowUpRun(audio_run, text_run, n_listed)

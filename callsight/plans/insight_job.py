@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,15 @@ log = logging.getLogger(__name__)
 ANSWER_COLUMNS = ["file_name", *INSIGHT_FIELDS, "raw_llm_response"]
 
 
+@dataclass
+class InsightRun:
+    """What one run did. Of the ``calls_analysed``, ``calls_failed`` got a row without values."""
+
+    calls_analysed: int = 0
+    calls_failed: int = 0
+    saves: int = 0
+
+
 def run_insight_job(
     spark: SparkSession,
     segments: Input,
@@ -38,8 +48,8 @@ def run_insight_job(
     files_per_save: int = 0,
     max_saves: int = 0,
     record: Callable[[DataFrame], None] | None = None,
-) -> int:
-    """Add one row per call to the insight table ``target`` and return how many were added.
+) -> InsightRun:
+    """Add one row per call to the insight table ``target``.
 
     The target is created or given its missing columns first. The model's answers are stored before
     dates and providers are merged, so a failed merge does not cost them. A call on which the model
@@ -61,21 +71,25 @@ def run_insight_job(
     segments, registry = read_segments(spark, segments), read_registry(spark, registry)
     insights = Table(spark, target).ensure(schemas.INSIGHTS)
     saves = _saves(segments, insights.read() if skips_done else None, max_files, files_per_save)
-    n_calls = 0
+    run = InsightRun()
     for chosen in islice(saves, max_saves or None):
-        answers = analyze_once(chosen, model, settings).select(ANSWER_COLUMNS)
+        analysed, n_failed = analyze_once(chosen, model, settings)
+        answers = analysed.select(ANSWER_COLUMNS)
         if record:
             record(answers)
         if clear:
-            n_calls += insights.replace(lookup(answers, agreed_metadata(registry), ["file_name"]))
+            dated = lookup(answers, agreed_metadata(registry), ["file_name"])
+            run.calls_analysed += insights.replace(dated)
         else:
-            n_calls += insights.append(answers)
+            run.calls_analysed += insights.append(answers)
+        run.calls_failed += n_failed
+        run.saves += 1
     if not clear:
         merge_registry(spark, registry, target)
-    elif not n_calls:
+    elif not run.calls_analysed:
         insights.replace(insights.read().limit(0))
-    log.info("%d calls analysed", n_calls)
-    return n_calls
+    log.info("%d calls analysed", run.calls_analysed)
+    return run
 
 
 def merge_registry(

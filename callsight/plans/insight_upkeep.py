@@ -103,6 +103,7 @@ def reask_calls(
     if calls is not None:
         names = names.join(calls, "file_name", "left_semi")
     their_segments = FileSet(checkpointed(names)).select(segments, "audio_filename")
-    answers = analyze_once(their_segments, model, settings).select(ANSWER_COLUMNS)
+    analysed, _ = analyze_once(their_segments, model, settings)
+    answers = analysed.select(ANSWER_COLUMNS)
     insights.merge(answers.where(has_any(CORE_FIELDS)), ["file_name"], insert=True)
     return answers

@@ -43,7 +43,7 @@ def analyze_arriving_segments(
             insights = analyze_tallies(tallies, model, settings)
         else:
             _, calls = logged(batch, batch_id, log, "audio_filename", bucket)
-            insights = analyze_once(calls, model, settings)
+            insights, _ = analyze_once(calls, model, settings)
         changes = insights.select("file_name", "n_lines", *INSIGHT_FIELDS, "raw_llm_response")
         table.write(changes, batch_id)
 

@@ -56,7 +56,7 @@ def test_the_follow_up_job_leaves_nothing_for_the_single_jobs(
     run("follow-up-job", *audio_options, *text_options, registry, "--worklist-table", worklist.name)
     assert_rows(worklist.read(), follow_up_job(spark, tiny_dir).collect())
     assert "rows_written=0" in run("audio-job", *audio_options)
-    assert run("insight-job", *text_options, registry) == "0 calls analysed\n"
+    assert run("insight-job", *text_options, registry) == "0 calls analysed, 0 of them failed\n"
 
 
 def test_a_watched_folder_leaves_nothing_for_the_audio_job(workspace, audio_options, run):

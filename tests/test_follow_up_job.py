@@ -40,13 +40,13 @@ def test_saved_work_outlives_outages_and_reaches_no_model_again(spark, workspace
         files_per_save=1,
         **{f"{name}_table": table.name for name, table in tables.items()},
     )
-    assert run(max_audio_saves=1).calls_analysed is None
+    assert run(max_audio_saves=1).text is None
     with pytest.raises(ModelUnavailable):
         run(acoustic_model=down)
     assert run(max_text_saves=1).calls_listed is None
     with pytest.raises(ModelUnavailable):
         run(text_model=down)
-    assert run().calls_analysed == 1
+    assert run().text.calls_analysed == 1
 
     assert (heard.value, read.value) == (2, 2)
     assert_rows(tables["worklist"].read().select("file_name", "priority"), [("a", 2.0), ("b", 2.0)])

@@ -13,7 +13,7 @@ from callsight.models.keywords import KeywordModel
 from callsight.models.loading import ModelUnavailable
 from callsight.models.text import ExpressionModel
 from callsight.plans import insight_upkeep
-from callsight.plans.insight_job import merge_registry, run_insight_job
+from callsight.plans.insight_job import InsightRun, merge_registry, run_insight_job
 from callsight.plans.intake import validate_segments
 from callsight.queries.insight_jobs_sql import UNANSWERED_PROMPTS
 from callsight.queries.text import hosted_model_requests
@@ -58,7 +58,7 @@ def test_limited_runs_ask_about_each_pending_call_once(spark, run, target):
         asked.add(1)
         return MODEL.load()(prompt)
 
-    assert [run(model, max_files=2) for _ in range(3)] == [2, 1, 0]
+    assert [run(model, max_files=2).calls_analysed for _ in range(3)] == [2, 1, 0]
     assert asked.value == 3
     assert target.read().schema == schemas.INSIGHTS
     assert_rows(
@@ -87,7 +87,7 @@ def test_a_failed_answer_affects_only_its_call_and_can_be_asked_again(
             raise TimeoutError
         return {"not": "text"} if "copay" in prompt else MODEL.load()(prompt)
 
-    run(model, settings=TextSettings(concurrency=concurrency))
+    assert run(model, settings=TextSettings(concurrency=concurrency)).calls_failed == 2
     assert_rows(topics(target), [("a", None), ("b", None), ("c", "general")])
     assert "failed on 2 calls, for example with TimeoutError" in caplog.text
     batches = insight_upkeep.plan_reprocessing(segments, target.read(), 1)
@@ -124,11 +124,11 @@ def test_a_save_of_one_refused_prompt_does_not_stop_the_run(workspace, run, targ
         assert "copay" not in prompt
         return '{"call_topic": "t"}'
 
-    assert run(model, files_per_save=1, max_saves=2) == 2
-    assert run(model, files_per_save=1) == 1
+    assert run(model, files_per_save=1, max_saves=2) == InsightRun(2, calls_failed=1, saves=2)
+    assert run(model, files_per_save=1) == InsightRun(1, calls_failed=0, saves=1)
     assert_rows(topics(target), [("a", "t"), ("b", None), ("c", "t")])
     before = files_of(workspace)
-    assert run(model) == 0
+    assert run(model) == InsightRun(0, calls_failed=0, saves=0)
     assert files_of(workspace) == before
 
 
@@ -148,7 +148,7 @@ def test_unanswered_calls_are_exported_with_prompt_and_keys(spark, request, fold
 
 
 def test_lost_workers_neither_lose_nor_double_calls(run, target):
-    assert run(dying_at_first(lambda prompt: '{"call_topic": "t"}')) == 3
+    assert run(dying_at_first(lambda prompt: '{"call_topic": "t"}')).calls_analysed == 3
     assert_rows(topics(target), [(name, "t") for name in "abc"])
 
 
