@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.operators.joins import fits_broadcast
-from callsight.session import session_settings
+from callsight.session import SMALL_ARROW_BATCHES, session_settings, unless_chosen
 from callsight.sources.shared import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,9 +48,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
+    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them.
+
+    Text reaches Python in small batches on the way, because the JVM and the worker both hold
+    several copies of a batch outside the heap.
+    """
+    spark = rows.sparkSession
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
+    with session_settings(spark, cleanup | unless_chosen(spark, SMALL_ARROW_BATCHES)):
         # Spark reads that setting when a DataFrame is made, not when it runs.
         return checkpointed(rows.select("*"))
 
