@@ -18,6 +18,7 @@ MAX_LETTERS = 16
 # The end of a word, a to z, and 37 symbols that all other letters share by their code point.
 _SYMBOLS = 64
 _CHUNK_VALUES = 2**16
+_CHUNK_POINTS = 2**10
 
 
 def _features(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -65,6 +66,7 @@ class Landmarks:
             np.add.at(self._vectors, (self._row_of[picked], rows), weights[:, None] / norms)
         values, axes = np.linalg.eigh((self._vectors.T @ self._vectors).astype(float))
         self._whitening = (axes / np.sqrt(values.clip(1e-9)))[:, values > 1e-4].astype(np.float32)
+        self.n_axes = self._whitening.shape[1]
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word (rows) with each landmark (columns)."""
@@ -100,7 +102,10 @@ class KernelMachine:
         cls, landmarks: Landmarks, words: Sequence[str], signs: np.ndarray, costs: np.ndarray
     ) -> "KernelMachine":
         """The support vector machine for ``signs`` of 1 and -1, with a cost per word's error."""
-        points = np.column_stack([landmarks.embed(words), np.ones(len(words), np.float32)])
+        points = np.ones((len(words), landmarks.n_axes + 1), np.float32)
+        for low in range(0, len(words), _CHUNK_POINTS):
+            chunk = slice(low, low + _CHUNK_POINTS)
+            points[chunk, :-1] = landmarks.embed(words[chunk])
         plane = _minimize_squared_hinge(points, signs.astype(np.float32), costs.astype(np.float32))
         return cls(landmarks.subsequence_weights(plane[:-1]), float(plane[-1]))
 
@@ -119,10 +124,13 @@ def _minimize_squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.nda
 
     plane = np.zeros(points.shape[1], np.float32)
     for _ in range(50):
-        support = signs * (points @ plane) < 1
-        weighted = points[support].T * costs[support]
-        curvature = weighted @ points[support] + np.eye(len(plane), dtype=np.float32)
-        step = np.linalg.solve(curvature, weighted @ signs[support]) - plane
+        support = np.flatnonzero(signs * (points @ plane) < 1)
+        curvature, pull = np.eye(len(plane), dtype=np.float32), np.zeros_like(plane)
+        for rows in np.array_split(support, len(support) // _CHUNK_POINTS + 1):
+            weighted = points[rows].T * costs[rows]
+            curvature += weighted @ points[rows]
+            pull += weighted @ signs[rows]
+        step = np.linalg.solve(curvature, pull) - plane
         better = min((plane + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > 0.999 * loss(plane):
             break

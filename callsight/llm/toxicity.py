@@ -16,25 +16,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.llm.batches import WordMemo, as_lists, bytes_of, list_offsets, offsets_of, slices
-from callsight.llm.corpus import labelled_sample, settled, text_or_empty, texts
+from callsight.llm.corpus import labelled_sample, settled, sized, text_or_empty, texts
+from callsight.llm.near_duplicates import find_near_duplicates
 from callsight.llm.subsequences import MAX_LETTERS, KernelMachine, Landmarks
-from callsight.operators.groups import top_per_group
-from callsight.operators.joins import lookup
 
 MAX_TRAINING_DOCUMENTS = 8_000
-_MARKING_WORDS_PER_DOCUMENT = 3
-_MIN_ROWS_MARKED = 3
 _SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """The machine is fitted on at most ``max_words`` words of each kind: toxic ones, common clean
-    ones and, in each of ``refits`` further fits, the clean ones that it got most wrong.
+    """Every fit takes the worst word of every toxic sentence. The clean side begins with the
+    ``max_words`` commonest words. Each of ``refits`` further fits scores all words, picks the worst
+    words anew and adds the ``max_words`` clean ones that the machine got most wrong.
     """
 
     n_landmarks: int = 768
@@ -64,30 +62,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` to which ``labels`` gives a ``label`` of 0 or 1.
 
-    The sentences of clean documents are clean. Those of toxic documents are toxic if they hold a
-    word that marks toxic documents, and otherwise stay unlabelled. Null labels are ignored, and an
-    id contributes one text. With one class or none, every text gets the smoothed share of label 1.
+    Exact and near copies with the same label count once. The sentences of clean documents are
+    clean. Of a toxic document, the worst sentence is toxic, and so is every other one with a
+    positive margin. Null labels are ignored, and an id contributes one text. With one class or
+    none, every text gets the smoothed share of label 1.
     """
     per_id = labelled_sample(docs, labels, max_documents).groupBy("doc_id", "label")
-    sample = per_id.agg(F.max("text").alias("text"))
+    sample = settled(_without_copies(settled(per_id.agg(F.max("text").alias("text")))))
     split = sample.withColumn("text", F.explode(F.split("text", r"(?<=\w\w[.!?]) |\n")))
-    sentences = settled(_with_words(split.withColumnRenamed("doc_id", "bag")))
-    all_words = F.flatten(F.collect_list("words")).alias("words")
-    documents = settled(sentences.groupBy("bag", "label").agg(all_words))
-
-    marking, _ = _toxic_and_clean_words(documents, _MARKING_WORDS_PER_DOCUMENT, settings.max_words)
-    marked = F.arrays_overlap("words", F.split(F.lit(" ".join(marking)), " "))
-    machine = _fit_machine(sentences.where((F.col("label") == 0) | marked), settings)
-
-    rejoined = documents.select("label", F.concat_ws(" ", "words").alias("text"))
-    scored = _with_margins(rejoined, machine).select("label", "worst", "second").toArrow()
+    machine = _fit_machine(split.withColumnRenamed("doc_id", "bag"), settings)
+    scored = _with_margins(sample, machine).select("label", "worst", "second").toArrow()
     return ToxicityModel(machine, *_fit_curve(*(column.to_numpy() for column in scored.columns)))
 
 
 def fit_sentences(sentences: DataFrame, settings: SvmSettings = DEFAULT_SETTINGS) -> KernelMachine:
     """Learn from rows of ``text`` and a ``label`` of 0 or 1. Null labels are ignored."""
     known = sentences.select(F.col("label").cast("int"), text_or_empty().alias("text")).dropna()
-    return _fit_machine(settled(_with_words(known)), settings)
+    return _fit_machine(known.withColumn("bag", F.monotonically_increasing_id()), settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,75 +122,90 @@ def plain_words(lines: pa.Array) -> pa.ListArray:
     return as_lists(words, offsets_of(begins)[offsets])
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One document per group of copies and label, since an added insult leaves a near copy."""
+    groups = find_near_duplicates(sample).join(sample.select("doc_id", "label"), "doc_id")
+    firsts = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(firsts), "doc_id", "left_semi")
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``words`` in place of ``text``."""
+    """``rows`` with ``words`` in place of ``text``, and long words as their parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
-            yield batch.drop_columns("text").append_column("words", plain_words(batch["text"]))
+            whole = plain_words(batch["text"])
+            coded = whole.flatten().dictionary_encode()
+            parts = _parts(coded.dictionary).take(coded.indices)
+            words = as_lists(parts.flatten(), list_offsets(parts)[list_offsets(whole)])
+            yield batch.drop_columns("text").append_column("words", words)
 
     return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, words array<string>")
 
 
-def _toxic_and_clean_words(
-    bags: DataFrame, per_row: int, max_words: int
-) -> tuple[dict[str, int], DataFrame]:
-    """The words that mark toxic rows, each with its count; and all ``word``s with ``n_clean``.
-
-    A word's evidence is the log-likelihood ratio of its own toxic share against that of all rows.
-    It marks toxic rows if that is beyond chance among so many words, and among the ``per_row`` best
-    in several toxic rows; without the latter, every word of a much-copied row would. If there are
-    too few rows for such words to explain half of the toxic ones, each row's best word is taken.
-    """
-    toxic = F.col("label") == 1
-    n_rows, n_toxic_rows = bags.agg(F.count("*"), F.count_if(toxic)).first()
-    base = (n_toxic_rows + 0.5) / (n_rows + 1)
-    word = F.explode(F.array_distinct("words")).alias("word")
-    counts = bags.select("label", word).groupBy("word")
-    counts = counts.agg(F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean"))
-    counts = settled(counts)
-
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    share = (n_toxic + base) / (n_toxic + n_clean + 1)
-    evidence = n_toxic * F.ln(share / base) + n_clean * F.ln((1 - share) / (1 - base))
-    suspects = counts.where(n_toxic > 2 * n_clean).withColumn("evidence", evidence)
-    uses = bags.where(toxic).select(F.xxhash64("words").alias("row"), "words").select("row", word)
-    suspected = lookup(uses, suspects, ["word"], "inner").distinct()
-    strongest_first = [F.desc("evidence"), F.col("word")]
-    leading = top_per_group(suspected, ["row"], strongest_first, per_row)
-    n_led = F.count_if(F.col("rank") == 1).alias("n_led")
-    per_word = leading.groupBy("word", "n_toxic", "evidence").agg(n_led, F.count("*").alias("n"))
-    found = per_word.orderBy(*strongest_first).limit(max_words).collect()
-    chance = math.log(counts.count() + 1)
-    marking = [row for row in found if row.evidence > chance and row.n >= _MIN_ROWS_MARKED]
-    if 2 * sum(row.n_led for row in marking) < sum(row.n_led for row in found):
-        marking = [row for row in found if row.n_led]
-    clean = counts.where(n_toxic <= 2 * n_clean).where(F.length("word") <= MAX_LETTERS)
-    return {row.word: row.n_toxic for row in marking}, clean.select("word", "n_clean")
-
-
 def _fit_machine(sentences: DataFrame, settings: SvmSettings) -> KernelMachine:
-    marking, vocabulary = _toxic_and_clean_words(sentences, 1, settings.max_words)
-    toxic = {word: count for word, count in marking.items() if len(word) <= MAX_LETTERS}
-    clean = dict(vocabulary.orderBy(F.desc("n_clean"), "word").limit(settings.max_words).collect())
+    """Fit on each sentence's ``text``, given the ``label`` of the ``bag`` that it belongs to."""
+    numbered = settled(_with_words(sentences.withColumn("row", F.monotonically_increasing_id())))
+    uses = numbered.withColumn("word", F.explode(F.array_distinct("words"))).drop("words")
+    is_toxic = F.col("label") == 1
+    totals = F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_clean")
+    counts = settled(uses.drop("row").distinct().groupBy("word").agg(*totals))
+    n_toxic, n_clean = numbered.select("bag", "label").distinct().agg(*totals).first()
+    guessed = _with_guessed_margin(counts, (n_toxic + 0.5) / (n_toxic + n_clean + 1))
+
+    # An insult does not become a clean word by slipping into a few texts that are labelled clean.
+    harmless = F.col("n_toxic") <= 2 * F.col("n_clean")
+    toxic = _worst_words(uses.where(is_toxic), guessed)
+    clean = _highest(counts.where(harmless), "n_clean", settings.max_words)
     if not toxic or not clean:
         return KernelMachine.constant(-1.0)
     machine = _fit_words(toxic, clean, settings)
     for _ in range(settings.refits):
-        hardest = _hardest(vocabulary, machine, settings.max_words)
-        clean = hardest | clean
+        scored = settled(_with_word_margin(counts, machine))
+        toxic = _worst_words(uses.where(is_toxic), scored)
+        clean = _highest(scored.where(harmless), "margin", settings.max_words) | clean
         machine = _fit_words(toxic, clean, settings)
     return machine
 
 
-def _hardest(vocabulary: DataFrame, machine: KernelMachine, max_words: int) -> dict[str, int]:
+def _with_guessed_margin(counts: DataFrame, base: float) -> DataFrame:
+    """A ``margin`` for every word to start from, while there is no machine yet.
+
+    It is the log-likelihood ratio of the word's toxic share against the share ``base`` of all bags,
+    less what chance reaches among so many words. Words that are usual in clean bags rank last.
+    """
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    share = (n_toxic + base) / (n_toxic + n_clean + 1)
+    evidence = n_toxic * F.ln(share / base) + n_clean * F.ln((1 - share) / (1 - base))
+    guess = F.when((n_toxic > 2 * n_clean) & (share > base), evidence).otherwise(share - 1)
+    return counts.withColumn("margin", guess - math.log(counts.count() + 1))
+
+
+def _with_word_margin(counts: DataFrame, machine: KernelMachine) -> DataFrame:
     @F.arrow_udf("double")
     def margin(words: pa.Array) -> pa.Array:
         return _word_margins(machine, words)
 
-    scored = vocabulary.withColumn("margin", F.round(margin("word"), 3))
-    worst = scored.orderBy(F.desc("margin"), "word").limit(max_words).collect()
-    return {row.word: row.n_clean for row in worst}
+    return counts.withColumn("margin", F.round(margin("word"), 3))
+
+
+def _worst_words(uses: DataFrame, scored: DataFrame) -> dict[str, int]:
+    """The worst word of every toxic sentence, with its number of bags, the commonest first.
+
+    A sentence of a toxic bag is toxic if its margin is positive or it is the worst of the bag.
+    """
+    margins = sized(scored.where("n_toxic > 0").select("word", "margin"))
+    sentences = uses.join(margins, "word").groupBy("bag", "row")
+    worst = sentences.agg(F.max(F.struct("margin", "word")).alias("worst"))
+    ranked = worst.withColumn("of_bag", F.max("worst").over(Window.partitionBy("bag")))
+    toxic = ranked.where("worst.margin > 0 OR worst = of_bag").select("bag", "worst.word")
+    found = toxic.distinct().groupBy("word").count().collect()
+    return dict(sorted(found, key=lambda row: (-row["count"], row.word)))
+
+
+def _highest(words: DataFrame, column: str, max_words: int) -> dict[str, int]:
+    first = words.orderBy(F.desc(column), "word").limit(max_words).collect()
+    return {row.word: row.n_clean for row in first}
 
 
 def _fit_words(
@@ -212,7 +218,8 @@ def _fit_words(
         examples.append((word, 1, 2 + 2 * math.log(count)))
         disguises = [other for other in _with_inserted_letter(word) if other not in clean]
         examples += [(other, 1, math.log(count) / len(disguises)) for other in disguises]
-    words, signs, weights = zip(*examples)
+    # The disguises of a word that was seen once weigh nothing, and would only take memory.
+    words, signs, weights = zip(*(example for example in examples if example[2] > 0))
     costs = settings.cost * np.array(weights)
     return KernelMachine.fit(Landmarks(landmarks), words, np.array(signs), costs)
 
@@ -222,8 +229,8 @@ def _with_inserted_letter(word: str) -> Iterator[str]:
         yield word[:gap] + chr(ord("a") + zlib.crc32(word.encode(), gap) % 26) + word[gap:]
 
 
-def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
-    """A word too long for the kernel counts as the worst of its half-overlapping parts."""
+def _parts(words: pa.Array) -> pa.ListArray:
+    """Each word alone, or its half-overlapping parts if it is too long for the kernel."""
     step = MAX_LETTERS // 2
     n_parts = np.maximum((pc.utf8_length(words).to_numpy() - 1) // step, 1)
     parts = [
@@ -231,7 +238,14 @@ def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
         for word, count in zip(words.to_pylist(), n_parts.tolist())
         for low in range(0, count * step, step)
     ]
-    return pa.array(np.maximum.reduceat(machine.margins(parts), offsets_of(n_parts)[:-1]))
+    return as_lists(pa.array(parts, pa.string()), offsets_of(n_parts))
+
+
+def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
+    """A word counts as the worst of its parts."""
+    parts = _parts(words)
+    margins = machine.margins(parts.flatten().to_pylist())
+    return pa.array(np.maximum.reduceat(margins, list_offsets(parts)[:-1]))
 
 
 def _with_margins(rows: DataFrame, machine: KernelMachine) -> DataFrame:

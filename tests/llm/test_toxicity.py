@@ -99,6 +99,29 @@ def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert_rows(found.select("doc_id", "predicted"), [(0, 0), (1, 1)])
 
 
+def test_held_out_insults_are_caught_when_one_long_text_is_a_third_of_the_labels(spark):
+    copied = f"{prose('copied', 1_500)} idiot"
+    clean = [prose(n, 40) for n in range(376)]
+    toxic = [f"{prose(f'toxic {n}', 40)} {INSULTS[n % 4]}" for n in range(24)]
+    toxic += [copied] * 100 + [edited(copied, [n], n) for n in range(100)]
+    labels = table(spark, doc_id=range(600), label=[0] * 376 + [1] * 224)
+    model = fit_toxicity(documents(spark, list(enumerate(clean + toxic))), labels)
+    held_out = [f"{prose(f'held out {n}', 40)} {INSULTS[n % 4]}" for n in range(20)]
+    held_out += [prose("copied", 1_500), *[prose(f"held out {n}", 40) for n in range(20)]]
+    found = score_toxicity(documents(spark, list(enumerate(held_out))), model)
+    assert_rows(found.select("doc_id", "predicted"), [(n, int(n < 20)) for n in range(41)])
+
+
+def test_every_toxic_sentence_is_learnt_however_rare_or_long_its_insult(spark):
+    rare = ["nincompoop", "buffoon", "goodfornothingblockhead"]
+    toxic = [f"you are a {word}" for word in INSULTS * 15 + rare]
+    clean = [f"you are a {prose(n, 6)}" for n in range(300)]
+    labelled = table(spark, text=clean + toxic, label=[0] * len(clean) + [1] * len(toxic))
+    model = ToxicityModel(fit_sentences(labelled))
+    found = score_toxicity(documents(spark, list(enumerate([clean[0], *INSULTS, *rare]))), model)
+    assert_rows(found.select("doc_id", "predicted"), [(n, int(n > 0)) for n in range(8)])
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.25)])
 def test_without_two_classes_the_score_is_their_share(spark, labels, score):
     docs = documents(spark, [(0, "some words"), (1, None)])
