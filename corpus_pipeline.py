@@ -16,8 +16,8 @@ from callsight.llm.vocabulary import read_ranks
 from callsight.session import build_session
 from callsight.sources.shared import shared_folder
 
-# Fifty words of prose often take less than 400 bytes, so the search begins at half that length.
-PASSAGES = RepeatRule(min_bytes=200)
+# The shortest passage of over fifty words has 51 single letters and the 50 spaces between them.
+PASSAGES = RepeatRule(min_bytes=101)
 STOCK_PHRASES = Allowance(max_words=50, max_bytes=399)
 
 
@@ -41,7 +41,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages of 400 bytes or over 50 words, and bring ``n_chars`` up to date.
 
-    A passage is a stretch covered by 200-byte strings that occur twice. All its occurrences go, so
+    A passage is a stretch covered by 101-byte strings that occur twice. All its occurrences go, so
     repeated rows empty each other, and a document of which nothing is left goes too. Null and empty
     texts pass unchanged.
     """

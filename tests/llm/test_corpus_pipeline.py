@@ -51,5 +51,14 @@ def test_every_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert_rows(result.select("doc_id", "decoded_sha256"), expected)
 
 
+def test_the_shortest_passage_of_over_fifty_words_goes_and_a_stock_phrase_stays(spark):
+    digits, phrase = " ".join(str(n % 10) for n in range(51)), " ".join(map(str, range(10, 60)))
+    assert len(digits) == 101 < len(phrase)
+    endings = [f".{digits}", f"!{digits}", f".{phrase}", f"!{phrase}"]
+    rows = [(n, prose(n, 60) + ending) for n, ending in enumerate(endings)]
+    left = corpus_pipeline.cut_repeats(spark, documents(spark, rows), "")
+    assert_rows(left.select("doc_id", "text"), [(n, text.removesuffix(digits)) for n, text in rows])
+
+
 def test_empty_tables(spark, tmp_path):
     assert run_on(spark, tmp_path, [], [], []).collect() == []
