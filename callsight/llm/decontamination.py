@@ -3,13 +3,13 @@
 Each item is fingerprinted in windows of the largest of ``WINDOW_SIZES`` that fits into it, and each
 document in every window of every size in use. A Hamming index pairs all windows within the radius.
 A pair says where the item would lie in the document, and the item's weighted shingles are then
-looked up there. The items travel to the documents, so no text is shuffled.
+looked up there. A small benchmark travels whole to the documents, so no text is shuffled. A large
+one stays distributed, and a join on shingles brings each document the items that it could contain.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsight.llm.batches import as_lists, list_offsets, slices
-from callsight.llm.corpus import keyed_texts, settled, text_or_empty, without_rows
+from callsight.llm.batches import as_lists, list_offsets, slices, stretches
+from callsight.llm.corpus import keyed_texts, settled, sized, text_or_empty, without_rows
 from callsight.llm.hashing import Hashes, hash_runs, hash_words, mixed, shingle_sets
 from callsight.llm.simhash import HammingIndex, window_fingerprints
 from callsight.operators.joins import lookup
@@ -28,6 +28,7 @@ WINDOW_SIZES = (5, 8, 12, 16, 24, 32, 48, 64)
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SLICE_BYTES = 2**19
 _SLAB_WORDS = 2**13
+_MATCH_FIELDS = "item_id long, similarity double, first_word long"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,9 @@ class LeakRule:
     Similarity is the share of an item's five-word shingles found in one item-sized stretch of the
     document, each weighted by its rarity among the items, so that shared instructions count less.
     Verbatim copies are at distance 0 and always found; ``radius`` decides how many edited ones
-    are. The corpus is read once for every ``bytes_per_pass`` of benchmark text, which bounds what
-    is collected and sent to the tasks and changes no result.
+    are. A task indexes about ``bytes_per_pass`` of benchmark text at most. A benchmark within that
+    size is collected, and the search reads the corpus once. A larger one is joined to the corpus,
+    which the search then reads twice. The results are the same.
     """
 
     min_similarity: float = 0.75
@@ -88,11 +90,16 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = settled(_with_shingle_counts(benchmark))
     n_items, n_bytes = items.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    passes = max(math.ceil(n_bytes / rule.bytes_per_pass), 1)
-    shares = (items.where(F.pmod(F.xxhash64("item"), passes) == n) for n in range(passes))
     rows = keyed_texts(docs)
-    found = (settled(_search(rows, share.toArrow(), n_items, rule)) for share in shares)
-    return reduce(DataFrame.union, found)
+    if n_bytes <= rule.bytes_per_pass:
+        return settled(_search(rows, items.toArrow(), n_items, rule))
+    share = F.pmod(F.xxhash64("item"), math.ceil(n_bytes / rule.bytes_per_pass)).alias("share")
+    pairs = lookup(_possible_pairs(rows, items, n_items, rule), items, ["item"], "inner")
+    listed = pairs.groupBy("key", share).agg(
+        F.collect_list(F.struct(*items.columns)).alias("items"),
+        F.sum(F.octet_length("text")).alias("item_bytes"),
+    )
+    return settled(_search_listed(rows.join(sized(listed), "key"), n_items, rule))
 
 
 def _with_shingle_counts(benchmark: DataFrame) -> DataFrame:
@@ -115,25 +122,81 @@ def _with_shingle_counts(benchmark: DataFrame) -> DataFrame:
     return items.drop("shingles").join(counted.agg(counts), "item")
 
 
+def _possible_pairs(rows: DataFrame, items: DataFrame, n_items: int, rule: LeakRule) -> DataFrame:
+    """``key`` and ``item`` wherever a document has one of the item's rarest shingles.
+
+    So many are taken that the others together stay below ``min_similarity``, so no match is lost.
+    """
+
+    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            sets = shingle_sets(_weighted_words(batch["text"])[0], SHINGLE_WORDS)
+            rarity, rarest = _rarity(batch["counts"], n_items), []
+            for i in range(len(batch)):
+                order = np.argsort(rarity[i], kind="stable")
+                reached = np.cumsum(rarity[i][order]) / rarity[i].sum()
+                rarest.append(sets[i][order][reached >= rule.min_similarity - 1e-9].view(np.int64))
+            yield pa.record_batch({"item": batch["item"], "shingles": rarest})
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            sets = shingle_sets(_weighted_words(batch["text"])[0], SHINGLE_WORDS)
+            shingles = as_lists(sets.values.view(np.int64), sets.offsets)
+            yield pa.record_batch({"key": batch["key"], "shingles": shingles})
+
+    shingle = F.explode("shingles").alias("shingle")
+    wanted = items.mapInArrow(list_rarest, "item long, shingles array<long>")
+    present = rows.mapInArrow(list_all, f"{_key_field(rows)}, shingles array<long>")
+    met = present.select("key", shingle).join(sized(wanted.select("item", shingle)), "shingle")
+    return met.select("key", "item").distinct()
+
+
 def _search(rows: DataFrame, items: pa.Table, n_items: int, rule: LeakRule) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = None
         for batch in slices(batches, _SLICE_BYTES):
             index = index or _ItemIndex(items, n_items, rule)
-            if matches := index.matches(batch["text"]):
-                text, item = (list(column) for column in zip(*matches))
-                similarity, first_word = (list(column) for column in zip(*matches.values()))
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"].take(text),
-                        "item_id": items["item_id"].combine_chunks().take(item),
-                        "similarity": similarity,
-                        "first_word": first_word,
-                    }
-                )
-
-    key = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {key}, item_id long, similarity double, first_word long")
+            yield from _matches_in(batch, items, index)
+
+    return rows.mapInArrow(run, f"{_key_field(rows)}, {_MATCH_FIELDS}")
+
+
+def _search_listed(rows: DataFrame, n_items: int, rule: LeakRule) -> DataFrame:
+    """``_search`` for the ``items`` that the rows bring with them. A match may come out twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            for low, high in stretches(batch["item_bytes"].to_numpy(), _SLICE_BYTES):
+                some = batch.slice(low, high - low)
+                listed = pa.Table.from_struct_array(some["items"].flatten())
+                items = listed.take(np.unique(listed["item"].to_numpy(), return_index=True)[1])
+                yield from _matches_in(some, items, _ItemIndex(items, n_items, rule))
+
+    return rows.mapInArrow(run, f"{_key_field(rows)}, {_MATCH_FIELDS}")
+
+
+def _matches_in(
+    batch: pa.RecordBatch, items: pa.Table, index: "_ItemIndex"
+) -> Iterator[pa.RecordBatch]:
+    if matches := index.matches(batch["text"]):
+        text, item = (list(column) for column in zip(*matches))
+        similarity, first_word = (list(column) for column in zip(*matches.values()))
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(text),
+                "item_id": items["item_id"].combine_chunks().take(item),
+                "similarity": similarity,
+                "first_word": first_word,
+            }
+        )
+
+
+def _key_field(rows: DataFrame) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}"
+
+
+def _rarity(counts: pa.ListArray, n_items: int) -> Hashes:
+    return Hashes(np.log1p(n_items / counts.flatten().to_numpy()), list_offsets(counts))
 
 
 def _weighted_words(texts: pa.Array) -> tuple[Hashes, np.ndarray]:
@@ -161,8 +224,7 @@ class _ItemIndex:
         self._min_similarity = rule.min_similarity
         words, weights = _weighted_words(items["text"].combine_chunks())
         self._lengths, self._shingles = words.sizes, shingle_sets(words, SHINGLE_WORDS)
-        counts = items["counts"].combine_chunks()
-        self._rarity = Hashes(np.log1p(n_items / counts.flatten().to_numpy()), list_offsets(counts))
+        self._rarity = _rarity(items["counts"].combine_chunks(), n_items)
 
         item = np.repeat(np.arange(len(items)), self._lengths)
         largest_fitting = np.searchsorted(WINDOW_SIZES, self._lengths, "right") - 1

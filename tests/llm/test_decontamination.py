@@ -76,6 +76,28 @@ def test_shingles_that_all_items_share_weigh_less(spark):
     assert_rows(row.matches, [(0, 1.0, 30), *[(n, shared, 30) for n in range(1, 20)]])
 
 
+def test_a_large_benchmark_gives_the_same_matches_uncollected_and_in_few_scans(spark, monkeypatch):
+    items = [f"{prose('instruction', 60)} {prose(n, 3 + 4 * n)}" for n in range(20)]
+    rows = [(n, inside(edited(item, [30] * (n % 2), n), n)) for n, item in enumerate(items)]
+    docs = documents(spark, rows + ODD_ROWS)
+    benchmark = benchmark_of(spark, [*items, prose("twice", 5), prose("no id", 20), None])
+    expected = find_contamination(docs, benchmark).collect()
+    assert sum(row.contaminated for row in expected) >= 20
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the items were collected"))
+    counted = docs.mapInArrow(counting, docs.schema)
+    found = find_contamination(counted, benchmark, LeakRule(bytes_per_pass=1_000)).collect()
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    # The search reads the documents twice, and the report lists them once more.
+    assert n_read.value <= 3 * len(expected)
+
+
 def test_odd_rows(spark):
     twice, end = prose("twice", 20), " ".join(prose("long", 30_000).split()[-20:])
     across = f"{prose('twice', 90)[-60:]} {prose('same id', 10)}"
