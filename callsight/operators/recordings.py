@@ -66,7 +66,12 @@ def map_rows(
     schema: StructType,
     rows_per_batch: int = 256,
 ) -> DataFrame:
-    """``mapInArrow`` for rows that each hold much audio. Binary values arrive without a copy."""
+    """``mapInArrow`` for rows that each hold much audio.
+
+    Binary values arrive as memoryviews, which can be sliced without a copy. Views in the rows that
+    come back are copied at once: pyarrow never releases a view that it has converted, and each
+    would keep its whole recording in memory for as long as the Python worker lives.
+    """
     arrow_schema = to_arrow_schema(schema)
 
     def values(column: pa.Array) -> Iterable:
@@ -74,9 +79,12 @@ def map_rows(
             return (memoryview(cell.as_buffer() or b"").cast("B") for cell in column)
         return column.to_pylist()
 
+    def detached(row: tuple) -> list:
+        return [bytes(value) if isinstance(value, memoryview) else value for value in row]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in zip(*map(values, batch.columns)))
-        for produced in batched(transform(given), rows_per_batch):
+        for produced in batched(map(detached, transform(given)), rows_per_batch):
             yield pa.record_batch([list(column) for column in zip(*produced)], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
