@@ -23,6 +23,7 @@ MAX_HELD = 12
 N_ROWS_OF = {
     emotion_jobs.audio_emotion_rebuild: N_CALLS,
     streams.stream_audio_emotion: N_CALLS,
+    emotion_jobs.audio_emotion_job: N_CALLS,
 }
 
 
