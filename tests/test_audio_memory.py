@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from callsight import schemas
 from callsight.operators import spans
 from callsight.operators.recordings import cut_blocks
-from callsight.queries import emotion_jobs, streams
+from callsight.queries import audio, emotion_jobs, streams
 from tests import sound
 
 N_CALLS = 60
@@ -24,6 +24,7 @@ N_ROWS_OF = {
     emotion_jobs.audio_emotion_rebuild: N_CALLS,
     streams.stream_audio_emotion: N_CALLS,
     emotion_jobs.audio_emotion_job: N_CALLS,
+    audio.segment_quality_gate: N_CALLS,
 }
 
 
