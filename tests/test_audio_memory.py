@@ -25,6 +25,7 @@ N_ROWS_OF = {
     streams.stream_audio_emotion: N_CALLS,
     emotion_jobs.audio_emotion_job: N_CALLS,
     audio.segment_quality_gate: N_CALLS,
+    emotion_jobs.emotion_table_takeover: N_CALLS,
 }
 
 
