@@ -26,6 +26,7 @@ N_ROWS_OF = {
     emotion_jobs.audio_emotion_job: N_CALLS,
     audio.segment_quality_gate: N_CALLS,
     emotion_jobs.emotion_table_takeover: N_CALLS,
+    audio.audio_run_summary: N_CALLS,
 }
 
 
