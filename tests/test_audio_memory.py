@@ -27,6 +27,7 @@ N_ROWS_OF = {
     audio.segment_quality_gate: N_CALLS,
     emotion_jobs.emotion_table_takeover: N_CALLS,
     audio.audio_run_summary: N_CALLS,
+    audio.speaker_channel_check: N_CALLS,
 }
 
 
