@@ -28,6 +28,7 @@ N_ROWS_OF = {
     emotion_jobs.emotion_table_takeover: N_CALLS,
     audio.audio_run_summary: N_CALLS,
     audio.speaker_channel_check: N_CALLS,
+    audio.segment_model_scores: N_CALLS,
 }
 
 
