@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from callsight import schemas
 from callsight.operators import spans
 from callsight.operators.recordings import cut_blocks
-from callsight.queries import audio, emotion_jobs, models, streams
+from callsight.queries import audio, emotion_jobs, insight_jobs, models, streams
 from tests import sound
 
 N_CALLS = 60
@@ -30,6 +30,7 @@ N_ROWS_OF = {
     audio.speaker_channel_check: N_CALLS,
     audio.segment_model_scores: N_CALLS,
     models.emotion_audio_training: N_CALLS,
+    insight_jobs.follow_up_job: N_CALLS,
 }
 
 
