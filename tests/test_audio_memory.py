@@ -31,6 +31,7 @@ N_ROWS_OF = {
     audio.segment_model_scores: N_CALLS,
     models.emotion_audio_training: N_CALLS,
     insight_jobs.follow_up_job: N_CALLS,
+    emotion_jobs.audio_emotion_resume: N_CALLS,
 }
 
 
