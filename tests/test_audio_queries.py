@@ -105,8 +105,11 @@ def test_other_codecs_add_files_and_change_none(spark, large_dir):
     every = set(audio.compressed_audio_decode(spark, large_dir).collect())
     files = table_rows(large_dir, "audio_files")
     mu_law = {file["file_name"] for file in files if file["audio_bytes"][20:22] == b"\7\0"}
-    assert plain < every
-    assert {row.file_name for row in every - plain} == mu_law
+    left_out = {file["file_name"] for file in files} - {row.file_name for row in plain} - mu_law
+    unchanged = {(*row, None) for row in plain}
+    assert unchanged < every
+    assert {row.file_name for row in every - unchanged if row.reason is None} == mu_law
+    assert sorted(row.file_name for row in every if row.reason is not None) == sorted(left_out)
 
 
 def test_slices(spark, data):
