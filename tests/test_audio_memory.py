@@ -32,6 +32,7 @@ N_ROWS_OF = {
     models.emotion_audio_training: N_CALLS,
     insight_jobs.follow_up_job: N_CALLS,
     emotion_jobs.audio_emotion_resume: N_CALLS,
+    insight_jobs.follow_up_run_ledger: 13,
 }
 
 
