@@ -33,6 +33,7 @@ N_ROWS_OF = {
     insight_jobs.follow_up_job: N_CALLS,
     emotion_jobs.audio_emotion_resume: N_CALLS,
     insight_jobs.follow_up_run_ledger: 13,
+    audio.segment_slices: N_CALLS,
 }
 
 
