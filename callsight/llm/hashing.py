@@ -36,17 +36,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def hash_words(texts: pa.Array, separators: bytes) -> tuple[Hashes, np.ndarray]:
     """The hash of every stretch between ``separators``, and its length in bytes."""
     data, offsets = bytes_of(texts)
+    starts, lengths = word_ranges(data, offsets, separators)
+    return Hashes(hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets)), lengths
+
+
+def word_ranges(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, ...]:
+    """Start and length of every stretch between ``separators``. None crosses one of ``offsets``."""
     is_letter = np.ones(256, bool)
     is_letter[list(separators)] = False
     inside = np.concatenate([[False], is_letter.take(data), [False]])
     joined = inside[:-1] & inside[1:]
     joined[offsets] = False
     starts = np.flatnonzero(inside[1:] & ~joined)
-    lengths = np.flatnonzero(inside[:-1] & ~joined) - starts
-    return Hashes(_hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets)), lengths
+    return starts, np.flatnonzero(inside[:-1] & ~joined) - starts
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Adds up a hash of each eight bytes, keyed by their distance from the end of the range."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(data), "<u8", padded, strides=(1,))

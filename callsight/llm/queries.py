@@ -9,7 +9,7 @@ from callsight.llm.decontamination import find_contamination
 from callsight.llm.licenses import common_licenses, scan_licenses
 from callsight.llm.near_duplicates import find_near_duplicates
 from callsight.llm.quality_rules import judge_quality, labelled_good
-from callsight.llm.repeats import find_repeats
+from callsight.llm.repeats import PassageRule, find_repeats
 from callsight.llm.rule_ensemble import fit_rules, score_quality
 from callsight.llm.token_counts import PieceAutomaton, count_tokens
 from callsight.llm.toxicity import fit_toxicity, score_toxicity
@@ -64,13 +64,19 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats of 400 bytes cover, and the digest of what is left."""
-    return find_repeats(_documents(spark, folder)).select(
+    """How much of each document repeats of 400 bytes cover, and the digest of what is left.
+
+    A repeated passage of over 50 words may be shorter than that, so these are reported besides.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0), lambda n, span: n + (span.stop - span.start))
+    return find_repeats(_documents(spark, folder), passages=PassageRule()).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        passage_bytes.cast("long").alias("n_passage_bytes"),
     )
 
 

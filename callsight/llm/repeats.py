@@ -9,6 +9,8 @@ shuffles small and the shards bounded:
 - Copies of a piece are counted before the shuffle and indexed once.
 - The pieces of a seed too common for one shard are cut again by longer seeds, finally by whole
   windows. A passage in any number of documents therefore never meets in one task.
+
+The same search finds repeated passages, whose windows are counted in words instead of bytes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from callsight.llm.batches import as_lists, bytes_of, list_offsets, ranges, slices
 from callsight.llm.corpus import row_key, settled, text_or_empty, texts, unused_name
 from callsight.llm.suffix_arrays import IndexFamily, seeded_runs
+from callsight.llm.symbols import Bytes, Words
 from callsight.operators.joins import lookup
 from callsight.session import task_count
 
@@ -42,14 +45,39 @@ class RepeatRule:
     shard_suffixes: int = 2**17
     seed_bytes: int = 2**16
 
+    symbols = Bytes
+
     def __post_init__(self) -> None:
         if min(self.min_bytes, self.batch_suffixes, self.shard_suffixes, self.seed_bytes) <= 0:
             raise ValueError("all sizes of a repeat rule must be positive")
 
     @property
-    def seed_lengths(self) -> list[int]:
-        width = self.min_bytes
-        return sorted({width - width // 2, width - width // 25, width})
+    def width(self) -> int:
+        return self.min_bytes
+
+
+@dataclass(frozen=True)
+class PassageRule:
+    """A repeated passage has ``min_words`` or more. The other fields are as in ``RepeatRule``."""
+
+    min_words: int = 51
+    batch_suffixes: int = 2**15
+    shard_suffixes: int = 2**17
+    seed_bytes: int = 2**16
+
+    symbols = Words
+
+    def __post_init__(self) -> None:
+        if min(self.min_words, self.batch_suffixes, self.shard_suffixes, self.seed_bytes) <= 0:
+            raise ValueError("all sizes of a passage rule must be positive")
+
+    @property
+    def width(self) -> int:
+        return self.min_words
+
+    @property
+    def min_bytes(self) -> int:
+        return 2 * self.min_words - 1
 
 
 @dataclass(frozen=True)
@@ -63,27 +91,38 @@ class Allowance:
         return len(span) <= self.max_bytes and len(span.split()) <= self.max_words
 
 
+_Rule = RepeatRule | PassageRule
 DEFAULT_RULE = RepeatRule()
 NO_ALLOWANCE = Allowance()
 
 
-def find_repeats(docs: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, rule: RepeatRule = DEFAULT_RULE, passages: PassageRule | None = None
+) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes``, repeated ``spans`` and the bytes ``kept`` beside them.
 
     Texts are UTF-8 bytes. A span (``start``, exclusive ``stop``) is a maximal stretch covered by
     strings of ``min_bytes`` that also start anywhere else in the input, overlapping or not, in the
     same document or another. No occurrence is spared, so there are no ties to break.
 
+    A rule for ``passages`` adds a column of that name: the spans, also in bytes, covered by
+    sequences of ``min_words`` that start anywhere else too, whatever white space parts the words.
+    They may be shorter than ``min_bytes`` and have no bearing on ``kept``.
+
     Null and empty texts have no bytes, and long ones are read whole. Repeated rows repeat each
     other, a null id counts as an id, and an empty table gives an empty result.
     """
-    rows = texts(docs)
+    rows, more = _with_spans(texts(docs), "spans", _listed_spans(docs, rule)), []
+    if passages:
+        rows = _with_spans(rows, "passages", _listed_spans(docs, passages))
+        more = [F.coalesce("passages", F.array()).alias("passages")]
     data, spans = F.col("text").cast("binary"), F.col("spans")
-    return _with_spans(rows, "spans", rule).select(
+    return rows.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
         _cut(data, spans, lambda text, own: b"".join(_outside(text, own))).alias("kept"),
+        *more,
     )
 
 
@@ -103,35 +142,42 @@ def remove_repeats(
 
     name, rest = unused_name(docs, "spans"), unused_name(docs, "rest")
     kept = _cut(F.col("text").cast("binary"), F.col(name), remainder).cast("string")
-    cut = _with_spans(docs, name, rule).withColumn(rest, kept)
+    cut = _with_spans(docs, name, _listed_spans(docs, rule)).withColumn(rest, kept)
     left = cut.where(F.col(rest).eqNullSafe(F.col("text")) | F.col(rest).rlike(r"\S"))
     return left.withColumn("text", F.col(rest)).drop(name, rest)
 
 
-def _with_spans(docs: DataFrame, name: str, rule: RepeatRule) -> DataFrame:
-    """Add the sorted spans as the column ``name``, null for a document without any."""
-    owned = docs.select(row_key().alias("owner"), text_or_empty().cast("binary").alias("data"))
+def _with_spans(docs: DataFrame, name: str, listed: DataFrame) -> DataFrame:
+    """Add the ``listed`` spans as the column ``name``, null for a document without any."""
     key = unused_name(docs, "owner")
-    listed = _maximal(_repeats(owned, rule, rule.seed_lengths)).toDF(key, name)
-    return docs.join(settled(listed), row_key() == F.col(key), "left").drop(key)
+    return docs.join(listed.toDF(key, name), row_key() == F.col(key), "left").drop(key)
+
+
+def _listed_spans(docs: DataFrame, rule: _Rule) -> DataFrame:
+    """The ``row_key`` and the sorted spans of each document that has any."""
+    owned = docs.select(row_key().alias("owner"), text_or_empty().cast("binary").alias("data"))
+    width = rule.width
+    seed_lengths = sorted({width - width // 2, width - width // 25, width})
+    return settled(_maximal(_repeats(owned, rule, seed_lengths)))
 
 
-def _repeats(owned: DataFrame, rule: RepeatRule, seed_lengths: Sequence[int]) -> DataFrame:
+def _repeats(owned: DataFrame, rule: _Rule, seed_lengths: Sequence[int]) -> DataFrame:
     """``owner``, ``start`` and ``stop`` of spans, maybe overlapping, that cover all repeats."""
     seed_length, *longer = seed_lengths
-    pieces = settled(_recurring_pieces(owned, rule.min_bytes, seed_length))
-    digest = F.unhex(F.sha2("data", 256))
-    copies = pieces.groupBy("seed", "data").agg(F.count("*").alias("copies"))
-    variants = settled(copies.withColumn("owner", digest))
-
-    n_suffixes = F.octet_length("data") - rule.min_bytes + 1
-    load = F.sum(F.octet_length("data")).alias("load")
-    seeds = variants.groupBy("seed").agg(F.count("*").alias("n"), load)
-    contested = settled(lookup(variants, seeds.where("n > 1"), ["seed"], "inner"))
+    pieces = settled(_recurring_pieces(owned, rule, seed_length))
+    digest, length = F.unhex(F.sha2("data", 256)), F.octet_length("data").alias("length")
+    alike = pieces.groupBy("seed", digest.alias("owner"), length)
+    variants = settled(alike.agg(F.count("*").alias("copies")))
+
+    n_suffixes = length - rule.min_bytes + 1
+    seeds = variants.groupBy("seed").agg(F.count("*").alias("n"), F.sum("length").alias("load"))
+    distinct = pieces.select("seed", "data").distinct()
+    rivals = lookup(distinct, settled(seeds.where("n > 1")), ["seed"], "inner")
+    contested = settled(rivals.withColumn("owner", digest))
     crowded = F.col("load") > rule.seed_bytes if longer else F.lit(False)
     total, any_crowded = contested.agg(F.zeroifnull(F.sum(n_suffixes)), F.bool_or(crowded)).first()
 
-    whole = F.lit(0).alias("start"), F.octet_length("data").alias("stop")
+    whole = F.lit(0).alias("start"), F.col("length").alias("stop")
     found = variants.where("copies > 1").select("owner", *whole)
     found = found.union(_scan_shards(contested.where(~crowded), total, rule))
     if any_crowded:
@@ -145,15 +191,18 @@ def _repeats(owned: DataFrame, rule: RepeatRule, seed_lengths: Sequence[int]) ->
     )
 
 
-def _recurring_pieces(owned: DataFrame, width: int, seed_length: int) -> DataFrame:
+def _recurring_pieces(owned: DataFrame, rule: _Rule, seed_length: int) -> DataFrame:
     """``owner``, ``offset``, ``seed`` and ``data`` of each run of windows whose seed recurs."""
-    owned = owned.select("owner", "data").where(F.octet_length("data") >= width)
+    width = rule.width
+    owned = owned.select("owner", "data").where(F.octet_length("data") >= rule.min_bytes)
     owner = f"owner {owned.schema['owner'].dataType.simpleString()}"
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES, "data"):
-            text, offset, size, seed = seeded_runs(*bytes_of(batch["data"]), width, seed_length)
-            fields = [offset.astype(np.int32), (size + width - 1).astype(np.int32), seed]
+            split = rule.symbols(batch["data"])
+            text, first, size, seed = seeded_runs(split.hashes(), split.offsets, width, seed_length)
+            start, stop = split.in_bytes(text, first, first + size + width - 1)
+            fields = [start, stop - start, seed]
             runs = pa.StructArray.from_arrays(fields, ["offset", "length", "seed"])
             firsts = np.searchsorted(text, np.arange(len(batch) + 1))
             yield pa.record_batch({"owner": batch["owner"], "runs": as_lists(runs, firsts)})
@@ -179,23 +228,24 @@ def _recurring_pieces(owned: DataFrame, width: int, seed_length: int) -> DataFra
     )
 
 
-def _scan_shards(variants: DataFrame, n_suffixes: int, rule: RepeatRule) -> DataFrame:
-    """The repeats among distinct pieces, found shard by shard."""
-    width = rule.min_bytes
+def _scan_shards(variants: DataFrame, n_suffixes: int, rule: _Rule) -> DataFrame:
+    """The repeats among distinct pieces of at most ``n_suffixes``, found shard by shard."""
+    width = rule.width
 
     def scan(shard: pa.Table) -> pa.Table:
-        data, offsets = bytes_of(shard["data"].combine_chunks())
-        suffixes = ranges(offsets[:-1], np.diff(offsets) - width + 1)
-        family = IndexFamily(data, width)
+        split = rule.symbols(shard["data"].combine_chunks())
+        codes, offsets = split.codes(), split.offsets
+        suffixes = ranges(offsets[:-1], np.diff(offsets) - width + 1) * codes.itemsize
+        family = IndexFamily(codes.view(np.uint8), width * codes.itemsize)
         for low in range(0, len(suffixes), rule.batch_suffixes):
             family.add(suffixes[low : low + rule.batch_suffixes])
-        marked = np.flatnonzero(family.repeated)
+        marked = np.flatnonzero(family.repeated[:: codes.itemsize])
         piece = np.searchsorted(offsets, marked, "right") - 1
-        place = (marked - offsets[piece]).astype(np.int32)
+        place = marked - offsets[piece]
         gap = np.diff(marked + piece, prepend=-2, append=-2) != 1
         first, last = gap[:-1], gap[1:]
-        owners = shard["owner"].take(piece[first])
-        return pa.table({"owner": owners, "start": place[first], "stop": place[last] + width})
+        start, stop = split.in_bytes(piece[first], place[first], place[last] + width)
+        return pa.table({"owner": shard["owner"].take(piece[first]), "start": start, "stop": stop})
 
     n_shards = max(n_suffixes // rule.shard_suffixes + 1, 2 * task_count(variants.sparkSession))
     sharded = variants.select("owner", "data", F.pmod(F.xxhash64("seed"), n_shards).alias("shard"))

@@ -114,3 +114,20 @@ def repeats(rows, width):
             kept, at = kept + data[at:stop] * (1 - is_covered), stop
         found.append((doc_id, len(data), spans, kept))
     return found
+
+
+def passages(rows, width):
+    """``doc_id`` and the byte spans of repeated sequences of words, from every window."""
+    places = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text in rows]
+    words = [tuple(place[0] for place in own) for own in places]
+    windows = [[hash(w[at : at + width]) for at in range(len(w) - width + 1)] for w in words]
+    counts = Counter(window for own in windows for window in own)
+    found = []
+    for (doc_id, _), own_places, own in zip(rows, places, windows):
+        spans = []
+        for window, first, last in zip(own, own_places, own_places[width - 1 :]):
+            if counts[window] > 1:
+                overlaps = spans and first.start() < spans[-1][1]
+                spans.append((spans.pop()[0] if overlaps else first.start(), last.end()))
+        found.append((doc_id, spans))
+    return found

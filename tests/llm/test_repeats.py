@@ -1,6 +1,7 @@
 """Suffix-array deduplication against a count of every window."""
 
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from callsight.llm.batches import bytes_of
-from callsight.llm.repeats import Allowance, RepeatRule, find_repeats, remove_repeats
+from callsight.llm.queries import repeat_digests
+from callsight.llm.repeats import Allowance, PassageRule, RepeatRule, find_repeats, remove_repeats
 from callsight.llm.suffix_arrays import IndexFamily, seeded_runs
-from tests.llm.corpora import ODD_ROWS, documents, prose, repeats
+from tests.llm.corpora import ODD_ROWS, documents, passages, prose, repeats
 from tests.support import assert_rows
 
 FEW_BYTES = st.lists(st.sampled_from(b"\x00a\xff"), max_size=80).map(bytes)
@@ -77,6 +79,33 @@ def test_a_passage_too_common_for_one_shard_is_cut_finer(spark):
     assert_rows(find_repeats(documents(spark, rows), rule), repeats(rows, 100))
 
 
+def test_digests_report_passages_of_over_fifty_words_however_few_their_bytes(spark, tmp_path):
+    letters = " ".join(chr(ord("A") + n) for n in range(51))
+    fifty, long = " ".join(map(str, range(50))), prose("long passage", 90)
+    shared = [letters, fifty, long] * 2
+    rows = [(n, f"<{n} {passage} {n}>") for n, passage in enumerate(shared)]
+    rows += [(6, letters), (7, letters.replace(" ", "\r\n"))]
+    rows += [(8, letters[:50]), (9, letters[50:]), *ODD_ROWS]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeat_digests(spark, str(tmp_path)).collect()
+    expected = [
+        (doc_id, n, n - len(kept), len(spans), sha256(kept).hexdigest())
+        + (bool(own), sum(stop - start for start, stop in own))
+        for (doc_id, n, spans, kept), (_, own) in zip(repeats(rows, 400), passages(rows, 51))
+    ]
+    assert_rows(found, expected)
+    sizes = {row.doc_id: (row.n_removed, row.n_passage_bytes) for row in found}
+    assert [sizes[n] for n in (0, 1, 6, 7, 8)] == [(0, 101), (0, 0), (0, 101), (0, 151), (0, 0)]
+
+
+def test_a_sequence_of_words_too_common_for_one_shard_is_cut_finer(spark):
+    passage = prose("common", 14)
+    rows = [(i, f"{prose(i % 37, 7)} {passage[i % 5 :]} {prose(-i % 41, 7)}") for i in range(120)]
+    rule = PassageRule(min_words=16, batch_suffixes=50, shard_suffixes=400, seed_bytes=600)
+    found = find_repeats(documents(spark, rows), passages=rule)
+    assert_rows(found.select("doc_id", "passages"), passages(rows, 16))
+
+
 def test_removal_keeps_columns_and_whole_characters_and_drops_emptied_rows(spark):
     passage = prose("passage", 90)
     # Both pairs of characters share a byte, which the repeat therefore covers.
