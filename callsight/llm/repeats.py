@@ -55,6 +55,11 @@ class RepeatRule:
     def width(self) -> int:
         return self.min_bytes
 
+    @property
+    def seed_lengths(self) -> list[int]:
+        width = self.min_bytes
+        return sorted({width - width // 2, width - width // 25, width})
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -79,6 +84,10 @@ class PassageRule:
     def min_bytes(self) -> int:
         return 2 * self.min_words - 1
 
+    @property
+    def seed_lengths(self) -> list[int]:
+        return sorted({self.min_words - self.min_words // 2, self.min_words})
+
 
 @dataclass(frozen=True)
 class Allowance:
@@ -156,9 +165,7 @@ def _with_spans(docs: DataFrame, name: str, listed: DataFrame) -> DataFrame:
 def _listed_spans(docs: DataFrame, rule: _Rule) -> DataFrame:
     """The ``row_key`` and the sorted spans of each document that has any."""
     owned = docs.select(row_key().alias("owner"), text_or_empty().cast("binary").alias("data"))
-    width = rule.width
-    seed_lengths = sorted({width - width // 2, width - width // 25, width})
-    return settled(_maximal(_repeats(owned, rule, seed_lengths)))
+    return settled(_maximal(_repeats(owned, rule, rule.seed_lengths)))
 
 
 def _repeats(owned: DataFrame, rule: _Rule, seed_lengths: Sequence[int]) -> DataFrame:
@@ -172,7 +179,7 @@ def _repeats(owned: DataFrame, rule: _Rule, seed_lengths: Sequence[int]) -> Data
     n_suffixes = length - rule.min_bytes + 1
     seeds = variants.groupBy("seed").agg(F.count("*").alias("n"), F.sum("length").alias("load"))
     distinct = pieces.select("seed", "data").distinct()
-    rivals = lookup(distinct, settled(seeds.where("n > 1")), ["seed"], "inner")
+    rivals = lookup(distinct, seeds.where("n > 1"), ["seed"], "inner")
     contested = settled(rivals.withColumn("owner", digest))
     crowded = F.col("load") > rule.seed_bytes if longer else F.lit(False)
     total, any_crowded = contested.agg(F.zeroifnull(F.sum(n_suffixes)), F.bool_or(crowded)).first()
